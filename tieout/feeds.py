@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.schemas import FEED, LEDGER, NETWORK
@@ -62,6 +62,11 @@ class Feeds:
         """The business dates in either feed, in order. This runs a Spark job."""
         return sorted(row.business_date for row in self.distinct("business_date").collect())
 
+    def latest_day(self) -> Column:
+        """The latest business date in either feed, as a scalar subquery."""
+        dates = self.network.select("business_date").union(self.ledger.select("business_date"))
+        return dates.select(F.max("business_date")).scalar()
+
     def on_days(self, days: Iterable[date]) -> Feeds:
         """Only these dates. Tables partitioned by date don't read the others."""
         chosen = F.col("business_date").isin(list(days))

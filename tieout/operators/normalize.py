@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.feeds import Feeds
 from tieout.functions.money import base_amount, flip_sign, impact_sign, round_money, signed_total
 from tieout.functions.text import alias_substring, suffix_normalize
 from tieout.operators.filters import fill_null_defaults, filter_no_impact, filter_nonzero, filter_unbatched
@@ -84,7 +85,8 @@ def stack_sides(network: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def normalize_feeds(
-    network: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS, carry: Carried = ()
+    feeds: Feeds, settings: Settings = DEFAULTS, network_carry: Carried = (), ledger_carry: Carried = ()
 ) -> DataFrame:
     """Both feeds normalized and stacked: the input of all matching."""
-    return stack_sides(normalize_network(network, settings, carry), normalize_ledger(ledger, settings, carry))
+    network = normalize_network(feeds.network, settings, network_carry)
+    return stack_sides(network, normalize_ledger(feeds.ledger, settings, ledger_carry))

@@ -97,7 +97,7 @@ def match_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's rows and total, and their net, at every stage of the cascade."""
     feeds = read_feeds(spark, data_dir, with_bins=False)
-    rows = normalize.normalize_feeds(feeds.network, feeds.ledger)
+    rows = normalize.normalize_feeds(feeds)
     return controls.stage_control_totals(rows, feeds.distinct(*DAY))
 
 

@@ -18,7 +18,7 @@ from tieout.functions.money import flip_sign
 from tieout.operators.filters import fill_null_defaults
 from tieout.operators.frames import repeat_rows
 from tieout.operators.matcher import REASON_COUNTS
-from tieout.operators.normalize import normalize_ledger, normalize_network, stack_sides
+from tieout.operators.normalize import normalize_feeds
 from tieout.operators.pairs import one_side, unlike_pairs
 from tieout.schemas import FEES_REPORT, LEDGER, NETWORK, NETWORK_ONLY_REPORT, OVERPOSTS_REPORT, SIDES, SOURCE
 from tieout.settings import DEFAULTS, Settings
@@ -61,10 +61,7 @@ def reportable_rows(
         source = [F.expr(f"struct({', '.join(others)}) AS {side}_source")] if side in sides else []
         return [*(name for name in scope if name not in DAY), *source]
 
-    return stack_sides(
-        normalize_network(feeds.network, settings, carried(NETWORK)),
-        normalize_ledger(feeds.ledger, settings, carried(LEDGER)),
-    )
+    return normalize_feeds(feeds, settings, carried(NETWORK), carried(LEDGER))
 
 
 def listings(verdicts: DataFrame) -> DataFrame:

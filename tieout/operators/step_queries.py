@@ -155,7 +155,7 @@ def drawdown_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of each day's exceptions."""
     feeds = read_feeds(spark, data_dir, with_bins=False)
-    tally = controls.verdict_tally(Matcher(normalize_feeds(feeds.network, feeds.ledger)).verdicts())
+    tally = controls.verdict_tally(Matcher(normalize_feeds(feeds)).verdicts())
     return controls.control_totals(feeds.distinct(*DAY), tally).select(*DAY, "total_difference")
 
 

@@ -91,7 +91,7 @@ def reconcile_each_bank(feeds: Feeds, settings: Settings = DEFAULTS) -> Reconcil
 
 def daily_controls(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """The control totals alone. This reads only the matching columns and stores nothing."""
-    verdicts = Matcher(normalize_feeds(feeds.network, feeds.ledger, settings)).verdicts()
+    verdicts = Matcher(normalize_feeds(feeds, settings)).verdicts()
     return _controls(feeds.distinct(*DAY), bank_drawdown(feeds, settings), verdicts, DAY)
 
 

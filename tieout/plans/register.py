@@ -49,7 +49,7 @@ class ExceptionRegister:
         return self._table.read()
 
     def _exceptions(self, feeds: Feeds) -> DataFrame:
-        lines = counted_exceptions(normalize_feeds(feeds.network, feeds.ledger, self._settings))
+        lines = counted_exceptions(normalize_feeds(feeds, self._settings))
         return lines.selectExpr(*_ENTRY, "amount * copies AS current_amount")
 
 

@@ -1,12 +1,13 @@
-"""A Spark session set up for reconciliation, and a way to run independent Spark jobs side by side."""
+"""A Spark session set up for reconciliation, and helpers for handing work to it."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -36,3 +37,12 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def runs_in_tasks(function: Callable) -> Callable:
+    """Send a function to executors with its code, so that this package needn't be installed there.
+
+    It may use other functions of its own module, but none from the rest of the package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

@@ -5,24 +5,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tieout.feeds import FeedError
+from tieout.functions.dates import date_range
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.filesystem import Entry, FileSystem
 from tieout.sources.layout import FeedFile, file_name, recognize
-from tieout.settings import DEFAULTS, Settings
 
 # What can be wrong with a delivery, worst first.
 FAULTS = ("missing", "ambiguous", "bad_header")
 
 
-def date_range(first: date, last: date) -> list[date]:
-    """Every calendar date from ``first`` through ``last``."""
-    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-
-
 @dataclass(frozen=True)
 class Delivery:
     """Whatever has landed under the name of one side's file for one day."""

@@ -30,4 +30,4 @@ def read_feeds(spark: SparkSession, data_dir: str, *, with_bins: bool = True) ->
 def read_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds in matching form, with the default settings."""
     feeds = read_feeds(spark, data_dir, with_bins=False)
-    return normalize_feeds(feeds.network, feeds.ledger)
+    return normalize_feeds(feeds)
