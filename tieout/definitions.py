@@ -13,9 +13,18 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def _statements(*more_roots: Path) -> dict[str, Path]:
+    return {file.stem: file for root in (_PACKAGE, *more_roots) for file in root.glob("*/sql/*.sql")}
+
+
+def defined_names(*more_roots: Path) -> set[str]:
+    """The names of all statements in this package, and in any other folders laid out like it."""
+    return set(_statements(*more_roots))
+
+
 def definition_sql(name: str, *more_roots: Path) -> str:
     """One self-contained statement: ``name``, after everything it uses as common table expressions."""
-    files = {file.stem: file for root in (_PACKAGE, *more_roots) for file in root.glob("*/sql/*.sql")}
+    files = _statements(*more_roots)
     texts: dict[str, str] = {}
     uses: dict[str, list[str]] = {}
     pending = [name]

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.operators.frames import distinct_values
 from tieout.schemas import FEED, LEDGER, NETWORK
 from tieout.session import run_together
 from tieout.workspace import scratch_table
@@ -60,7 +61,7 @@ class Feeds:
 
     def days(self) -> list[date]:
         """The business dates in either feed, in order. This runs a Spark job."""
-        return sorted(row.business_date for row in self.distinct("business_date").collect())
+        return distinct_values(self.distinct("business_date"), "business_date")
 
     def latest_day(self) -> Column:
         """The latest business date in either feed, as a scalar subquery."""

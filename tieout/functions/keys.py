@@ -22,6 +22,11 @@ _SPELT_WHEN_NULL = ("last_four", "total", "base_amount")
 _NULL_TEXT = "nan"
 
 
+def exact_key_hash() -> Column:
+    """A 64-bit hash of the exact key. Spark's hash skips nulls, so a null card is marked separately."""
+    return F.xxhash64(*EXACT_KEY, F.isnull("last_four"))
+
+
 def composite_match_key(*fields: str) -> Column:
     """A key as one readable text, its fields joined by ``-``, for looking a payment up in both feeds."""
     parts = (

@@ -52,6 +52,11 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The values, in order, of a column that has only few, such as the business date. This runs a Spark job."""
+    return sorted(value for (value,) in rows.select(column).distinct().collect())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a short list, such as one entry per file or day, into a DataFrame of known size."""
     struct = StructType.fromDDL(schema)

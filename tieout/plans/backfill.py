@@ -49,6 +49,6 @@ class Backfill:
         pending = [day for day in in_range if day not in attempts]
         for start in range(0, len(pending), days_per_chunk):
             chunk = pending[start : start + days_per_chunk]
-            self._store.publish(reconcile(feeds.on_days(chunk), self._settings))
+            self._store.publish(reconcile(feeds, self._settings, chunk))
             self._record.write(small_frame(feeds.spark, [(day, attempt) for day in chunk], ddl(_FINISHED)))
         return pending

@@ -57,7 +57,7 @@ def reconcile_landed_files(
     good_days = [day for day, status in statuses.items() if status == RECONCILED]
     scan = CsvScan(landing, [delivery.file for day in good_days for delivery in deliveries[day]])
     feeds = Feeds(scan.feed(NETWORK), scan.feed(LEDGER), bank_bins).stored()
-    result = reconcile(feeds, settings, small_frame(spark, zip(good_days), "business_date date"))
+    result = reconcile(feeds, settings, good_days)
     store, *_ = run_together(
         spark,
         partial(sink_report_bundle, result, f"{output_dir}/reports", file_format),

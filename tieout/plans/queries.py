@@ -111,7 +111,7 @@ def merge_exception_register(spark: SparkSession, data_dir: str) -> DataFrame:
     register = ExceptionRegister(spark, scratch_folder(spark, "register"))
     register.load(feeds)
     for _ in range(2):
-        register.merge(issues.applied_to(feeds), issues.days)
+        register.merge(feeds.replacing(ledger=issues.ledger), issues.days)
     return register.read()
 
 

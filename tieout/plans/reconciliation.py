@@ -12,6 +12,7 @@ from tieout.feeds import Feeds
 from tieout.functions.keys import DAY
 from tieout.operators.controls import control_totals, report_tally, verdict_tally
 from tieout.operators.drawdown import DAY_AND_ISSUER, bank_drawdown, drawdown_all_banks, with_issuers
+from tieout.operators.frames import distinct_values, small_frame
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import normalize_feeds
 from tieout.operators.reports import (
@@ -71,14 +72,18 @@ class Reconciliation:
         return _controls(self.units, self.program_totals, self.verdicts, self.scope)
 
 
-def reconcile(feeds: Feeds, settings: Settings = DEFAULTS, days: DataFrame | None = None) -> Reconciliation:
+def reconcile(feeds: Feeds, settings: Settings = DEFAULTS, days: Sequence[date] | None = None) -> Reconciliation:
     """Reconcile every business date on its own, all in one run.
 
-    The drawdown covers the configured bank and the exceptions cover all banks. ``days``, a frame of
-    business dates, stands in for the dates found in the feeds, so that a day without rows is reported too.
+    The drawdown covers the configured bank and the exceptions cover all banks. If ``days`` is given, exactly
+    those are reconciled, whether or not the feeds have rows for them.
     """
     feeds.check_columns()
-    return _run(feeds, settings, DAY, feeds.distinct(*DAY) if days is None else days, bank_drawdown(feeds, settings))
+    if days is None:
+        units = feeds.distinct(*DAY)
+    else:
+        feeds, units = feeds.on_days(days), small_frame(feeds.spark, zip(days), "business_date date")
+    return _run(feeds, settings, DAY, units, bank_drawdown(feeds, settings))
 
 
 def reconcile_each_bank(feeds: Feeds, settings: Settings = DEFAULTS) -> Reconciliation:
@@ -100,7 +105,7 @@ def _run(
 ) -> Reconciliation:
     def list_units() -> tuple[DataFrame, list[date]]:
         stored = checkpoint(units)
-        return stored, sorted(row.business_date for row in stored.select(*DAY).distinct().collect())
+        return stored, distinct_values(stored, "business_date")
 
     verdicts, stored_totals, (stored_units, days) = run_together(
         feeds.spark,

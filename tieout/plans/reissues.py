@@ -32,16 +32,12 @@ class LatestIssues:
         rows = reissues.join(broadcast_if_few(numbers, len(latest)), numbers.columns, "left_semi")
         return cls(sorted(day for day, _ in latest), numbers, rows.selectExpr(*FEED[LEDGER]))
 
-    def applied_to(self, feeds: Feeds) -> Feeds:
-        """The reissued days only, with their new ledger."""
-        return feeds.on_days(self.days).replacing(ledger=self.ledger)
-
 
 def rerun_reissued_days(
     store: ReportStore, feeds: Feeds, issues: LatestIssues, settings: Settings = DEFAULTS
 ) -> None:
     """Reconcile the reissued days again and replace them in the store. Other days aren't read or written."""
-    store.publish(reconcile(issues.applied_to(feeds), settings))
+    store.publish(reconcile(feeds.replacing(ledger=issues.ledger), settings, issues.days))
 
 
 def diff_reissued_ledger(ledger: DataFrame, issues: LatestIssues) -> DataFrame:

@@ -38,6 +38,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self.hadoop.exists(self.path(path))
 
+    def touch(self, path: str) -> None:
+        """Create an empty file, and any folders above it."""
+        self.hadoop.createNewFile(self.path(path))
+
     def entries(self, folder: str) -> Iterator[Entry]:
         """What a folder holds; nothing if it doesn't exist."""
         if self.exists(folder):
