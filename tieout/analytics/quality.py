@@ -75,6 +75,7 @@ def cross_day_duplicates(feeds: Feeds) -> DataFrame:
     )
     return (
         grouping_of(items, ("side", "item_hash"))
+        .rescanning()
         .attach(items, "item", original="min(struct(business_date, row_id))")
         .where("business_date > original.business_date")
         .selectExpr(

@@ -17,12 +17,12 @@ def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_day_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements and postings sent again on a later day, which a one-day run can't see."""
-    return quality.cross_day_duplicates(read_feeds(spark, data_dir, with_bins=False))
+    return quality.cross_day_duplicates(read_feeds(spark, data_dir))
 
 
 def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every input row, where the reconciliation dropped, cleared or reported it."""
-    return audit.row_disposition(read_feeds(spark, data_dir, with_bins=False))
+    return audit.row_disposition(read_feeds(spark, data_dir))
 
 
 def explain_difference_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def month_end_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fee report totalled by program, acquirer and cause."""
-    return exceptions.fee_mismatch_causes(read_feeds(spark, data_dir, with_bins=False))
+    return exceptions.fee_mismatch_causes(read_feeds(spark, data_dir))
 
 
 def top_exception_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tieout.functions.money import cents
 from tieout.operators.frames import join_on, stack
 from tieout.operators.groups import Groups, grouping_of
 from tieout.operators.normalize import NET_SHARE
-from tieout.schemas import MONEY
+from tieout.schemas import MONEY, ddl
 from tieout.session import runs_in_tasks
 from tieout.sources.partitioned import PartitionedTable
 from tieout.workspace import checkpoint
@@ -30,7 +32,7 @@ _ITEM = {
 }
 # Copies of a row always clear together, so the work is done on one *cell* for all of them.
 _CELL = ("side", "business_date", *EXACT_KEY)
-_CELLS_PER_TASK = 200_000
+_CELLS_PER_TASK = 100_000
 
 # The cascade's passes: what each groups by within a card and trace number, and the sides that it clears.
 _PASSES = (
@@ -62,41 +64,35 @@ def carry_forward_open_items(residual: DataFrame, days: Sequence[date], carry_da
 
 
 def _clear_in_tasks(cells: DataFrame, days: Sequence[date], carry_days: int) -> DataFrame:
-    tasks = cells.count() // _CELLS_PER_TASK + 1
-    schema = cells.select(*_CELL).schema.add("cleared_on", "date")
-    return cells.groupBy(F.pmod(F.xxhash64(*RELAXED_KEY), tasks)).applyInPandas(
-        lambda part: _cleared_cells(part, days, carry_days), schema
-    )
+    by_key = cells.repartition(cells.count() // _CELLS_PER_TASK + 1, *RELAXED_KEY)
+    schema = ddl({**{name: _ITEM[name] for name in _CELL}, "cleared_on": "date"})
+    return by_key.mapInPandas(partial(_cleared_cells, days=days, carry_days=carry_days), schema)
 
 
 @runs_in_tasks
-def _cleared_cells(cells: pd.DataFrame, days: Sequence[date], carry_days: int) -> pd.DataFrame:
+def _cleared_cells(batches: Iterator[pd.DataFrame], days: Sequence[date], carry_days: int) -> Iterator[pd.DataFrame]:
+    if not (frames := list(batches)):
+        return
+    cells = pd.concat(frames).sort_values("business_date", ignore_index=True)
     passes = [
-        (cells.groupby([*RELAXED_KEY, *finer], dropna=False, sort=False).ngroup(), cells["side"].isin(sides))
+        (cells.groupby([*RELAXED_KEY, *finer], dropna=False).ngroup().to_numpy(), cells["side"].isin(sides).to_numpy())
         for finer, sides in _PASSES
     ]
-    dated = cells["business_date"].map(date.toordinal)
-    uncleared = pd.Series(True, cells.index)
-    cells["cleared_on"] = None
+    dates, shares, uncleared = cells["business_date"], cells["share"], np.ones(len(cells), bool)
     for day in days:
-        young_enough = dated.between(day.toordinal() - carry_days, day.toordinal())
+        young_enough = np.arange(dates.searchsorted(day - timedelta(carry_days)), dates.searchsorted(day, "right"))
+        pool = young_enough[uncleared[young_enough]]
         for group, takes_part in passes:
-            pool = young_enough & uncleared & takes_part
-            nets = cells["share"][pool].groupby(group[pool]).transform("sum")
-            balanced = nets.index[nets == 0]
-            uncleared[balanced] = False
-            cells.loc[balanced, "cleared_on"] = day
-    return cells.loc[~uncleared, [*_CELL, "cleared_on"]]
+            members = pool[uncleared[pool] & takes_part[pool]]
+            uncleared[members] = shares.iloc[members].groupby(group[members]).transform("sum") != 0
+        yield cells.loc[pool[~uncleared[pool]], list(_CELL)].assign(cleared_on=day)
 
 
 def _clear_day_by_day(cells: DataFrame, days: Sequence[date], carry_days: int) -> list[DataFrame]:
-    cells, cleared, carried = checkpoint(cells), [], None
+    cleared, carried = [], cells.where(F.col("business_date") < min(days, default=None))
     for day in days:
-        if carried is None:
-            pool = cells.where(F.col("business_date") <= day)
-        else:
-            pool = stack(carried, cells.where(F.col("business_date") == day))
-        pool = pool.where(F.col("business_date") >= day - timedelta(days=carry_days))
+        pool = stack(carried, cells.where(F.col("business_date") == day))
+        pool = pool.where(F.col("business_date") >= day - timedelta(carry_days))
         pool = checkpoint(grouping_of(pool, RELAXED_KEY).apply(pool, _run_passes))
         cleared.append(pool.where("cleared").select(*_CELL, F.lit(day).alias("cleared_on")))
         carried = pool.where("NOT cleared").drop("cleared")

@@ -73,26 +73,48 @@ def _accept_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _unrivalled_pairs(items: DataFrame, near: DataFrame) -> DataFrame:
-    """Pairs that are sure to be accepted.
+    """Pairs that are sure to be accepted: within each block, rows pair off in id order until a rival's turn."""
+    blocks = checkpoint(_mutual_blocks(near))
+    queue = (*CARD_DAY, "block", *DISTANCE)
 
-    Where two points are each other's first choice, their rows pair off in id order, up to the first row
-    of any other point that is just as close.
+    def waiting(side: str) -> DataFrame:
+        points = blocks.selectExpr(*queue, f"{side}_point", f"{side}_rival AS rival").distinct()
+        return items_at(items, points, side).where("rival IS NULL OR row_id < rival").select(*queue, "side", "row_id")
+
+    return (
+        pair_in_order(checkpoint(stack(*map(waiting, SIDES))), queue, ["row_id"], ["row_id"])
+        .where("network IS NOT NULL AND ledger IS NOT NULL")
+        .selectExpr("business_date", *DISTANCE, *(f"{side}.row_id AS {side}_row_id" for side in SIDES))
+    )
+
+
+def _mutual_blocks(near: DataFrame) -> DataFrame:
+    """The pairs of points that form a ``block``, in which every point is a nearest one of every other.
+
+    Points that have only each other as their nearest form one block, without rivals. Elsewhere a block is
+    two points that are each other's first choice, and a side's ``_rival`` is the first row of another point
+    that is just as near. A point has a bounded number of neighbours, so these windows are small.
     """
     for side, other in ((NETWORK, LEDGER), (LEDGER, NETWORK)):
         point = (*CARD_DAY, f"{side}_point")
-        choices = Window.partitionBy(*point).orderBy(*DISTANCE, f"{other}_first")
-        ties = Window.partitionBy(*point, *DISTANCE).orderBy(f"{other}_first")
+        by_distance = Window.partitionBy(*point).orderBy(*DISTANCE)
+        ties = Window.partitionBy(*point, *DISTANCE)
         near = near.withColumns(
-            {f"{side}_choice": F.row_number().over(choices), f"{other}_rival": F.lead(f"{other}_first").over(ties)}
+            {
+                f"{other}_is_nearest": F.rank().over(by_distance) == 1,
+                f"{other}_ties": F.sort_array(F.collect_list(f"{other}_first").over(ties)),
+            }
         )
-    mutual = checkpoint(near.where("network_choice = 1 AND ledger_choice = 1"))
-    queues = stack(
-        *(items_at(items, mutual, side).where(f"{side}_rival IS NULL OR row_id < {side}_rival") for side in SIDES)
-    )
+    with_same_ties = F.count("*").over(Window.partitionBy(*CARD_DAY, "network_ties", "ledger_ties"))
     return (
-        pair_in_order(queues, (*POINT_PAIR, *DISTANCE), ["row_id"], ["row_id"])
-        .where("network IS NOT NULL AND ledger IS NOT NULL")
-        .selectExpr("business_date", *DISTANCE, *(f"{side}.row_id AS {side}_row_id" for side in SIDES))
+        near.where("network_is_nearest AND ledger_is_nearest")
+        .withColumn("closed", with_same_ties == F.expr("size(network_ties) * size(ledger_ties)"))
+        .where("closed OR (network_first = network_ties[0] AND ledger_first = ledger_ties[0])")
+        .selectExpr(
+            "*",
+            "network_ties[0] AS block",
+            *(f"if(closed, NULL, get({side}_ties, 1)) AS {side}_rival" for side in SIDES),
+        )
     )
 
 

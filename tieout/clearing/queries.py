@@ -27,39 +27,39 @@ def compare_matched_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exceptions that are only a settlement on one day and its posting on another."""
-    return late.match_late_postings(_open_items(_feeds(spark, data_dir)))
+    return late.match_late_postings(_open_items(read_feeds(spark, data_dir)))
 
 
 def age_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmatched rows that no other day has cleared, by program and age."""
-    feeds = _feeds(spark, data_dir)
+    feeds = read_feeds(spark, data_dir)
     return late.age_open_items(_open_items(feeds), feeds.latest_day())
 
 
 def match_batched_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched settlements whose posting exists but was left out for being batched."""
-    feeds = _feeds(spark, data_dir)
+    feeds = read_feeds(spark, data_dir)
     return batched.match_batched_postings(_open_items(feeds), feeds.ledger)
 
 
 def match_within_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed partners for unmatched rows at most two minutes and five cents apart."""
-    return tolerance.match_within_tolerance(_open_items(_feeds(spark, data_dir)))
+    return tolerance.match_within_tolerance(_open_items(read_feeds(spark, data_dir)))
 
 
 def assign_closest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those proposals as a one-to-one assignment, closest first."""
-    return closest.assign_closest_matches(_open_items(_feeds(spark, data_dir)))
+    return closest.assign_closest_matches(_open_items(read_feeds(spark, data_dir)))
 
 
 def match_bundled_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched postings that equal the sum of two or three unmatched settlements."""
-    return bundles.match_bundled_postings(_open_items(_feeds(spark, data_dir)))
+    return bundles.match_bundled_postings(_open_items(read_feeds(spark, data_dir)))
 
 
 def match_many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's unmatched rows, as many as possible cleared in groups that net to zero."""
-    return many_to_many.match_many_to_many(_open_items(_feeds(spark, data_dir)))
+    return many_to_many.match_many_to_many(_open_items(read_feeds(spark, data_dir)))
 
 
 def match_similar_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def group_exception_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_forward_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leftover row's fate when carried into the next five days. The rows still open are stored."""
-    feeds = _feeds(spark, data_dir)
+    feeds = read_feeds(spark, data_dir)
     days = feeds.days()
     store = OpenItemStore(spark, scratch_folder(spark, "open-items"))
     residual = match_cascade(normalize_feeds(feeds))
@@ -82,9 +82,5 @@ def carry_forward_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.select("side", "row_id", "business_date", "total", "status", "cleared_on")
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> Feeds:
-    return read_feeds(spark, data_dir, with_bins=False)
-
-
 def _open_items(feeds: Feeds) -> DataFrame:
     return Matcher(normalize_feeds(feeds)).open_items()

@@ -70,11 +70,17 @@ class Feeds:
 
     def on_days(self, days: Iterable[date]) -> Feeds:
         """Only these dates. Tables partitioned by date don't read the others."""
-        chosen = F.col("business_date").isin(list(days))
-        return self.replacing(network=self.network.where(chosen), ledger=self.ledger.where(chosen))
+        return self._where(F.col("business_date").isin(list(days)))
+
+    def between(self, first_day: date | None, last_day: date | None) -> Feeds:
+        """Only the dates of a range, either end of which may be open."""
+        return self._where(f"business_date BETWEEN DATE '{first_day or date.min}' AND DATE '{last_day or date.max}'")
 
     def stored(self) -> Feeds:
         """The feeds written to scratch tables, for when they are costly to compute and read several times."""
         writes = (partial(scratch_table, feed) for feed in (self.network, self.ledger))
         network, ledger = run_together(self.spark, *writes)
         return self.replacing(network=network, ledger=ledger)
+
+    def _where(self, condition: Column | str) -> Feeds:
+        return self.replacing(network=self.network.where(condition), ledger=self.ledger.where(condition))

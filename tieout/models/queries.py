@@ -12,13 +12,13 @@ from tieout.workspace import scratch_folder
 
 def learn_match_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewed pair with its latest verdict and the learned chance that it is one payment."""
-    reviews, feeds = read_table(spark, data_dir, "match_reviews"), read_feeds(spark, data_dir, with_bins=False)
+    reviews, feeds = read_table(spark, data_dir, "match_reviews"), read_feeds(spark, data_dir)
     return match_scorer.learn_match_scorer(reviews, feeds, scratch_folder(spark, "match-scorer"))
 
 
 def predict_late_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unmatched settlement with the chance that it clears by itself within three days."""
-    return late_posting.predict_late_posting(read_feeds(spark, data_dir, with_bins=False))
+    return late_posting.predict_late_posting(read_feeds(spark, data_dir))
 
 
 def forecast_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +28,4 @@ def forecast_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_exception_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exceptions grouped by the acquirer, entry mode, hour, merchant or amount that best explains them."""
-    return exception_patterns.cluster_exception_patterns(read_feeds(spark, data_dir, with_bins=False))
+    return exception_patterns.cluster_exception_patterns(read_feeds(spark, data_dir))

@@ -41,7 +41,7 @@ def trace_cascade(rows: DataFrame, grouping: Grouping | None = None, *, every_ro
 
     if not every_row:
         rows = rows.where(MATCHABLE)
-    return (grouping or cascade_grouping(rows)).apply(rows, passes)
+    return (grouping or cascade_grouping(rows)).rescanning().apply(rows, passes)
 
 
 def _later_passes(rows: DataFrame, groups: Groups) -> DataFrame:

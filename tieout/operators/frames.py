@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _REPEATS_PER_CHUNK = 4096
-_BROADCAST_ROWS = 1_000_000
+_SALTS = 4096
+_BROADCAST_ROWS = 500_000
+_BROADCAST_BYTES = 32 << 20
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -31,6 +33,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``join_on`` for distinct ``rows`` with hot keys, which are cut into many parts by a hash of the whole row.
+
+    A look-up row is copied only for the salts that its key really has, so rare keys cost nothing extra.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {_SALTS}) AS _salt")
+    copies = join_on(salted.select(*keys, "_salt").distinct(), lookup, keys)
+    return join_on(salted, copies, (*keys, "_salt")).drop("_salt")
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a checkpointed look-up, long texts included. This runs a Spark job."""
+    (size,) = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {8 * len(lookup.columns)})").first()
+    return (size or 0) <= _BROADCAST_BYTES
+
+
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow look-up of known length. A longer one is left to a shuffle join."""
     return F.broadcast(lookup) if row_count <= _BROADCAST_ROWS else lookup

@@ -4,29 +4,28 @@ A window is the cheapest way to tell each row about its group: one shuffle, howe
 asked. But it brings a whole group to one task, and a placeholder trace number or a line sent a million
 times makes a group that no task can hold. So ``measure_groups`` first counts rows per hash bucket of the
 key, which shuffles nothing but the counters. Rows of ordinary buckets then take the window. Rows of
-overfull buckets are pre-aggregated and joined back on a salted key. A step is written once, against
-``Groups``, and gives the same rows either way.
+overfull buckets stay spread out: they are pre-aggregated, and get their totals by broadcast if those are
+small, else by a salted join. A step is written once, against ``Groups``, and gives the same rows either way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.frames import join_on
+from tieout.operators.frames import fits_broadcast, join_on, salted_join
 from tieout.workspace import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.tieout.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
 
 _BUCKETS = 16_384
-_SALTS = 4096
-# Cutting a 64-bit id at these bits leaves at most about four million distinct values per piece.
-_ID_SHIFTS = (42, 20)
+# Cutting a 64-bit id at these bits bounds every window of a running sum, however sparse the ids are.
+_ID_SHIFTS = (40, 16)
 
 
 class Groups(Protocol):
@@ -57,35 +56,35 @@ class _Windowed:
 
 
 @dataclass(frozen=True)
-class _Salted:
+class _Spread:
     keys: tuple[str, ...]
 
     def attach(self, rows: DataFrame, *finer: str, **aggregates: str) -> DataFrame:
-        # The checkpoint fixes each row's salt, so a retried task sends it to the same place.
-        salted = checkpoint(rows.selectExpr("*", f"pmod(hash(monotonically_increasing_id()), {_SALTS}) _salt"))
-        totals = (
-            salted.groupBy(*self.keys, *finer)
-            .agg(
-                *(F.expr(f"{value} AS {name}") for name, value in aggregates.items()),
-                F.collect_set("_salt").alias("_salt"),
-            )
-            .withColumn("_salt", F.explode("_salt"))
-        )
-        return join_on(salted, totals, (*self.keys, *finer, "_salt")).drop("_salt")
+        keys = (*self.keys, *finer)
+        totals = checkpoint(rows.groupBy(*keys).agg(*(F.expr(f"{v} AS {name}") for name, v in aggregates.items())))
+        if fits_broadcast(totals):
+            return join_on(rows, F.broadcast(totals), keys)
+        return checkpoint(salted_join(rows, totals, keys))
 
     def number(self, rows: DataFrame, *finer: str, order: Sequence[str], name: str) -> DataFrame:
-        return running_sum(checkpoint(rows), (*self.keys, *finer), order, "1", name)
+        return checkpoint(running_sum(rows, (*self.keys, *finer), order, "1", name))
 
 
 @dataclass(frozen=True)
 class Grouping:
     """A key together with the hash buckets in which it has a group too large for one task.
 
-    It holds for the rows it was measured on and for any subset of them.
+    It holds for the rows it was measured on and for any subset of them. With hot buckets a step's input is
+    needed twice, so it is checkpointed, unless ``rescan`` says that reading it again is cheaper.
     """
 
     keys: tuple[str, ...]
     hot_buckets: tuple[int, ...]
+    rescan: bool = False
+
+    def rescanning(self) -> Grouping:
+        """This grouping, for rows that come straight from a table."""
+        return replace(self, rescan=True)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows whose groups each fit in a task, and the rest, or None if there is no hot bucket."""
@@ -96,11 +95,13 @@ class Grouping:
 
     def apply(self, rows: DataFrame, step: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run a step that treats each group on its own."""
-        calm, hot = self.split(rows)
+        calm, hot = self.split(checkpoint(rows) if self.hot_buckets and not self.rescan else rows)
         # With the hash leading the sort key, nearly all comparisons are settled by one long.
         gathered = calm.withColumn("_group", F.xxhash64(*self.keys)).repartition("_group")
         result = step(gathered, _Windowed(("_group", *self.keys))).drop("_group")
-        return result if hot is None else result.unionByName(checkpoint(step(hot, _Salted(self.keys))))
+        if hot is None:
+            return result
+        return result.unionByName(step(checkpoint(hot) if self.rescan else hot, _Spread(self.keys)))
 
     def attach(self, rows: DataFrame, *finer: str, **aggregates: str) -> DataFrame:
         """``Groups.attach`` as a step of its own."""

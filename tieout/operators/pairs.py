@@ -133,7 +133,7 @@ def pair_in_order(
 ) -> DataFrame:
     """Within each group, pair the k-th network row with the k-th ledger row. Surplus rows stay alone.
 
-    Returns the keys and the two sides, each holding ``columns``.
+    Returns the keys and the two sides, each holding ``columns``. ``rows`` is read more than once.
     """
 
     def zip_sides(part: DataFrame, groups: Groups) -> DataFrame:
@@ -146,7 +146,7 @@ def pair_in_order(
         )
 
     narrow = rows.select(*dict.fromkeys(("side", *keys, *order, *columns)))
-    return grouping_of(narrow, keys).apply(narrow, zip_sides)
+    return grouping_of(narrow, keys).rescanning().apply(narrow, zip_sides)
 
 
 def split_pair_sides(pairs: DataFrame, side: str) -> DataFrame:

@@ -96,7 +96,7 @@ def match_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's rows and total, and their net, at every stage of the cascade."""
-    feeds = read_feeds(spark, data_dir, with_bins=False)
+    feeds = read_feeds(spark, data_dir)
     rows = normalize.normalize_feeds(feeds)
     return controls.stage_control_totals(rows, feeds.distinct(*DAY))
 
@@ -135,19 +135,19 @@ def drawdown_all_banks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_network_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that the network settled and the ledger never posted, with all network columns."""
-    rows = reports.reportable_rows(read_feeds(spark, data_dir, with_bins=False), sides=[NETWORK])
+    rows = reports.reportable_rows(read_feeds(spark, data_dir), sides=[NETWORK])
     return reports.report_network_only(Matcher(rows).verdicts())
 
 
 def report_overposts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings without a settlement, or posted twice, with all ledger columns."""
-    rows = reports.reportable_rows(read_feeds(spark, data_dir, with_bins=False), sides=[LEDGER])
+    rows = reports.reportable_rows(read_feeds(spark, data_dir), sides=[LEDGER])
     return reports.report_overposts(Matcher(rows).verdicts())
 
 
 def report_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements and postings with one base amount but different totals, side by side."""
-    census = Matcher(reports.reportable_rows(read_feeds(spark, data_dir, with_bins=False))).base_amount_pass()
+    census = Matcher(reports.reportable_rows(read_feeds(spark, data_dir))).base_amount_pass()
     return reports.report_fees(checkpoint(census.where("partners > alike_partners")))
 
 

@@ -45,8 +45,7 @@ class Backfill:
         """
         attempts = dict(self.finished().collect())
         attempt = max(attempts.values(), default=0) + 1
-        in_range = (day for day in feeds.days() if (first_day or day) <= day <= (last_day or day))
-        pending = [day for day in in_range if day not in attempts]
+        pending = [day for day in feeds.between(first_day, last_day).days() if day not in attempts]
         for start in range(0, len(pending), days_per_chunk):
             chunk = pending[start : start + days_per_chunk]
             self._store.publish(reconcile(feeds, self._settings, chunk))

@@ -65,7 +65,7 @@ def reconcile_landed_files(
         partial(scan.quarantine, f"{output_dir}/quarantine"),
     )
     calendar = small_frame(spark, statuses.items(), "business_date date, status string")
-    return calendar.join(store.tables["controls"].read(good_days), "business_date", "left")
+    return calendar.join(store.read("controls", good_days), "business_date", "left")
 
 
 def _status(deliveries: list[Delivery]) -> str:

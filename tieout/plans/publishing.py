@@ -6,6 +6,7 @@ Publishing a day replaces that day in every dataset, even where it now has no ro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ class ReportStore:
         self.root = root
         self.scope = tuple(scope)
         scope_columns = dict.fromkeys(scope, "string")
-        self.tables = {
+        self._tables = {
             name: PartitionedTable(spark, f"{root}/{name}", {**scope_columns, **schema}, scope, file_format)
             for name, schema in {**REPORTS, "controls": CONTROLS}.items()
         }
@@ -47,15 +48,15 @@ class ReportStore:
         """Write all five datasets for the days of a run."""
         if tuple(result.scope) != self.scope:
             raise ValueError(f"A run by {result.scope} doesn't fit a store that is split by {self.scope}.")
-        run_together(self.spark, *(partial(self.publish_dataset, result, name) for name in self.tables))
+        run_together(self.spark, *(partial(self.publish_dataset, result, name) for name in self._tables))
 
     def publish_dataset(self, result: Reconciliation, name: str) -> None:
-        self.tables[name].replace(getattr(result, name), result.days)
+        self._tables[name].replace(getattr(result, name), result.days)
 
-    def read(self, name: str) -> DataFrame:
-        """A published report, or 'controls'."""
+    def read(self, name: str, days: Sequence[date] | None = None) -> DataFrame:
+        """A published report, or 'controls', for all days or for some."""
         # Spark files empty text under the folder for nulls. No scope column is ever null, so read it back.
-        return self.tables[name].read().fillna("", subset=list(self.scope))
+        return self._tables[name].read(days).fillna("", subset=list(self.scope))
 
     def recount(self) -> DataFrame:
         """The control totals of every published day, counted afresh from the reports' own files."""
@@ -78,7 +79,7 @@ class DrawdownFiles:
             for name, (_, amounts) in _DRAWDOWN_FILES.items()
         }
 
-    def publish(self, program_totals: DataFrame, days: Sequence) -> None:
+    def publish(self, program_totals: DataFrame, days: Sequence[date]) -> None:
         """Write these days from a drawdown with row counts. It is read three times, so checkpoint it."""
         run_together(
             self._spark,
@@ -100,7 +101,7 @@ def sink_report_bundle(result: Reconciliation, path: str, file_format: str = "pa
     return store
 
 
-def sink_drawdown_csv(program_totals: DataFrame, days: Sequence, path: str) -> DrawdownFiles:
+def sink_drawdown_csv(program_totals: DataFrame, days: Sequence[date], path: str) -> DrawdownFiles:
     """Publish these days' three drawdown outputs under ``path``."""
     files = DrawdownFiles(program_totals.sparkSession, path)
     files.publish(program_totals, days)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -34,5 +35,11 @@ class Settings:
     ledger_file_name: str = "%Y_%m_%d_pin_detail.csv"
     file_years: tuple[int, ...] | None = (2019,)
 
+    @classmethod
+    def from_toml(cls, text: str) -> Settings:
+        """Read settings whose keys are the attributes above. Since TOML has no null, ``false`` stands for None."""
+        values = {name: tuple(v) if isinstance(v, list) else v for name, v in tomllib.loads(text).items()}
+        return cls(**{name: None if value is False else value for name, value in values.items()})
+
 
 DEFAULTS = Settings()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.feeds import Feeds
 from tieout.operators.normalize import normalize_feeds
 from tieout.session import run_together
+from tieout.sources.filesystem import FileSystem
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,13 +22,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
-def read_feeds(spark: SparkSession, data_dir: str, *, with_bins: bool = True) -> Feeds:
-    """The tables ``network_feed``, ``ledger_feed`` and, unless no bank matters, ``bank_bins``."""
-    names = ("network_feed", "ledger_feed", "bank_bins") if with_bins else ("network_feed", "ledger_feed")
+def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    """The tables ``network_feed``, ``ledger_feed`` and, if the folder has it, ``bank_bins``."""
+    names = ["network_feed", "ledger_feed"]
+    if FileSystem(spark, data_dir).exists(f"{data_dir}/bank_bins.parquet"):
+        names.append("bank_bins")
     return Feeds(*read_tables(spark, data_dir, *names))
 
 
 def read_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds in matching form, with the default settings."""
-    feeds = read_feeds(spark, data_dir, with_bins=False)
-    return normalize_feeds(feeds)
+    return normalize_feeds(read_feeds(spark, data_dir))

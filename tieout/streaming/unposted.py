@@ -61,8 +61,7 @@ class UnpostedAlerts(StreamJob):
             so_far[NETWORK]
             .read()
             .withColumn("due_date", F.date_add("business_date", GRACE_DAYS))
-            .where(F.col("due_date") <= closed)
-            .where((F.col("due_date") > closed_before) | (F.col("batch_id") == batch_id))
+            .where(f"due_date <= DATE '{closed}' AND (due_date > DATE '{closed_before}' OR batch_id = {batch_id})")
         )
         (first_day,) = due.select(F.min("business_date")).first()
         if first_day is not None:
