@@ -173,5 +173,7 @@ def tangled_tables(seed: int, payments: int = 700) -> dict[str, list[dict]]:
             + issue(1, day(-4), business_date=day(20))
         ),
         "orders": [{"o_orderkey": key, "o_totalprice": chance.choice(prices)} for key in range(60)],
-        "lineitem": [{"l_orderkey": chance.randrange(10, 70), "l_extendedprice": chance.choice(prices)} for _ in range(90)],
+        "lineitem": [
+            {"l_orderkey": chance.randrange(10, 70), "l_extendedprice": chance.choice(prices)} for _ in range(90)
+        ],
     }

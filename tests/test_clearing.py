@@ -67,10 +67,10 @@ def of_side(rows: list[dict], side: str) -> list[dict]:
 
 def greedy_assignment(items: list[dict]) -> Counter:
     proposals = sorted(
-        (abs(ours["seconds"] - theirs["seconds"]), abs(ours["total"] - theirs["total"]), ours["row_id"], theirs["row_id"])
+        (abs(n["seconds"] - p["seconds"]), abs(n["total"] - p["total"]), n["row_id"], p["row_id"])
         for card in grouped(items, ("business_date", "last_four"))
-        for ours, theirs in product(of_side(card, "network"), of_side(card, "ledger"))
-        if None not in (ours["last_four"], ours["seconds"], theirs["seconds"])
+        for n, p in product(of_side(card, "network"), of_side(card, "ledger"))
+        if None not in (n["last_four"], n["seconds"], p["seconds"])
     )
     accepted = {}
     for seconds, amount, settlement, posting in proposals:
@@ -212,9 +212,9 @@ def test_cases_on_tangled_feeds(spark, tangled_dir):
 
 
 def test_cases_follow_long_paths_and_end_at_gaps(spark):
-    chance = random.Random(8)
+    below = random.Random(8).randrange
     rows = [
-        item(side, row_id, chance.randrange(30), stan=str(chance.randrange(30)), business_date=day(chance.randrange(60)))
+        item(side, row_id, below(30), stan=str(below(30)), business_date=day(below(60)))
         for side in SIDES
         for row_id in range(200)
     ]

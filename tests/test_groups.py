@@ -100,7 +100,7 @@ def test_unlike_pairs_never_compare_the_alike_rows(spark):
 
 
 def test_repeat_rows(spark):
-    counts = (0, 1, 4096, 4097, 10_000)
+    counts = (0, 1, 256, 257, 4096, 4097, 10_000)
     repeated = repeat_rows(small_frame(spark, zip(counts, counts, strict=True), "id int, times bigint"), "times")
     assert tally(repeated) == {(count,): count for count in counts[1:]}
 

@@ -113,7 +113,8 @@ def test_rerun_equals_a_run_on_the_corrected_ledger(spark, tangled_dir):
     issues = {day(-6): 2, day(-5): 1, day(20): 1}
     expected = defined("reconcile", tangled_dir, ledger_feed=LEDGER_AFTER_REISSUES)
     result = queries.rerun_reissued_days(spark, tangled_dir)
-    assert tally(result) == tally([{**r, "issue_no": issues.get(r["business_date"])} for r in expected], *result.columns)
+    with_issues = [{**row, "issue_no": issues.get(row["business_date"])} for row in expected]
+    assert tally(result) == tally(with_issues, *result.columns)
 
 
 def test_register_keeps_every_entry_of_either_run(spark, tangled_dir):

@@ -17,6 +17,7 @@ from tieout.models.exception_patterns import TRAITS, cluster_exception_patterns
 from tieout.models.forecast import forecast_drawdown
 from tieout.models.match_scorer import learn_match_scorer, score_pairs
 from tieout.operators.drawdown import report_drawdown
+from tieout.schemas import SIDES
 from tieout.sources.tables import read_table
 
 PAIR = ["network_row_id", "ledger_row_id"]
@@ -41,7 +42,7 @@ def test_match_scorer_beats_comparing_trace_numbers(spark, large_dir):
     scored = queries.learn_match_scorer(spark, large_dir).toPandas()
     assert scored.score.between(0, 1).all() and not scored.duplicated(PAIR).any()
     held_out = scored[scored.fold == "test"]
-    ours, theirs = (held_out[f"{side}_row_id"].map(feed_column(large_dir, side, "stan")) for side in ("network", "ledger"))
+    ours, theirs = (held_out[f"{side}_row_id"].map(feed_column(large_dir, side, "stan")) for side in SIDES)
     baseline = area_under_roc(ours == theirs.str[-6:], held_out.is_match)
     assert area_under_roc(held_out.score, held_out.is_match) >= baseline + (1 - baseline) / 2
 
@@ -49,7 +50,8 @@ def test_match_scorer_beats_comparing_trace_numbers(spark, large_dir):
 def test_match_scorer_never_learns_from_held_out_verdicts(spark, sample_dir, tmp_path):
     feeds, reviews = read_feeds(spark, sample_dir), read_table(spark, sample_dir, "match_reviews")
     scored = learn_match_scorer(reviews, feeds, str(tmp_path / "first"))
-    flipped = reviews.join(scored.select(*PAIR, "fold"), PAIR).withColumn("is_match", F.expr("is_match <> (fold = 'test')"))
+    in_folds = reviews.join(scored.select(*PAIR, "fold"), PAIR)
+    flipped = in_folds.withColumn("is_match", F.expr("is_match <> (fold = 'test')"))
     expected = tally(scored, *PAIR, "score")
     assert tally(learn_match_scorer(flipped, feeds, str(tmp_path / "second")), *PAIR, "score") == expected
     assert tally(score_pairs(scored.select(*PAIR), feeds, str(tmp_path / "first"))) == expected
@@ -58,9 +60,11 @@ def test_match_scorer_never_learns_from_held_out_verdicts(spark, sample_dir, tmp
 def test_match_scorer_takes_the_latest_verdict_and_needs_no_training_rows(spark, tmp_path):
     def review(review_id: int, hour: int, verdict: bool | None, ledger_row_id: int = 1) -> dict:
         pair = {"network_row_id": 1, "ledger_row_id": ledger_row_id}
-        return {"review_id": review_id, "is_match": verdict, "reviewed_at": datetime(2019, 3, 6, hour, tzinfo=UTC), **pair}
+        reviewed_at = datetime(2019, 3, 6, hour, tzinfo=UTC)
+        return {"review_id": review_id, "is_match": verdict, "reviewed_at": reviewed_at, **pair}
 
-    reviews = [review(1, 9, False), review(2, 9, True), review(3, 8, False), review(4, 10, None), review(5, 9, True, 99)]
+    of_absent_row = review(5, 9, True, ledger_row_id=99)
+    reviews = [review(1, 9, False), review(2, 9, True), review(3, 8, False), review(4, 10, None), of_absent_row]
     feeds = make_feeds(spark, [settlement(None, None, None, stan=None, caname="")], [posting(0, merchant="")])
     scored = learn_match_scorer(frame(spark, "match_reviews", reviews), feeds, str(tmp_path / "model"))
     assert tally(scored) == {(1, 1, "test", True, 0.5): 1}
@@ -81,8 +85,8 @@ def test_late_posting_model_beats_the_clock_alone(spark, large_dir):
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_forecast_beats_repeating_last_week(spark, request, folder):
-    rows = rows_of(queries.forecast_drawdown(spark, request.getfixturevalue(folder)))
-    ours, naive = (sum(abs(float(row[name]) - float(row["actual"])) for row in rows) for name in ("forecast", "last_week"))
+    week = queries.forecast_drawdown(spark, request.getfixturevalue(folder))
+    ours, naive = week.selectExpr("sum(abs(forecast - actual))", "sum(abs(last_week - actual))").first()
     assert ours < naive
 
 

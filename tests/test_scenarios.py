@@ -90,7 +90,7 @@ def outcome_by_scenario(spark) -> dict:
     """All scenarios in one run, each on a date of its own. They share their keys, so days must not mix."""
     dates = {name: day(offset) for offset, name in enumerate(SCENARIOS)}
     network, ledger = (
-        [{**row, "business_date": dates[name]} for name, scenario in SCENARIOS.items() for row in getattr(scenario, side)]
+        [{**row, "business_date": dates[name]} for name in SCENARIOS for row in getattr(SCENARIOS[name], side)]
         for side in ("network", "ledger")
     )
     controls = {row["business_date"]: row for row in rows_of(reconcile(make_feeds(spark, network, ledger)).controls)}

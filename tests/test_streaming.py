@@ -116,7 +116,10 @@ def test_drawdown_rounds_the_full_sums(spark, inbox, root, crash_and_restart):
     job.start(inbox.feeds()).awaitTermination()
     inbox.arrive(network=[settlement("0.125")], ledger=[posting(-1), posting(None)])
     crash_and_restart(job, inbox.feeds())
-    assert tally(job.table.read()) == {(DAY_ONE, "Alpha", 2, 2, 0.25, -1, -0.75): 1, (DAY_ONE, "Other", 1, 0, 3, 0, 3): 1}
+    assert tally(job.table.read()) == {
+        (DAY_ONE, "Alpha", 2, 2, 0.25, -1, -0.75): 1,
+        (DAY_ONE, "Other", 1, 0, 3, 0, 3): 1,
+    }
 
 
 def test_a_key_leaves_when_it_balances_and_may_return(spark, inbox, root, crash_and_restart):

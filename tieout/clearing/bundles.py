@@ -32,11 +32,8 @@ def match_bundled_postings(open_items: DataFrame, within_seconds: int = 600) ->
     Gives the number of such ``bundles`` and the best one: the shortest, then the one with the lowest ids.
     Postings are judged independently, so two may claim the same settlement.
     """
-    items = checkpoint(
-        open_items.select(
-            "side", "row_id", *_PLACE, "total", clock_seconds("local_time").alias("seconds"), cents("total").alias("cents")
-        ).dropna()
-    )
+    measures = clock_seconds("local_time").alias("seconds"), cents("total").alias("cents")
+    items = checkpoint(open_items.select("side", "row_id", *_PLACE, "total", *measures).dropna())
     postings = items.where("side = 'ledger'")
     targets = postings.select(*_TARGET).distinct()
     bands = checkpoint(_candidate_bands(items.where("side = 'network'"), postings, within_seconds))

@@ -12,7 +12,6 @@ from tieout.clearing.tolerance import (
     CARD_DAY,
     DEFAULT_TOLERANCE,
     DISTANCE,
-    POINT_PAIR,
     PROPOSAL,
     Tolerance,
     items_at,

@@ -56,7 +56,11 @@ def _clearing_plan(items: DataFrame) -> DataFrame:
         .withColumn("best", search("amounts.share", "amounts.copies"))
         .selectExpr("*", "inline(arrays_zip(amounts, best.left_open)) AS (amount, left_open)")
         .selectExpr(
-            *CARD, "lot", "amount.share", "amount.copies - left_open AS to_clear", "best.proven AND lots = 1 AS proven_best"
+            *CARD,
+            "lot",
+            "amount.share",
+            "amount.copies - left_open AS to_clear",
+            "best.proven AND lots = 1 AS proven_best",
         )
     )
 

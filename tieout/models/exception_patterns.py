@@ -68,7 +68,8 @@ def cluster_exception_patterns(
 
 def _with_profile(rows: DataFrame) -> DataFrame:
     hour = (clock_seconds("local_time") / 3600).cast("int")
-    return rows.withColumns({"hour": hour, "amount_band": F.expr(_AMOUNT_BAND)}).withColumn("profile", F.struct(*TRAITS))
+    described = rows.withColumns({"hour": hour, "amount_band": F.expr(_AMOUNT_BAND)})
+    return described.withColumn("profile", F.struct(*TRAITS))
 
 
 def _exception_profiles(rows: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def forecast_drawdown(drawdown: DataFrame) -> DataFrame:
     lines = stack(
         forecast_week(totals, (last_day or date.today()) - timedelta(days=_WEEK - 1)),
         totals.withColumnRenamed("network_total", "actual"),
-        totals.selectExpr(f"date_add(business_date, {_WEEK}) AS business_date", "program", "network_total AS last_week"),
+        totals.selectExpr(f"business_date + {_WEEK} AS business_date", "program", "network_total AS last_week"),
     )
     return (
         lines.groupBy("business_date", "program")

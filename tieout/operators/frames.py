@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_REPEATS_PER_CHUNK = 4096
+_REPEATS_PER_CHUNK = 256
 _SALTS = 4096
 _BROADCAST_ROWS = 500_000
 _BROADCAST_BYTES = 32 << 20

@@ -1,68 +1,69 @@
-"""The pairs behind the base amount and merchant passes, spelt out for an analyst to inspect.
+"""The pairs behind the base amount and merchant passes, spelt out.
 
-A reconciliation needs none of these: it works from counts. Here the pairs are the answer itself, and each
-view produces only those that it returns.
+Verdicts and totals need none of these: they work from counts. Here the pairs are the answer itself, and each
+function produces only those that it returns. ``census`` is a result of the base amount pass. It is read more
+than once, so checkpoint it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tieout.functions.keys import BASE_KEY, RELAXED_KEY
+from tieout.functions.keys import BASE_KEY, DAY, RELAXED_KEY
 from tieout.operators.cascade import survivors
 from tieout.operators.frames import repeat_rows, stack
 from tieout.operators.matcher import Matcher
-from tieout.operators.pairs import lone_rows, partner_pairs, take_census, unlike_pairs
+from tieout.operators.pairs import CENSUS_COLUMNS, alike_pairs, lone_rows, partner_pairs, take_census, unlike_pairs
 from tieout.schemas import SIDES
 from tieout.workspace import checkpoint
 
-PAIR_KINDS = {
-    "network_only": "ledger IS NULL",
-    "ledger_only": "network IS NULL",
-    "equal": "network.total = ledger.total",
-    "fee_mismatch": "network.total <> ledger.total",
-}
-
 _PAIRED_COLUMNS = ("side", "row_id", *BASE_KEY, "total")
 
 
-def pair_by_base_amount(matcher: Matcher) -> DataFrame:
-    """Each surviving row with each of its partners, or alone, and the ``kind`` of every such pair."""
-    census = checkpoint(matcher.base_amount_pass().select(*matcher.scope, *_PAIRED_COLUMNS, "partners", "peers"))
-    pairs = stack(lone_rows(census.where("partners = 0")), partner_pairs(census, matcher.by_base_amount.keys))
-    cases = " ".join(f"WHEN {condition} THEN '{kind}'" for kind, condition in PAIR_KINDS.items())
-    return pairs.selectExpr("*", f"CASE {cases} END AS kind")
+def narrow_census(matcher: Matcher) -> DataFrame:
+    """The base amount pass, checkpointed with just the columns that identify and pair a row."""
+    return checkpoint(matcher.base_amount_pass().select(*matcher.scope, *_PAIRED_COLUMNS, *CENSUS_COLUMNS))
 
 
-def base_amount_table(pairs: DataFrame) -> DataFrame:
-    """Pairs of the base amount pass in flat columns."""
-    return pairs.selectExpr(
-        *(f"{side}.row_id AS {side}_row_id" for side in SIDES),
-        "coalesce(network, ledger).business_date AS business_date",
-        "kind",
-        *(f"coalesce(network, ledger).{name} AS {name}" for name in BASE_KEY),
-        *(f"{side}.total AS {side}_total" for side in SIDES),
-    )
+def pair_by_base_amount(census: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
+    """Each row with each of its partners, or alone."""
+    return stack(lone_rows(census), partner_pairs(census, (*scope, *BASE_KEY)))
 
 
-def classify_network_only(pairs: DataFrame) -> DataFrame:
+def classify_network_only(census: DataFrame) -> DataFrame:
     """Settlements without a posting."""
-    return pairs.where(PAIR_KINDS["network_only"])
+    return lone_rows(census.where("side = 'network'"))
 
 
-def classify_ledger_only(pairs: DataFrame) -> DataFrame:
+def classify_ledger_only(census: DataFrame) -> DataFrame:
     """Postings without a settlement."""
-    return pairs.where(PAIR_KINDS["ledger_only"])
+    return lone_rows(census.where("side = 'ledger'"))
 
 
-def classify_equal_total(pairs: DataFrame) -> DataFrame:
+def classify_equal_total(census: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
     """Pairs whose totals agree."""
-    return pairs.where(PAIR_KINDS["equal"])
+    return alike_pairs(census, (*scope, *BASE_KEY), "total")
 
 
-def classify_fee_mismatch(pairs: DataFrame) -> DataFrame:
+def classify_fee_mismatch(census: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
     """Pairs whose totals differ, those of opposite sign included."""
-    return pairs.where(PAIR_KINDS["fee_mismatch"])
+    return unlike_pairs(census, (*scope, *BASE_KEY), "total")
+
+
+def base_amount_table(pairs: DataFrame) -> DataFrame:
+    """Pairs of the base amount pass in flat columns, each with its ``kind``."""
+    return pairs.selectExpr(
+        *(f"{side}.row_id AS {side}_row_id" for side in SIDES),
+        "coalesce(network, ledger).business_date AS business_date",
+        """CASE WHEN ledger IS NULL THEN 'network_only'
+                WHEN network IS NULL THEN 'ledger_only'
+                WHEN network.total = ledger.total THEN 'equal'
+                ELSE 'fee_mismatch' END AS kind""",
+        *(f"coalesce(network, ledger).{name} AS {name}" for name in BASE_KEY),
+        *(f"{side}.total AS {side}_total" for side in SIDES),
+    )
 
 
 def pair_by_merchant(matcher: Matcher) -> DataFrame:
@@ -73,28 +74,22 @@ def pair_by_merchant(matcher: Matcher) -> DataFrame:
         .select(*matcher.scope, *_PAIRED_COLUMNS, "merchant", "halves")
     )
     census = checkpoint(take_census(halves, matcher.by_base_amount, "merchant", kind="total"))
-    still_open = stack(
-        lone_rows(census.where("partners = 0")),
-        unlike_pairs(census, (*matcher.by_base_amount.keys, "merchant"), "total"),
-    )
+    still_open = stack(lone_rows(census), unlike_pairs(census, (*matcher.by_base_amount.keys, "merchant"), "total"))
     return repeat_rows(still_open.selectExpr("*", "coalesce(network.halves, 1) AS copies"), "copies")
 
 
 def duplicate_postings(matcher: Matcher) -> DataFrame:
     """Each flagged duplicate, of either side, with each equal partner that it doubles up on."""
-    # A row can be doubled up on by the other side, and if flagged it doubles up itself.
-    roles = """if(is_duplicate, array('network', 'ledger'), array(if(side = 'network', 'ledger', 'network')))"""
+    # Every row can be the partner of the other side's duplicates. A duplicate also takes part as one.
+    roles = "if(is_duplicate, array('network', 'ledger'), array_remove(array('network', 'ledger'), side))"
     candidates = (
         survivors(matcher.trace())
         .where("base_amount IS NOT NULL")
         .selectExpr(*matcher.scope, *_PAIRED_COLUMNS, "program", "stan", f"explode({roles}) AS flagged_side")
     )
-    finer = ("total", "flagged_side")
-    census = checkpoint(
-        take_census(candidates, matcher.by_base_amount, *finer, kind="side").where("partners > 0")
-    )
+    census = take_census(candidates, matcher.by_base_amount, "flagged_side", kind="total").where("alike_partners > 0")
     return (
-        partner_pairs(census, (*matcher.by_base_amount.keys, *finer))
+        alike_pairs(checkpoint(census), (*matcher.by_base_amount.keys, "flagged_side"), "total")
         .selectExpr(
             "if(network.flagged_side = 'network', network, ledger) AS flagged",
             "if(network.flagged_side = 'network', ledger.row_id, network.row_id) AS partner_row_id",

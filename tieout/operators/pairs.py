@@ -14,6 +14,8 @@ from tieout.operators.frames import join_on
 from tieout.operators.groups import Grouping, Groups, grouping_of
 from tieout.schemas import LEDGER, NETWORK, SIDES
 
+CENSUS_COLUMNS = ("partners", "alike_partners", "peers", "alike_peers", "leads_kind", "ledger_kinds")
+
 _TILE_ROWS = 256
 
 
@@ -51,9 +53,6 @@ def take_census(rows: DataFrame, grouping: Grouping, *finer: str, kind: str, wei
     return grouping.apply(rows, count)
 
 
-CENSUS_COLUMNS = ("partners", "alike_partners", "peers", "alike_peers", "leads_kind", "ledger_kinds")
-
-
 def one_side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
     """One side's rows, each packed into a struct named after the side, next to the given SQL expressions."""
     return rows.where(f"side = '{side}'").selectExpr(*columns, f"struct(*) AS {side}")
@@ -81,18 +80,26 @@ def tiled_join(network: DataFrame, ledger: DataFrame, keys: Sequence[str]) -> Da
     return join_on(left, right, (*keys, *tile)).drop(*tile)
 
 
-def lone_rows(rows: DataFrame) -> DataFrame:
-    """Rows in the shape of pairs that lack their other side."""
-    return rows.selectExpr("struct(*) AS lone").selectExpr(
-        *(f"if(lone.side = '{side}', lone, NULL) AS {side}" for side in SIDES)
-    )
+def lone_rows(census: DataFrame) -> DataFrame:
+    """The rows of a census that have no partner, as pairs that lack their other side."""
+    lone = census.where("partners = 0").selectExpr("struct(*) AS lone")
+    return lone.selectExpr(*(f"if(lone.side = '{side}', lone, NULL) AS {side}" for side in SIDES))
 
 
 def partner_pairs(census: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row of a census taken on ``keys`` with each of its partners."""
-    paired = census.where("partners > 0")
-    network = one_side(paired, NETWORK, *keys, "peers AS network_size", "partners AS ledger_size")
-    ledger = one_side(paired, LEDGER, *keys, "partners AS network_size", "peers AS ledger_size")
+    return _whole_grid(census, keys, "peers", "partners")
+
+
+def alike_pairs(census: DataFrame, keys: Sequence[str], kind: str) -> DataFrame:
+    """The pairs of a group that agree in ``kind``."""
+    return _whole_grid(census, (*keys, kind), "alike_peers", "alike_partners")
+
+
+def _whole_grid(census: DataFrame, keys: Sequence[str], peers: str, partners: str) -> DataFrame:
+    paired = census.where(f"{partners} > 0")
+    network = one_side(paired, NETWORK, *keys, f"{peers} AS network_size", f"{partners} AS ledger_size")
+    ledger = one_side(paired, LEDGER, *keys, f"{partners} AS network_size", f"{peers} AS ledger_size")
     return tiled_join(network, ledger, keys).select(*SIDES)
 
 

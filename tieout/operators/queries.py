@@ -103,7 +103,8 @@ def stage_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_by_base_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third pass: the surviving rows paired by card, base amount and clock, and each pair's kind."""
-    return pair_views.base_amount_table(pair_views.pair_by_base_amount(_matcher(spark, data_dir)))
+    census = pair_views.narrow_census(_matcher(spark, data_dir))
+    return pair_views.base_amount_table(pair_views.pair_by_base_amount(census))
 
 
 def pair_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:

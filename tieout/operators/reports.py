@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.functions.dates import format_settlement_date
-from tieout.functions.keys import BASE_KEY, DAY
+from tieout.functions.keys import DAY
 from tieout.functions.money import flip_sign
 from tieout.operators.filters import fill_null_defaults
 from tieout.operators.frames import repeat_rows
 from tieout.operators.matcher import REASON_COUNTS
 from tieout.operators.normalize import normalize_feeds
-from tieout.operators.pairs import one_side, unlike_pairs
+from tieout.operators.pair_views import classify_fee_mismatch
+from tieout.operators.pairs import one_side
 from tieout.schemas import FEES_REPORT, LEDGER, NETWORK, NETWORK_ONLY_REPORT, OVERPOSTS_REPORT, SIDES, SOURCE
 from tieout.settings import DEFAULTS, Settings
 
@@ -78,7 +79,7 @@ def report_columns(rows: DataFrame, columns: Iterable[str], scope: Sequence[str]
 
 def report_network_only(verdicts: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
     """Settlements that were never posted, or not for that merchant. Being a duplicate doesn't list one."""
-    return _listed(verdicts, NETWORK, scope).transform(_repeated, NETWORK_ONLY_REPORT, scope)
+    return _repeated(_listed(verdicts, NETWORK, scope), NETWORK_ONLY_REPORT, scope)
 
 
 def report_overposts(verdicts: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = DAY) -> DataFrame:
@@ -92,8 +93,7 @@ def report_fees(census: DataFrame, settings: Settings = DEFAULTS, scope: Sequenc
 
     ``census`` is the base amount pass, or the verdicts. It is read three times, so checkpoint it.
     """
-    pairs = unlike_pairs(census, (*scope, *BASE_KEY), "total")
-    side_by_side = pairs.selectExpr(
+    side_by_side = classify_fee_mismatch(census, scope).selectExpr(
         *(f"network.{name}" for name in scope),
         *(f"{side}.{name} AS {side}_{name}" for side in SIDES for name in _ON_BOTH_SIDES),
         *(column for side in SIDES for column in _source_columns(side, without=_ON_BOTH_SIDES)),

@@ -111,27 +111,27 @@ def filter_unbalanced_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_network_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settlements for which the base amount pass finds no posting."""
-    return pair_views.base_amount_table(pair_views.classify_network_only(_pairs(spark, data_dir)))
+    return pair_views.base_amount_table(pair_views.classify_network_only(_census(spark, data_dir)))
 
 
 def classify_ledger_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings for which the base amount pass finds no settlement."""
-    return pair_views.base_amount_table(pair_views.classify_ledger_only(_pairs(spark, data_dir)))
+    return pair_views.base_amount_table(pair_views.classify_ledger_only(_census(spark, data_dir)))
 
 
 def classify_fee_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the base amount pass whose totals differ."""
-    return pair_views.base_amount_table(pair_views.classify_fee_mismatch(_pairs(spark, data_dir)))
+    return pair_views.base_amount_table(pair_views.classify_fee_mismatch(_census(spark, data_dir)))
 
 
 def classify_equal_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the base amount pass whose totals agree."""
-    return pair_views.base_amount_table(pair_views.classify_equal_total(_pairs(spark, data_dir)))
+    return pair_views.base_amount_table(pair_views.classify_equal_total(_census(spark, data_dir)))
 
 
 def split_pair_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two halves of every equal pair, from which the merchant pass starts."""
-    equal = pair_views.classify_equal_total(_pairs(spark, data_dir))
+    equal = pair_views.classify_equal_total(_census(spark, data_dir))
     halves = stack(*(pairs.split_pair_sides(equal, side) for side in SIDES))
     return halves.select("side", "row_id", *DAY, *BASE_KEY, "total")
 
@@ -167,5 +167,5 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_feed")
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_views.pair_by_base_amount(Matcher(read_normalized(spark, data_dir)))
+def _census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pair_views.narrow_census(Matcher(read_normalized(spark, data_dir)))

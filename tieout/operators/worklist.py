@@ -8,7 +8,8 @@ from tieout.functions.keys import BASE_KEY, DAY, REVERSAL_KEY
 from tieout.operators.frames import repeat_rows, stack
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import NET_SHARE
-from tieout.operators.pairs import unlike_kinds, unlike_pairs
+from tieout.operators.pair_views import classify_fee_mismatch
+from tieout.operators.pairs import unlike_kinds
 from tieout.operators.reports import listings
 from tieout.schemas import MONEY, SIDES
 from tieout.workspace import checkpoint
@@ -19,7 +20,7 @@ _DESCRIPTION = (*REVERSAL_KEY, "merchant")
 def union_exceptions(rows: DataFrame) -> DataFrame:
     """One line per line of the exception reports of normalized rows. A day's amounts add up to its difference."""
     verdicts = _verdicts(rows)
-    fee_lines = _fee_lines(unlike_pairs(verdicts, (*DAY, *BASE_KEY), "total"))
+    fee_lines = _fee_lines(classify_fee_mismatch(verdicts))
     return stack(repeat_rows(_listed_lines(verdicts), "copies"), fee_lines.drop("copies"))
 
 

@@ -48,6 +48,12 @@ class PartitionedTable:
         self.file_format = file_format
         self._files = FileSystem(spark, path)
 
+    def partitions(self) -> list[str]:
+        """The values of the first partition column that have a folder."""
+        prefix = f"{self.partition_by[0]}="
+        names = (entry.name for entry in self._files.entries(self.path))
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those with these values in the first partition column. Empty before the first write."""
         folders = self._folders(partitions)
@@ -84,10 +90,9 @@ class PartitionedTable:
         self._overwriting(small_frame(self.spark, [], ddl(self.schema)).drop(*self.partition_by)).save(folder)
 
     def _folders(self, partitions: Iterable | None) -> list[str]:
-        prefix = f"{self.partition_by[0]}="
-        found = {entry.name: entry.path for entry in self._files.entries(self.path) if entry.is_folder}
-        wanted = found if partitions is None else {f"{prefix}{value}" for value in partitions}
-        return [path for name, path in found.items() if name.startswith(prefix) and name in wanted]
+        present = self.partitions()
+        chosen = present if partitions is None else sorted(set(present) & set(map(str, partitions)))
+        return [f"{self.path}/{self.partition_by[0]}={value}" for value in chosen]
 
     def _file_per_leaf(self, folder: str) -> Iterator[str]:
         for entry in self._files.entries(folder):

@@ -30,3 +30,7 @@ class LiveDrawdown(StreamJob):
     def start(self, streams: Feeds) -> StreamingQuery:
         upsert = partial(self.table.upsert, keys=list(_KEYS))
         return self._each_batch(bank_drawdown(streams, self.settings), upsert, "update")
+
+    def _stream_conf(self) -> dict[str, str]:
+        # Only partial sums reach the state, so it needs few partitions however many rows arrive.
+        return {"spark.sql.shuffle.partitions": "8"}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,15 +17,19 @@ from tieout.streaming.tables import MergedTable
 
 _PAYMENT = {"business_date": "date", **dict.fromkeys(REVERSAL_KEY, "string"), "total": MONEY}
 _ALERTS = {"first_row_id": "bigint", "last_row_id": "bigint", **_PAYMENT, "copies": "bigint", "excess": MONEY}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@dataclass
 class DuplicateAlerts(StreamJob):
     """Keeps one current alert for each payment that a day's ledger has more than once.
 
-    A copy counts however late it comes, so the state has one small entry for every payment seen. Run it
-    with the RocksDB state store, which keeps them on disk.
+    A copy counts however late it comes, so the state has one small entry for every payment seen. It is kept
+    on disk by RocksDB, in ``state_partitions`` parts, by default as many as the session's shuffles have.
     """
 
+    state_partitions: int | None = None
+
     @property
     def table(self) -> MergedTable:
         return MergedTable(self.spark, f"{self.root}/alerts", _ALERTS)
@@ -43,3 +48,7 @@ class DuplicateAlerts(StreamJob):
             .selectExpr("*", f"CAST(total * (copies - 1) AS {MONEY}) AS excess")
         )
         return self._each_batch(alerts, partial(self.table.upsert, keys=list(_PAYMENT)), "update")
+
+    def _stream_conf(self) -> dict[str, str]:
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        return {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB, **partitions}

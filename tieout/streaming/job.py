@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.settings import DEFAULTS, Settings
 
 
+@dataclass
 class StreamJob:
     """A job whose tables and stream checkpoint all lie under ``root``.
 
@@ -17,21 +20,33 @@ class StreamJob:
     '1 minute' it keeps running; without one it takes what has arrived and stops.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS, interval: str | None = None):
-        self.spark = spark
-        self.root = root
-        self.settings = settings
-        self.interval = interval
+    spark: SparkSession
+    root: str
+    settings: Settings = DEFAULTS
+    interval: str | None = None
+
+    def _stream_conf(self) -> dict[str, str]:
+        """Spark settings for this stream alone. Those about state are fixed at its first start."""
+        return {}
 
     def _each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start the stream. After a crash Spark hands over the last batch again, so ``handle`` must bear that."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(handle)
-            .start()
-        )
+        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
+        with _conf_changed(stream.sparkSession, self._stream_conf()):
+            return writer.start(checkpointLocation=f"{self.root}/checkpoint")
+
+
+@contextmanager
+def _conf_changed(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

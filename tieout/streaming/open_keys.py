@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,16 +18,19 @@ from tieout.streaming.job import StreamJob
 from tieout.streaming.tables import MergedTable
 
 _OPEN_KEYS = {**dict.fromkeys(RELAXED_KEY, "string"), "net": MONEY, "bucket": "int"}
-# Part of the table's layout: an existing table can't be continued with another number.
-_BUCKETS = 16
 
 
+@dataclass
 class OpenKeys(StreamJob):
     """Adds each batch's nets to the table. A key leaves it when it balances, and may come back.
 
-    The table is the only state. A streaming aggregate would also remember every key that has ever balanced.
+    The table is the only state; a streaming aggregate would also remember every key that has ever balanced.
+    Keys are hashed into ``buckets``, of which a batch rewrites those it touches. Their number can't be
+    changed for an existing table.
     """
 
+    buckets: int = 16
+
     @property
     def _table(self) -> MergedTable:
         return MergedTable(self.spark, f"{self.root}/open_keys", _OPEN_KEYS, "bucket")
@@ -34,7 +39,7 @@ class OpenKeys(StreamJob):
         return self._table.read().drop("bucket")
 
     def start(self, streams: Feeds) -> StreamingQuery:
-        bucket = f"int(pmod(xxhash64({', '.join(RELAXED_KEY)}), {_BUCKETS})) AS bucket"
+        bucket = f"int(pmod(xxhash64({', '.join(RELAXED_KEY)}), {self.buckets})) AS bucket"
         rows = normalize_feeds(streams, self.settings).where(MATCHABLE)
         return self._each_batch(rows.selectExpr(*RELAXED_KEY, bucket, f"{NET_SHARE} AS net"), self._add)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,10 @@ class AppendedTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._table.write(rows.selectExpr("*", f"{batch_id}L AS batch_id"))
 
-    def read(self, days: Iterable | None = None) -> DataFrame:
+    def days(self) -> list[date]:
+        return [date.fromisoformat(name) for name in self._table.partitions()]
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some days, each with its ``batch_id``."""
         return self._table.read(days)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feeds
+from tieout.functions.dates import date_range
 from tieout.functions.keys import EXACT_KEY, MATCHABLE, REVERSAL_KEY
-from tieout.operators.frames import join_on, small_frame, stack
+from tieout.operators.frames import distinct_values, small_frame, stack
 from tieout.operators.normalize import normalize_feeds
 from tieout.schemas import LEDGER, MONEY, NETWORK, SIDES, ddl
 from tieout.session import run_together
@@ -20,21 +22,22 @@ from tieout.streaming.job import StreamJob
 from tieout.streaming.tables import AppendedTable
 from tieout.workspace import checkpoint
 
-GRACE_DAYS = 3
-
 _ROW = {"row_id": "bigint", "business_date": "date", **dict.fromkeys(REVERSAL_KEY, "string"), "total": MONEY}
 _ALERT = {"row_id": "bigint", "business_date": "date", "due_date": "date", "program": "string", "total": MONEY}
 _CLOSING = {"batch_id": "bigint", "closed": "date"}
 
 
+@dataclass
 class UnpostedAlerts(StreamJob):
-    """Appends one alert for each settlement without a posting from its own date through ``GRACE_DAYS`` later.
+    """Appends one alert for each settlement without a posting from its own date through ``grace_days`` later.
 
     The ledger must arrive in date order; the network may run ahead or lag. A ledger day is *closed* once a
     later one has begun, or once it is announced as complete. Each settlement is judged exactly once: in the
     first batch in which it is there and its due date is closed. Until then it waits in a table split by date.
     """
 
+    grace_days: int = 3
+
     @property
     def alerts(self) -> AppendedTable:
         return AppendedTable(self.spark, f"{self.root}/alerts", _ALERT)
@@ -52,21 +55,21 @@ class UnpostedAlerts(StreamJob):
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         events = checkpoint(batch)
         so_far = {side: AppendedTable(self.spark, f"{self.root}/{side}", _ROW) for side in SIDES}
-        (closed_before, closed), *_ = run_together(
+        (closed_before, closed), arrived_days, *_ = run_together(
             self.spark,
             partial(self._close_days, events, batch_id),
+            partial(distinct_values, events.where("side = 'network'"), "business_date"),
             *(partial(so_far[side].append, events.where(f"side = '{side}'"), batch_id) for side in SIDES),
         )
-        due = (
-            so_far[NETWORK]
-            .read()
-            .withColumn("due_date", F.date_add("business_date", GRACE_DAYS))
-            .where(f"due_date <= DATE '{closed}' AND (due_date > DATE '{closed_before}' OR batch_id = {batch_id})")
-        )
-        (first_day,) = due.select(F.min("business_date")).first()
-        if first_day is not None:
-            postings = so_far[LEDGER].read().where(F.col("business_date").between(first_day, closed))
-            self.alerts.append(_unposted(due, postings).select(*_ALERT), batch_id)
+        grace = timedelta(self.grace_days)
+        overdue = (day for day in so_far[NETWORK].days() if day + grace <= closed)
+        days = [day for day in overdue if day + grace > closed_before or day in arrived_days]
+        if not days:
+            return
+        settlements = so_far[NETWORK].read(days).withColumn("due_date", F.date_add("business_date", self.grace_days))
+        unjudged = settlements.where(f"due_date > DATE '{closed_before}' OR batch_id = {batch_id}")
+        postings = so_far[LEDGER].read(posted for day in days for posted in date_range(day, day + grace))
+        self.alerts.append(_unposted(unjudged, postings).select(*_ALERT), batch_id)
 
     def _close_days(self, events: DataFrame, batch_id: int) -> tuple[date, date]:
         """The last closed day before this batch and after it. Each advance is recorded."""
@@ -81,8 +84,8 @@ class UnpostedAlerts(StreamJob):
 
 
 def _unposted(settlements: DataFrame, postings: DataFrame) -> DataFrame:
-    # One row per key with its few dates, so that copies on both sides never multiply.
-    posted_on = postings.groupBy(*EXACT_KEY).agg(F.collect_set("business_date").alias("posted_on"))
-    return join_on(settlements, posted_on, EXACT_KEY, "left").where(
-        "NOT coalesce(exists(posted_on, day -> day BETWEEN business_date AND due_date), false)"
-    )
+    # Without its copies, a posting's key has one row per date, so a hot key can't multiply the work.
+    posted = postings.select(*EXACT_KEY, "business_date").distinct().alias("posted")
+    same_key = " AND ".join(f"settled.{name} <=> posted.{name}" for name in EXACT_KEY)
+    in_time = "posted.business_date BETWEEN settled.business_date AND settled.due_date"
+    return settlements.alias("settled").join(posted, F.expr(f"{same_key} AND {in_time}"), "left_anti")

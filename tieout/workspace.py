@@ -7,12 +7,15 @@ import shutil
 import tempfile
 import threading
 import uuid
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_setting_in_force: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,10 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder for its lifetime.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+        if configured and _setting_in_force.get(context) != configured:
+            context.setCheckpointDir(configured)
+            _setting_in_force[context] = configured
+        elif context.getCheckpointDir() is None:
+            context.setCheckpointDir(_local_folder(spark))
     return context.getCheckpointDir()
 
 
