@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tieout import Settings
+from tieout import MatchKeys, Settings
 from tieout.functions import dates, money, text
 from tieout.operators.frames import small_frame
 
@@ -80,3 +80,4 @@ def test_merchant_names_lose_only_ascii_case_and_punctuation(check):
 def test_settings_from_toml():
     settings = Settings.from_toml('bank = "Z"\nbins = [1, 2]\nfile_years = false\n[matching_aliases]\n"A 1" = "A"')
     assert settings == Settings(bank="Z", bins=(1, 2), file_years=None, matching_aliases={"A 1": "A"})
+    assert Settings.from_toml("[keys]\nmoment = []") == Settings(keys=MatchKeys(moment=()))

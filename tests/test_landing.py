@@ -39,6 +39,13 @@ def test_file_names_are_settings():
     assert recognize("net-20240229.txt", settings) == ("network", date(2024, 2, 29))
 
 
+def test_header_names_are_settings(spark, tmp_path):
+    header = ["Trace No" if name == "stan" else name for name in NETWORK_SOURCE]
+    land(tmp_path / "D190305.settlement.csv", csv_lines("network", [], header))
+    assert LandingFolder(spark, str(tmp_path)).files[0].missing_columns == ["stan"]
+    assert LandingFolder(spark, str(tmp_path), Settings(header_aliases={"trace no": "stan"})).files[0].header_ok
+
+
 def test_missing_and_doubled_files(spark, tmp_path):
     for folder in ("first", "_again [2]"):
         land(tmp_path / folder / "D190305.settlement.csv", csv_lines("network", []))

@@ -1,6 +1,7 @@
 """Reconcile a card network's settlement files with a posting ledger, on Apache Spark."""
 
 from tieout.feeds import FeedError, Feeds
+from tieout.functions.keys import MatchKeys
 from tieout.operators.netting import Book, reconcile_tables
 from tieout.plans.landed import reconcile_landed_files
 from tieout.plans.publishing import ReportStore
@@ -13,6 +14,7 @@ __all__ = [
     "Book",
     "FeedError",
     "Feeds",
+    "MatchKeys",
     "Reconciliation",
     "ReportStore",
     "Settings",

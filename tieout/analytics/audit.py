@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
-from tieout.functions.keys import DAY, KEYED, MATCHABLE
+from tieout.functions.keys import DAY, MatchKeys
 from tieout.functions.money import NO_IMPACT, cents, sum_money
 from tieout.operators.drawdown import UNKNOWN, bank_feeds, report_drawdown
 from tieout.operators.filters import UNBATCHED
@@ -29,15 +29,16 @@ from tieout.workspace import checkpoint
 
 _ROW = ("side", "row_id", "business_date")
 _TIMES_REPORTED = "(times_listed + times_fee_mismatch)"
-
-# What became of a normalized row that isn't among those the exact pass leaves.
-_EARLY_OUTCOME = f"CASE WHEN NOT {KEYED} THEN 'unkeyed' WHEN total IS NULL THEN 'null_total' ELSE 'exact' END"
 _LATE_OUTCOMES = ("relaxed", "reversal", "paired", "reported")
 
 
-def _late_outcomes(rows: DataFrame) -> DataFrame:
+def _early_outcome(keys: MatchKeys) -> str:
+    """SQL for what became of a normalized row that isn't among those the exact pass leaves."""
+    return f"CASE WHEN NOT {keys.keyed} THEN 'unkeyed' WHEN total IS NULL THEN 'null_total' ELSE 'exact' END"
+
+
+def _late_outcomes(matcher: Matcher) -> DataFrame:
     """The ``outcome`` and ``times_reported`` of the rows that the exact pass leaves, a small part of all."""
-    matcher = Matcher(rows.drop("bin", "fee", "bank"))
     trace = checkpoint(matcher.trace())
     cleared = trace.where("cleared_by IS NOT NULL").selectExpr(*_ROW, "program", "total", "cleared_by AS outcome")
     judged = matcher.verdicts(trace).selectExpr(
@@ -65,19 +66,19 @@ def row_disposition(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     every_row = stack_sides(
         network_matching_form(feeds.network, settings, [F.expr(f"{network_drop} AS dropped")]),
         ledger_matching_form(feeds.ledger, settings, [F.expr(f"{ledger_drop} AS dropped")]),
-    ).selectExpr(*_ROW, f"coalesce(dropped, {_EARLY_OUTCOME}) AS early_outcome")
-    return _with_disposition(every_row, _late_outcomes(normalize_feeds(feeds, settings)))
+    ).selectExpr(*_ROW, f"coalesce(dropped, {_early_outcome(settings.keys)}) AS early_outcome")
+    return _with_disposition(every_row, _late_outcomes(Matcher.of(feeds, settings)))
 
 
-def match_rate_by_program(rows: DataFrame) -> DataFrame:
+def match_rate_by_program(matcher: Matcher) -> DataFrame:
     """Per day, side and program: how many normalized rows each pass clears, and what is left to analysts.
 
     The exact matches, by far the most rows, are counted as the remainder and never listed.
     """
-    everything = rows.selectExpr(*DAY, "side", "program", f"NOT {MATCHABLE} AS lost")
+    everything = matcher.rows.selectExpr(*DAY, "side", "program", f"NOT {matcher.keys.matchable} AS lost")
     late_counts = [f"{outcome}_rows" for outcome in _LATE_OUTCOMES]
     return (
-        stack(everything, _late_outcomes(rows))
+        stack(everything, _late_outcomes(matcher))
         .groupBy(*DAY, "side", F.expr(f"coalesce(program, '{UNKNOWN}') AS program"))
         .agg(
             F.expr("count(lost) AS row_count"),
@@ -108,24 +109,21 @@ def explain_difference_check(feeds: Feeds, settings: Settings = DEFAULTS) -> Dat
     * ``overreported``: rows that the reports show more than once
     * ``rounding``: the drawdown rounds each sum, the matching each row
     """
-    ours = bank_feeds(feeds, settings)
-    rows = normalize_feeds(feeds, settings)
+    matcher, keyed = Matcher.of(feeds, settings), settings.keys.keyed
     contributions = stack(
         feeds.distinct(*DAY),
         report_drawdown(feeds, settings).selectExpr(*DAY, "net AS difference_check", "net AS rounding"),
         # Other banks' rows are all rows less the bank's own.
-        rows.where(KEYED).selectExpr(*DAY, f"-{NET_SHARE} AS other_banks"),
-        normalize_feeds(ours, settings)
+        matcher.rows.where(keyed).selectExpr(*DAY, f"-{NET_SHARE} AS other_banks"),
+        normalize_feeds(bank_feeds(feeds, settings), settings)
         .where("program IS NOT NULL")
         .selectExpr(
             *DAY,
-            f"if({KEYED}, {NET_SHARE}, NULL) AS other_banks",
-            f"if({KEYED}, NULL, {NET_SHARE}) AS unkeyed",
+            f"if({keyed}, {NET_SHARE}, NULL) AS other_banks",
+            f"if({keyed}, NULL, {NET_SHARE}) AS unkeyed",
             f"-{NET_SHARE} AS rounding",
         ),
-        Matcher(rows)
-        .verdicts()
-        .selectExpr(
+        matcher.verdicts().selectExpr(
             *DAY,
             f"-{_TIMES_REPORTED} * {NET_SHARE} AS difference_check",
             f"if({_TIMES_REPORTED} = 0, {NET_SHARE}, NULL) AS unreported",
@@ -136,17 +134,17 @@ def explain_difference_check(feeds: Feeds, settings: Settings = DEFAULTS) -> Dat
     return contributions.groupBy(*DAY).agg(*(sum_money(name).alias(name) for name in columns))
 
 
-def sample_for_audit(rows: DataFrame, points: int = 200) -> DataFrame:
-    """A monetary-unit sample of the postings among normalized rows, each with its disposition.
+def sample_for_audit(matcher: Matcher, points: int = 200) -> DataFrame:
+    """A monetary-unit sample of the normalized postings, each with its disposition.
 
     The postings' absolute totals are laid end to end in file order, and evenly spaced points pick the
     postings they fall in. The sample is repeatable, and a posting's chance grows with its size.
     """
-    postings = rows.where("side = 'ledger'").select(
-        *_ROW, "total", F.expr(f"{_EARLY_OUTCOME} AS early_outcome"), cents("abs(total)").alias("size")
+    postings = matcher.rows.where("side = 'ledger'").select(
+        *_ROW, "total", F.expr(f"{_early_outcome(matcher.keys)} AS early_outcome"), cents("abs(total)").alias("size")
     )
     sample, late_outcomes = run_together(
-        rows.sparkSession, lambda: _hit_by_points(postings, points), lambda: _late_outcomes(rows)
+        postings.sparkSession, lambda: _hit_by_points(postings, points), lambda: _late_outcomes(matcher)
     )
     return _with_disposition(sample, late_outcomes).selectExpr(
         "row_id", *DAY, "total", f"CAST(reach * 0.01 AS {MONEY}) AS running_total", "hits", "disposition"

@@ -9,7 +9,6 @@ from tieout.feeds import Feeds
 from tieout.functions.money import sum_money
 from tieout.operators.drawdown import UNKNOWN
 from tieout.operators.matcher import Matcher
-from tieout.operators.normalize import normalize_feeds
 from tieout.operators.pairs import unlike_kinds
 from tieout.settings import DEFAULTS, Settings
 from tieout.workspace import checkpoint
@@ -24,9 +23,9 @@ _FEE_CAUSE = """CASE WHEN sign(network.total) * sign(ledger.total) < 0 THEN 'opp
 def fee_mismatch_causes(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """The fee report totalled by program, acquirer and cause, to see which fees can be recovered."""
     acquirer = F.expr(f"coalesce(acquirernetworkid, '{UNKNOWN}') AS acquirer")
-    matcher = Matcher(normalize_feeds(feeds, settings, network_carry=[acquirer]))
-    census = matcher.base_amount_pass().where("partners > alike_partners")
-    census = checkpoint(census.drop("bin", "bank", "tranlog_id", "merchant"))
+    matcher = Matcher.of(feeds, settings, network_carry=[acquirer])
+    unused = {"bin", "bank", "tranlog_id", "merchant"} - set(settings.keys.base)
+    census = checkpoint(matcher.base_amount_pass().where("partners > alike_partners").drop(*unused))
     return (
         unlike_kinds(census, matcher.by_base_amount.keys, "total")
         .selectExpr("*", "network.program AS network_program", "network.acquirer", f"{_FEE_CAUSE} AS cause")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.functions.dates import is_clock
-from tieout.functions.keys import KEYED
 from tieout.functions.money import impact_sign
 from tieout.functions.text import labels_that_apply, matches_whole
 from tieout.operators.drawdown import with_bin_owner
@@ -20,7 +19,7 @@ from tieout.settings import DEFAULTS, Settings
 def validate_feed_rows(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per feed row and ``problem`` that would make matching lose, misjudge or miss it."""
     either_side = {
-        "unkeyed": F.expr(f"NOT {KEYED}"),
+        "unkeyed": F.expr(f"NOT {settings.keys.keyed}"),
         "bad_last_four": F.isnull("last_four") | ~matches_whole("last_four", "[0-9]{4}"),
         "bad_time": ~is_clock("local_time"),
         "bad_stan": ~matches_whole("stan", f"[0-9]{{{settings.stan_length}}}"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.analytics import audit, drawdown_trends, exceptions, key_quality, month_end, quality, reversal_chains
 from tieout.operators.drawdown import report_drawdown
 from tieout.operators.worklist import counted_exceptions
-from tieout.sources.tables import read_feeds, read_normalized, read_table
+from tieout.sources.tables import read_feeds, read_matcher, read_normalized, read_table
 
 
 def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def explain_difference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rate_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, feed and program, how much each pass clears and how much is left to analysts."""
-    return audit.match_rate_by_program(read_normalized(spark, data_dir))
+    return audit.match_rate_by_program(read_matcher(spark, data_dir))
 
 
 def sample_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable monetary-unit sample of postings, with each one's outcome."""
-    return audit.sample_for_audit(read_normalized(spark, data_dir))
+    return audit.sample_for_audit(read_matcher(spark, data_dir))
 
 
 def drawdown_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def fee_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_exception_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten merchants behind the most exception value in each report."""
-    return exceptions.top_exception_merchants(counted_exceptions(read_normalized(spark, data_dir)))
+    return exceptions.top_exception_merchants(counted_exceptions(read_matcher(spark, data_dir)))
 
 
 def suggest_program_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.clearing import batched, bundles, cases, closest, late, many_to_many, merchants, one_to_one, tolerance
 from tieout.clearing.carry_forward import OpenItemStore
-from tieout.feeds import Feeds
 from tieout.functions.dates import date_range
 from tieout.operators.cascade import match_cascade
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import normalize_feeds
-from tieout.sources.tables import read_feeds, read_normalized
+from tieout.sources.tables import read_feeds, read_matcher, read_normalized
 from tieout.workspace import scratch_folder
 
 
@@ -27,44 +26,44 @@ def compare_matched_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exceptions that are only a settlement on one day and its posting on another."""
-    return late.match_late_postings(_open_items(read_feeds(spark, data_dir)))
+    return late.match_late_postings(read_matcher(spark, data_dir).open_items())
 
 
 def age_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unmatched rows that no other day has cleared, by program and age."""
     feeds = read_feeds(spark, data_dir)
-    return late.age_open_items(_open_items(feeds), feeds.latest_day())
+    return late.age_open_items(Matcher.of(feeds).open_items(), feeds.latest_day())
 
 
 def match_batched_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched settlements whose posting exists but was left out for being batched."""
     feeds = read_feeds(spark, data_dir)
-    return batched.match_batched_postings(_open_items(feeds), feeds.ledger)
+    return batched.match_batched_postings(Matcher.of(feeds).open_items(), feeds.ledger)
 
 
 def match_within_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed partners for unmatched rows at most two minutes and five cents apart."""
-    return tolerance.match_within_tolerance(_open_items(read_feeds(spark, data_dir)))
+    return tolerance.match_within_tolerance(read_matcher(spark, data_dir).open_items())
 
 
 def assign_closest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those proposals as a one-to-one assignment, closest first."""
-    return closest.assign_closest_matches(_open_items(read_feeds(spark, data_dir)))
+    return closest.assign_closest_matches(read_matcher(spark, data_dir).open_items())
 
 
 def match_bundled_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched postings that equal the sum of two or three unmatched settlements."""
-    return bundles.match_bundled_postings(_open_items(read_feeds(spark, data_dir)))
+    return bundles.match_bundled_postings(read_matcher(spark, data_dir).open_items())
 
 
 def match_many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's unmatched rows, as many as possible cleared in groups that net to zero."""
-    return many_to_many.match_many_to_many(_open_items(read_feeds(spark, data_dir)))
+    return many_to_many.match_many_to_many(read_matcher(spark, data_dir).open_items())
 
 
 def match_similar_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchant mismatches, told apart into mere spelling or truncation and truly other merchants."""
-    return merchants.match_similar_merchants(Matcher(read_normalized(spark, data_dir)))
+    return merchants.match_similar_merchants(read_matcher(spark, data_dir))
 
 
 def group_exception_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,3 @@ def carry_forward_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     residual = match_cascade(normalize_feeds(feeds))
     outcome = store.advance(residual, date_range(days[0], days[-1]) if days else [])
     return outcome.select("side", "row_id", "business_date", "total", "status", "cleared_on")
-
-
-def _open_items(feeds: Feeds) -> DataFrame:
-    return Matcher(normalize_feeds(feeds)).open_items()

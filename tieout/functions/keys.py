@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,45 @@ EXACT_KEY = (*REVERSAL_KEY, "total")
 BASE_KEY = ("last_four", "base_amount", "local_time")
 MERCHANT_KEY = (*BASE_KEY, "merchant")
 
-# SQL conditions on a normalized row. A null last_four is no obstacle: it matches another null.
-KEYED = "(program IS NOT NULL AND stan IS NOT NULL AND local_time IS NOT NULL)"
-MATCHABLE = f"({KEYED} AND total IS NOT NULL)"
+
+@dataclass(frozen=True)
+class MatchKeys:
+    """The normalized columns that each pass compares.
+
+    Attributes:
+        relaxed: What identifies a payment. The relaxed pass and the duplicate flag use just these.
+        moment: What the removal of reversals adds to them. The exact pass adds these and the total.
+        base: What makes rows partners in the base amount pass.
+        merchant: What the merchant pass adds to that.
+        nullable: The columns of ``relaxed`` and ``moment`` in which null matches null. A null in any
+            other keeps the row out of the matching.
+    """
+
+    relaxed: tuple[str, ...] = RELAXED_KEY
+    moment: tuple[str, ...] = ("local_time",)
+    base: tuple[str, ...] = BASE_KEY
+    merchant: tuple[str, ...] = ("merchant",)
+    nullable: tuple[str, ...] = ("last_four",)
+
+    @property
+    def exact(self) -> tuple[str, ...]:
+        return (*self.relaxed, *self.moment, "total")
+
+    @property
+    def keyed(self) -> str:
+        """SQL: a row has every key column that it needs."""
+        needed = (f"{name} IS NOT NULL" for name in (*self.relaxed, *self.moment) if name not in self.nullable)
+        return f"({' AND '.join(needed) or 'true'})"
+
+    @property
+    def matchable(self) -> str:
+        """SQL: a row is keyed and has a total."""
+        return f"({self.keyed} AND total IS NOT NULL)"
+
+
+STANDARD_KEYS = MatchKeys()
+KEYED = STANDARD_KEYS.keyed
+MATCHABLE = STANDARD_KEYS.matchable
 
 # Fields whose absence is spelt out in a key's text. Any other null field leaves the row without that key.
 _SPELT_WHEN_NULL = ("last_four", "total", "base_amount")

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.functions.dates import clock_seconds
-from tieout.functions.keys import MATCHABLE
 from tieout.functions.money import sum_money
 from tieout.operators.frames import join_on
 from tieout.operators.matcher import Matcher
-from tieout.operators.normalize import normalize_feeds
 from tieout.session import run_together
 from tieout.settings import DEFAULTS, Settings
 from tieout.workspace import checkpoint
@@ -46,10 +44,11 @@ def cluster_exception_patterns(
     are in the row that fixes no trait. The ledger names neither acquirer nor entry mode.
     """
     codes = [F.expr("acquirernetworkid AS acquirer"), F.expr("posentrymode AS entry_mode")]
-    rows = normalize_feeds(feeds, settings, network_carry=codes).where(MATCHABLE)
+    matcher = Matcher.of(feeds, settings, network_carry=codes)
+    rows = matcher.rows.where(settings.keys.matchable)
     exceptions, traffic = run_together(
         feeds.spark,
-        lambda: checkpoint(_exception_profiles(rows)),
+        lambda: checkpoint(_exception_profiles(matcher)),
         lambda: checkpoint(_with_profile(rows).groupBy("side", "profile").count()),
     )
     candidates = _with_patterns(exceptions, max_traits)
@@ -72,12 +71,12 @@ def _with_profile(rows: DataFrame) -> DataFrame:
     return described.withColumn("profile", F.struct(*TRAITS))
 
 
-def _exception_profiles(rows: DataFrame) -> DataFrame:
+def _exception_profiles(matcher: Matcher) -> DataFrame:
     """The reported rows, counted per report and combination of traits. A fee line counts for its settlement."""
     reports = """stack(2, if(side = 'network', 'network_only', 'overposts'), times_listed > 0,
                           'fees', side = 'network' AND times_fee_mismatch > 0) AS (report, is_shown)"""
     return (
-        _with_profile(Matcher(rows).reported())
+        _with_profile(matcher.reported())
         .selectExpr("*", reports)
         .where("is_shown")
         .groupBy("report", "side", "profile")

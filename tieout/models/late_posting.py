@@ -10,7 +10,6 @@ from tieout.feeds import Feeds
 from tieout.functions.dates import clock_seconds
 from tieout.models.classifier import fit_classifier, with_score
 from tieout.operators.matcher import Matcher
-from tieout.operators.normalize import normalize_feeds
 from tieout.settings import DEFAULTS, Settings
 from tieout.workspace import checkpoint
 
@@ -31,7 +30,7 @@ def predict_late_posting(feeds: Feeds, settings: Settings = DEFAULTS, within_day
     The youngest settlements' outcome isn't known yet; they are the 'pending' ``fold``. The week before them
     is held out as 'test', and the model learns from the rest, using only the settlement's own values.
     """
-    open_items = Matcher(normalize_feeds(feeds, settings, network_carry=_CODES)).open_items()
+    open_items = Matcher.of(feeds, settings, network_carry=_CODES).open_items()
     days_late = "datediff(ledger.business_date, network.business_date)"
     examples = checkpoint(
         pair_across_days(open_items, "fee", *_CODES)

@@ -6,11 +6,9 @@ sort. Passes clear whole groups: one settlement against two identical postings l
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from tieout.functions.keys import DAY, KEYED, MATCHABLE, RELAXED_KEY
+from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.operators.groups import Grouping, Groups, grouping_of
 from tieout.operators.normalize import NET_SHARE
 from tieout.schemas import MONEY
@@ -18,14 +16,12 @@ from tieout.schemas import MONEY
 _TRACE_COLUMNS = ("first_row_id", "group_rows", "group_total", "cleared_by")
 
 
-def cascade_grouping(rows: DataFrame, scope: Sequence[str] = DAY) -> Grouping:
-    """Measure the groups of the cascade. Rows that differ in a ``scope`` column never meet."""
-    return grouping_of(rows, (*scope, *RELAXED_KEY))
-
-
-def trace_cascade(rows: DataFrame, grouping: Grouping | None = None, *, every_row: bool = False) -> DataFrame:
+def trace_cascade(
+    rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, grouping: Grouping | None = None, *, every_row: bool = False
+) -> DataFrame:
     """Run the passes over normalized rows and record what each did.
 
+    Each day stands alone, unless ``grouping`` gives the relaxed key within another scope, already measured.
     Returns the rows that the exact pass leaves, or all rows if ``every_row``, with:
 
     * ``cleared_by``: 'unkeyed', 'null_total', 'exact', 'relaxed' or 'reversal'; null for a survivor
@@ -35,19 +31,20 @@ def trace_cascade(rows: DataFrame, grouping: Grouping | None = None, *, every_ro
     """
 
     def passes(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.attach(part, "local_time", "total", _exact_net=f"sum({NET_SHARE})")
-        part = part.selectExpr("*", f"{MATCHABLE} AND _exact_net <> 0 AS _open")
-        return _later_passes(part if every_row else part.where("_open"), groups).drop("_exact_net", "_open")
+        part = groups.attach(part, *keys.moment, "total", _exact_net=f"sum({NET_SHARE})")
+        part = part.selectExpr("* EXCEPT (_exact_net)", f"{keys.matchable} AND _exact_net <> 0 AS _open")
+        return _later_passes(part if every_row else part.where("_open"), groups, keys).drop("_open")
 
     if not every_row:
-        rows = rows.where(MATCHABLE)
-    return (grouping or cascade_grouping(rows)).rescanning().apply(rows, passes)
+        rows = rows.where(keys.matchable)
+    grouping = grouping or grouping_of(rows, (*DAY, *keys.relaxed))
+    return grouping.rescanning().apply(rows, passes)
 
 
-def _later_passes(rows: DataFrame, groups: Groups) -> DataFrame:
+def _later_passes(rows: DataFrame, groups: Groups, keys: MatchKeys) -> DataFrame:
     rows = groups.attach(
         rows,
-        "local_time",
+        *keys.moment,
         group_rows="count_if(_open AND side = 'ledger')",
         group_total="sum(if(_open AND side = 'ledger', total, NULL))",
     )
@@ -62,7 +59,7 @@ def _later_passes(rows: DataFrame, groups: Groups) -> DataFrame:
         "* EXCEPT (_relaxed_net, _first_network, _first_ledger)",
         f"{first_row_id} AS first_row_id",
         f"_open AND row_id <> {first_row_id} AS is_duplicate",
-        f"""CASE WHEN NOT {KEYED} THEN 'unkeyed'
+        f"""CASE WHEN NOT {keys.keyed} THEN 'unkeyed'
                  WHEN total IS NULL THEN 'null_total'
                  WHEN NOT _open THEN 'exact'
                  WHEN _relaxed_net = 0 THEN 'relaxed'
@@ -75,23 +72,23 @@ def survivors(trace: DataFrame) -> DataFrame:
     return trace.where("cleared_by IS NULL").drop(*_TRACE_COLUMNS)
 
 
-def match_cascade(rows: DataFrame, grouping: Grouping | None = None) -> DataFrame:
+def match_cascade(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """The normalized rows that survive all passes. Each day's net is the same as before."""
-    return survivors(trace_cascade(rows, grouping))
+    return survivors(trace_cascade(rows, keys))
 
 
-def flag_duplicates(rows: DataFrame) -> DataFrame:
+def flag_duplicates(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """Every row of an unbalanced exact key, flagged if an earlier one used its card and trace number."""
-    return trace_cascade(rows).drop("group_rows", "group_total", "cleared_by")
+    return trace_cascade(rows, keys).drop("group_rows", "group_total", "cleared_by")
 
 
-def eliminate_reversals(rows: DataFrame) -> DataFrame:
+def eliminate_reversals(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """The postings that two passes leave, ``eliminated`` where those of one clock cancel each other.
 
     Only amounts count. A reversal whose original has already matched therefore stays.
     """
     return (
-        trace_cascade(rows)
+        trace_cascade(rows, keys)
         .where("side = 'ledger' AND NOT cleared_by <=> 'relaxed'")
         .selectExpr(
             "* EXCEPT (group_total, cleared_by)",

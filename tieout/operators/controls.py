@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.keys import DAY
+from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.functions.money import sum_money
 from tieout.operators.cascade import trace_cascade
 from tieout.operators.frames import stack
@@ -89,13 +89,13 @@ def report_summary(controls: DataFrame) -> DataFrame:
     )
 
 
-def stage_control_totals(rows: DataFrame, days: DataFrame) -> DataFrame:
+def stage_control_totals(rows: DataFrame, days: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """Each side's rows and total at every stage of the cascade, for each of ``days``.
 
     The passes only remove groups that net to 0, so a day's net is the same after each of them.
     """
     per_outcome = (
-        trace_cascade(rows, every_row=True)
+        trace_cascade(rows, keys, every_row=True)
         .groupBy("business_date", "side", "cleared_by")
         .agg(F.count("*").alias("row_count"), F.sum("total").alias("total"))
     )

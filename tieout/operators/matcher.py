@@ -14,10 +14,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tieout.functions.keys import BASE_KEY, DAY, MATCHABLE, RELAXED_KEY
+from tieout.feeds import Feeds
+from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.operators.cascade import survivors, trace_cascade
 from tieout.operators.groups import measure_groups
+from tieout.operators.normalize import Carried, normalize_feeds
 from tieout.operators.pairs import CENSUS_COLUMNS, take_census
+from tieout.settings import DEFAULTS, Settings
 
 # The count columns of a verdict, by the reason under which they put the row into a report.
 REASON_COUNTS = {
@@ -34,17 +37,24 @@ class Matcher:
     measures the groups of every pass.
     """
 
-    def __init__(self, rows: DataFrame, scope: Sequence[str] = DAY):
+    def __init__(self, rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, scope: Sequence[str] = DAY):
+        self.rows = rows
+        self.keys = keys
         self.scope = tuple(scope)
         # Settlements have no posting id; _own_id keeps each in a group of its own among the postings.
-        self._rows = rows.where(MATCHABLE).selectExpr("*", "if(side = 'network', row_id, NULL) AS _own_id")
+        self._matchable = rows.where(keys.matchable).selectExpr("*", "if(side = 'network', row_id, NULL) AS _own_id")
         self._by_trace_number, self.by_base_amount, self._by_posting = measure_groups(
-            self._rows, (*scope, *RELAXED_KEY), (*scope, *BASE_KEY), (*scope, "tranlog_id", "_own_id")
+            self._matchable, (*scope, *keys.relaxed), (*scope, *keys.base), (*scope, "tranlog_id", "_own_id")
         )
 
+    @classmethod
+    def of(cls, feeds: Feeds, settings: Settings = DEFAULTS, network_carry: Carried = ()) -> Matcher:
+        """A matcher for feeds as they came, day by day."""
+        return cls(normalize_feeds(feeds, settings, network_carry), settings.keys)
+
     def trace(self) -> DataFrame:
         """The rows that the exact pass leaves, as ``trace_cascade`` describes them."""
-        return trace_cascade(self._rows, self._by_trace_number)
+        return trace_cascade(self._matchable, self.keys, self._by_trace_number)
 
     def base_amount_pass(self, trace: DataFrame | None = None) -> DataFrame:
         """The cascade's survivors with a census of their partners, alike meaning of equal total.
@@ -82,7 +92,7 @@ class Matcher:
             f"* EXCEPT ({counts})", f"struct({counts}) AS _base"
         )
         return (
-            take_census(halves, self.by_base_amount, "merchant", kind="total", weight="halves")
+            take_census(halves, self.by_base_amount, *self.keys.merchant, kind="total", weight="halves")
             .selectExpr(
                 f"* EXCEPT ({counts}, _base, halves)",
                 "_base.*",

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.keys import DAY, EXACT_KEY, MATCHABLE, RELAXED_KEY
+from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.functions.money import sum_money, to_money
 from tieout.operators.filters import filter_unbalanced_keys
 from tieout.operators.frames import join_on, stack
@@ -32,18 +32,18 @@ def sum_by_match_key(rows: DataFrame, keys: Sequence[str], sides: Sequence[str]
     )
 
 
-def net_exact_key(rows: DataFrame) -> DataFrame:
+def net_exact_key(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """The exact keys that don't balance within their day."""
-    return filter_unbalanced_keys(sum_by_match_key(rows.where(MATCHABLE), (*DAY, *EXACT_KEY)))
+    return filter_unbalanced_keys(sum_by_match_key(rows.where(keys.matchable), (*DAY, *keys.exact)))
 
 
-def net_relaxed_key(open_keys: DataFrame) -> DataFrame:
+def net_relaxed_key(open_keys: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """Roll the result of ``net_exact_key`` up to card and trace number, and say which groups then clear.
 
     This absorbs split postings and differing clocks. A group with one side only can cancel itself.
     """
     return (
-        open_keys.groupBy(*DAY, *RELAXED_KEY)
+        open_keys.groupBy(*DAY, *keys.relaxed)
         .agg(
             *(F.sum(name).alias(name) for name in ("network_rows", "ledger_rows")),
             *(sum_money(name).alias(name) for name in ("network_sum", "ledger_sum", "net")),

@@ -1,8 +1,8 @@
 """The pairs behind the base amount and merchant passes, spelt out.
 
 Verdicts and totals need none of these: they work from counts. Here the pairs are the answer itself, and each
-function produces only those that it returns. ``census`` is a result of the base amount pass. It is read more
-than once, so checkpoint it.
+function produces only those that it returns. ``census`` is a result of the base amount pass, and ``keys`` what
+that grouped by. It is read more than once, so checkpoint it.
 """
 
 from __future__ import annotations
@@ -19,17 +19,21 @@ from tieout.operators.pairs import CENSUS_COLUMNS, alike_pairs, lone_rows, partn
 from tieout.schemas import SIDES
 from tieout.workspace import checkpoint
 
-_PAIRED_COLUMNS = ("side", "row_id", *BASE_KEY, "total")
+_DAILY_BASE_KEY = (*DAY, *BASE_KEY)
+
+
+def _paired_columns(matcher: Matcher, *more: str) -> list[str]:
+    return list(dict.fromkeys(("side", "row_id", *matcher.by_base_amount.keys, *BASE_KEY, "total", *more)))
 
 
 def narrow_census(matcher: Matcher) -> DataFrame:
     """The base amount pass, checkpointed with just the columns that identify and pair a row."""
-    return checkpoint(matcher.base_amount_pass().select(*matcher.scope, *_PAIRED_COLUMNS, *CENSUS_COLUMNS))
+    return checkpoint(matcher.base_amount_pass().select(_paired_columns(matcher, *CENSUS_COLUMNS)))
 
 
-def pair_by_base_amount(census: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
+def pair_by_base_amount(census: DataFrame, keys: Sequence[str] = _DAILY_BASE_KEY) -> DataFrame:
     """Each row with each of its partners, or alone."""
-    return stack(lone_rows(census), partner_pairs(census, (*scope, *BASE_KEY)))
+    return stack(lone_rows(census), partner_pairs(census, keys))
 
 
 def classify_network_only(census: DataFrame) -> DataFrame:
@@ -42,14 +46,14 @@ def classify_ledger_only(census: DataFrame) -> DataFrame:
     return lone_rows(census.where("side = 'ledger'"))
 
 
-def classify_equal_total(census: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
+def classify_equal_total(census: DataFrame, keys: Sequence[str] = _DAILY_BASE_KEY) -> DataFrame:
     """Pairs whose totals agree."""
-    return alike_pairs(census, (*scope, *BASE_KEY), "total")
+    return alike_pairs(census, keys, "total")
 
 
-def classify_fee_mismatch(census: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
+def classify_fee_mismatch(census: DataFrame, keys: Sequence[str] = _DAILY_BASE_KEY) -> DataFrame:
     """Pairs whose totals differ, those of opposite sign included."""
-    return unlike_pairs(census, (*scope, *BASE_KEY), "total")
+    return unlike_pairs(census, keys, "total")
 
 
 def base_amount_table(pairs: DataFrame) -> DataFrame:
@@ -68,13 +72,10 @@ def base_amount_table(pairs: DataFrame) -> DataFrame:
 
 def pair_by_merchant(matcher: Matcher) -> DataFrame:
     """What the merchant pass leaves open: halves without a partner, and new pairs whose totals differ."""
-    halves = (
-        matcher.with_halves(matcher.base_amount_pass())
-        .where("halves > 0")
-        .select(*matcher.scope, *_PAIRED_COLUMNS, "merchant", "halves")
-    )
-    census = checkpoint(take_census(halves, matcher.by_base_amount, "merchant", kind="total"))
-    still_open = stack(lone_rows(census), unlike_pairs(census, (*matcher.by_base_amount.keys, "merchant"), "total"))
+    grouping, merchant = matcher.by_base_amount, matcher.keys.merchant
+    halves = matcher.with_halves(matcher.base_amount_pass()).select(_paired_columns(matcher, *merchant, "halves"))
+    census = checkpoint(take_census(halves.where("halves > 0"), grouping, *merchant, kind="total"))
+    still_open = stack(lone_rows(census), unlike_pairs(census, (*grouping.keys, *merchant), "total"))
     return repeat_rows(still_open.selectExpr("*", "coalesce(network.halves, 1) AS copies"), "copies")
 
 
@@ -85,7 +86,7 @@ def duplicate_postings(matcher: Matcher) -> DataFrame:
     candidates = (
         survivors(matcher.trace())
         .where("base_amount IS NOT NULL")
-        .selectExpr(*matcher.scope, *_PAIRED_COLUMNS, "program", "stan", f"explode({roles}) AS flagged_side")
+        .selectExpr(*_paired_columns(matcher, *RELAXED_KEY), f"explode({roles}) AS flagged_side")
     )
     census = take_census(candidates, matcher.by_base_amount, "flagged_side", kind="total").where("alike_partners > 0")
     return (

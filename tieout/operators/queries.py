@@ -12,7 +12,7 @@ from tieout.operators import cascade, controls, dedup, drawdown, netting, normal
 from tieout.operators.matcher import Matcher
 from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE_MONEY_SUM
 from tieout.settings import DEFAULTS
-from tieout.sources.tables import read_feeds, read_normalized, read_table, read_tables
+from tieout.sources.tables import read_feeds, read_matcher, read_normalized, read_table, read_tables
 from tieout.workspace import checkpoint
 
 
@@ -103,13 +103,13 @@ def stage_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_by_base_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Third pass: the surviving rows paired by card, base amount and clock, and each pair's kind."""
-    census = pair_views.narrow_census(_matcher(spark, data_dir))
+    census = pair_views.narrow_census(read_matcher(spark, data_dir))
     return pair_views.base_amount_table(pair_views.pair_by_base_amount(census))
 
 
 def pair_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourth pass: what stays open when equal pairs must also agree on the merchant."""
-    return pair_views.pair_by_merchant(_matcher(spark, data_dir)).selectExpr(
+    return pair_views.pair_by_merchant(read_matcher(spark, data_dir)).selectExpr(
         "coalesce(network, ledger).business_date AS business_date",
         *(f"{side}.row_id AS {side}_row_id" for side in SIDES),
         "coalesce(network, ledger).merchant AS merchant",
@@ -119,7 +119,7 @@ def pair_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates of both sides, each with the row that it doubles up on."""
-    return pair_views.duplicate_postings(_matcher(spark, data_dir))
+    return pair_views.duplicate_postings(read_matcher(spark, data_dir))
 
 
 def report_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def report_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One worklist of the three exception reports, in common columns."""
-    return worklist.union_exceptions(read_normalized(spark, data_dir))
+    return worklist.union_exceptions(read_matcher(spark, data_dir))
 
 
 def reconcile_any_two_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,3 @@ def reconcile_any_two_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         netting.Book(lines, ["l_orderkey"], "l_extendedprice"),
         key_names=["match_key"],
     )
-
-
-def _matcher(spark: SparkSession, data_dir: str) -> Matcher:
-    return Matcher(read_normalized(spark, data_dir))

@@ -93,7 +93,7 @@ def report_fees(census: DataFrame, settings: Settings = DEFAULTS, scope: Sequenc
 
     ``census`` is the base amount pass, or the verdicts. It is read three times, so checkpoint it.
     """
-    side_by_side = classify_fee_mismatch(census, scope).selectExpr(
+    side_by_side = classify_fee_mismatch(census, (*scope, *settings.keys.base)).selectExpr(
         *(f"network.{name}" for name in scope),
         *(f"{side}.{name} AS {side}_{name}" for side in SIDES for name in _ON_BOTH_SIDES),
         *(column for side in SIDES for column in _source_columns(side, without=_ON_BOTH_SIDES)),

@@ -10,11 +10,11 @@ from tieout.functions.keys import BASE_KEY, DAY, EXACT_KEY, MATCHABLE
 from tieout.operators import controls, drawdown, filters, netting, pair_views, pairs, reports
 from tieout.operators.frames import stack
 from tieout.operators.matcher import Matcher
-from tieout.operators.normalize import normalize_feeds, stack_sides, with_settled_value
+from tieout.operators.normalize import stack_sides, with_settled_value
 from tieout.operators.queries import net_relaxed_key, report_overposts
 from tieout.schemas import SIDES, SOURCE_MONEY_SUM
 from tieout.settings import DEFAULTS
-from tieout.sources.tables import read_feeds, read_normalized, read_table
+from tieout.sources.tables import read_feeds, read_matcher, read_normalized, read_table
 
 
 def filter_no_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def drawdown_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def total_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of each day's exceptions."""
     feeds = read_feeds(spark, data_dir)
-    tally = controls.verdict_tally(Matcher(normalize_feeds(feeds)).verdicts())
+    tally = controls.verdict_tally(Matcher.of(feeds).verdicts())
     return controls.control_totals(feeds.distinct(*DAY), tally).select(*DAY, "total_difference")
 
 
@@ -168,4 +168,4 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_views.narrow_census(Matcher(read_normalized(spark, data_dir)))
+    return pair_views.narrow_census(read_matcher(spark, data_dir))

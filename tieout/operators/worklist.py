@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tieout.functions.keys import BASE_KEY, DAY, REVERSAL_KEY
+from tieout.functions.keys import REVERSAL_KEY
 from tieout.operators.frames import repeat_rows, stack
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import NET_SHARE
@@ -17,24 +17,24 @@ from tieout.workspace import checkpoint
 _DESCRIPTION = (*REVERSAL_KEY, "merchant")
 
 
-def union_exceptions(rows: DataFrame) -> DataFrame:
-    """One line per line of the exception reports of normalized rows. A day's amounts add up to its difference."""
-    verdicts = _verdicts(rows)
-    fee_lines = _fee_lines(classify_fee_mismatch(verdicts))
+def union_exceptions(matcher: Matcher) -> DataFrame:
+    """One line per line of the exception reports. A day's amounts add up to its difference."""
+    verdicts = _verdicts(matcher)
+    fee_lines = _fee_lines(classify_fee_mismatch(verdicts, matcher.by_base_amount.keys))
     return stack(repeat_rows(_listed_lines(verdicts), "copies"), fee_lines.drop("copies"))
 
 
-def counted_exceptions(rows: DataFrame) -> DataFrame:
+def counted_exceptions(matcher: Matcher) -> DataFrame:
     """``union_exceptions`` in short: lines that differ at most in the posting's id appear once, with ``copies``.
 
     Summaries start from here, so that they never pay for m times n lines.
     """
-    verdicts = _verdicts(rows)
-    return stack(_listed_lines(verdicts), _fee_lines(unlike_kinds(verdicts, (*DAY, *BASE_KEY), "total")))
+    verdicts = _verdicts(matcher)
+    return stack(_listed_lines(verdicts), _fee_lines(unlike_kinds(verdicts, matcher.by_base_amount.keys, "total")))
 
 
-def _verdicts(rows: DataFrame) -> DataFrame:
-    return checkpoint(Matcher(rows).reported().drop("bin", "fee", "bank", "tranlog_id"))
+def _verdicts(matcher: Matcher) -> DataFrame:
+    return checkpoint(matcher.reported())
 
 
 def _listed_lines(verdicts: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from tieout.operators.controls import control_totals, report_tally, verdict_tall
 from tieout.operators.drawdown import DAY_AND_ISSUER, bank_drawdown, drawdown_all_banks, with_issuers
 from tieout.operators.frames import distinct_values, small_frame
 from tieout.operators.matcher import Matcher
-from tieout.operators.normalize import normalize_feeds
 from tieout.operators.reports import (
     report_columns,
     report_fees,
@@ -96,7 +95,7 @@ def reconcile_each_bank(feeds: Feeds, settings: Settings = DEFAULTS) -> Reconcil
 
 def daily_controls(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
     """The control totals alone. This reads only the matching columns and stores nothing."""
-    verdicts = Matcher(normalize_feeds(feeds, settings)).verdicts()
+    verdicts = Matcher.of(feeds, settings).verdicts()
     return _controls(feeds.distinct(*DAY), bank_drawdown(feeds, settings), verdicts, DAY)
 
 
@@ -109,7 +108,7 @@ def _run(
 
     verdicts, stored_totals, (stored_units, days) = run_together(
         feeds.spark,
-        lambda: checkpoint(Matcher(reportable_rows(feeds, settings, scope), scope).reported()),
+        lambda: checkpoint(Matcher(reportable_rows(feeds, settings, scope), settings.keys, scope).reported()),
         lambda: checkpoint(program_totals),
         list_units,
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieout.feeds import Feeds
 from tieout.functions.keys import REVERSAL_KEY
 from tieout.operators.frames import stack
-from tieout.operators.normalize import normalize_feeds
+from tieout.operators.matcher import Matcher
 from tieout.operators.worklist import counted_exceptions
 from tieout.schemas import MONEY
 from tieout.settings import DEFAULTS, Settings
@@ -49,7 +49,7 @@ class ExceptionRegister:
         return self._table.read()
 
     def _exceptions(self, feeds: Feeds) -> DataFrame:
-        lines = counted_exceptions(normalize_feeds(feeds, self._settings))
+        lines = counted_exceptions(Matcher.of(feeds, self._settings))
         return lines.selectExpr(*_ENTRY, "amount * copies AS current_amount")
 
 

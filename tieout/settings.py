@@ -6,6 +6,8 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from tieout.functions.keys import STANDARD_KEYS, MatchKeys
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -16,30 +18,39 @@ class Settings:
         bins: That bank's card ranges. If None they are looked up in the ``bank_bins`` table.
         matching_aliases: Parts of network program names to respell before matching.
         drawdown_aliases: Whole network program names to respell in the drawdown.
+        keys: The columns that each matching pass compares.
         stan_length: How many trailing characters of the ledger's trace number count.
         clock_length: How many trailing characters of a terminal's timestamp are its clock.
         date_formats: Spark patterns tried in turn on settlement dates, after ``-`` has become ``/``.
         network_file_name: ``strftime`` template of a day's settlement file.
         ledger_file_name: ``strftime`` template of a day's ledger extract.
         file_years: The years that file names may carry. If None, any year.
+        header_aliases: Other header names for source columns, all in lower case.
     """
 
     bank: str = "BankA"
     bins: tuple[int, ...] | None = None
     matching_aliases: Mapping[str, str] = field(default_factory=lambda: {"Beta V2": "Beta2"})
     drawdown_aliases: Mapping[str, str] = field(default_factory=lambda: {"Gamma Demo": "GammaDemo"})
+    keys: MatchKeys = STANDARD_KEYS
     stan_length: int = 6
     clock_length: int = 8
     date_formats: tuple[str, ...] = ("yyyy/M/d", "yyyy/M/d H:mm:ss", "M/d/yyyy", "M/d/yy")
     network_file_name: str = "D%y%m%d.settlement.csv"
     ledger_file_name: str = "%Y_%m_%d_pin_detail.csv"
     file_years: tuple[int, ...] | None = (2019,)
+    header_aliases: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """Read settings whose keys are the attributes above. Since TOML has no null, ``false`` stands for None."""
-        values = {name: tuple(v) if isinstance(v, list) else v for name, v in tomllib.loads(text).items()}
-        return cls(**{name: None if value is False else value for name, value in values.items()})
+        values = _plain_values(tomllib.loads(text))
+        return cls(keys=MatchKeys(**_plain_values(values.pop("keys", {}))), **values)
+
+
+def _plain_values(table: dict) -> dict:
+    with_tuples = {name: tuple(value) if isinstance(value, list) else value for name, value in table.items()}
+    return {name: None if value is False else value for name, value in with_tuples.items()}
 
 
 DEFAULTS = Settings()

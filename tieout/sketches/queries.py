@@ -8,7 +8,7 @@ from tieout.operators.normalize import normalize_ledger, normalize_network
 from tieout.operators.worklist import counted_exceptions
 from tieout.sketches import hot_keys, key_overlap, quantiles
 from tieout.sketches.posted_filter import PostedFilter
-from tieout.sources.tables import read_feeds, read_normalized
+from tieout.sources.tables import read_feeds, read_matcher, read_normalized
 from tieout.workspace import scratch_folder
 
 
@@ -33,4 +33,4 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_exception_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile and largest exception per report and program."""
-    return quantiles.approx_exception_quantiles(counted_exceptions(read_normalized(spark, data_dir)))
+    return quantiles.approx_exception_quantiles(counted_exceptions(read_matcher(spark, data_dir)))

@@ -46,16 +46,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def typed_rows(accepted: DataFrame, side: str, *columns: str) -> DataFrame:
     """A side's accepted lines as the given columns followed by its source columns."""
-    values = {name: f"nullif({_field(side, name)}, '')" for name in SOURCE[side]}
     return _with_fields(accepted.where(f"side = '{side}'")).selectExpr(
-        *columns,
-        *(
-            # A whole number may be written 7.0, so every number is read as a decimal first.
-            f"{values[name]} AS {name}"
-            if kind == "string"
-            else f"CAST(try_cast({values[name]} AS {SOURCE_MONEY}) AS {kind}) AS {name}"
-            for name, kind in SOURCE[side].items()
-        ),
+        *columns, *(f"{_typed_field(side, name)} AS {name}" for name in SOURCE[side])
     )
 
 
@@ -79,6 +71,12 @@ def _field(side: str, name: str) -> str:
     return f"get(_fields, get(positions, {list(SOURCE[side]).index(name)}))"
 
 
+def _typed_field(side: str, name: str) -> str:
+    text, kind = f"nullif({_field(side, name)}, '')", SOURCE[side][name]
+    # A whole number may be written 7.0, so every number is read as a decimal first.
+    return text if kind == "string" else f"CAST(try_cast({text} AS {SOURCE_MONEY}) AS {kind})"
+
+
 def _numbers_ok(side: str) -> Column:
     shapes = {name: _NUMBER_SHAPES[kind] for name, kind in SOURCE[side].items() if kind != "string"}
     numbers = " || ';' || ".join(_field(side, name) for name in shapes)

@@ -6,13 +6,15 @@ Files are read in splits, so one huge file is many tasks' work, and numbering it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import broadcast_if_few, small_frame, stack
-from tieout.schemas import LEDGER, NETWORK
+from tieout.schemas import LEDGER, NETWORK, SIDES
+from tieout.session import run_together
 from tieout.sources.csv_lines import LAYOUT, LINE_VERDICTS, REJECTED, judge_lines, layout_of, typed_rows
 from tieout.sources.filesystem import literal_path
 from tieout.sources.landing import LandingFolder
@@ -29,11 +31,6 @@ QUARANTINE = {
 }
 
 
-def quarantine_table(landing: LandingFolder, folder: str, side: str) -> PartitionedTable:
-    """A side's rejected lines under ``folder``."""
-    return PartitionedTable(landing.spark, f"{folder}/{side}", QUARANTINE)
-
-
 class CsvScan:
     """One reading of some files of a landing folder. Their lines are judged once and checkpointed."""
 
@@ -52,15 +49,22 @@ class CsvScan:
         """``rows`` as a feed. The scan must hold at most one file of the side per day."""
         return self.rows(side).drop("file_path").withColumnRenamed("row_no", "row_id")
 
-    def rejected(self) -> DataFrame:
-        """The rejected lines, unchanged, with ``side``, ``reason`` and ``line_no``, the header being line 1."""
-        return self._body().where(REJECTED).withColumnRenamed("verdict", "reason").select("side", *QUARANTINE)
+    def rejected(self, side: str) -> DataFrame:
+        """A side's rejected lines, unchanged, with ``reason`` and ``line_no``, the header being line 1."""
+        body = self._below_headers(self._lines.where(f"side = '{side}'"))
+        return body.where(REJECTED).withColumnRenamed("verdict", "reason").select(*QUARANTINE)
+
+    def days(self, side: str) -> list[date]:
+        """The dates for which the scan holds a file of the side."""
+        return sorted({file.business_date for file in self._files if file.side == side})
 
     def quarantine(self, folder: str) -> None:
-        """Write the rejected lines under ``folder``, replacing those of the same sides and days."""
-        for side in sorted({file.side for file in self._files}):
-            days = {file.business_date for file in self._files if file.side == side}
-            quarantine_table(self._landing, folder, side).replace(self.rejected().where(f"side = '{side}'"), days)
+        """Write the rejected lines to one table per side under ``folder``, replacing those of the same days."""
+        tables = {side: PartitionedTable(self._spark, f"{folder}/{side}", QUARANTINE) for side in SIDES}
+        run_together(
+            self._spark,
+            *(partial(tables[side].replace, self.rejected(side), self.days(side)) for side in SIDES if self.days(side)),
+        )
 
     def line_counts(self) -> DataFrame:
         """Each file's ``line_count`` below the header. No line is parsed."""
@@ -69,7 +73,8 @@ class CsvScan:
 
     def validation(self) -> DataFrame:
         """Each file's header check, and its lines counted by verdict if the header is usable."""
-        counts = self._body().groupBy("file_path").agg(
+        body = self._below_headers(self._lines)
+        counts = body.groupBy("file_path").agg(
             F.count("*").alias("line_count"),
             *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in LINE_VERDICTS),
         )
@@ -91,10 +96,7 @@ class CsvScan:
     def _layouts(self) -> DataFrame:
         """One row per stored part, numbered in reading order."""
         uri = self._landing.file_system.uri
-        rows = [
-            (part_no, uri(part), file.header.endswith("\r"), *layout_of(file))
-            for part_no, (file, part) in enumerate(self._parts)
-        ]
+        rows = [(number, uri(part), file.crlf, *layout_of(file)) for number, (file, part) in enumerate(self._parts)]
         layouts = small_frame(self._spark, rows, f"part_no int, uri string, crlf boolean, {LAYOUT}")
         return broadcast_if_few(layouts, len(rows))
 
@@ -113,8 +115,12 @@ class CsvScan:
     def _lines(self) -> DataFrame:
         return checkpoint(judge_lines(self._text()).select("side", "part_no", "split", "line_text", "verdict"))
 
-    def _body(self) -> DataFrame:
-        return self._numbered(self._lines, "line_no").where("line_no > 1")
+    @cached_property
+    def _most_splits(self) -> int:
+        return self._lines.rdd.getNumPartitions() + len(self._parts)
+
+    def _below_headers(self, lines: DataFrame) -> DataFrame:
+        return self._numbered(lines, "line_no").where("line_no > 1")
 
     def _numbered(self, lines: DataFrame, name: str) -> DataFrame:
         """Number some of the checkpointed lines from 1 within their file, and add its layout.
@@ -130,9 +136,8 @@ class CsvScan:
             .join(self._layouts, "part_no")
             .select("part_no", "split", (lines_so_far - F.col("_last_id")).alias("_shift"))
         )
-        most_splits = self._lines.rdd.getNumPartitions() + len(self._parts)
         return (
-            counted.join(broadcast_if_few(splits, most_splits), ["part_no", "split"])
+            counted.join(broadcast_if_few(splits, self._most_splits), ["part_no", "split"])
             .join(self._layouts, "part_no")
             .selectExpr("*", f"_id + _shift AS {name}")
         )
@@ -163,7 +168,7 @@ def validate_landed_files(landing: LandingFolder, quarantine: str) -> DataFrame:
 
 def scan_business_date(landing: LandingFolder) -> DataFrame:
     """For each side and calendar date, whether its file is 'ok', 'missing' or 'ambiguous', whatever its header."""
-    deliveries = [landing.delivery(side, day) for day in landing.calendar() for side in (NETWORK, LEDGER)]
+    deliveries = [landing.delivery(side, day) for day in landing.calendar() for side in SIDES]
     sole_files = [delivery.files[0] for delivery in deliveries if len(delivery.files) == 1]
     schema = "side string, business_date date, status string, file_count bigint"
     found = small_frame(

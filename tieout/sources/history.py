@@ -55,15 +55,10 @@ class FeedHistory:
         for delivery in skipped:
             log.warning("Not loaded. %s", delivery.complaint)
 
-        files = [delivery.file for delivery in deliveries if not delivery.fault]
-        scan = CsvScan(landing, files)
+        scan = CsvScan(landing, [delivery.file for delivery in deliveries if not delivery.fault])
         writes = [
-            partial(
-                self._tables[side].replace,
-                scan.feed(side).withColumn("origin", F.lit("landed")),
-                [file.business_date for file in files if file.side == side],
-            )
-            for side in SIDES
+            partial(table.replace, scan.feed(side).withColumn("origin", F.lit("landed")), scan.days(side))
+            for side, table in self._tables.items()
         ]
         run_together(self._spark, *writes, partial(scan.quarantine, f"{self._root}/quarantine"))
         return skipped

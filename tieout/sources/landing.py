@@ -13,7 +13,7 @@ from tieout.feeds import FeedError
 from tieout.functions.dates import date_range
 from tieout.settings import DEFAULTS, Settings
 from tieout.sources.filesystem import Entry, FileSystem
-from tieout.sources.layout import FeedFile, file_name, recognize
+from tieout.sources.layout import FeedFile, file_name, header_columns, recognize
 
 # What can be wrong with a delivery, worst first.
 FAULTS = ("missing", "ambiguous", "bad_header")
@@ -87,7 +87,8 @@ class LandingFolder:
             if side_and_day := recognize(entry.name, self.settings):
                 parts = self._parts(entry)
                 header = self.file_system.first_line(parts[0]) if parts else ""
-                yield FeedFile(relative + entry.name, *side_and_day, header, parts)
+                columns = header_columns(header, self.settings)
+                yield FeedFile(relative + entry.name, *side_and_day, columns, parts, header.endswith("\r"))
             elif entry.is_folder:
                 yield from self._search(entry.path, f"{relative}{entry.name}/")
 

@@ -6,7 +6,6 @@ import csv
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property
 
 from tieout.schemas import LEDGER, NETWORK, SOURCE
 from tieout.settings import Settings
@@ -31,23 +30,29 @@ def file_name(side: str, day: date, settings: Settings) -> str:
     return day.strftime(settings.network_file_name if side == NETWORK else settings.ledger_file_name)
 
 
+def header_columns(header: str, settings: Settings) -> tuple[str, ...]:
+    """A header line's names in lower case, with aliases resolved. A line that isn't CSV has none."""
+    try:
+        names = next(csv.reader([header.lower()]))
+    except csv.Error:
+        return ()
+    return tuple(settings.header_aliases.get(name, name) for name in names)
+
+
 @dataclass(frozen=True)
 class FeedFile:
-    """One side's file for one day. ``parts`` are the stored files that hold its text, in order."""
+    """One side's file for one day.
+
+    ``columns`` are its header's names, ``parts`` the stored files that hold its text, in order, and ``crlf``
+    says whether its lines end the Windows way.
+    """
 
     file_path: str
     side: str
     business_date: date
-    header: str
+    columns: tuple[str, ...]
     parts: tuple[str, ...] = ()
-
-    @cached_property
-    def columns(self) -> list[str]:
-        """The header's names in lower case."""
-        try:
-            return [name.lower() for name in next(csv.reader([self.header]))]
-        except csv.Error:
-            return []
+    crlf: bool = False
 
     @property
     def missing_columns(self) -> list[str]:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.feeds import Feeds
+from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import normalize_feeds
 from tieout.session import run_together
 from tieout.sources.filesystem import FileSystem
@@ -33,3 +34,8 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
 def read_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feeds in matching form, with the default settings."""
     return normalize_feeds(read_feeds(spark, data_dir))
+
+
+def read_matcher(spark: SparkSession, data_dir: str) -> Matcher:
+    """A matcher for both feeds, with the default settings."""
+    return Matcher.of(read_feeds(spark, data_dir))

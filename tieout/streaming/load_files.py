@@ -14,7 +14,7 @@ from tieout.operators.normalize import stack_sides
 from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE, SOURCE_MONEY_SUM
 from tieout.session import run_together
 from tieout.sources.csv_lines import LAYOUT, REJECTED, judge_lines, layout_of, typed_rows
-from tieout.sources.layout import FeedFile, recognize
+from tieout.sources.layout import FeedFile, header_columns, recognize
 from tieout.streaming.job import StreamJob
 from tieout.streaming.tables import AppendedTable
 from tieout.workspace import checkpoint
@@ -60,7 +60,7 @@ class LineLoader(StreamJob):
     def _layouts(self, files: DataFrame) -> DataFrame:
         listing = files.selectExpr("file_id", "file_path", "coalesce(header_line, '')").collect()
         feed_files = {
-            file_id: FeedFile(file_path, *side_and_day, header)
+            file_id: FeedFile(file_path, *side_and_day, header_columns(header, self.settings))
             for file_id, file_path, header in listing
             if (side_and_day := recognize(file_path, self.settings))
         }
