@@ -206,7 +206,7 @@ def cases_by_flooding(rows: list[dict]) -> Counter:
     return expected
 
 
-def test_cases_on_tangled_feeds(spark, tangled_dir):
+def test_cases_on_tangled_feeds(spark, tangled_dir, either_route):
     expected = cases_by_flooding(defined("match_cascade", tangled_dir))
     assert tally(queries.group_exception_cases(spark, tangled_dir)) == expected
 

@@ -13,7 +13,7 @@ from tests.expected import tally
 from tieout.operators import frames
 from tieout.operators.components import connected_components
 from tieout.operators.frames import join_on, repeat_rows, small_frame
-from tieout.operators.groups import MAX_GROUP_ROWS_SETTING, grouping_of, running_sum
+from tieout.operators.groups import MAX_GROUP_ROWS_SETTING, grouping_of, join_by_group, running_sum
 from tieout.operators.pairs import partner_pairs, take_census, unlike_pairs
 from tieout.workspace import checkpoint
 
@@ -53,6 +53,16 @@ def test_a_hot_group_gets_its_totals_without_meeting_in_one_task(skewed, set_con
     assert largest_task_share(attached) < 0.15
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "salted"])
+def test_a_hot_group_is_joined_without_meeting_in_one_task(skewed, set_conf, monkeypatch, broadcast_bytes):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(frames, "_BROADCAST_BYTES", broadcast_bytes)
+    sizes = skewed.where("NOT key <=> 7").groupBy("key").count()
+    joined = checkpoint(join_by_group(skewed, sizes, ["key"], "left"))
+    assert tally(joined, "count") == {(10_000,): 10_000, (2,): 19_998, (None,): 2}
+    assert largest_task_share(joined) < 0.15
+
+
 def test_a_hot_group_is_numbered_in_order(skewed):
     sparse = skewed.selectExpr("key", "id", "(id - 15000) * 123456789012 AS position")
     numbered = grouping_of(sparse, ["key"]).number(sparse, order=["position"], name="n")

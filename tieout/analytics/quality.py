@@ -10,6 +10,7 @@ from tieout.functions.dates import is_clock
 from tieout.functions.money import impact_sign
 from tieout.functions.text import labels_that_apply, matches_whole
 from tieout.operators.drawdown import with_bin_owner
+from tieout.operators.frames import join_on
 from tieout.operators.groups import grouping_of
 from tieout.operators.normalize import ledger_matching_form, network_matching_form, stack_sides
 from tieout.schemas import NETWORK_SOURCE
@@ -30,8 +31,8 @@ def validate_feed_rows(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame
         return rows.select("row_id", F.explode(found).alias("problem"), "business_date")
 
     settlements = with_bin_owner(network_matching_form(feeds.network, settings, ["impact"]), feeds.bank_bins)
-    known_banks = feeds.bank_bins.selectExpr("bank", "true AS bank_is_known").distinct()
-    postings = ledger_matching_form(feeds.ledger, settings).join(known_banks, "bank", "left")
+    known_banks = feeds.bank_bins.selectExpr("bank", "true AS bank_is_known").dropna().distinct()
+    postings = join_on(ledger_matching_form(feeds.ledger, settings), known_banks, ["bank"], "left")
     return stack_sides(
         problems(
             settlements,

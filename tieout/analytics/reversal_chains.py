@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.dedup import dedup_keep_last
-from tieout.operators.frames import join_on, stack
+from tieout.operators.frames import stack
+from tieout.operators.groups import join_by_group
 from tieout.schemas import SOURCE_MONEY_SUM
 from tieout.workspace import checkpoint
 
@@ -28,9 +29,8 @@ def trace_reversal_chains(ledger: DataFrame) -> DataFrame:
     chain_total = f"CAST(coalesce(sum(total), 0) + coalesce(max(root_total), 0) AS {SOURCE_MONEY_SUM})"
     totals = rooted.groupBy("root_id").agg(F.expr(chain_total).alias("chain_total"))
     unrooted = chains.where("status <> 'rooted'").select("tranlog_id", "row_id", "status")
-    return stack(
-        join_on(rooted, totals, ["root_id"]).select(*unrooted.columns, "root_id", "depth", "chain_total"), unrooted
-    )
+    with_totals = join_by_group(rooted, totals, ["root_id"])
+    return stack(with_totals.select(*unrooted.columns, "root_id", "depth", "chain_total"), unrooted)
 
 
 def _first_step(postings: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def _first_step(postings: DataFrame) -> DataFrame:
     targets = postings.selectExpr(
         "tranlog_id AS target", "if(reversalid IS NULL, 'rooted', 'loop') AS status", "total AS root_total"
     )
-    return join_on(reversals, targets, ["target"], "left").fillna("orphan", subset=["status"])
+    return join_by_group(reversals, targets, ["target"], "left").fillna("orphan", subset=["status"])
 
 
 def _follow_to_the_end(chains: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def _follow_to_the_end(chains: DataFrame) -> DataFrame:
         if unfinished in (0, before):
             return chains
         onward = chains.selectExpr("tranlog_id AS target", "struct(target, depth, status, root_total) AS onward")
-        chains = join_on(chains, onward, ["target"], "left").selectExpr(
+        chains = join_by_group(chains, onward, ["target"], "left").selectExpr(
             *_OWN,
             "depth + coalesce(onward.depth, 0) AS depth",
             *(f"coalesce(onward.{name}, {name}) AS {name}" for name in ("target", "status")),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.keys import DAY, EXACT_KEY
-from tieout.operators.frames import join_on
+from tieout.operators.groups import join_by_group
 from tieout.operators.normalize import ledger_matching_form
 from tieout.settings import DEFAULTS, Settings
+from tieout.workspace import checkpoint
 
 
 def match_batched_postings(open_items: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,6 +24,7 @@ def match_batched_postings(open_items: DataFrame, ledger: DataFrame, settings: S
             F.count("*").alias("candidates"),
         )
     )
-    return join_on(open_items.where("side = 'network'"), batched, keys).selectExpr(
+    settlements = checkpoint(open_items.where("side = 'network'").select("row_id", *keys))
+    return join_by_group(settlements, batched, keys).selectExpr(
         "row_id AS network_row_id", "ledger_row_id", "business_date", "batchnumber", "total", "candidates"
     )

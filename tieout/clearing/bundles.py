@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import clock_seconds
 from tieout.functions.keys import CARD, DAY
 from tieout.functions.money import cents
-from tieout.operators.frames import join_on, stack
-from tieout.operators.groups import Groups, grouping_of
+from tieout.operators.frames import stack
+from tieout.operators.groups import Groups, grouping_of, join_by_group
 from tieout.workspace import checkpoint
 
 _PLACE = (*DAY, *CARD, "merchant")
@@ -42,7 +42,7 @@ def match_bundled_postings(open_items: DataFrame, within_seconds: int = 600) ->
         .groupBy(*_TARGET)
         .agg(F.expr("bigint(sum(ways)) AS bundles"), F.expr("min(struct(size(ids), ids)).ids AS ids"))
     )
-    return join_on(postings, best, _TARGET).selectExpr(
+    return join_by_group(postings, best, _TARGET).selectExpr(
         "row_id AS ledger_row_id",
         "business_date",
         "total",

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.keys import EXACT_KEY, RELAXED_KEY, REVERSAL_KEY
 from tieout.functions.money import cents
-from tieout.operators.frames import join_on, stack
-from tieout.operators.groups import Groups, grouping_of
+from tieout.operators.frames import stack
+from tieout.operators.groups import Groups, grouping_of, join_by_group
 from tieout.operators.normalize import NET_SHARE
 from tieout.schemas import MONEY, ddl
 from tieout.session import runs_in_tasks
@@ -60,7 +60,7 @@ def carry_forward_open_items(residual: DataFrame, days: Sequence[date], carry_da
 
     has_expired = F.datediff(F.lit(max(days, default=None)), "business_date") >= carry_days
     status = F.when(F.isnotnull("cleared_on"), "cleared").when(has_expired, "expired").otherwise("open")
-    return join_on(rows, stack(*cleared), _CELL, "left").select(*_ITEM, status.alias("status"), "cleared_on")
+    return join_by_group(rows, stack(*cleared), _CELL, "left").select(*_ITEM, status.alias("status"), "cleared_on")
 
 
 def _clear_in_tasks(cells: DataFrame, days: Sequence[date], carry_days: int) -> DataFrame:

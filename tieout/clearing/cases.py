@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tieout.functions.keys import BASE_KEY, DAY, RELAXED_KEY
-from tieout.functions.money import sum_money
 from tieout.operators.components import connected_components
-from tieout.operators.frames import join_on
+from tieout.operators.groups import Groups, grouping_of, join_by_group, measure_groups
 from tieout.operators.normalize import NET_SHARE
+from tieout.schemas import MONEY
 from tieout.workspace import checkpoint
 
 # Orders rows with settlements first, and so names a set of rows after its least.
@@ -26,32 +25,35 @@ def group_exception_cases(residual: DataFrame, within_days: int = 3) -> DataFram
     each key, rows fall into runs of nearby dates, and a row is just one edge between its two runs.
     """
     rows = checkpoint(residual.select("side", "row_id", *DAY, *dict.fromkeys((*RELAXED_KEY, *BASE_KEY)), "total"))
-    trace_runs = _runs(rows, RELAXED_KEY, within_days, "trace_run")
-    amount_runs = _runs(rows.where("base_amount IS NOT NULL"), BASE_KEY, within_days, "amount_run")
-    in_runs = join_on(join_on(rows, trace_runs, (*DAY, *RELAXED_KEY)), amount_runs, (*DAY, *BASE_KEY), "left")
-    in_runs = checkpoint(in_runs.select("side", "row_id", "total", "trace_run", "amount_run"))
-
-    roots = connected_components(in_runs, "trace_run", "amount_run").withColumnRenamed("node", "trace_run")
-    in_cases = join_on(in_runs, roots, ["trace_run"], "left").selectExpr("*", "coalesce(root, trace_run) AS head")
-    cases = in_cases.groupBy("head").agg(F.count("*").alias("case_rows"), sum_money(NET_SHARE).alias("case_net"))
-    return join_on(in_cases, cases, ["head"]).selectExpr(
-        "side",
-        "row_id",
-        "if(head.is_posting, 'ledger', 'network') AS case_side",
-        "head.row_id AS case_row_id",
-        "case_rows",
-        "case_net",
+    for grouping, name in zip(measure_groups(rows, RELAXED_KEY, BASE_KEY), ("trace_run", "amount_run"), strict=True):
+        rows = grouping.apply(rows, partial(_with_run, within_days=within_days, name=name))
+    amount_run = "if(base_amount IS NULL, NULL, amount_run) AS amount_run"
+    rows = checkpoint(rows.selectExpr("side", "row_id", "total", "trace_run", amount_run))
+
+    roots = connected_components(rows, "trace_run", "amount_run").withColumnRenamed("node", "trace_run")
+    in_cases = join_by_group(rows, roots, ["trace_run"], "left")
+    in_cases = checkpoint(in_cases.selectExpr("side", "row_id", "total", "coalesce(root, trace_run) AS head"))
+    return (
+        grouping_of(in_cases, ["head"])
+        .rescanning()
+        .attach(in_cases, case_rows="count(*)", case_net=f"sum({NET_SHARE})")
+        .selectExpr(
+            "side",
+            "row_id",
+            "if(head.is_posting, 'ledger', 'network') AS case_side",
+            "head.row_id AS case_row_id",
+            "case_rows",
+            f"CAST(case_net AS {MONEY}) AS case_net",
+        )
     )
 
 
-def _runs(rows: DataFrame, keys: Sequence[str], within_days: int, name: str) -> DataFrame:
-    """For each key and date, the first row of its run. The windows see one row per date, not the rows."""
-    by_date = Window.partitionBy(*keys).orderBy(*DAY)
-    follows_a_gap = F.datediff("business_date", F.lag("business_date").over(by_date)) > within_days
-    return (
-        rows.groupBy(*keys, *DAY)
-        .agg(F.expr(f"min({_NODE}) AS node"))
-        .withColumn("follows_a_gap", follows_a_gap)
-        .withColumn("run_no", F.count_if("follows_a_gap").over(by_date))
-        .select(*keys, *DAY, F.min("node").over(Window.partitionBy(*keys, "run_no")).alias(name))
+def _with_run(rows: DataFrame, groups: Groups, within_days: int, name: str) -> DataFrame:
+    """Add the first row of each row's run. A run starts on a date that follows a gap in its key's dates."""
+    starts_a_run = f"day <= business_date AND datediff(day, get(_days, i - 1)) > {within_days}"
+    numbered = (
+        groups.attach(rows, _dates="collect_set(business_date)")
+        .selectExpr("* EXCEPT (_dates)", "sort_array(_dates) AS _days")
+        .selectExpr("* EXCEPT (_days)", f"size(filter(_days, (day, i) -> {starts_a_run})) AS _run")
     )
+    return groups.attach(numbered, "_run", **{name: f"min({_NODE})"}).drop("_run")

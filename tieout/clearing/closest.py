@@ -19,8 +19,8 @@ from tieout.clearing.tolerance import (
     near_points,
     proposals,
 )
-from tieout.operators.frames import join_on, stack
-from tieout.operators.groups import grouping_of
+from tieout.operators.frames import stack
+from tieout.operators.groups import grouping_of, join_by_group
 from tieout.operators.pairs import pair_in_order
 from tieout.schemas import LEDGER, NETWORK, SIDES
 from tieout.session import runs_in_tasks
@@ -124,4 +124,4 @@ def _still_free(items: DataFrame, near: DataFrame, accepted: DataFrame) -> DataF
         return rows.selectExpr(*keys, f"stack(2, 'network', network_{name}, 'ledger', ledger_{name}) AS (side, {name})")
 
     contested, used = per_side(near, "point", *CARD_DAY).distinct(), per_side(accepted, "row_id", "business_date")
-    return join_on(items, contested, contested.columns, "left_semi").join(used, used.columns, "left_anti")
+    return join_by_group(items, contested, contested.columns, "left_semi").join(used, used.columns, "left_anti")

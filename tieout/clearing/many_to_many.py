@@ -8,6 +8,8 @@ the answer back into groups of rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tieout.functions.keys import CARD
 from tieout.functions.money import cents
 from tieout.operators.frames import join_on
-from tieout.operators.groups import Groups, grouping_of
+from tieout.operators.groups import Groups, grouping_of, join_by_group
 from tieout.operators.normalize import NET_SHARE
 from tieout.session import runs_in_tasks
 from tieout.workspace import checkpoint
@@ -40,7 +42,7 @@ def match_many_to_many(open_items: DataFrame) -> DataFrame:
         )
     )
     by_card = grouping_of(items, CARD)
-    planned = join_on(items, _clearing_plan(items), (*CARD, "share"))
+    planned = join_by_group(items, _clearing_plan(items), (*CARD, "share"))
     return by_card.apply(planned, _form_groups).drop("share")
 
 
@@ -49,9 +51,13 @@ def _clearing_plan(items: DataFrame) -> DataFrame:
     amounts = items.groupBy(*CARD, "share").agg(F.count("*").alias("copies"))
     lot_counts = amounts.groupBy(*CARD).agg(F.expr(f"(count(*) - 1) div {_AMOUNTS_PER_LOT} + 1 AS lots"))
     search = F.pandas_udf(_search_lots, "left_open array<bigint>, proven boolean").asNondeterministic()
+    # Lots are few bytes but much work, so their partitions mustn't be merged by size.
+    tasks = max(items.rdd.getNumPartitions(), items.sparkSession.sparkContext.defaultParallelism)
     return (
         join_on(amounts, lot_counts, CARD)
-        .groupBy(*CARD, "lots", F.expr("pmod(xxhash64(abs(share)), lots) AS lot"))
+        .selectExpr("*", "pmod(xxhash64(abs(share)), lots) AS lot")
+        .repartition(tasks, *CARD, "lot")
+        .groupBy(*CARD, "lot", "lots")
         .agg(F.expr("sort_array(collect_list(struct(share, copies))) AS amounts"))
         .withColumn("best", search("amounts.share", "amounts.copies"))
         .selectExpr("*", "inline(arrays_zip(amounts, best.left_open)) AS (amount, left_open)")
@@ -96,34 +102,41 @@ def _search_lots(shares: pd.Series, copies: pd.Series) -> pd.DataFrame:
 def fewest_left_open(amounts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, bool]:
     """How many rows of each distinct amount to leave open, and whether that is proven to be the fewest.
 
-    This is branch and bound from the largest amount down. A state is the part of the net still to be
-    covered, with the fewest rows that get there. Should the states outgrow the beam, the most promising stay.
+    Starting from what is left when opposite amounts cancel, this is branch and bound from the largest amount
+    down. A state is the part of the net that is still ``due``, with the fewest rows ``used`` to get there.
+    Should the states outgrow the beam, the most promising stay.
     """
     opposite = dict(zip(-amounts, copies, strict=True))
     best = np.maximum(copies - [opposite.get(amount, 0) for amount in amounts], 0)
+    if amounts.min() >= 0 or amounts.max() <= 0:
+        return best, True
+
     owner, size = _pieces(amounts, copies)
     worth = amounts[owner] * size
     beam = max(_SEARCH_STEPS // len(owner), _MIN_BEAM)
     rows_needed = _lower_bound(worth, size)
-
-    due, used, trail, proven = np.array([amounts @ copies]), np.array([0]), [], True
+    due, used, trail, best_passed_over = np.array([amounts @ copies]), np.array([0]), [], np.inf
     for step in range(len(owner)):
         states = len(due)
         due, used = np.concatenate([due, due - worth[step]]), np.concatenate([used, used + size[step]])
         outlook = used + rows_needed(step, due)
-        keep = np.flatnonzero(outlook < best.sum() - 1 + 1e-6)
-        keep = keep[np.lexsort((used[keep], due[keep]))]
-        keep = keep[np.diff(due[keep], prepend=due[keep[:1]] - 1) != 0]
-        for done in keep[due[keep] == 0]:
-            taken = _taken_pieces([*trail, (np.array([done]), states)])
+        keep = _cheapest_per_sum(np.flatnonzero(outlook < best.sum()), due, used)
+        if len(covered := keep[due[keep] == 0]):
+            taken = _taken_pieces([*trail, (covered, states)])
             best = np.bincount(owner[taken], size[taken], len(amounts)).astype(np.int64)
         if len(keep) > beam:
-            keep, proven = keep[np.argsort(outlook[keep], kind="stable")[:beam]], False
+            keep = keep[np.argsort(outlook[keep], kind="stable")]
+            keep, best_passed_over = keep[:beam], min(best_passed_over, outlook[keep[beam]])
         if not len(keep):
             break
         trail.append((keep, states))
         due, used = due[keep], used[keep]
-    return best, proven
+    return best, bool(best_passed_over >= best.sum())
+
+
+def _cheapest_per_sum(states: np.ndarray, due: np.ndarray, used: np.ndarray) -> np.ndarray:
+    cheapest_first = states[np.argsort(used[states], kind="stable")]
+    return cheapest_first[np.unique(due[cheapest_first], return_index=True)[1]]
 
 
 def _pieces(amounts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,8 +149,11 @@ def _pieces(amounts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.array(pieces).T)
 
 
-def _lower_bound(worth: np.ndarray, size: np.ndarray):
-    """A function giving the least number of rows after a step that could cover each of some sums."""
+def _lower_bound(worth: np.ndarray, size: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function giving the least number of rows after a step that could cover each of some sums.
+
+    It counts the last row in part, which ranks the states, and adds just under 1 as rows come whole.
+    """
     reach = {sign: np.cumsum(np.maximum(sign * worth, 0)).astype(float) for sign in (1, -1)}
     rows = {sign: np.cumsum(size * (sign * worth > 0)).astype(float) for sign in (1, -1)}
 
@@ -146,7 +162,7 @@ def _lower_bound(worth: np.ndarray, size: np.ndarray):
             np.interp(reach[sign][step] + np.abs(due), reach[sign], rows[sign], right=np.inf) - rows[sign][step]
             for sign in (1, -1)
         )
-        return np.where(due > 0, up, down)
+        return np.where(due > 0, up, down) + (1 - 1e-6)
 
     return rows_needed
 

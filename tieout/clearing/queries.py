@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.clearing import batched, bundles, cases, closest, late, many_to_many, merchants, one_to_one, tolerance
+from tieout.clearing import (
+    batched,
+    bundles,
+    cases,
+    closest,
+    late,
+    many_to_many,
+    merchants,
+    one_to_one,
+    taken_back,
+    tolerance,
+)
 from tieout.clearing.carry_forward import OpenItemStore
 from tieout.functions.dates import date_range
 from tieout.operators.cascade import match_cascade
@@ -41,6 +52,11 @@ def match_batched_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return batched.match_batched_postings(Matcher.of(feeds).open_items(), feeds.ledger)
 
 
+def match_reversed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched settlements whose posting was made and then reversed, which can hide a fee mismatch."""
+    return taken_back.match_reversed_postings(read_matcher(spark, data_dir))
+
+
 def match_within_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed partners for unmatched rows at most two minutes and five cents apart."""
     return tolerance.match_within_tolerance(read_matcher(spark, data_dir).open_items())

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import clock_seconds
 from tieout.functions.money import cents
-from tieout.operators.frames import join_on
-from tieout.operators.groups import grouping_of
+from tieout.operators.groups import grouping_of, join_by_group
 from tieout.operators.pairs import one_side, tiled_join
 from tieout.schemas import LEDGER, MONEY, NETWORK, SIDES
 from tieout.workspace import checkpoint
@@ -86,7 +85,7 @@ def near_points(items: DataFrame, tolerance: Tolerance) -> DataFrame:
 def items_at(items: DataFrame, near: DataFrame, side: str) -> DataFrame:
     """One side's items, each with every pair of points that it belongs to."""
     own = items.where(f"side = '{side}'").withColumnRenamed("point", f"{side}_point")
-    return join_on(own, near, (*CARD_DAY, f"{side}_point"))
+    return join_by_group(own, near, (*CARD_DAY, f"{side}_point"))
 
 
 def proposals(items: DataFrame, near: DataFrame) -> DataFrame:

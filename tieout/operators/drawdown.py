@@ -16,6 +16,7 @@ from tieout.functions.keys import DAY
 from tieout.functions.money import round_money, sum_money
 from tieout.functions.text import alias_exact
 from tieout.operators.filters import filter_bank_scope, filter_nonzero, filter_unbatched
+from tieout.operators.frames import join_on
 from tieout.operators.normalize import stack_sides, with_settled_value
 from tieout.schemas import SIDES, SOURCE_MONEY_SUM
 from tieout.settings import DEFAULTS, Settings
@@ -37,8 +38,8 @@ def bank_feeds(feeds: Feeds, settings: Settings = DEFAULTS) -> Feeds:
 
 def with_bin_owner(network: DataFrame, bank_bins: DataFrame) -> DataFrame:
     """Add ``bin_owner``, the bank of each settlement's card range, or null if the range isn't listed."""
-    owners = bank_bins.groupBy("bin").agg(F.min("bank").alias("bin_owner"))
-    return network.join(owners, "bin", "left")
+    owners = bank_bins.dropna(subset="bin").groupBy("bin").agg(F.min("bank").alias("bin_owner"))
+    return join_on(network, owners, ["bin"], "left")
 
 
 def with_issuers(feeds: Feeds) -> Feeds:

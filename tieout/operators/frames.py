@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tieout.workspace import checkpoint
+
 _REPEATS_PER_CHUNK = 256
 _SALTS = 4096
 _BROADCAST_ROWS = 500_000
@@ -33,14 +35,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``join_on`` for distinct ``rows`` with hot keys, which are cut into many parts by a hash of the whole row.
+def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_on`` that never brings a key's rows together, for distinct ``rows`` and a checkpointed ``lookup``.
 
-    A look-up row is copied only for the salts that its key really has, so rare keys cost nothing extra.
+    A small look-up is broadcast. Otherwise each key is cut into parts by a hash of the whole row, and a
+    look-up row is copied only for the salts that its key really has.
     """
+    if fits_broadcast(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how)
     salted = rows.selectExpr("*", f"pmod(xxhash64(*), {_SALTS}) AS _salt")
     copies = join_on(salted.select(*keys, "_salt").distinct(), lookup, keys)
-    return join_on(salted, copies, (*keys, "_salt")).drop("_salt")
+    return checkpoint(join_on(salted, copies, (*keys, "_salt"), how).drop("_salt"))
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:

@@ -17,7 +17,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.frames import fits_broadcast, join_on, salted_join
+from tieout.operators.frames import fits_broadcast, join_on, spread_join
 from tieout.workspace import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.tieout.maxGroupRows"
@@ -61,10 +61,8 @@ class _Spread:
 
     def attach(self, rows: DataFrame, *finer: str, **aggregates: str) -> DataFrame:
         keys = (*self.keys, *finer)
-        totals = checkpoint(rows.groupBy(*keys).agg(*(F.expr(f"{v} AS {name}") for name, v in aggregates.items())))
-        if fits_broadcast(totals):
-            return join_on(rows, F.broadcast(totals), keys)
-        return checkpoint(salted_join(rows, totals, keys))
+        totals = rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
+        return spread_join(rows, checkpoint(totals), keys)
 
     def number(self, rows: DataFrame, *finer: str, order: Sequence[str], name: str) -> DataFrame:
         return checkpoint(running_sum(rows, (*self.keys, *finer), order, "1", name))
@@ -138,6 +136,19 @@ def grouping_of(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Grou
     return measure_groups(rows, keys, weight=weight)[0]
 
 
+def join_by_group(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_on`` for detail rows with possibly hot keys, and a ``lookup`` with few rows per key.
+
+    Adaptive execution judges skew by compressed bytes and can overlook a group of copies, so this counts
+    rows. They are read more than once and should come from a table or a checkpoint.
+    """
+    grouping = grouping_of(rows, keys)
+    if not grouping.hot_buckets:
+        return join_on(rows, lookup, keys, how)
+    (calm, hot), (calm_lookup, hot_lookup) = grouping.split(rows), grouping.split(checkpoint(lookup))
+    return join_on(calm, calm_lookup, keys, how).unionByName(spread_join(hot, hot_lookup, keys, how))
+
+
 def _bucket(keys: Sequence[str]) -> str:
     return f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
 
@@ -171,6 +182,8 @@ def _accumulate(rows: DataFrame, keys: Sequence[str], levels: Sequence[str]) ->
         return rows.withColumn("_running", so_far)
     totals = checkpoint(rows.groupBy(*block).agg(F.sum("_value").alias("_value")))
     starts = _accumulate(totals, keys, coarser).selectExpr(*block, "_running - _value AS _start")
+    if fits_broadcast(totals):
+        starts = F.broadcast(starts)
     return join_on(rows, starts, block).withColumn("_running", F.col("_start") + so_far).drop("_start")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.functions.money import sum_money, to_money
 from tieout.operators.filters import filter_unbalanced_keys
-from tieout.operators.frames import join_on, stack
+from tieout.operators.frames import stack
+from tieout.operators.groups import join_by_group
 from tieout.schemas import MONEY, SIDES
 
 
@@ -59,7 +60,7 @@ def net_relaxed_key(open_keys: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> Da
 
 def residual_rows(rows: DataFrame, open_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every detail row behind the given keys."""
-    return join_on(rows, open_keys.select(*keys), keys, "left_semi")
+    return join_by_group(rows, open_keys.select(*keys), keys, "left_semi")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-_READ_BYTES = 1 << 14
+_READ_BYTES = 4096
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ from tieout.feeds import Feeds
 from tieout.functions.dates import date_range
 from tieout.functions.keys import EXACT_KEY, MATCHABLE, REVERSAL_KEY
 from tieout.operators.frames import distinct_values, small_frame, stack
+from tieout.operators.groups import join_by_group
 from tieout.operators.normalize import normalize_feeds
 from tieout.schemas import LEDGER, MONEY, NETWORK, SIDES, ddl
 from tieout.session import run_together
@@ -84,8 +85,8 @@ class UnpostedAlerts(StreamJob):
 
 
 def _unposted(settlements: DataFrame, postings: DataFrame) -> DataFrame:
-    # Without its copies, a posting's key has one row per date, so a hot key can't multiply the work.
-    posted = postings.select(*EXACT_KEY, "business_date").distinct().alias("posted")
-    same_key = " AND ".join(f"settled.{name} <=> posted.{name}" for name in EXACT_KEY)
-    in_time = "posted.business_date BETWEEN settled.business_date AND settled.due_date"
-    return settlements.alias("settled").join(posted, F.expr(f"{same_key} AND {in_time}"), "left_anti")
+    # One row per key with its few dates, so that copies on both sides never multiply.
+    posted_on = postings.groupBy(*EXACT_KEY).agg(F.collect_set("business_date").alias("posted_on"))
+    return join_by_group(settlements, posted_on, EXACT_KEY, "left").where(
+        "NOT coalesce(exists(posted_on, day -> day BETWEEN business_date AND due_date), false)"
+    )
