@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations, product
 
@@ -261,14 +261,20 @@ def test_carry_forward_on_tangled_feeds(spark, tangled_dir):
 
 
 def test_carry_forward(spark, leftovers, either_route):
-    days = date_range(day(0), day(7))
-    assert fates(carry_forward_open_items(items_frame(spark, leftovers), days)) == carried_day_by_day(leftovers, days)
+    outcome = carry_forward_open_items(items_frame(spark, leftovers), day(0), day(7))
+    assert fates(outcome) == carried_day_by_day(leftovers, date_range(day(0), day(7)))
+
+
+def test_carry_forward_skips_the_years_to_a_placeholder_date(spark):
+    rows = [item("network", 1, 100), item("ledger", 2, 100, business_date=date.max)]
+    outcome = carry_forward_open_items(items_frame(spark, rows), DAY_ONE, date.max)
+    assert fates(outcome) == {("network", 1, "expired", None): 1, ("ledger", 2, "open", None): 1}
 
 
 def test_a_later_run_goes_on_from_the_stored_rows(spark, leftovers, tmp_path):
     days, latest = date_range(day(0), day(7)), {}
     for part in (days[:4], days[4:], days[4:]):
         rows = items_frame(spark, leftovers).where(F.col("business_date").isin(part))
-        outcome = OpenItemStore(spark, str(tmp_path)).advance(rows, part)
+        outcome = OpenItemStore(spark, str(tmp_path)).advance(rows, part[0], part[-1])
         latest.update({(row["side"], row["row_id"]): row for row in rows_of(outcome)})
     assert fates(list(latest.values())) == carried_day_by_day(leftovers, days)

@@ -10,10 +10,11 @@ import pytest
 
 from tests.builders import csv_lines, day, land, make_feeds, posting, settlement, write_tables
 from tests.expected import defined, tally
-from tieout import FeedError, ReportStore, Settings, cli, reconcile, reconcile_landed_files
+from tieout import FeedError, ReportStore, Settings, cli, reconcile, reconcile_each_bank, reconcile_landed_files
+from tieout.operators.drawdown import bank_drawdown
 from tieout.plans import queries
 from tieout.plans.backfill import Backfill
-from tieout.plans.publishing import DrawdownFiles
+from tieout.plans.publishing import DrawdownFiles, sink_drawdown_csv, sink_report_bundle
 from tieout.schemas import OVERPOSTS_REPORT, REPORTS
 from tieout.sources.partitioned import FILE_FORMATS
 from tieout.workspace import CHECKPOINT_SETTING, shared_folder
@@ -84,12 +85,27 @@ def test_publishing_replaces_one_day_even_with_nothing(spark, tmp_path, file_for
 
     store.publish(reconcile(make_feeds(spark, [settlement(5)], [posting(-5)])))
     assert store.read("network_only").isEmpty()
+    assert len(files_under(tmp_path / "fees")) == 2
     assert files_under(tmp_path, str(day(1))) == other_day
     assert store.read("overposts").dtypes == list(OVERPOSTS_REPORT.items())
     assert tally(store.read("overposts")) == tally(first.overposts)
     assert tally(store.recount()) == tally(store.read("controls"))
 
 
+def test_a_second_drawdown_run_replaces_the_day(spark, tmp_path):
+    for ledger in ([posting(-2, program="#1")], []):
+        feeds = make_feeds(spark, [settlement(5, program="#1")], ledger)
+        files = sink_drawdown_csv(bank_drawdown(feeds), [day(0)], str(tmp_path))
+    assert tally(files.read()) == {("network", day(0), "#1", 5, None, None): 1, ("merged", day(0), "#1", 5, 0, 5): 1}
+
+
+def test_a_bank_that_has_left_a_day_leaves_its_reports(spark, tmp_path):
+    for bank in ("Misspelt/Bänk " * 100, "BankA"):
+        result = reconcile_each_bank(make_feeds(spark, [settlement(5)], [posting(-5, bank=bank)]))
+        store = sink_report_bundle(result, str(tmp_path))
+    assert tally(store.recount(), "issuer", "network_only_rows", "overpost_rows") == {("BankA", 0, 0): 1}
+
+
 def test_each_bank_equals_a_run_on_its_rows_alone(spark, tangled_dir):
     owner = "coalesce((SELECT min(bank) FROM stored_bank_bins b WHERE b.bin = n.bin), '(unknown)')"
     nets = Counter()

@@ -113,8 +113,6 @@ def explain_difference_check(feeds: Feeds, settings: Settings = DEFAULTS) -> Dat
     contributions = stack(
         feeds.distinct(*DAY),
         report_drawdown(feeds, settings).selectExpr(*DAY, "net AS difference_check", "net AS rounding"),
-        # Other banks' rows are all rows less the bank's own.
-        matcher.rows.where(keyed).selectExpr(*DAY, f"-{NET_SHARE} AS other_banks"),
         normalize_feeds(bank_feeds(feeds, settings), settings)
         .where("program IS NOT NULL")
         .selectExpr(
@@ -126,6 +124,8 @@ def explain_difference_check(feeds: Feeds, settings: Settings = DEFAULTS) -> Dat
         matcher.verdicts().selectExpr(
             *DAY,
             f"-{_TIMES_REPORTED} * {NET_SHARE} AS difference_check",
+            # Other banks' rows are all keyed rows less the bank's own, and the survivors have the net of all.
+            f"-{NET_SHARE} AS other_banks",
             f"if({_TIMES_REPORTED} = 0, {NET_SHARE}, NULL) AS unreported",
             f"least(1 - {_TIMES_REPORTED}, 0) * {NET_SHARE} AS overreported",
         ),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -32,6 +32,7 @@ _ITEM = {
 }
 # Copies of a row always clear together, so the work is done on one *cell* for all of them.
 _CELL = ("side", "business_date", *EXACT_KEY)
+_CLEARED_CELL = {**{name: _ITEM[name] for name in _CELL}, "cleared_on": "date"}
 _CELLS_PER_TASK = 100_000
 
 # The cascade's passes: what each groups by within a card and trace number, and the sides that it clears.
@@ -42,8 +43,10 @@ _PASSES = (
 )
 
 
-def carry_forward_open_items(residual: DataFrame, days: Sequence[date], carry_days: int = CARRY_DAYS) -> DataFrame:
-    """Run the cascade on each of the consecutive ``days`` over all rows still open and young enough.
+def carry_forward_open_items(
+    residual: DataFrame, first_day: date, last_day: date, carry_days: int = CARRY_DAYS
+) -> DataFrame:
+    """Run the cascade on each date of a range, over all rows that are still open and young enough.
 
     ``residual`` holds the survivors of each day's own cascade. Each comes back with its ``status``:
     'cleared', with the date in ``cleared_on``; 'open' if a later day may still clear it; else 'expired'.
@@ -53,24 +56,27 @@ def carry_forward_open_items(residual: DataFrame, days: Sequence[date], carry_da
     """
     rows = checkpoint(residual.select(*_ITEM))
     cells = checkpoint(rows.groupBy(*_CELL).agg(F.sum(cents(NET_SHARE)).alias("share")))
+    cells_per_date = dict(cells.groupBy("business_date").count().collect())
+    days = _days_with_a_pool(cells_per_date, first_day, last_day, carry_days)
+
     calm, hot = grouping_of(cells, RELAXED_KEY).split(cells)
-    cleared = [_clear_in_tasks(calm, days, carry_days)]
+    by_key = calm.repartition(sum(cells_per_date.values()) // _CELLS_PER_TASK + 1, *RELAXED_KEY)
+    cleared = [by_key.mapInPandas(partial(_clear_in_task, days=days, carry_days=carry_days), ddl(_CLEARED_CELL))]
     if hot is not None:
         cleared += _clear_day_by_day(hot, days, carry_days)
 
-    has_expired = F.datediff(F.lit(max(days, default=None)), "business_date") >= carry_days
+    has_expired = F.expr(f"datediff(DATE '{last_day}', business_date) >= {carry_days}")
     status = F.when(F.isnotnull("cleared_on"), "cleared").when(has_expired, "expired").otherwise("open")
     return join_by_group(rows, stack(*cleared), _CELL, "left").select(*_ITEM, status.alias("status"), "cleared_on")
 
 
-def _clear_in_tasks(cells: DataFrame, days: Sequence[date], carry_days: int) -> DataFrame:
-    by_key = cells.repartition(cells.count() // _CELLS_PER_TASK + 1, *RELAXED_KEY)
-    schema = ddl({**{name: _ITEM[name] for name in _CELL}, "cleared_on": "date"})
-    return by_key.mapInPandas(partial(_cleared_cells, days=days, carry_days=carry_days), schema)
+def _days_with_a_pool(dates: Iterable[date], first_day: date, last_day: date, carry_days: int) -> list[date]:
+    reached = {dated.toordinal() + age for dated in dates for age in range(carry_days + 1)}
+    return [date.fromordinal(day) for day in sorted(reached) if first_day.toordinal() <= day <= last_day.toordinal()]
 
 
 @runs_in_tasks
-def _cleared_cells(batches: Iterator[pd.DataFrame], days: Sequence[date], carry_days: int) -> Iterator[pd.DataFrame]:
+def _clear_in_task(batches: Iterator[pd.DataFrame], days: Sequence[date], carry_days: int) -> Iterator[pd.DataFrame]:
     if not (frames := list(batches)):
         return
     cells = pd.concat(frames).sort_values("business_date", ignore_index=True)
@@ -120,11 +126,9 @@ class OpenItemStore:
         """What the run that ended on ``day`` left open."""
         return self._table.read([day]).drop("as_of")
 
-    def advance(self, residual: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Carry forward through ``days``, starting from what was open the day before. Safe to repeat."""
-        if not days:
-            return carry_forward_open_items(residual, days, self._carry_days)
-        pool = stack(residual.select(*_ITEM), self.open_at(days[0] - timedelta(days=1)))
-        outcome = checkpoint(carry_forward_open_items(pool, days, self._carry_days))
-        self._table.replace(outcome.where("status = 'open'").withColumn("as_of", F.lit(days[-1])), days[-1:])
+    def advance(self, residual: DataFrame, first_day: date, last_day: date) -> DataFrame:
+        """Carry forward through a range of dates, starting from what was open the day before. Safe to repeat."""
+        pool = stack(residual.select(*_ITEM), self.open_at(first_day - timedelta(1)))
+        outcome = checkpoint(carry_forward_open_items(pool, first_day, last_day, self._carry_days))
+        self._table.replace(outcome.where("status = 'open'").withColumn("as_of", F.lit(last_day)), [last_day])
         return outcome

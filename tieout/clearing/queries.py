@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.clearing import (
@@ -17,7 +19,6 @@ from tieout.clearing import (
     tolerance,
 )
 from tieout.clearing.carry_forward import OpenItemStore
-from tieout.functions.dates import date_range
 from tieout.operators.cascade import match_cascade
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import normalize_feeds
@@ -90,8 +91,8 @@ def group_exception_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def carry_forward_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each leftover row's fate when carried into the next five days. The rows still open are stored."""
     feeds = read_feeds(spark, data_dir)
-    days = feeds.days()
+    days = feeds.days() or [date.today()]
     store = OpenItemStore(spark, scratch_folder(spark, "open-items"))
     residual = match_cascade(normalize_feeds(feeds))
-    outcome = store.advance(residual, date_range(days[0], days[-1]) if days else [])
+    outcome = store.advance(residual, days[0], days[-1])
     return outcome.select("side", "row_id", "business_date", "total", "status", "cleared_on")

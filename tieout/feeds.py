@@ -40,7 +40,7 @@ class Feeds:
     def bank_bins(self) -> DataFrame:
         """The BIN table, for a job that can't do without it."""
         if self.bin_table is None:
-            raise FeedError("This job needs the table of banks and their BINs.")
+            raise FeedError("This job needs the table bank_bins, or for a single bank its BINs as a setting.")
         return self.bin_table
 
     def replacing(self, **frames: DataFrame) -> Feeds:

@@ -50,6 +50,8 @@ def reconcile_landed_files(
     complaints = [delivery.complaint for both in deliveries.values() for delivery in both if delivery.fault]
     if strict and complaints:
         raise FeedError(" ".join(complaints))
+    if bank_bins is None and settings.bins is None:
+        raise FeedError(f"The drawdown needs the BINs of {settings.bank}, as a setting or in a table.")
     for complaint in complaints:
         log.warning("Not reconciled. %s", complaint)
 

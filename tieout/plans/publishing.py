@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.keys import DAY
+from tieout.functions.text import matches_whole
 from tieout.operators.controls import control_totals, report_tally
 from tieout.operators.frames import stack
 from tieout.plans.reconciliation import Reconciliation
@@ -28,19 +29,25 @@ _DRAWDOWN_FILES = {
 }
 
 
+def _folder_name(column: str) -> Column:
+    return F.when(matches_whole(column, r"[\w()&' .-]{1,64}"), F.col(column)).otherwise(F.sha2(column, 256))
+
+
 class ReportStore:
     """The four reports and the control totals, as ``root/NAME/business_date=DATE/``.
 
-    Each further ``scope`` column, such as the issuer, adds a level of folders.
+    Each further ``scope`` column, such as ``issuer``, adds a level of folders, such as ``issuer_folder=BankA``.
+    A value that wouldn't make a folder name is filed under its digest; the column itself is in the files.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", scope: Sequence[str] = DAY):
         self.spark = spark
         self.root = root
         self.scope = tuple(scope)
-        scope_columns = dict.fromkeys(scope, "string")
+        self._folders = {f"{name}_folder": _folder_name(name) for name in scope if name not in DAY}
+        levels, labels = (*DAY, *self._folders), dict.fromkeys((*scope, *self._folders), "string")
         self._tables = {
-            name: PartitionedTable(spark, f"{root}/{name}", {**scope_columns, **schema}, scope, file_format)
+            name: PartitionedTable(spark, f"{root}/{name}", {**labels, **schema}, levels, file_format)
             for name, schema in {**REPORTS, "controls": CONTROLS}.items()
         }
 
@@ -51,12 +58,11 @@ class ReportStore:
         run_together(self.spark, *(partial(self.publish_dataset, result, name) for name in self._tables))
 
     def publish_dataset(self, result: Reconciliation, name: str) -> None:
-        self._tables[name].replace(getattr(result, name), result.days)
+        self._tables[name].replace(getattr(result, name).withColumns(self._folders), result.days)
 
     def read(self, name: str, days: Sequence[date] | None = None) -> DataFrame:
         """A published report, or 'controls', for all days or for some."""
-        # Spark files empty text under the folder for nulls. No scope column is ever null, so read it back.
-        return self._tables[name].read(days).fillna("", subset=list(self.scope))
+        return self._tables[name].read(days).drop(*self._folders)
 
     def recount(self) -> DataFrame:
         """The control totals of every published day, counted afresh from the reports' own files."""

@@ -45,8 +45,9 @@ class Delivery:
             case "ambiguous":
                 return f"The {self.side} file for {self.business_date} has landed more than once: {paths}."
             case "bad_header":
-                file = self.files[0]
-                return f"The header of {paths} lacks {file.missing_columns} and repeats {file.repeated_columns}."
+                faults = {"lacks": self.files[0].missing_columns, "repeats": self.files[0].repeated_columns}
+                wrong = " and ".join(f"{verb} {', '.join(names)}" for verb, names in faults.items() if names)
+                return f"The header of {paths} {wrong}."
         return None
 
     @property
@@ -60,8 +61,8 @@ class Delivery:
 class LandingFolder:
     """The feed files under ``root``, found by name. Only listings and header lines are read.
 
-    An extract too large for one file may land as a folder of that name. Its parts are then read in the
-    order of their names, and only the first has the header.
+    An extract too large for one file may land as a folder of that name. Its files ``part-*`` are then read
+    in the order of their names, and only the first has the header.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
@@ -84,9 +85,9 @@ class LandingFolder:
 
     def _search(self, folder: str, relative: str) -> Iterator[FeedFile]:
         for entry in self.file_system.entries(folder):
-            if side_and_day := recognize(entry.name, self.settings):
-                parts = self._parts(entry)
-                header = self.file_system.first_line(parts[0]) if parts else ""
+            side_and_day = recognize(entry.name, self.settings)
+            if side_and_day and (parts := self._parts(entry)):
+                header = self.file_system.first_line(parts[0])
                 columns = header_columns(header, self.settings)
                 yield FeedFile(relative + entry.name, *side_and_day, columns, parts, header.endswith("\r"))
             elif entry.is_folder:
@@ -95,7 +96,7 @@ class LandingFolder:
     def _parts(self, entry: Entry) -> tuple[str, ...]:
         if not entry.is_folder:
             return (entry.path,)
-        parts = [part.path for part in self.file_system.entries(entry.path) if part.is_data_file]
+        parts = [part.path for part in self.file_system.entries(entry.path) if part.name.startswith("part-")]
         return tuple(sorted(parts, key=_natural_order))
 
 

@@ -76,12 +76,16 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Iterable) -> None:
         """Make ``rows`` the whole content of these values of the first partition column.
 
-        Unlike ``write``, this also empties those of their folders that no row belongs in any more.
+        Unlike ``write``, this leaves a file without rows in each of their folders that no row belongs in. That
+        clears what the folder held, and tells a reader that the day wasn't simply left out.
         """
-        earlier_files = [file for folder in self._folders(partitions) for file in self._file_per_leaf(folder)]
+        values = [str(value) for value in partitions]
+        earlier_files = [file for folder in self._folders(values) for file in self._file_per_leaf(folder)]
         self.write(rows)
-        passed_over = [file.rpartition("/")[0] for file in earlier_files if self._files.exists(file)]
-        run_together(self.spark, *(partial(self._write_no_rows, folder) for folder in passed_over))
+        without_rows = [file.rpartition("/")[0] for file in earlier_files if self._files.exists(file)]
+        if len(self.partition_by) == 1:
+            without_rows += map(self._folder, set(values) - set(self.partitions()))
+        run_together(self.spark, *(partial(self._write_no_rows, folder) for folder in without_rows))
 
     def _overwriting(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format]).mode("overwrite")
@@ -92,7 +96,10 @@ class PartitionedTable:
     def _folders(self, partitions: Iterable | None) -> list[str]:
         present = self.partitions()
         chosen = present if partitions is None else sorted(set(present) & set(map(str, partitions)))
-        return [f"{self.path}/{self.partition_by[0]}={value}" for value in chosen]
+        return [self._folder(value) for value in chosen]
+
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.partition_by[0]}={value}"
 
     def _file_per_leaf(self, folder: str) -> Iterator[str]:
         for entry in self._files.entries(folder):

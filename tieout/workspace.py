@@ -25,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
-        if configured and _setting_in_force.get(context) != configured:
+        # Spark applies the setting by itself only if it is given before the session starts.
+        if configured and configured != _setting_in_force.get(context, context.getConf().get(CHECKPOINT_SETTING)):
             context.setCheckpointDir(configured)
             _setting_in_force[context] = configured
         elif context.getCheckpointDir() is None:
