@@ -116,7 +116,7 @@ def test_repeat_rows(spark):
 
 
 def test_connected_components_of_a_long_chain_and_a_star(spark):
-    chain = random.Random(2).sample(range(100), 100)
-    edges = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(400, 420)), (900, 900)]
+    chain = random.Random(2).sample(range(100), 100) + list(range(100, 10_000))
+    edges = [*zip(chain, chain[1:], strict=False), *((-1, leaf) for leaf in range(-20, -1)), (-90, -90)]
     roots = connected_components(small_frame(spark, edges, "a int, b int"), "a", "b")
-    assert dict(roots.collect()) == {**dict.fromkeys(range(1, 100), 0), **dict.fromkeys((*range(401, 420), 500), 400)}
+    assert dict(roots.collect()) == {**dict.fromkeys(range(1, 10_000), 0), **dict.fromkeys(range(-19, 0), -20)}

@@ -12,6 +12,7 @@ from tests.builders import day, make_feeds, posting, settlement
 from tests.expected import defined, rows_of, tally
 from tieout import MatchKeys, Settings, read_feeds, reconcile
 from tieout.analytics.audit import explain_difference_check
+from tieout.analytics.reversal_chains import trace_reversal_chains
 from tieout.operators.cascade import match_cascade
 from tieout.operators.controls import stage_control_totals
 from tieout.operators.normalize import normalize_feeds
@@ -82,3 +83,13 @@ def test_leaving_a_field_out_of_the_keys_is_like_making_it_constant(spark, tangl
     assert tally(result.controls) == tally(defined("daily_controls", tangled_dir, **constant))
     pair = ("network_row_id", "ledger_row_id")
     assert tally(result.fees, *pair) == tally(defined("report_fees", tangled_dir, **constant), *pair)
+
+
+def test_a_very_long_chain_of_reversals_is_told_from_a_loop(spark):
+    chain = [posting(-1, tranlog_id=f"c{n}", reversalid=f"c{n - 1}" if n else None) for n in range(5000)]
+    loop = [posting(-1, tranlog_id=f"l{n}", reversalid=f"l{(n + 1) % 700}") for n in range(900)]
+    traced = trace_reversal_chains(make_feeds(spark, ledger=chain + loop).ledger)
+    assert tally(traced, "status", "root_id", "depth", "chain_total") == {
+        ("loop", None, None, None): 900,
+        **{("rooted", "c0", depth, -5000): 1 for depth in range(1, 5000)},
+    }

@@ -9,7 +9,7 @@ from tieout.operators.dedup import dedup_keep_last
 from tieout.operators.frames import stack
 from tieout.operators.groups import join_by_group
 from tieout.schemas import SOURCE_MONEY_SUM
-from tieout.workspace import checkpoint
+from tieout.workspace import checkpoint, scratch_table
 
 _OWN = ("tranlog_id", "row_id", "total")
 
@@ -50,7 +50,7 @@ def _follow_to_the_end(chains: DataFrame) -> DataFrame:
     """
     unfinished = None
     while True:
-        chains = checkpoint(chains)
+        chains = scratch_table(chains)
         before, unfinished = unfinished, chains.where("status = 'loop'").count()
         if unfinished in (0, before):
             return chains

@@ -19,7 +19,7 @@ from tieout.operators.normalize import NET_SHARE
 from tieout.schemas import MONEY, ddl
 from tieout.session import runs_in_tasks
 from tieout.sources.partitioned import PartitionedTable
-from tieout.workspace import checkpoint
+from tieout.workspace import checkpoint, scratch_table
 
 CARRY_DAYS = 5
 
@@ -99,7 +99,7 @@ def _clear_day_by_day(cells: DataFrame, days: Sequence[date], carry_days: int) -
     for day in days:
         pool = stack(carried, cells.where(F.col("business_date") == day))
         pool = pool.where(F.col("business_date") >= day - timedelta(carry_days))
-        pool = checkpoint(grouping_of(pool, RELAXED_KEY).apply(pool, _run_passes))
+        pool = scratch_table(grouping_of(pool, RELAXED_KEY).apply(pool, _run_passes))
         cleared.append(pool.where("cleared").select(*_CELL, F.lit(day).alias("cleared_on")))
         carried = pool.where("NOT cleared").drop("cleared")
     return cleared

@@ -24,7 +24,7 @@ from tieout.operators.groups import grouping_of, join_by_group
 from tieout.operators.pairs import pair_in_order
 from tieout.schemas import LEDGER, NETWORK, SIDES
 from tieout.session import runs_in_tasks
-from tieout.workspace import checkpoint
+from tieout.workspace import checkpoint, scratch_table
 
 
 def assign_closest_matches(open_items: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
@@ -43,7 +43,7 @@ def assign_closest_matches(open_items: DataFrame, tolerance: Tolerance = DEFAULT
         if hot is None:
             return stack(*(pairs.select(*PROPOSAL) for pairs in accepted))
         accepted.append(checkpoint(_unrivalled_pairs(items, hot)))
-        items = checkpoint(_still_free(items, hot, accepted[-1]))
+        items = scratch_table(_still_free(items, hot, accepted[-1]))
 
 
 def _walk_through(pairs: DataFrame) -> DataFrame:

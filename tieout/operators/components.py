@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import join_on
-from tieout.workspace import checkpoint
+from tieout.workspace import scratch_table
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     ends = f"{one_end}, {other_end}"
     edges = edges.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS root").where("node <> root")
     while True:
-        edges = checkpoint(edges.distinct())
+        edges = scratch_table(edges.distinct())
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

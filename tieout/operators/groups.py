@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import fits_broadcast, join_on, spread_join
-from tieout.workspace import checkpoint
+from tieout.workspace import checkpoint, scratch_table
 
 MAX_GROUP_ROWS_SETTING = "spark.tieout.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
@@ -65,7 +65,7 @@ class _Spread:
         return spread_join(rows, checkpoint(totals), keys)
 
     def number(self, rows: DataFrame, *finer: str, order: Sequence[str], name: str) -> DataFrame:
-        return checkpoint(running_sum(rows, (*self.keys, *finer), order, "1", name))
+        return scratch_table(running_sum(rows, (*self.keys, *finer), order, "1", name))
 
 
 @dataclass(frozen=True)

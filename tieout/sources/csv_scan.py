@@ -107,8 +107,11 @@ class CsvScan:
             lines = text.selectExpr("value", "_metadata.file_path AS uri", "_metadata.file_block_start AS split")
         else:
             lines = small_frame(self._spark, [], "value string, uri string, split bigint")
-        return lines.join(self._layouts, "uri").selectExpr(
-            "*", r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"
+        without_line_end = r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value)"
+        return (
+            lines.join(self._layouts, "uri", "left")
+            .where("assert_true(part_no IS NOT NULL, 'Read a file that was not listed: ' || uri) IS NULL")
+            .selectExpr("*", f"{without_line_end} AS line_text")
         )
 
     @cached_property

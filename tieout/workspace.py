@@ -54,7 +54,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that each later reader pays only for the columns it needs."""
+    """Like ``checkpoint``, but as Parquet, so that each later reader pays only for the columns it needs.
+
+    Loops must use this. A checkpoint inherits the optimizer's size estimate, which every self-join squares,
+    and after a dozen iterations planning would stall on a number with millions of digits.
+    """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
