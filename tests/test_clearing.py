@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY_ONE, day
 from tests.expected import defined, rows_of, tally
-from tieout.clearing import queries
+from tieout.clearing import closest, queries
 from tieout.clearing.bundles import match_bundled_postings
 from tieout.clearing.carry_forward import OpenItemStore, carry_forward_open_items
 from tieout.clearing.cases import group_exception_cases
@@ -88,7 +88,8 @@ def test_closest_matches_on_tangled_feeds(spark, tangled_dir):
     assert tally(result, "network_row_id", "ledger_row_id") == greedy_assignment(defined("open_items", tangled_dir))
 
 
-def test_closest_matches_among_many_ties(spark, either_route):
+def test_closest_matches_among_many_ties(spark, either_route, monkeypatch):
+    monkeypatch.setattr(closest, "_PAIRS_PER_ROW", 1)
     chance = random.Random(3)
     items = [
         item(side, row_id, chance.choice([-1, 1]) * offset, 100 * chance.randrange(2) + 50 * offset)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import BANK_BINS, DAY_ONE, TABLES, arrow_table, csv_lines, day, frame, posting, settlement
 from tests.expected import tally
-from tieout import Feeds
+from tieout import Feeds, cli
 from tieout.schemas import ddl
 from tieout.streaming.drawdown import LiveDrawdown
 from tieout.streaming.duplicates import DuplicateAlerts
@@ -161,3 +161,10 @@ def test_a_settlement_is_alerted_once_and_only_after_its_due_date(spark, inbox,
     assert alerts_after() == [3, 4]
     assert alerts_after(network=[settlement(1), settlement(6)]) == [3, 4, 6]
     assert alerts_after(completed=[{"business_date": day(4)}]) == [3, 4, 5, 6]
+
+
+def test_command_line(spark, inbox, root, tmp_path):
+    inbox.arrive(network=[settlement(5, bin=7)], ledger=[posting(-2)])
+    folders = (f"--{side}={tmp_path}/inbox/{side}" for side in ("network", "ledger"))
+    assert cli.main(["stream", "drawdown", *folders, "--output", root, "--bins", "7"]) == cli.EXIT_OK
+    assert tally(LiveDrawdown(spark, root).table.read(), "net") == {(3,): 1}

@@ -26,6 +26,9 @@ from tieout.schemas import LEDGER, NETWORK, SIDES
 from tieout.session import runs_in_tasks
 from tieout.workspace import checkpoint, scratch_table
 
+# Proposals only stream through a task, so it can take far more of them than a window can hold rows.
+_PAIRS_PER_ROW = 100
+
 
 def assign_closest_matches(open_items: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """Go through the proposals by distance, then by row ids, accepting each whose two rows are still free.
@@ -38,8 +41,9 @@ def assign_closest_matches(open_items: DataFrame, tolerance: Tolerance = DEFAULT
     accepted = []
     while True:
         near = checkpoint(near_points(items, tolerance))
-        calm, hot = grouping_of(near, CARD_DAY, weight="network_size * ledger_size").split(near)
-        accepted.append(_walk_through(proposals(items, calm)))
+        calm, hot = grouping_of(near, CARD_DAY, weight=f"network_size * ledger_size / {_PAIRS_PER_ROW}").split(near)
+        if hot is None or not calm.isEmpty():
+            accepted.append(_walk_through(proposals(items, calm)))
         if hot is None:
             return stack(*(pairs.select(*PROPOSAL) for pairs in accepted))
         accepted.append(checkpoint(_unrivalled_pairs(items, hot)))

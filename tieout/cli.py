@@ -14,18 +14,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.feeds import FeedError
+from tieout.feeds import FeedError, Feeds
 from tieout.plans.backfill import DEFAULT_DAYS_PER_CHUNK, Backfill
 from tieout.plans.landed import RECONCILED, reconcile_landed_files
 from tieout.plans.publishing import ReportStore, sink_report_bundle
 from tieout.plans.reconciliation import reconcile, reconcile_each_bank
 from tieout.plans.reissues import LatestIssues, rerun_reissued_days
+from tieout.schemas import FEED, SIDES, ddl
 from tieout.session import build_session
 from tieout.settings import DEFAULTS, Settings
 from tieout.sources.history import FeedHistory
 from tieout.sources.landing import LandingFolder
 from tieout.sources.partitioned import FILE_FORMATS
 from tieout.sources.tables import read_feeds, read_table
+from tieout.streaming.drawdown import LiveDrawdown
+from tieout.streaming.duplicates import DuplicateAlerts
+from tieout.streaming.open_keys import OpenKeys
+from tieout.streaming.reports import LiveReports
+from tieout.streaming.unposted import UnpostedAlerts
 
 EXIT_OK = 0
 EXIT_BAD_INPUT = 1
@@ -40,11 +46,21 @@ _QUERY_MODULES = (
     "sketches.queries",
     "models.queries",
 )
+_STREAM_JOBS = {
+    "reports": LiveReports,
+    "drawdown": LiveDrawdown,
+    "open-keys": OpenKeys,
+    "unposted": UnpostedAlerts,
+    "duplicates": DuplicateAlerts,
+}
 _SHOWN_ROWS = 100
 
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder in which the CSV files land"},
     "--data": {"required": True, "help": "folder with network_feed.parquet, ledger_feed.parquet and so on"},
+    "--network": {"required": True, "help": "folder in which settlements arrive as Parquet files"},
+    "--ledger": {"required": True, "help": "folder in which postings arrive as Parquet files"},
+    "--interval": {"help": "time between batches, such as '1 minute'; without it, take what has arrived and stop"},
     "--output": {"required": True, "help": "folder to write to"},
     "--date": {"type": date.fromisoformat, "help": "one business date, as YYYY-MM-DD"},
     "--from": {"type": date.fromisoformat, "dest": "first_day", "help": "first business date"},
@@ -89,6 +105,8 @@ def _parser() -> argparse.ArgumentParser:
     add("tables", _tables, "--data", "--output", *_DAYS, "--format", "--each-bank", *_SETTINGS)
     add("backfill", _backfill, "--data", "--output", *_DAYS, "--format", "--days-per-chunk", *_SETTINGS)
     add("reissue", _reissue, "--data", "--output", "--format", *_SETTINGS)
+    stream = add("stream", _stream, "--network", "--ledger", "--output", "--interval", "--bank-bins", *_SETTINGS)
+    stream.add_argument("job", choices=_STREAM_JOBS, help="what to keep current")
     query = add("query", _query, "--data")
     query.add_argument("name", choices=sorted(library_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
@@ -115,6 +133,10 @@ def _day_range(args: argparse.Namespace) -> tuple[date | None, date | None]:
     return args.date or args.first_day, args.date or args.last_day
 
 
+def _bank_bins(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.bank_bins) if args.bank_bins else None
+
+
 def _files(spark: SparkSession, args: argparse.Namespace) -> int:
     """Reconcile landed CSV files and publish the reports."""
     outcome = reconcile_landed_files(
@@ -122,7 +144,7 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> int:
         args.landing,
         args.output,
         *_day_range(args),
-        bank_bins=spark.read.parquet(args.bank_bins) if args.bank_bins else None,
+        bank_bins=_bank_bins(spark, args),
         settings=_settings(args),
         file_format=args.format,
         strict=args.strict,
@@ -164,6 +186,15 @@ def _reissue(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Keep reports or alerts current while rows arrive, going on where the last run stopped."""
+    network, ledger = (spark.readStream.schema(ddl(FEED[side])).parquet(getattr(args, side)) for side in SIDES)
+    job = _STREAM_JOBS[args.job](spark, args.output, _settings(args), args.interval)
+    streams = ledger if isinstance(job, DuplicateAlerts) else Feeds(network, ledger, _bank_bins(spark, args))
+    job.start(streams).awaitTermination()
+    return EXIT_OK
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one report or analysis with the default settings."""
     result = library_queries()[args.name](spark, args.data)

@@ -61,6 +61,9 @@ class _Spread:
 
     def attach(self, rows: DataFrame, *finer: str, **aggregates: str) -> DataFrame:
         keys = (*self.keys, *finer)
+        # A placeholder key is huge, but its subgroups are usually as small as any other.
+        if finer and not (subgroups := grouping_of(rows, keys)).hot_buckets:
+            return checkpoint(subgroups.attach(rows, **aggregates))
         totals = rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
         return spread_join(rows, checkpoint(totals), keys)
 

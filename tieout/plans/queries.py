@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.operators.controls import REPORT_AMOUNTS, report_summary
 from tieout.operators.drawdown import bank_drawdown
 from tieout.operators.frames import stack
+from tieout.operators.matcher import Matcher
+from tieout.operators.worklist import counted_exceptions
 from tieout.plans import publishing, reconciliation, reissues
 from tieout.plans.register import ExceptionRegister
 from tieout.schemas import MONEY
@@ -108,10 +110,14 @@ def diff_reissued_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_exception_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all exceptions, merge in the reissued days, repeat that as a retry would, and read the register."""
     feeds, issues = read_feeds(spark, data_dir), _latest_issues(spark, data_dir)
+    reissued = feeds.on_days(issues.days).replacing(ledger=issues.ledger)
+    first_run, rerun = run_together(
+        spark, lambda: counted_exceptions(Matcher.of(feeds)), lambda: counted_exceptions(Matcher.of(reissued))
+    )
     register = ExceptionRegister(spark, scratch_folder(spark, "register"))
-    register.load(feeds)
+    register.load(first_run)
     for _ in range(2):
-        register.merge(feeds.replacing(ledger=issues.ledger), issues.days)
+        register.merge(rerun, issues.days)
     return register.read()
 
 

@@ -8,13 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.feeds import Feeds
 from tieout.functions.keys import REVERSAL_KEY
 from tieout.operators.frames import stack
-from tieout.operators.matcher import Matcher
-from tieout.operators.worklist import counted_exceptions
 from tieout.schemas import MONEY
-from tieout.settings import DEFAULTS, Settings
 from tieout.sources.partitioned import PartitionedTable
 from tieout.workspace import checkpoint
 
@@ -29,28 +25,30 @@ _STATUS = """CASE WHEN current_amount IS NULL THEN 'resolved'
 
 
 class ExceptionRegister:
-    """A table split by business date, with each entry's amount at its first run and now."""
+    """A table split by business date, with each entry's amount at its first run and now.
 
-    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
+    It is fed with the result of ``counted_exceptions``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, _REGISTER)
-        self._settings = settings
 
-    def load(self, feeds: Feeds) -> None:
+    def load(self, exceptions: DataFrame) -> None:
         """Enter the exceptions of days that are reconciled for the first time."""
-        lines = self._exceptions(feeds).selectExpr("*", "current_amount AS first_amount")
-        self._table.write(_entries(lines))
+        self._table.write(_entries(_amounts(exceptions).selectExpr("*", "current_amount AS first_amount")))
 
-    def merge(self, feeds: Feeds, days: Sequence[date]) -> None:
+    def merge(self, exceptions: DataFrame, days: Sequence[date]) -> None:
         """Merge in a re-run of these days. No entry is ever deleted, and repeating a merge changes nothing."""
         known = self._table.read(days).select(*_ENTRY, "first_amount")
-        self._table.write(checkpoint(_entries(stack(known, self._exceptions(feeds.on_days(days))))))
+        found = _amounts(exceptions).where(F.col("business_date").isin(list(days)))
+        self._table.write(checkpoint(_entries(stack(known, found))))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _exceptions(self, feeds: Feeds) -> DataFrame:
-        lines = counted_exceptions(Matcher.of(feeds, self._settings))
-        return lines.selectExpr(*_ENTRY, "amount * copies AS current_amount")
+
+def _amounts(exceptions: DataFrame) -> DataFrame:
+    return exceptions.selectExpr(*_ENTRY, "amount * copies AS current_amount")
 
 
 def _entries(lines: DataFrame) -> DataFrame:
