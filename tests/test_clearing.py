@@ -111,7 +111,9 @@ def test_closest_matches_pair_copies_in_bulk(spark):
     assert assigned(spark, network + ledger) == Counter((row_id, row_id) for row_id in range(20_000))
 
 
-def test_bundles_with_repeated_negative_and_far_apart_totals(spark, either_route):
+@pytest.mark.parametrize("crowded_slot", [4096, 2], ids=["whole", "banded"])
+def test_bundles_with_repeated_negative_and_far_apart_totals(spark, either_route, monkeypatch, crowded_slot):
+    monkeypatch.setattr("tieout.clearing.bundles._CROWDED_SLOT", crowded_slot)
     chance = random.Random(4)
     totals = [0, 1, 4095, 4095, 4096, 8191, -1, -4096, -4097, 20_000]
     network = [item("network", row_id, chance.choice(totals), chance.choice([0, 0, 600, 1201])) for row_id in range(45)]

@@ -1,29 +1,38 @@
 """Find postings that book two or three settlements as one.
 
-Bundles are counted, never listed. The candidates around a posting's clock shrink to their distinct totals,
-each with its number of rows and its lowest ids, and these are cut into *bands* of neighbouring totals. Once
-the bands of the two smaller totals are chosen, the largest can lie in only a few others. So the search
-falls into pieces of bounded size, in each of which the last total is looked up rather than tried.
+Bundles are counted, never listed. Spark cuts the search into *pieces* of bounded size: by card, merchant and
+time slot, and in a crowded slot also by *bands* of neighbouring totals, since the bands of a posting and of
+two of its parts leave only three for the last part. Within a piece that last part is looked up, not tried.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import clock_seconds
 from tieout.functions.keys import CARD, DAY
 from tieout.functions.money import cents
-from tieout.operators.frames import stack
+from tieout.operators.frames import stack, task_count
 from tieout.operators.groups import Groups, grouping_of, join_by_group
+from tieout.session import runs_in_tasks
 from tieout.workspace import checkpoint
 
 _PLACE = (*DAY, *CARD, "merchant")
-_MOMENT = (*_PLACE, "seconds")
-_TARGET = (*_MOMENT, "cents")
+_SLOT = [*DAY, "slot_id"]
+_TARGET = [*_SLOT, "seconds", "cents"]
+_PIECE = [*_SLOT, "target_band", "shard", "a_band", "b_band", "c_band"]
+_FOUND = "business_date date, slot_id bigint, seconds int, cents bigint, bundles bigint, ids array<bigint>"
 
 _LARGEST_BUNDLE = 3
-_BAND_BITS = 12
+_CROWDED_SLOT = 4096
+_BAND_BITS = 11
+_POSTINGS_PER_SHARD = 256
 
 
 def match_bundled_postings(open_items: DataFrame, within_seconds: int = 600) -> DataFrame:
@@ -32,15 +41,21 @@ def match_bundled_postings(open_items: DataFrame, within_seconds: int = 600) ->
     Gives the number of such ``bundles`` and the best one: the shortest, then the one with the lowest ids.
     Postings are judged independently, so two may claim the same settlement.
     """
-    measures = clock_seconds("local_time").alias("seconds"), cents("total").alias("cents")
-    items = checkpoint(open_items.select("side", "row_id", *_PLACE, "total", *measures).dropna())
-    postings = items.where("side = 'ledger'")
-    targets = postings.select(*_TARGET).distinct()
-    bands = checkpoint(_candidate_bands(items.where("side = 'network'"), postings, within_seconds))
+    in_slots = checkpoint(_in_slots(open_items, within_seconds))
+    members = checkpoint(grouping_of(in_slots, (*_PLACE, "slot")).rescanning().apply(in_slots, _prepare_slots))
+    postings, settlements = members.where("side = 'ledger'"), members.where("side = 'network'").drop("shard")
+    targets = postings.where("copy_no = 1").selectExpr("*", "band AS target_band")
+
+    pieces = checkpoint(_pieces(targets, settlements))
+    bands_needed = pieces.selectExpr("*", "explode(array_distinct(array(a_band, b_band, c_band))) AS band")
     best = (
-        _sums_that_fit(_band_triples(targets, bands))
+        stack(targets.join(pieces, [*_SLOT, "target_band", "shard"]), settlements.join(bands_needed, [*_SLOT, "band"]))
+        .drop("total", "copy_no")
+        .repartition(task_count(members), *_PIECE)
+        .groupBy(*_PIECE)
+        .applyInPandas(partial(_search_piece, within_seconds=within_seconds), _FOUND)
         .groupBy(*_TARGET)
-        .agg(F.expr("bigint(sum(ways)) AS bundles"), F.expr("min(struct(size(ids), ids)).ids AS ids"))
+        .agg(F.sum("bundles").alias("bundles"), F.expr("min(struct(size(ids), ids)).ids AS ids"))
     )
     return join_by_group(postings, best, _TARGET).selectExpr(
         "row_id AS ledger_row_id",
@@ -51,73 +66,98 @@ def match_bundled_postings(open_items: DataFrame, within_seconds: int = 600) ->
     )
 
 
-def _candidate_bands(settlements: DataFrame, postings: DataFrame, within_seconds: int) -> DataFrame:
-    """Per clock of a posting and ``band``: a map from each candidate total to its ``copies`` and lowest ``ids``."""
-
-    def collapse_copies(part: DataFrame, groups: Groups) -> DataFrame:
-        return (
-            groups.number(part, order=["row_id"], name="copy_no")
-            .groupBy(*groups.keys)
-            .agg(
-                F.count("*").alias("copies"),
-                F.expr(f"collect_list(if(copy_no <= {_LARGEST_BUNDLE}, row_id, NULL)) AS ids"),
-            )
-        )
-
-    width = 2 * within_seconds + 1
-    distinct_settlements = (
-        grouping_of(settlements, _TARGET)
-        .apply(settlements, collapse_copies)
-        .selectExpr("* EXCEPT (seconds)", "seconds AS settled_at", f"seconds div {width} AS slot")
-    )
-    slots_in_reach = f"sequence((seconds - {within_seconds}) div {width}, (seconds + {within_seconds}) div {width})"
-    moments = postings.select(*_MOMENT).distinct().selectExpr("*", f"explode({slots_in_reach}) AS slot")
+def _in_slots(open_items: DataFrame, within_seconds: int) -> DataFrame:
+    """Each posting in its time slot, and each settlement in every slot that it is within reach of."""
+    measures = clock_seconds("local_time").alias("seconds"), cents("total").alias("cents")
+    reach, width = f"if(side = 'network', {within_seconds}, 0)", within_seconds + 1
     return (
-        distinct_settlements.join(moments, [*_PLACE, "slot"])
-        .where(f"abs(settled_at - seconds) <= {within_seconds}")
-        .groupBy(*_TARGET)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.expr(f"slice(sort_array(flatten(collect_list(ids))), 1, {_LARGEST_BUNDLE}) AS ids"),
-        )
-        .groupBy(*_MOMENT, F.shiftright("cents", _BAND_BITS).alias("band"))
-        .agg(F.expr("map_from_entries(collect_list(struct(cents, struct(copies, ids)))) AS totals"))
+        open_items.select("side", "row_id", *_PLACE, "total", *measures)
+        .dropna()
+        .selectExpr("*", f"explode(sequence((seconds - {reach}) div {width}, (seconds + {reach}) div {width})) AS slot")
     )
 
 
-def _band_triples(targets: DataFrame, bands: DataFrame) -> DataFrame:
-    """For each target, the bands in which totals a <= b <= c can add up to it. A bundle of two has no a."""
-    a_bands, b_bands, c_bands = (
-        bands.selectExpr(*_MOMENT, f"band AS {name}_band", f"totals AS {name}_totals") for name in "abc"
+def _prepare_slots(rows: DataFrame, groups: Groups) -> DataFrame:
+    """Keep the slots that can hold a bundle, and give their rows a ``band`` and a ``shard``.
+
+    Of identical settlements only the first three can be in a best bundle, so the third stands for the rest.
+    """
+    rows = groups.attach(rows, slot_id="min(if(side = 'ledger', row_id, NULL))", parts="count_if(side = 'network')")
+    rows = rows.where("slot_id IS NOT NULL AND parts >= 2").selectExpr(
+        "*", f"shiftright(cents, if(parts > {_CROWDED_SLOT}, {_BAND_BITS}, 63)) AS band"
+    )
+    rows = groups.attach(rows, "side", "band", in_band="count(*)")
+    rows = groups.attach(rows, "side", "seconds", "cents", copies="count(*)")
+    rows = groups.number(rows, "side", "seconds", "cents", order=["row_id"], name="copy_no")
+    return rows.where(f"side = 'ledger' OR copy_no <= {_LARGEST_BUNDLE}").selectExpr(
+        "side",
+        "row_id",
+        *_TARGET,
+        "total",
+        "band",
+        "copy_no",
+        f"if(copy_no = {_LARGEST_BUNDLE}, copies - copy_no + 1, 1) AS stands_for",
+        f"pmod(xxhash64(seconds, cents), in_band div {_POSTINGS_PER_SHARD} + 1) AS shard",
     )
-    target_band = f"shiftright(cents, {_BAND_BITS})"
+
+
+def _pieces(targets: DataFrame, settlements: DataFrame) -> DataFrame:
+    """For each shard of postings, the bands in which totals a <= b <= c can add up to one. A pair has no a."""
+    shards = targets.select(*_SLOT, "target_band", "shard").distinct()
+    a_bands, b_bands, c_bands = (settlements.selectExpr(*_SLOT, f"band AS {part}_band").distinct() for part in "abc")
     # The totals' offsets within their bands carry over into at most two more bands.
-    highest_c_band = f"({target_band} - coalesce(a_band, 0) - b_band)"
+    highest_c_band = "(target_band - coalesce(a_band, 0) - b_band)"
     return (
-        stack(targets, targets.join(a_bands, list(_MOMENT)).where(f"3 * a_band <= {target_band}"))
-        .join(b_bands, list(_MOMENT))
+        stack(shards, shards.join(a_bands, _SLOT).where("3 * a_band <= target_band"))
+        .join(b_bands, _SLOT)
         .where(f"b_band BETWEEN coalesce(a_band, b_band) AND {highest_c_band}")
         .selectExpr("*", f"explode(sequence(greatest({highest_c_band} - 2, b_band), {highest_c_band})) AS c_band")
-        .join(c_bands, [*_MOMENT, "c_band"])
-        .hint("rebalance")
+        .join(c_bands, [*_SLOT, "c_band"])
     )
 
 
-def _sums_that_fit(triples: DataFrame) -> DataFrame:
-    """Per target and choice of totals: in how many ``ways`` rows can supply them, and the lowest ``ids``."""
-    # Where a total repeats, b_used and c_used count the rows that it has already supplied.
-    ways = """decimal(coalesce(a_rows.copies, 1)) * (b_rows.copies - b_used) * (c_rows.copies - c_used)
-              div ((b_used + 1) * (c_used + 1))"""
-    ids = "array(a_rows.ids[0], get(b_rows.ids, b_used), get(c_rows.ids, c_used))"
-    return (
-        triples.selectExpr("*", "explode_outer(a_totals) AS (a, a_rows)")
-        .where("a IS NULL OR 3 * a <= cents")
-        .selectExpr("*", "cents - coalesce(a, 0) AS rest")
-        .selectExpr("*", "transform(map_keys(c_totals), c -> rest - c) AS wanted")
-        .selectExpr("*", "explode(array_intersect(map_keys(b_totals), wanted)) AS b")
-        .where("b BETWEEN coalesce(a, b) AND rest - b")
-        .selectExpr("*", "b_totals[b] AS b_rows", "c_totals[rest - b] AS c_rows", "int(a <=> b) AS b_used")
-        .selectExpr("*", "if(b = rest - b, b_used + 1, 0) AS c_used")
-        .selectExpr(*_TARGET, f"{ways} AS ways", f"sort_array(array_compact({ids})) AS ids")
-        .where("ways > 0")
-    )
+@runs_in_tasks
+def _search_piece(piece: pd.DataFrame, *, within_seconds: int) -> pd.DataFrame:
+    bands = piece[["a_band", "b_band", "c_band"]].iloc[0].dropna().tolist()
+    targets, candidates = (piece[piece["side"] == side] for side in ("ledger", "network"))
+    rows = np.sort(candidates[["cents", "row_id", "seconds", "band", "stands_for"]].to_records(index=False))
+    found = [
+        (*target, *bundles)
+        for target in targets[_TARGET].itertuples(index=False)
+        for bundles in _bundles(rows[np.abs(rows.seconds - target.seconds) <= within_seconds], bands, target.cents)
+    ]
+    return pd.DataFrame(found, columns=[*_TARGET, "bundles", "ids"])
+
+
+def _bundles(rows: np.recarray, bands: list, target: int) -> Iterator[tuple[int, list[int]]]:
+    """If there are bundles among rows sorted by total and id: their number, and the lowest one's ids."""
+    totals, first_row = np.unique(rows.cents, return_index=True)
+    choices = _fitting_totals(totals, [rows.band[first_row] == band for band in bands], target)
+    if not len(choices[0]):
+        return
+    copies = np.add.reduceat(rows.stands_for, first_row).astype(object)
+    ways, ids, taken, previous = 1, [], 0, None
+    for chosen in choices:
+        # A total that repeats supplies its next row, and the order of such rows doesn't matter.
+        taken, previous = np.where(chosen == previous, taken + 1, 0), chosen
+        ways = ways * (copies[chosen] - taken) // (taken + 1)
+        ids.append(rows.row_id.take(first_row[chosen] + taken, mode="clip"))
+    ids = np.sort(ids, axis=0)[:, ways > 0]
+    if ids.size:
+        yield ways.sum(), ids[:, np.lexsort(ids[::-1])[0]].tolist()
+
+
+def _fitting_totals(totals: np.ndarray, allowed: list[np.ndarray], target: int) -> list[np.ndarray]:
+    """Positions a <= b <= c, or b <= c, of sorted totals that add up to the target, each where it is allowed."""
+    *a_allowed, b_allowed, c_allowed = allowed
+    b = np.flatnonzero(b_allowed)
+    if a_allowed:
+        a = np.flatnonzero(a_allowed[0] & (3 * totals <= target))
+        fits = np.nonzero((a[:, None] <= b) & (totals[a, None] <= target - 2 * totals[b]))
+        chosen = [a[fits[0]], b[fits[1]]]
+    else:
+        chosen = [b[2 * totals[b] <= target]]
+    missing = target - sum(totals[positions] for positions in chosen)
+    c = np.minimum(np.searchsorted(totals, missing), len(totals) - 1)
+    found = (totals[c] == missing) & c_allowed[c]
+    return [positions[found] for positions in (*chosen, c)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.keys import CARD
 from tieout.functions.money import cents
-from tieout.operators.frames import join_on
+from tieout.operators.frames import join_on, task_count
 from tieout.operators.groups import Groups, grouping_of, join_by_group
 from tieout.operators.normalize import NET_SHARE
 from tieout.session import runs_in_tasks
@@ -51,12 +51,10 @@ def _clearing_plan(items: DataFrame) -> DataFrame:
     amounts = items.groupBy(*CARD, "share").agg(F.count("*").alias("copies"))
     lot_counts = amounts.groupBy(*CARD).agg(F.expr(f"(count(*) - 1) div {_AMOUNTS_PER_LOT} + 1 AS lots"))
     search = F.pandas_udf(_search_lots, "left_open array<bigint>, proven boolean").asNondeterministic()
-    # Lots are few bytes but much work, so their partitions mustn't be merged by size.
-    tasks = max(items.rdd.getNumPartitions(), items.sparkSession.sparkContext.defaultParallelism)
     return (
         join_on(amounts, lot_counts, CARD)
         .selectExpr("*", "pmod(xxhash64(abs(share)), lots) AS lot")
-        .repartition(tasks, *CARD, "lot")
+        .repartition(task_count(items), *CARD, "lot")
         .groupBy(*CARD, "lot", "lots")
         .agg(F.expr("sort_array(collect_list(struct(share, copies))) AS amounts"))
         .withColumn("best", search("amounts.share", "amounts.copies"))

@@ -75,6 +75,11 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to give work on checkpointed rows that is too heavy for partitions merged by size."""
+    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values, in order, of a column that has only few, such as the business date. This runs a Spark job."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
