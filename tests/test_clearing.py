@@ -15,13 +15,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import DAY_ONE, day
+from tests.builders import DAY_ONE, day, make_feeds, posting, settlement
 from tests.expected import defined, rows_of, tally
 from tieout.clearing import closest, queries
 from tieout.clearing.bundles import match_bundled_postings
 from tieout.clearing.carry_forward import OpenItemStore, carry_forward_open_items
 from tieout.clearing.cases import group_exception_cases
 from tieout.clearing.closest import assign_closest_matches
+from tieout.clearing.explanations import explain_open_items
 from tieout.clearing.many_to_many import fewest_left_open, match_many_to_many
 from tieout.functions.dates import date_range
 from tieout.functions.keys import BASE_KEY, CARD, EXACT_KEY, RELAXED_KEY, REVERSAL_KEY
@@ -132,6 +133,48 @@ def test_bundles_with_repeated_negative_and_far_apart_totals(spark, either_route
     assert tally(found.drop("business_date", "total")) == expected
 
 
+def test_each_open_item_gets_the_surest_explanation(spark):
+    network = [
+        settlement(1, "late"),
+        settlement(2, "batched"),
+        settlement(3, "reversed", fee=1),
+        settlement(4, "near"),
+        settlement(5, "bundled", stan="000005"),
+        settlement(6, "bundled", stan="000006"),
+        settlement(7, None, "junk"),
+    ]
+    ledger = [
+        posting("-1.01", "late"),
+        posting(-2, "batched", batchnumber=9),
+        posting(-3, "reversed"),
+        posting(3, "reversed"),
+        posting("-4.02", "near", "10:01:00"),
+        posting(-11, "bundled"),
+        posting(-1, "late", business_date=day(2), row_id=1),
+    ]
+    assert set(tally(explain_open_items(make_feeds(spark, network, ledger)).drop("program", "total"))) == {
+        ("network", 1, day(0), "late", 1, day(2)),
+        ("ledger", 1, day(2), "late", 1, day(0)),
+        ("ledger", 1, day(0), "unexplained", None, None),
+        ("network", 2, day(0), "batched", 2, day(0)),
+        ("network", 3, day(0), "reversed", 3, day(0)),
+        ("network", 4, day(0), "near", 5, day(0)),
+        ("ledger", 5, day(0), "near", 4, day(0)),
+        ("network", 5, day(0), "bundled", 6, day(0)),
+        ("network", 6, day(0), "bundled", 6, day(0)),
+        ("ledger", 6, day(0), "bundled", 5, day(0)),
+        ("network", 7, day(0), "unexplained", None, None),
+    }
+
+
+def test_explanations_cover_every_open_item_once(spark, tangled_dir):
+    explained = rows_of(queries.explain_open_items(spark, tangled_dir))
+    assert tally(explained, "side", "row_id") == tally(defined("open_items", tangled_dir), "side", "row_id")
+    late = [row for row in of_side(explained, "network") if row["explanation"] == "late"]
+    expected = tally(defined("match_late_postings", tangled_dir), "network_row_id", "ledger_row_id")
+    assert tally(late, "row_id", "partner_row_id") == expected
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.dictionaries(st.integers(-30, 30), st.integers(1, 4), min_size=1, max_size=6))
 def test_the_search_leaves_the_fewest_rows(copies_by_amount):
@@ -167,6 +210,15 @@ def test_many_to_many_groups_balance_and_clear_the_most(spark, either_route):
         assert sum(row["group_side"] is not None for row in card) == most
 
 
+def test_many_to_many_clears_a_balanced_card_that_needs_several_lots(spark, monkeypatch):
+    monkeypatch.setattr("tieout.clearing.many_to_many._AMOUNTS_PER_LOT", 64)
+    totals = random.Random(7).sample(range(1, 2000), 400)
+    items = [item(SIDES[row_id % 2], row_id, total) for row_id, total in enumerate(totals)]
+    items.append(item("ledger", len(items), int(100 * net(items))))
+    result = rows_of(match_many_to_many(items_frame(spark, items)))
+    assert len(result) == len(items) and all(row["group_side"] for row in result)
+
+
 def edit_distance(first: str, second: str) -> int:
     above = list(range(len(second) + 1))
     for row, ours in enumerate(first, 1):

@@ -190,6 +190,19 @@ def test_command_line_on_tables(spark, tmp_path, capsys):
     assert "Alpha" in capsys.readouterr().out
 
 
+def test_a_query_takes_settings_from_the_command_line(spark, tmp_path, capsys):
+    data = write_tables(tmp_path / "data", network_feed=[settlement(4), settlement(9, bin=999999)])
+    settings = tmp_path / "settings.toml"
+    command = ["query", "drawdown_running_balance", "--data", data, "--settings", str(settings)]
+    settings.write_text('bank = "BankB"\ndrawdown_aliases = { Alpha = "Omega" }')
+    assert cli.main(command) == cli.EXIT_OK
+    assert "|Omega|2019-03-05|9.00|" in capsys.readouterr().out.replace(" ", "")
+
+    settings.write_text('bnak = "BankB"')
+    assert cli.main(command) == cli.EXIT_BAD_INPUT
+    assert "bnak" in capsys.readouterr().err
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
 

@@ -71,6 +71,15 @@ def test_missing_and_doubled_files(spark, tmp_path):
             assert landing.delivery(*delivery).file
 
 
+def test_only_the_files_of_the_range_are_opened(spark, tmp_path):
+    for number in (5, 7, 9):
+        land(tmp_path / f"D19030{number}.settlement.csv", [])
+    landing = LandingFolder(spark, str(tmp_path), first_day=day(1))
+    assert [file.business_date for file in landing.files] == [day(2), day(4)]
+    assert landing.calendar() == [day(offset) for offset in range(1, 5)]
+    assert LandingFolder(spark, str(tmp_path), last_day=day(-3)).calendar() == [day(-3)]
+
+
 def test_lines_are_taken_as_written_or_quarantined(spark, tmp_path):
     columns = [*(name.upper() for name in reversed(NETWORK_SOURCE)), "extra"]
     plain = csv_lines("network", [settlement("1")], columns)[1]
@@ -102,7 +111,9 @@ def test_lines_are_taken_as_written_or_quarantined(spark, tmp_path):
     }
 
 
-def test_file_order_survives_splits_parts_and_windows_line_ends(spark, tmp_path, set_conf):
+@pytest.mark.parametrize("generated_code", ["true", "false"])
+def test_file_order_survives_splits_parts_and_windows_line_ends(spark, tmp_path, set_conf, generated_code):
+    set_conf("spark.sql.codegen.wholeStage", generated_code)
     set_conf("spark.sql.files.maxPartitionBytes", 5000)
     postings = [posting("#ERR" if number % 7 == 0 else number, interchange=number) for number in range(1, 601)]
     header, *lines = csv_lines("ledger", postings, ["", *LEDGER_SOURCE])

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
@@ -12,7 +10,7 @@ from tieout.functions.keys import DAY, MatchKeys
 from tieout.functions.money import NO_IMPACT, cents, sum_money
 from tieout.operators.drawdown import UNKNOWN, bank_feeds, report_drawdown
 from tieout.operators.filters import UNBATCHED
-from tieout.operators.frames import small_frame, stack
+from tieout.operators.frames import broadcast_if_few, stack
 from tieout.operators.groups import running_sum
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import (
@@ -30,6 +28,7 @@ from tieout.workspace import checkpoint
 _ROW = ("side", "row_id", "business_date")
 _TIMES_REPORTED = "(times_listed + times_fee_mismatch)"
 _LATE_OUTCOMES = ("relaxed", "reversal", "paired", "reported")
+_BLOCK_BITS = 12
 
 
 def _early_outcome(keys: MatchKeys) -> str:
@@ -152,22 +151,23 @@ def sample_for_audit(matcher: Matcher, points: int = 200) -> DataFrame:
 
 
 def _hit_by_points(postings: DataFrame, points: int) -> DataFrame:
-    day_sizes = sorted(postings.groupBy(*DAY).agg(F.sum("size")).collect())
-    *day_starts, whole = accumulate((size for _, size in day_sizes), initial=0)
-    starts = small_frame(
-        postings.sparkSession,
-        zip((day for day, _ in day_sizes), day_starts, strict=True),
-        "business_date date, day_start bigint",
-    )
+    """The postings with ``hits``, and their ``reach``: the sum of all sizes up to and including their own.
+
+    Blocks of neighbouring postings are summed first. Only those that a point falls in are then put in order.
+    """
+    in_blocks, block = postings.withColumn("block", F.shiftright("row_id", _BLOCK_BITS)), [*DAY, "block"]
+    blocks = checkpoint(in_blocks.groupBy("side", *block).agg(F.sum("size").alias("size")))
+    (whole,) = blocks.selectExpr("coalesce(sum(size), 0)").first()
 
     def points_up_to(position: str) -> str:
         # Point i lies at (2i - 1) * whole / (2 * points). Solving for i needs only whole numbers.
         return f"((CAST({position} AS decimal(20,0)) * {2 * points} + {whole}) div nullif({2 * whole}, 0))"
 
-    return (
-        running_sum(postings, DAY, ["row_id"], "size", "reach_in_day")
-        .join(starts, list(DAY))
-        .selectExpr("*", "day_start + reach_in_day AS reach")
-        .selectExpr("*", f"int({points_up_to('reach')} - {points_up_to('reach - size')}) AS hits")
-        .where("hits > 0")
-    )
+    def only_hit(stretches: DataFrame) -> DataFrame:
+        hits = f"int({points_up_to('reach')} - {points_up_to('reach - size')}) AS hits"
+        return stretches.selectExpr("*", hits).where("hits > 0")
+
+    hit_blocks = only_hit(running_sum(blocks, ["side"], block, "size", "reach"))
+    starts = broadcast_if_few(hit_blocks.selectExpr(*block, "reach - size AS start"), points)
+    reach = F.col("start") + F.sum("size").over(Window.partitionBy(*block).orderBy("row_id"))
+    return checkpoint(only_hit(in_blocks.join(starts, block).withColumn("reach", reach)))

@@ -1,4 +1,4 @@
-"""The analyses over a data folder, with the default settings."""
+"""The analyses over a data folder."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.analytics import audit, drawdown_trends, exceptions, key_quality, month_end, quality, reversal_chains
 from tieout.operators.drawdown import report_drawdown
 from tieout.operators.worklist import counted_exceptions
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.tables import read_feeds, read_matcher, read_normalized, read_table
 
 
-def validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_feed_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that matching would silently lose, misjudge or miss, with the rule each breaks."""
-    return quality.validate_feed_rows(read_feeds(spark, data_dir))
+    return quality.validate_feed_rows(read_feeds(spark, data_dir), settings)
 
 
 def cross_day_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,34 +21,34 @@ def cross_day_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cross_day_duplicates(read_feeds(spark, data_dir))
 
 
-def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_disposition(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every input row, where the reconciliation dropped, cleared or reported it."""
-    return audit.row_disposition(read_feeds(spark, data_dir))
+    return audit.row_disposition(read_feeds(spark, data_dir), settings)
 
 
-def explain_difference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_difference_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's difference check, broken into its causes to the cent."""
-    return audit.explain_difference_check(read_feeds(spark, data_dir))
+    return audit.explain_difference_check(read_feeds(spark, data_dir), settings)
 
 
-def match_rate_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_rate_by_program(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, feed and program, how much each pass clears and how much is left to analysts."""
-    return audit.match_rate_by_program(read_matcher(spark, data_dir))
+    return audit.match_rate_by_program(read_matcher(spark, data_dir, settings))
 
 
-def sample_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_for_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable monetary-unit sample of postings, with each one's outcome."""
-    return audit.sample_for_audit(read_matcher(spark, data_dir))
+    return audit.sample_for_audit(read_matcher(spark, data_dir, settings))
 
 
-def drawdown_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_running_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each program's accumulated net, which tells timing differences from lasting shortfalls."""
-    return drawdown_trends.drawdown_running_balance(report_drawdown(read_feeds(spark, data_dir)))
+    return drawdown_trends.drawdown_running_balance(report_drawdown(read_feeds(spark, data_dir), settings))
 
 
-def flag_unusual_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_unusual_drawdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The drawdown, flagged on days when a program's net is far from its usual one."""
-    return drawdown_trends.flag_unusual_drawdown(report_drawdown(read_feeds(spark, data_dir)))
+    return drawdown_trends.flag_unusual_drawdown(report_drawdown(read_feeds(spark, data_dir), settings))
 
 
 def month_end_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,24 +56,24 @@ def month_end_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_end.month_end_summary(read_table(spark, data_dir, "ledger_feed"))
 
 
-def fee_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fee_mismatch_causes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fee report totalled by program, acquirer and cause."""
-    return exceptions.fee_mismatch_causes(read_feeds(spark, data_dir))
+    return exceptions.fee_mismatch_causes(read_feeds(spark, data_dir), settings)
 
 
-def top_exception_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_exception_merchants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten merchants behind the most exception value in each report."""
-    return exceptions.top_exception_merchants(counted_exceptions(read_matcher(spark, data_dir)))
+    return exceptions.top_exception_merchants(counted_exceptions(read_matcher(spark, data_dir, settings)))
 
 
-def suggest_program_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_program_aliases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Program names that the two feeds spell differently, as candidates for new aliases."""
-    return key_quality.suggest_program_aliases(read_normalized(spark, data_dir))
+    return key_quality.suggest_program_aliases(read_normalized(spark, data_dir, settings))
 
 
-def compare_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_match_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What leaving each field out of the exact key would gain and cost."""
-    return key_quality.compare_match_keys(read_normalized(spark, data_dir))
+    return key_quality.compare_match_keys(read_normalized(spark, data_dir, settings))
 
 
 def trace_reversal_chains(spark: SparkSession, data_dir: str) -> DataFrame:

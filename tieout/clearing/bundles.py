@@ -8,12 +8,12 @@ two of its parts leave only three for the last part. Within a piece that last pa
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.functions.dates import clock_seconds
 from tieout.functions.keys import CARD, DAY
@@ -27,7 +27,17 @@ _PLACE = (*DAY, *CARD, "merchant")
 _SLOT = [*DAY, "slot_id"]
 _TARGET = [*_SLOT, "seconds", "cents"]
 _PIECE = [*_SLOT, "target_band", "shard", "a_band", "b_band", "c_band"]
-_FOUND = "business_date date, slot_id bigint, seconds int, cents bigint, bundles bigint, ids array<bigint>"
+_MEMBER = ("cents", "row_id", "seconds", "band", "stands_for")
+_FOUND = pa.schema(
+    {
+        "business_date": pa.date32(),
+        "slot_id": pa.int64(),
+        "seconds": pa.int32(),
+        "cents": pa.int64(),
+        "bundles": pa.int64(),
+        "ids": pa.list_(pa.int64()),
+    }
+)
 
 _LARGEST_BUNDLE = 3
 _CROWDED_SLOT = 4096
@@ -50,10 +60,10 @@ def match_bundled_postings(open_items: DataFrame, within_seconds: int = 600) ->
     bands_needed = pieces.selectExpr("*", "explode(array_distinct(array(a_band, b_band, c_band))) AS band")
     best = (
         stack(targets.join(pieces, [*_SLOT, "target_band", "shard"]), settlements.join(bands_needed, [*_SLOT, "band"]))
-        .drop("total", "copy_no")
+        .select(*_PIECE, *_MEMBER, "side", F.lit(within_seconds).alias("within_seconds"))
         .repartition(task_count(members), *_PIECE)
         .groupBy(*_PIECE)
-        .applyInPandas(partial(_search_piece, within_seconds=within_seconds), _FOUND)
+        .applyInArrow(_search_piece, from_arrow_schema(_FOUND))
         .groupBy(*_TARGET)
         .agg(F.sum("bundles").alias("bundles"), F.expr("min(struct(size(ids), ids)).ids AS ids"))
     )
@@ -117,31 +127,36 @@ def _pieces(targets: DataFrame, settlements: DataFrame) -> DataFrame:
 
 
 @runs_in_tasks
-def _search_piece(piece: pd.DataFrame, *, within_seconds: int) -> pd.DataFrame:
-    bands = piece[["a_band", "b_band", "c_band"]].iloc[0].dropna().tolist()
-    targets, candidates = (piece[piece["side"] == side] for side in ("ledger", "network"))
-    rows = np.sort(candidates[["cents", "row_id", "seconds", "band", "stands_for"]].to_records(index=False))
+def _search_piece(piece: pa.Table) -> pa.Table:
+    """The postings of a piece that have bundles in it, each with their number and the ids of the best."""
+    (about,) = piece.slice(0, 1).to_pylist()
+    bands = [about[name] for name in ("a_band", "b_band", "c_band") if about[name] is not None]
+    members = np.empty(len(piece), [(name, np.int64) for name in _MEMBER])
+    for name in _MEMBER:
+        members[name] = piece[name].to_numpy()
+    is_target = piece["side"].to_numpy() == "ledger"
+    rows = np.sort(members[~is_target])
     found = [
-        (*target, *bundles)
-        for target in targets[_TARGET].itertuples(index=False)
-        for bundles in _bundles(rows[np.abs(rows.seconds - target.seconds) <= within_seconds], bands, target.cents)
+        {**about, "seconds": seconds, "cents": target, "bundles": count, "ids": ids}
+        for seconds, target in members[is_target][["seconds", "cents"]].tolist()
+        for count, ids in _bundles(rows[np.abs(rows["seconds"] - seconds) <= about["within_seconds"]], bands, target)
     ]
-    return pd.DataFrame(found, columns=[*_TARGET, "bundles", "ids"])
+    return pa.Table.from_pylist(found, _FOUND)
 
 
-def _bundles(rows: np.recarray, bands: list, target: int) -> Iterator[tuple[int, list[int]]]:
+def _bundles(rows: np.ndarray, bands: list[int], target: int) -> Iterator[tuple[int, list[int]]]:
     """If there are bundles among rows sorted by total and id: their number, and the lowest one's ids."""
-    totals, first_row = np.unique(rows.cents, return_index=True)
-    choices = _fitting_totals(totals, [rows.band[first_row] == band for band in bands], target)
+    totals, first_row = np.unique(rows["cents"], return_index=True)
+    choices = _fitting_totals(totals, [rows["band"][first_row] == band for band in bands], target)
     if not len(choices[0]):
         return
-    copies = np.add.reduceat(rows.stands_for, first_row).astype(object)
+    copies = np.add.reduceat(rows["stands_for"], first_row).astype(object)
     ways, ids, taken, previous = 1, [], 0, None
     for chosen in choices:
         # A total that repeats supplies its next row, and the order of such rows doesn't matter.
         taken, previous = np.where(chosen == previous, taken + 1, 0), chosen
         ways = ways * (copies[chosen] - taken) // (taken + 1)
-        ids.append(rows.row_id.take(first_row[chosen] + taken, mode="clip"))
+        ids.append(rows["row_id"].take(first_row[chosen] + taken, mode="clip"))
     ids = np.sort(ids, axis=0)[:, ways > 0]
     if ids.size:
         yield ways.sum(), ids[:, np.lexsort(ids[::-1])[0]].tolist()

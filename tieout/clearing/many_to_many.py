@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tieout.functions.keys import CARD
 from tieout.functions.money import cents
-from tieout.operators.frames import join_on, task_count
+from tieout.operators.frames import join_on, stack, task_count
 from tieout.operators.groups import Groups, grouping_of, join_by_group
 from tieout.operators.normalize import NET_SHARE
 from tieout.session import runs_in_tasks
-from tieout.workspace import checkpoint
+from tieout.workspace import checkpoint, scratch_table
 
 _AMOUNTS_PER_LOT = 4096
 _SEARCH_STEPS = 4_000_000
@@ -41,31 +41,47 @@ def match_many_to_many(open_items: DataFrame) -> DataFrame:
             "side", "row_id", "business_date", *CARD, "total", cents(NET_SHARE).alias("share")
         )
     )
-    by_card = grouping_of(items, CARD)
     planned = join_by_group(items, _clearing_plan(items), (*CARD, "share"))
-    return by_card.apply(planned, _form_groups).drop("share")
+    return grouping_of(items, CARD).apply(planned, _form_groups)
 
 
 def _clearing_plan(items: DataFrame) -> DataFrame:
-    """How many rows ``to_clear`` of each card and amount. A card with too many amounts is solved in lots."""
+    """How many rows ``to_clear`` of each card and amount.
+
+    A card with too many amounts for one search is dealt into lots. What they leave open is dealt again into
+    fewer lots, until it all meets in one or no longer shrinks.
+    """
     amounts = items.groupBy(*CARD, "share").agg(F.count("*").alias("copies"))
+    amounts, searches = _with_lot_count(amounts), []
+    while not searches or not amounts.isEmpty():
+        searched = scratch_table(_search_in_lots(amounts, task_count(items)))
+        searches.append(searched)
+        leftover = searched.where("lots > 1 AND left_open > 0")
+        leftover = leftover.selectExpr(*CARD, "share", "left_open AS copies", "lots AS lots_before")
+        amounts = _with_lot_count(leftover).where("lots < lots_before")
+    return (
+        stack(*searches)
+        .groupBy(*CARD, "share")
+        .agg(F.expr("sum(copies - left_open) AS to_clear"), F.expr("bool_and(proven AND lots = 1) AS proven_best"))
+    )
+
+
+def _with_lot_count(amounts: DataFrame) -> DataFrame:
     lot_counts = amounts.groupBy(*CARD).agg(F.expr(f"(count(*) - 1) div {_AMOUNTS_PER_LOT} + 1 AS lots"))
+    return join_on(amounts, lot_counts, CARD)
+
+
+def _search_in_lots(amounts: DataFrame, tasks: int) -> DataFrame:
+    """Each amount with how many of its ``copies`` its lot has ``left_open``. Opposite amounts share a lot."""
     search = F.pandas_udf(_search_lots, "left_open array<bigint>, proven boolean").asNondeterministic()
     return (
-        join_on(amounts, lot_counts, CARD)
-        .selectExpr("*", "pmod(xxhash64(abs(share)), lots) AS lot")
-        .repartition(task_count(items), *CARD, "lot")
+        amounts.selectExpr("*", "pmod(xxhash64(abs(share)), lots) AS lot")
+        .repartition(tasks, *CARD, "lot")
         .groupBy(*CARD, "lot", "lots")
         .agg(F.expr("sort_array(collect_list(struct(share, copies))) AS amounts"))
         .withColumn("best", search("amounts.share", "amounts.copies"))
-        .selectExpr("*", "inline(arrays_zip(amounts, best.left_open)) AS (amount, left_open)")
-        .selectExpr(
-            *CARD,
-            "lot",
-            "amount.share",
-            "amount.copies - left_open AS to_clear",
-            "best.proven AND lots = 1 AS proven_best",
-        )
+        .selectExpr(*CARD, "lots", "best.proven", "inline(arrays_zip(amounts, best.left_open)) AS (amount, left_open)")
+        .select(*CARD, "lots", "proven", "amount.*", "left_open")
     )
 
 
@@ -76,9 +92,8 @@ def _form_groups(items: DataFrame, groups: Groups) -> DataFrame:
     items = groups.number(items, "cleared", "total", "side", order=("business_date", "row_id"), name="turn")
     items = groups.attach(items, "cleared", "total", "turn", sides="count(*)")
     items = items.selectExpr("*", "if(sides = 2, struct(total, turn), NULL) AS pair")
-    items = groups.attach(
-        items, "cleared", "lot", "pair", head="min(struct(side = 'ledger', row_id, side))", members="count(*)"
-    )
+    first_row = "min(struct(side = 'ledger', row_id, side))"
+    items = groups.attach(items, "cleared", "pair", head=first_row, members="count(*)")
     return items.selectExpr(
         "side",
         "row_id",

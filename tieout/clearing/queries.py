@@ -1,4 +1,4 @@
-"""Follow-up matching over a data folder, with the default settings."""
+"""Follow-up matching over a data folder."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from tieout.clearing import (
     bundles,
     cases,
     closest,
+    explanations,
     late,
     many_to_many,
     merchants,
@@ -22,77 +23,85 @@ from tieout.clearing.carry_forward import OpenItemStore
 from tieout.operators.cascade import match_cascade
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import normalize_feeds
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.tables import read_feeds, read_matcher, read_normalized
-from tieout.workspace import scratch_folder
+from tieout.workspace import checkpoint, scratch_folder
 
 
-def match_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_one_to_one(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each settlement linked to exactly one posting on the exact key, and the surplus rows."""
-    return one_to_one.match_one_to_one(read_normalized(spark, data_dir))
+    return one_to_one.match_one_to_one(read_normalized(spark, data_dir, settings))
 
 
-def compare_matched_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_matched_fields(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Matched pairs that still disagree on bank, merchant, base amount or settlement date."""
-    return one_to_one.compare_matched_fields(read_feeds(spark, data_dir))
+    return one_to_one.compare_matched_fields(read_feeds(spark, data_dir), settings)
 
 
-def match_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_late_postings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exceptions that are only a settlement on one day and its posting on another."""
-    return late.match_late_postings(read_matcher(spark, data_dir).open_items())
+    return late.match_late_postings(read_matcher(spark, data_dir, settings).open_items())
 
 
-def age_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_open_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The unmatched rows that no other day has cleared, by program and age."""
     feeds = read_feeds(spark, data_dir)
-    return late.age_open_items(Matcher.of(feeds).open_items(), feeds.latest_day())
+    return late.age_open_items(Matcher.of(feeds, settings).open_items(), feeds.latest_day())
 
 
-def match_batched_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_batched_postings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unmatched settlements whose posting exists but was left out for being batched."""
     feeds = read_feeds(spark, data_dir)
-    return batched.match_batched_postings(Matcher.of(feeds).open_items(), feeds.ledger)
+    return batched.match_batched_postings(Matcher.of(feeds, settings).open_items(), feeds.ledger, settings)
 
 
-def match_reversed_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_reversed_postings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unmatched settlements whose posting was made and then reversed, which can hide a fee mismatch."""
-    return taken_back.match_reversed_postings(read_matcher(spark, data_dir))
+    matcher = read_matcher(spark, data_dir, settings)
+    trace = checkpoint(matcher.trace())
+    return taken_back.match_reversed_postings(matcher.open_items(trace), trace, settings.keys)
 
 
-def match_within_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_within_tolerance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Proposed partners for unmatched rows at most two minutes and five cents apart."""
-    return tolerance.match_within_tolerance(read_matcher(spark, data_dir).open_items())
+    return tolerance.match_within_tolerance(read_matcher(spark, data_dir, settings).open_items())
 
 
-def assign_closest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_closest_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Those proposals as a one-to-one assignment, closest first."""
-    return closest.assign_closest_matches(read_matcher(spark, data_dir).open_items())
+    return closest.assign_closest_matches(read_matcher(spark, data_dir, settings).open_items())
 
 
-def match_bundled_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_bundled_postings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unmatched postings that equal the sum of two or three unmatched settlements."""
-    return bundles.match_bundled_postings(read_matcher(spark, data_dir).open_items())
+    return bundles.match_bundled_postings(read_matcher(spark, data_dir, settings).open_items())
 
 
-def match_many_to_many(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_open_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each unmatched row with the surest explanation that follow-up matching finds for it, if any."""
+    return explanations.explain_open_items(read_feeds(spark, data_dir), settings)
+
+
+def match_many_to_many(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each card's unmatched rows, as many as possible cleared in groups that net to zero."""
-    return many_to_many.match_many_to_many(read_matcher(spark, data_dir).open_items())
+    return many_to_many.match_many_to_many(read_matcher(spark, data_dir, settings).open_items())
 
 
-def match_similar_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_similar_merchants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merchant mismatches, told apart into mere spelling or truncation and truly other merchants."""
-    return merchants.match_similar_merchants(read_matcher(spark, data_dir))
+    return merchants.match_similar_merchants(read_matcher(spark, data_dir, settings))
 
 
-def group_exception_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_exception_cases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The leftover rows of both feeds, gathered into cases of related rows."""
-    return cases.group_exception_cases(match_cascade(read_normalized(spark, data_dir)))
+    return cases.group_exception_cases(match_cascade(read_normalized(spark, data_dir, settings), settings.keys))
 
 
-def carry_forward_open_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def carry_forward_open_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each leftover row's fate when carried into the next five days. The rows still open are stored."""
     feeds = read_feeds(spark, data_dir)
     days = feeds.days() or [date.today()]
     store = OpenItemStore(spark, scratch_folder(spark, "open-items"))
-    residual = match_cascade(normalize_feeds(feeds))
+    residual = match_cascade(normalize_feeds(feeds, settings), settings.keys)
     outcome = store.advance(residual, days[0], days[-1])
     return outcome.select("side", "row_id", "business_date", "total", "status", "cleared_on")

@@ -5,26 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.operators.groups import join_by_group
-from tieout.operators.matcher import Matcher
 from tieout.workspace import checkpoint
 
 
-def match_reversed_postings(matcher: Matcher) -> DataFrame:
-    """Each open settlement whose card, trace number and clock have postings that cancel each other.
+def match_reversed_postings(open_items: DataFrame, trace: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
+    """Each open settlement whose card, trace number and clock have postings in ``trace`` that cancel each other.
 
     Gives their number, and the first with its ``posted_total``. ``fee_only`` says that this one was for the
     settlement's base amount, so that without the reversal the two would have been a fee mismatch.
     """
-    keys = (*matcher.scope, *matcher.keys.relaxed, *matcher.keys.moment)
-    trace = checkpoint(matcher.trace())
+    reversal_key = (*DAY, *keys.relaxed, *keys.moment)
     reversed_postings = (
         trace.where("cleared_by = 'reversal'")
-        .groupBy(*keys)
+        .groupBy(*reversal_key)
         .agg(F.count("*").alias("postings"), F.expr("min(struct(row_id, total, base_amount)) AS original"))
     )
-    settlements = matcher.base_amount_pass(trace).where("side = 'network' AND partners = 0")
-    return join_by_group(checkpoint(settlements), reversed_postings, keys).selectExpr(
+    settlements = checkpoint(open_items.where("side = 'network'"))
+    return join_by_group(settlements, reversed_postings, reversal_key).selectExpr(
         "row_id AS network_row_id",
         "original.row_id AS ledger_row_id",
         "business_date",

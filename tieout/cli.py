@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     add("reissue", _reissue, "--data", "--output", "--format", *_SETTINGS)
     stream = add("stream", _stream, "--network", "--ledger", "--output", "--interval", "--bank-bins", *_SETTINGS)
     stream.add_argument("job", choices=_STREAM_JOBS, help="what to keep current")
-    query = add("query", _query, "--data")
+    query = add("query", _query, "--data", *_SETTINGS)
     query.add_argument("name", choices=sorted(library_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     return parser
@@ -125,7 +125,10 @@ def library_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    settings = Settings.from_toml(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
+    try:
+        settings = Settings.from_toml(args.settings.read_text(encoding="utf-8")) if args.settings else DEFAULTS
+    except (OSError, TypeError, ValueError) as error:
+        raise FeedError(f"The settings in {args.settings} can't be used: {error}") from error
     return replace(settings, bank=args.bank or settings.bank, bins=tuple(args.bins) if args.bins else settings.bins)
 
 
@@ -155,8 +158,8 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge landed CSV files into the stored history of both feeds."""
-    landing = LandingFolder(spark, args.landing, _settings(args))
-    skipped = FeedHistory(spark, args.output).load(landing, landing.calendar(*_day_range(args)))
+    landing = LandingFolder(spark, args.landing, _settings(args), *_day_range(args))
+    skipped = FeedHistory(spark, args.output).load(landing)
     return EXIT_DAYS_SKIPPED if skipped else EXIT_OK
 
 
@@ -196,8 +199,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run one report or analysis with the default settings."""
-    result = library_queries()[args.name](spark, args.data)
+    """Run one report or analysis."""
+    query = library_queries()[args.name]
+    uses_settings = "settings" in inspect.signature(query).parameters
+    result = query(spark, args.data, _settings(args)) if uses_settings else query(spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:

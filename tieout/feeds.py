@@ -5,15 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import distinct_values
 from tieout.schemas import FEED, LEDGER, NETWORK
-from tieout.session import run_together
-from tieout.workspace import scratch_table
 
 
 class FeedError(ValueError):
@@ -76,11 +73,5 @@ class Feeds:
         """Only the dates of a range, either end of which may be open."""
         return self._where(f"business_date BETWEEN DATE '{first_day or date.min}' AND DATE '{last_day or date.max}'")
 
-    def stored(self) -> Feeds:
-        """The feeds written to scratch tables, for when they are costly to compute and read several times."""
-        writes = (partial(scratch_table, feed) for feed in (self.network, self.ledger))
-        network, ledger = run_together(self.spark, *writes)
-        return self.replacing(network=network, ledger=ledger)
-
     def _where(self, condition: Column | str) -> Feeds:
         return self.replacing(network=self.network.where(condition), ledger=self.ledger.where(condition))

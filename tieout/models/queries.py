@@ -1,4 +1,4 @@
-"""The models, learned from and applied to a data folder with the default settings."""
+"""The models, learned from and applied to a data folder."""
 
 from __future__ import annotations
 
@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.models import exception_patterns, forecast, late_posting, match_scorer
 from tieout.operators.drawdown import report_drawdown
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.tables import read_feeds, read_table
 from tieout.workspace import scratch_folder
 
 
-def learn_match_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_match_scorer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each reviewed pair with its latest verdict and the learned chance that it is one payment."""
     reviews, feeds = read_table(spark, data_dir, "match_reviews"), read_feeds(spark, data_dir)
-    return match_scorer.learn_match_scorer(reviews, feeds, scratch_folder(spark, "match-scorer"))
+    return match_scorer.learn_match_scorer(reviews, feeds, scratch_folder(spark, "match-scorer"), settings)
 
 
-def predict_late_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_late_posting(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unmatched settlement with the chance that it clears by itself within three days."""
-    return late_posting.predict_late_posting(read_feeds(spark, data_dir))
+    return late_posting.predict_late_posting(read_feeds(spark, data_dir), settings)
 
 
-def forecast_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_drawdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last week's network totals per program, as forecast from the weeks before and as they came."""
-    return forecast.forecast_drawdown(report_drawdown(read_feeds(spark, data_dir)))
+    return forecast.forecast_drawdown(report_drawdown(read_feeds(spark, data_dir), settings))
 
 
-def cluster_exception_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_exception_patterns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The exceptions grouped by the acquirer, entry mode, hour, merchant or amount that best explains them."""
-    return exception_patterns.cluster_exception_patterns(read_feeds(spark, data_dir))
+    return exception_patterns.cluster_exception_patterns(read_feeds(spark, data_dir), settings)

@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from tieout.workspace import checkpoint
 
+BROADCAST_ROWS = 500_000
+
 _REPEATS_PER_CHUNK = 256
 _SALTS = 4096
-_BROADCAST_ROWS = 500_000
 _BROADCAST_BYTES = 32 << 20
 
 
@@ -56,7 +57,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
     """Broadcast a narrow look-up of known length. A longer one is left to a shuffle join."""
-    return F.broadcast(lookup) if row_count <= _BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -64,9 +64,9 @@ class Matcher:
         residual = survivors(self.trace() if trace is None else trace)
         return take_census(residual, self.by_base_amount, kind="total", weight="int(base_amount IS NOT NULL)")
 
-    def open_items(self) -> DataFrame:
+    def open_items(self, trace: DataFrame | None = None) -> DataFrame:
         """The rows that end the day without any partner."""
-        return self.base_amount_pass().where("partners = 0").drop(*CENSUS_COLUMNS, "_own_id")
+        return self.base_amount_pass(trace).where("partners = 0").drop(*CENSUS_COLUMNS, "_own_id")
 
     def with_halves(self, census: DataFrame) -> DataFrame:
         """Add ``halves``, how many times a row of the base amount pass enters the merchant pass.

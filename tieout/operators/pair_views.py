@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tieout.functions.keys import BASE_KEY, DAY, RELAXED_KEY
+from tieout.functions.keys import BASE_KEY, RELAXED_KEY
 from tieout.operators.cascade import survivors
 from tieout.operators.frames import repeat_rows, stack
 from tieout.operators.matcher import Matcher
@@ -19,8 +19,6 @@ from tieout.operators.pairs import CENSUS_COLUMNS, alike_pairs, lone_rows, partn
 from tieout.schemas import SIDES
 from tieout.workspace import checkpoint
 
-_DAILY_BASE_KEY = (*DAY, *BASE_KEY)
-
 
 def _paired_columns(matcher: Matcher, *more: str) -> list[str]:
     return list(dict.fromkeys(("side", "row_id", *matcher.by_base_amount.keys, *BASE_KEY, "total", *more)))
@@ -31,7 +29,7 @@ def narrow_census(matcher: Matcher) -> DataFrame:
     return checkpoint(matcher.base_amount_pass().select(_paired_columns(matcher, *CENSUS_COLUMNS)))
 
 
-def pair_by_base_amount(census: DataFrame, keys: Sequence[str] = _DAILY_BASE_KEY) -> DataFrame:
+def pair_by_base_amount(census: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row with each of its partners, or alone."""
     return stack(lone_rows(census), partner_pairs(census, keys))
 
@@ -46,12 +44,12 @@ def classify_ledger_only(census: DataFrame) -> DataFrame:
     return lone_rows(census.where("side = 'ledger'"))
 
 
-def classify_equal_total(census: DataFrame, keys: Sequence[str] = _DAILY_BASE_KEY) -> DataFrame:
+def classify_equal_total(census: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pairs whose totals agree."""
     return alike_pairs(census, keys, "total")
 
 
-def classify_fee_mismatch(census: DataFrame, keys: Sequence[str] = _DAILY_BASE_KEY) -> DataFrame:
+def classify_fee_mismatch(census: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pairs whose totals differ, those of opposite sign included."""
     return unlike_pairs(census, keys, "total")
 

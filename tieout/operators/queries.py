@@ -1,4 +1,4 @@
-"""The reports and the passes behind them, over a data folder with the default settings."""
+"""The reports and the passes behind them, over a data folder."""
 
 from __future__ import annotations
 
@@ -11,24 +11,24 @@ from tieout.functions.money import sum_money
 from tieout.operators import cascade, controls, dedup, drawdown, netting, normalize, pair_views, reports, worklist
 from tieout.operators.matcher import Matcher
 from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE_MONEY_SUM
-from tieout.settings import DEFAULTS
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.tables import read_feeds, read_matcher, read_normalized, read_table, read_tables
 from tieout.workspace import checkpoint
 
 
-def normalize_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_network(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Settlements that move money, with program alias, signed total and clock."""
-    return normalize.normalize_network(read_table(spark, data_dir, "network_feed"))
+    return normalize.normalize_network(read_table(spark, data_dir, "network_feed"), settings)
 
 
-def normalize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unbatched postings that move money, in the network's sign, with trace number and clock cut to size."""
-    return normalize.normalize_ledger(read_table(spark, data_dir, "ledger_feed"))
+    return normalize.normalize_ledger(read_table(spark, data_dir, "ledger_feed"), settings)
 
 
-def format_settlement_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_settlement_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each posting's settlement date: parsed, as reports show it, and its distance from the business date."""
-    parsed = dates.parse_settlement_date("settlementdate", DEFAULTS.date_formats)
+    parsed = dates.parse_settlement_date("settlementdate", settings.date_formats)
     return (
         read_table(spark, data_dir, "ledger_feed")
         .withColumn("settlement_date", parsed)
@@ -41,9 +41,9 @@ def format_settlement_date(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def composite_match_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def composite_match_key(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each normalized row's five match keys as text. Only postings have a reversal key."""
-    return read_normalized(spark, data_dir).select(
+    return read_normalized(spark, data_dir, settings).select(
         "side",
         "row_id",
         keys.composite_match_key(*EXACT_KEY).alias("exact_key"),
@@ -65,51 +65,51 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def net_exact_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_exact_key(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """First pass: the exact keys whose settlements and postings don't balance."""
-    return netting.net_exact_key(read_normalized(spark, data_dir))
+    return netting.net_exact_key(read_normalized(spark, data_dir, settings), settings.keys)
 
 
-def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_duplicates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that the first pass leaves, flagged where they reuse a card's trace number."""
-    flagged = cascade.flag_duplicates(read_normalized(spark, data_dir))
+    flagged = cascade.flag_duplicates(read_normalized(spark, data_dir, settings), settings.keys)
     return flagged.select("side", "row_id", *DAY, *EXACT_KEY, "first_row_id", "is_duplicate")
 
 
-def net_relaxed_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_relaxed_key(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Second pass: what the first leaves, netted by card and trace number."""
-    return netting.net_relaxed_key(net_exact_key(spark, data_dir))
+    return netting.net_relaxed_key(net_exact_key(spark, data_dir, settings), settings.keys)
 
 
-def eliminate_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def eliminate_reversals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The postings left after two passes, and which of them cancel each other."""
-    postings = cascade.eliminate_reversals(read_normalized(spark, data_dir))
+    postings = cascade.eliminate_reversals(read_normalized(spark, data_dir, settings), settings.keys)
     return postings.select("row_id", *DAY, *EXACT_KEY, "group_rows", "group_total", "eliminated")
 
 
-def match_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_cascade(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that neither netting pass nor the removal of reversals clears."""
-    return cascade.match_cascade(read_normalized(spark, data_dir)).select(
+    return cascade.match_cascade(read_normalized(spark, data_dir, settings), settings.keys).select(
         "side", "row_id", *DAY, *REVERSAL_KEY, "merchant", "base_amount", "total", "is_duplicate"
     )
 
 
-def stage_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_control_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each feed's rows and total, and their net, at every stage of the cascade."""
     feeds = read_feeds(spark, data_dir)
-    rows = normalize.normalize_feeds(feeds)
-    return controls.stage_control_totals(rows, feeds.distinct(*DAY))
+    rows = normalize.normalize_feeds(feeds, settings)
+    return controls.stage_control_totals(rows, feeds.distinct(*DAY), settings.keys)
 
 
-def pair_by_base_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_by_base_amount(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Third pass: the surviving rows paired by card, base amount and clock, and each pair's kind."""
-    census = pair_views.narrow_census(read_matcher(spark, data_dir))
-    return pair_views.base_amount_table(pair_views.pair_by_base_amount(census))
+    census = pair_views.narrow_census(read_matcher(spark, data_dir, settings))
+    return pair_views.base_amount_table(pair_views.pair_by_base_amount(census, (*DAY, *settings.keys.base)))
 
 
-def pair_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_by_merchant(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fourth pass: what stays open when equal pairs must also agree on the merchant."""
-    return pair_views.pair_by_merchant(read_matcher(spark, data_dir)).selectExpr(
+    return pair_views.pair_by_merchant(read_matcher(spark, data_dir, settings)).selectExpr(
         "coalesce(network, ledger).business_date AS business_date",
         *(f"{side}.row_id AS {side}_row_id" for side in SIDES),
         "coalesce(network, ledger).merchant AS merchant",
@@ -117,44 +117,45 @@ def pair_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_postings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Duplicates of both sides, each with the row that it doubles up on."""
-    return pair_views.duplicate_postings(read_matcher(spark, data_dir))
+    return pair_views.duplicate_postings(read_matcher(spark, data_dir, settings))
 
 
-def report_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_drawdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The bank's daily total per card program in each feed, and their net."""
-    return drawdown.report_drawdown(read_feeds(spark, data_dir))
+    return drawdown.report_drawdown(read_feeds(spark, data_dir), settings)
 
 
-def drawdown_all_banks(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_all_banks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily drawdown of every issuing bank, with rows of no known bank under '(unknown)'."""
-    return drawdown.drawdown_all_banks(read_feeds(spark, data_dir)).selectExpr(
+    return drawdown.drawdown_all_banks(read_feeds(spark, data_dir), settings).selectExpr(
         "business_date", "issuer AS bank", "program", "network_total", "ledger_total", "net"
     )
 
 
-def report_network_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_network_only(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payments that the network settled and the ledger never posted, with all network columns."""
-    rows = reports.reportable_rows(read_feeds(spark, data_dir), sides=[NETWORK])
-    return reports.report_network_only(Matcher(rows).verdicts())
+    rows = reports.reportable_rows(read_feeds(spark, data_dir), settings, sides=[NETWORK])
+    return reports.report_network_only(Matcher(rows, settings.keys).verdicts())
 
 
-def report_overposts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_overposts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Postings without a settlement, or posted twice, with all ledger columns."""
-    rows = reports.reportable_rows(read_feeds(spark, data_dir), sides=[LEDGER])
-    return reports.report_overposts(Matcher(rows).verdicts())
+    rows = reports.reportable_rows(read_feeds(spark, data_dir), settings, sides=[LEDGER])
+    return reports.report_overposts(Matcher(rows, settings.keys).verdicts(), settings)
 
 
-def report_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_fees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Settlements and postings with one base amount but different totals, side by side."""
-    census = Matcher(reports.reportable_rows(read_feeds(spark, data_dir))).base_amount_pass()
-    return reports.report_fees(checkpoint(census.where("partners > alike_partners")))
+    rows = reports.reportable_rows(read_feeds(spark, data_dir), settings)
+    census = Matcher(rows, settings.keys).base_amount_pass()
+    return reports.report_fees(checkpoint(census.where("partners > alike_partners")), settings)
 
 
-def union_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_exceptions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One worklist of the three exception reports, in common columns."""
-    return worklist.union_exceptions(read_matcher(spark, data_dir))
+    return worklist.union_exceptions(read_matcher(spark, data_dir, settings))
 
 
 def reconcile_any_two_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions import money, text
-from tieout.functions.keys import BASE_KEY, DAY, EXACT_KEY, MATCHABLE
+from tieout.functions.keys import BASE_KEY, DAY
 from tieout.operators import controls, drawdown, filters, netting, pair_views, pairs, reports
 from tieout.operators.frames import stack
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import stack_sides, with_settled_value
 from tieout.operators.queries import net_relaxed_key, report_overposts
 from tieout.schemas import SIDES, SOURCE_MONEY_SUM
-from tieout.settings import DEFAULTS
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.tables import read_feeds, read_matcher, read_normalized, read_table
 
 
@@ -32,9 +32,9 @@ def filter_unbatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_unbatched(_ledger(spark, data_dir))
 
 
-def filter_bank_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_bank_scope(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of either feed that belong to the drawdown's bank."""
-    feeds = drawdown.bank_feeds(read_feeds(spark, data_dir))
+    feeds = drawdown.bank_feeds(read_feeds(spark, data_dir), settings)
     return stack_sides(*(feed.select("row_id", *DAY, "program") for feed in (feeds.network, feeds.ledger)))
 
 
@@ -56,24 +56,24 @@ def signed_total(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def alias_substring(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_substring(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each settlement's program as the matching spells it."""
-    program = text.alias_substring(F.col("program"), DEFAULTS.matching_aliases)
+    program = text.alias_substring(F.col("program"), settings.matching_aliases)
     return _network(spark, data_dir).select("row_id", "program", program.alias("matching_program"))
 
 
-def alias_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_exact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each settlement's program as the drawdown spells it."""
-    program = text.alias_exact(F.col("program"), DEFAULTS.drawdown_aliases)
+    program = text.alias_exact(F.col("program"), settings.drawdown_aliases)
     return _network(spark, data_dir).select("row_id", "program", program.alias("drawdown_program"))
 
 
-def suffix_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def suffix_normalize(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The part of each posting's trace number and timestamp that matching compares."""
     return _ledger(spark, data_dir).select(
         "row_id",
-        text.suffix_normalize("stan", DEFAULTS.stan_length).alias("stan"),
-        text.suffix_normalize("localtransactiondate", DEFAULTS.clock_length).alias("local_time"),
+        text.suffix_normalize("stan", settings.stan_length).alias("stan"),
+        text.suffix_normalize("localtransactiondate", settings.clock_length).alias("local_time"),
     )
 
 
@@ -93,69 +93,74 @@ def base_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ledger(spark, data_dir).select("row_id", "purchases", "refunds", amount.alias("base_amount"))
 
 
-def sum_by_match_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def sum_by_match_key(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both feeds' rows and sums for every exact key, balanced or not."""
-    return netting.sum_by_match_key(read_normalized(spark, data_dir).where(MATCHABLE), (*DAY, *EXACT_KEY))
+    rows = read_normalized(spark, data_dir, settings).where(settings.keys.matchable)
+    return netting.sum_by_match_key(rows, (*DAY, *settings.keys.exact))
 
 
-def residual_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows behind the unbalanced exact keys, looked up from the list of those keys."""
-    rows = read_normalized(spark, data_dir).select("side", "row_id", *DAY, *EXACT_KEY)
-    return netting.residual_rows(rows.where(MATCHABLE), netting.net_exact_key(rows), (*DAY, *EXACT_KEY))
+    exact_key = (*DAY, *settings.keys.exact)
+    rows = read_normalized(spark, data_dir, settings).where(settings.keys.matchable)
+    open_keys = netting.net_exact_key(rows, settings.keys)
+    return netting.residual_rows(rows.select("side", "row_id", *exact_key), open_keys, exact_key)
 
 
-def filter_unbalanced_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_unbalanced_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The card and trace numbers that still don't balance after both netting passes."""
-    return filters.filter_unbalanced_keys(net_relaxed_key(spark, data_dir)).drop("outcome")
+    return filters.filter_unbalanced_keys(net_relaxed_key(spark, data_dir, settings)).drop("outcome")
 
 
-def classify_network_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_network_only(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The settlements for which the base amount pass finds no posting."""
-    return pair_views.base_amount_table(pair_views.classify_network_only(_census(spark, data_dir)))
+    return pair_views.base_amount_table(pair_views.classify_network_only(_census(spark, data_dir, settings)))
 
 
-def classify_ledger_only(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_ledger_only(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The postings for which the base amount pass finds no settlement."""
-    return pair_views.base_amount_table(pair_views.classify_ledger_only(_census(spark, data_dir)))
+    return pair_views.base_amount_table(pair_views.classify_ledger_only(_census(spark, data_dir, settings)))
 
 
-def classify_fee_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_fee_mismatch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pairs of the base amount pass whose totals differ."""
-    return pair_views.base_amount_table(pair_views.classify_fee_mismatch(_census(spark, data_dir)))
+    census = _census(spark, data_dir, settings)
+    return pair_views.base_amount_table(pair_views.classify_fee_mismatch(census, (*DAY, *settings.keys.base)))
 
 
-def classify_equal_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_equal_total(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pairs of the base amount pass whose totals agree."""
-    return pair_views.base_amount_table(pair_views.classify_equal_total(_census(spark, data_dir)))
+    census = _census(spark, data_dir, settings)
+    return pair_views.base_amount_table(pair_views.classify_equal_total(census, (*DAY, *settings.keys.base)))
 
 
-def split_pair_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_pair_sides(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The two halves of every equal pair, from which the merchant pass starts."""
-    equal = pair_views.classify_equal_total(_census(spark, data_dir))
+    equal = pair_views.classify_equal_total(_census(spark, data_dir, settings), (*DAY, *settings.keys.base))
     halves = stack(*(pairs.split_pair_sides(equal, side) for side in SIDES))
     return halves.select("side", "row_id", *DAY, *BASE_KEY, "total")
 
 
-def report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_columns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The overposts in a short layout, with just what is needed to back a posting out."""
     layout = ("tranlog_id", "bank", "reason", "ledger_total")
-    return reports.report_columns(report_overposts(spark, data_dir), layout)
+    return reports.report_columns(report_overposts(spark, data_dir, settings), layout)
 
 
-def drawdown_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_by_program(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The bank's rows and unrounded sum per day and program, in each feed."""
-    return drawdown.drawdown_by_program(drawdown.bank_feeds(read_feeds(spark, data_dir)))
+    return drawdown.drawdown_by_program(drawdown.bank_feeds(read_feeds(spark, data_dir), settings), settings)
 
 
-def drawdown_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_variance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The drawdown's rounded totals and net, with the number of rows behind each total."""
-    return drawdown.drawdown_variance(drawdown_by_program(spark, data_dir))
+    return drawdown.drawdown_variance(drawdown_by_program(spark, data_dir, settings))
 
 
-def total_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_difference(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sum of each day's exceptions."""
     feeds = read_feeds(spark, data_dir)
-    tally = controls.verdict_tally(Matcher.of(feeds).verdicts())
+    tally = controls.verdict_tally(Matcher.of(feeds, settings).verdicts())
     return controls.control_totals(feeds.distinct(*DAY), tally).select(*DAY, "total_difference")
 
 
@@ -167,5 +172,5 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger_feed")
 
 
-def _census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_views.narrow_census(read_matcher(spark, data_dir))
+def _census(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return pair_views.narrow_census(read_matcher(spark, data_dir, settings))

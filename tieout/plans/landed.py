@@ -12,10 +12,10 @@ from tieout.feeds import FeedError, Feeds
 from tieout.operators.frames import small_frame
 from tieout.plans.publishing import sink_drawdown_csv, sink_report_bundle
 from tieout.plans.reconciliation import reconcile
-from tieout.schemas import LEDGER, NETWORK, SIDES
+from tieout.schemas import SIDES
 from tieout.session import run_together
 from tieout.settings import DEFAULTS, Settings
-from tieout.sources.csv_scan import CsvScan
+from tieout.sources.csv_scan import scan_both_sides
 from tieout.sources.landing import FAULTS, Delivery, LandingFolder
 
 log = logging.getLogger(__name__)
@@ -43,10 +43,8 @@ def reconcile_landed_files(
 
     Returns each day's ``status`` and, if it was reconciled, its control totals.
     """
-    landing = LandingFolder(spark, landing_dir, settings)
-    deliveries = {
-        day: [landing.delivery(side, day) for side in SIDES] for day in landing.calendar(first_day, last_day)
-    }
+    landing = LandingFolder(spark, landing_dir, settings, first_day, last_day)
+    deliveries = {day: [landing.delivery(side, day) for side in SIDES] for day in landing.calendar()}
     complaints = [delivery.complaint for both in deliveries.values() for delivery in both if delivery.fault]
     if strict and complaints:
         raise FeedError(" ".join(complaints))
@@ -57,14 +55,16 @@ def reconcile_landed_files(
 
     statuses = {day: _status(both) for day, both in deliveries.items()}
     good_days = [day for day, status in statuses.items() if status == RECONCILED]
-    scan = CsvScan(landing, [delivery.file for day in good_days for delivery in deliveries[day]])
-    feeds = Feeds(scan.feed(NETWORK), scan.feed(LEDGER), bank_bins).stored()
-    result = reconcile(feeds, settings, good_days)
-    store, *_ = run_together(
+    network, ledger = scan_both_sides(landing, [delivery.file for day in good_days for delivery in deliveries[day]])
+    result, *_ = run_together(
+        spark,
+        partial(reconcile, Feeds(network.feed(), ledger.feed(), bank_bins), settings, good_days),
+        *(partial(scan.quarantine, f"{output_dir}/quarantine") for scan in (network, ledger)),
+    )
+    store, _ = run_together(
         spark,
         partial(sink_report_bundle, result, f"{output_dir}/reports", file_format),
         partial(sink_drawdown_csv, result.program_totals, result.days, f"{output_dir}/drawdown_csv"),
-        partial(scan.quarantine, f"{output_dir}/quarantine"),
     )
     calendar = small_frame(spark, statuses.items(), "business_date date, status string")
     return calendar.join(store.read("controls", good_days), "business_date", "left")

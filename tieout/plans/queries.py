@@ -1,4 +1,4 @@
-"""Whole jobs over a data folder, with the default settings.
+"""Whole jobs over a data folder.
 
 Each publishes into a new scratch folder and returns what it finds there afterwards.
 """
@@ -18,6 +18,7 @@ from tieout.plans import publishing, reconciliation, reissues
 from tieout.plans.register import ExceptionRegister
 from tieout.schemas import MONEY
 from tieout.session import run_together
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.partitioned import FILE_FORMATS
 from tieout.sources.tables import read_feeds, read_table
 from tieout.workspace import checkpoint, scratch_folder
@@ -32,15 +33,15 @@ _LINE_SOURCES = {
 }
 
 
-def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile and publish every day; return each report's lines and total, and the day's difference check."""
-    result = reconciliation.reconcile(read_feeds(spark, data_dir))
+    result = reconciliation.reconcile(read_feeds(spark, data_dir), settings)
     return report_summary(publishing.sink_report_bundle(result, scratch_folder(spark, "reports")).read("controls"))
 
 
-def reconcile_each_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_each_bank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile and publish every bank on its own; return each bank's daily control totals."""
-    result = reconciliation.reconcile_each_bank(read_feeds(spark, data_dir))
+    result = reconciliation.reconcile_each_bank(read_feeds(spark, data_dir), settings)
     store = publishing.sink_report_bundle(result, scratch_folder(spark, "bank-reports"))
     return store.read("controls").selectExpr(
         "business_date",
@@ -54,22 +55,22 @@ def reconcile_each_bank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def difference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def difference_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's exception totals, and how much of the drawdown they leave unexplained."""
-    controls = reconciliation.daily_controls(read_feeds(spark, data_dir))
+    controls = reconciliation.daily_controls(read_feeds(spark, data_dir), settings)
     return controls.drop("drawdown_rows", "network_only_rows", "overpost_rows", "fee_rows")
 
 
-def sink_drawdown_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_drawdown_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the three daily drawdown CSV outputs and read them back."""
     feeds = read_feeds(spark, data_dir)
-    program_totals, days = run_together(spark, lambda: checkpoint(bank_drawdown(feeds)), feeds.days)
+    program_totals, days = run_together(spark, lambda: checkpoint(bank_drawdown(feeds, settings)), feeds.days)
     return publishing.sink_drawdown_csv(program_totals, days, scratch_folder(spark, "drawdown")).read()
 
 
-def sink_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_report_bundle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the four reports as Parquet and as CSV; return the gist of every line as it reads back."""
-    result = reconciliation.reconcile(read_feeds(spark, data_dir))
+    result = reconciliation.reconcile(read_feeds(spark, data_dir), settings)
     root = scratch_folder(spark, "bundle")
     stores = run_together(
         spark, *(partial(publishing.sink_report_bundle, result, f"{root}/{form}", form) for form in FILE_FORMATS)
@@ -89,11 +90,11 @@ def sink_report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rerun_reissued_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerun_reissued_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish all days, publish the reissued ones again, and count what the reports then hold."""
     feeds, issues = read_feeds(spark, data_dir), _latest_issues(spark, data_dir)
-    store = publishing.sink_report_bundle(reconciliation.reconcile(feeds), scratch_folder(spark, "reports"))
-    reissues.rerun_reissued_days(store, feeds, issues)
+    store = publishing.sink_report_bundle(reconciliation.reconcile(feeds, settings), scratch_folder(spark, "reports"))
+    reissues.rerun_reissued_days(store, feeds, issues, settings)
     return (
         report_summary(store.recount())
         .join(issues.numbers, "business_date", "left")
@@ -107,12 +108,14 @@ def diff_reissued_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissues.diff_reissued_ledger(ledger, _latest_issues(spark, data_dir))
 
 
-def merge_exception_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_exception_register(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Register all exceptions, merge in the reissued days, repeat that as a retry would, and read the register."""
     feeds, issues = read_feeds(spark, data_dir), _latest_issues(spark, data_dir)
     reissued = feeds.on_days(issues.days).replacing(ledger=issues.ledger)
     first_run, rerun = run_together(
-        spark, lambda: counted_exceptions(Matcher.of(feeds)), lambda: counted_exceptions(Matcher.of(reissued))
+        spark,
+        lambda: counted_exceptions(Matcher.of(feeds, settings)),
+        lambda: counted_exceptions(Matcher.of(reissued, settings)),
     )
     register = ExceptionRegister(spark, scratch_folder(spark, "register"))
     register.load(first_run)

@@ -1,4 +1,4 @@
-"""The quick checks over a data folder, with the default settings."""
+"""The quick checks over a data folder."""
 
 from __future__ import annotations
 
@@ -6,31 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.normalize import normalize_ledger, normalize_network
 from tieout.operators.worklist import counted_exceptions
+from tieout.settings import DEFAULTS, Settings
 from tieout.sketches import hot_keys, key_overlap, quantiles
 from tieout.sketches.posted_filter import PostedFilter
 from tieout.sources.tables import read_feeds, read_matcher, read_normalized
 from tieout.workspace import scratch_folder
 
 
-def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each day's estimated distinct match keys per feed, and how many the two share."""
-    return key_overlap.approx_key_overlap(read_normalized(spark, data_dir))
+    return key_overlap.approx_key_overlap(read_normalized(spark, data_dir, settings))
 
 
-def approx_unposted_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unposted_screen(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a compact summary of the ledger, and list the settlements that it shows were never posted."""
     feeds = read_feeds(spark, data_dir)
     path = scratch_folder(spark, "posted-filter")
-    PostedFilter.build(normalize_ledger(feeds.ledger)).save(path)
-    unposted = PostedFilter.load(spark, path).never_posted(normalize_network(feeds.network))
+    PostedFilter.build(normalize_ledger(feeds.ledger, settings)).save(path)
+    unposted = PostedFilter.load(spark, path).never_posted(normalize_network(feeds.network, settings))
     return unposted.select("row_id", "business_date", "program", "total")
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The values of each match field that at least one row in 500 has."""
-    return hot_keys.approx_hot_keys(read_normalized(spark, data_dir))
+    return hot_keys.approx_hot_keys(read_normalized(spark, data_dir, settings))
 
 
-def approx_exception_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_exception_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The median, 90th and 99th percentile and largest exception per report and program."""
-    return quantiles.approx_exception_quantiles(counted_exceptions(read_matcher(spark, data_dir)))
+    return quantiles.approx_exception_quantiles(counted_exceptions(read_matcher(spark, data_dir, settings)))

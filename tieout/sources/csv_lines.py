@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import matches_whole
-from tieout.schemas import SIDES, SOURCE, SOURCE_MONEY
+from tieout.schemas import SOURCE, SOURCE_MONEY
 from tieout.sources.layout import FeedFile
 
 LAYOUT = "file_path string, side string, business_date date, field_count int, positions array<int>"
 LINE_VERDICTS = ("empty", "bad_shape", "bad_number", "accepted")
+ACCEPTED = "verdict = 'accepted'"
 REJECTED = "verdict IN ('bad_shape', 'bad_number')"
 
 # Possessive quantifiers keep matching linear in time and flat on the stack, however long a field is.
@@ -28,26 +29,27 @@ def layout_of(file: FeedFile) -> tuple:
     return file.file_path, file.side, file.business_date, len(file.columns), file.positions
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add ``verdict`` to rows with ``line_text`` and the ``LAYOUT`` columns.
+def parse_lines(lines: DataFrame, side: str) -> DataFrame:
+    """Add ``verdict`` and the source columns to one side's rows of ``line_text`` and the ``LAYOUT`` columns.
 
-    It is the first of ``LINE_VERDICTS`` that applies, or null under an unusable header.
+    The verdict is the first of ``LINE_VERDICTS`` that applies, or null under an unusable header. The source
+    columns mean something only for an accepted line, and only a rejected line keeps its text.
     """
-    numbers_ok = F.coalesce(*(F.when(F.col("side") == side, _numbers_ok(side)) for side in SIDES))
     verdict = (
         F.when(F.expr("positions IS NULL"), None)
         .when(F.expr("line_text = ''"), "empty")
         .when(F.expr("NOT array_size(_fields) <=> field_count"), "bad_shape")
-        .when(numbers_ok, "accepted")
+        .when(_numbers_ok(side), "accepted")
         .otherwise("bad_number")
     )
-    return _with_fields(lines).withColumn("verdict", verdict).drop("_fields")
-
-
-def typed_rows(accepted: DataFrame, side: str, *columns: str) -> DataFrame:
-    """A side's accepted lines as the given columns followed by its source columns."""
-    return _with_fields(accepted.where(f"side = '{side}'")).selectExpr(
-        *columns, *(f"{_typed_field(side, name)} AS {name}" for name in SOURCE[side])
+    return (
+        _with_fields(lines)
+        .withColumn("verdict", verdict)
+        .selectExpr(
+            "* EXCEPT (_fields, line_text)",
+            f"if({REJECTED}, line_text, NULL) AS line_text",
+            *(f"{_typed_field(side, name)} AS {name}" for name in SOURCE[side]),
+        )
     )
 
 

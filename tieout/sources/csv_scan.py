@@ -6,21 +6,21 @@ Files are read in splits, so one huge file is many tasks' work, and numbering it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.frames import broadcast_if_few, small_frame, stack
-from tieout.schemas import LEDGER, NETWORK, SIDES
+from tieout.feeds import FeedError
+from tieout.operators.frames import BROADCAST_ROWS, broadcast_if_few, small_frame, stack
+from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE
 from tieout.session import run_together
-from tieout.sources.csv_lines import LAYOUT, LINE_VERDICTS, REJECTED, judge_lines, layout_of, typed_rows
+from tieout.sources.csv_lines import ACCEPTED, LAYOUT, LINE_VERDICTS, REJECTED, layout_of, parse_lines
 from tieout.sources.filesystem import literal_path
 from tieout.sources.landing import LandingFolder
 from tieout.sources.layout import FeedFile
 from tieout.sources.partitioned import PartitionedTable
-from tieout.workspace import checkpoint
+from tieout.workspace import checkpoint, scratch_table
 
 QUARANTINE = {
     "business_date": "date",
@@ -30,120 +30,115 @@ QUARANTINE = {
     "line_text": "string",
 }
 
+_SPLIT = ["part_no", "split"]
 
-class CsvScan:
-    """One reading of some files of a landing folder. Their lines are judged once and checkpointed."""
 
-    def __init__(self, landing: LandingFolder, files: Sequence[FeedFile]):
-        self._landing = landing
-        self._spark = landing.spark
-        self._files = files
-        self._parts = [(file, part) for file in files for part in file.parts]
+class CsvScan:
+    """One reading of one side's files. Creating it parses every line, once, into a scratch table.
 
-    def rows(self, side: str) -> DataFrame:
-        """A side's accepted lines: ``file_path``, ``row_no`` from 1, ``business_date`` and the source columns."""
-        accepted = self._numbered(self._lines.where(f"verdict = 'accepted' AND side = '{side}'"), "row_no")
-        return typed_rows(accepted, side, "file_path", "row_no", "business_date")
+    A split's lines lie together and in order, so a counter in the task gives them consecutive ids. What
+    remains for numbering them within their file is a shift per split, by the lines in the splits before it.
+    """
 
-    def feed(self, side: str) -> DataFrame:
-        """``rows`` as a feed. The scan must hold at most one file of the side per day."""
-        return self.rows(side).drop("file_path").withColumnRenamed("row_no", "row_id")
+    def __init__(self, landing: LandingFolder, side: str, files: Sequence[FeedFile]):
+        self._spark = landing.spark
+        self._side = side
+        self._files = [file for file in files if file.side == side]
+        self.days = sorted({file.business_date for file in self._files})
+        lines = scratch_table(
+            parse_lines(_read_lines(landing, self._files), side).selectExpr(
+                *_SPLIT,
+                "monotonically_increasing_id() AS line_id",
+                # A counter advances only where it is evaluated, so this one skips the other lines.
+                f"if({ACCEPTED}, monotonically_increasing_id(), NULL) AS accepted_id",
+                "file_path",
+                "business_date",
+                "verdict",
+                "line_text",
+                *SOURCE[side],
+            )
+        )
+        shifts = checkpoint(_split_shifts(lines, "line_id", "accepted_id"))
+        self._lines = lines.join(broadcast_if_few(shifts, shifts.count()), _SPLIT).selectExpr(
+            "*", "line_id + line_id_shift AS line_no", "accepted_id + accepted_id_shift AS row_no"
+        )
 
-    def rejected(self, side: str) -> DataFrame:
-        """A side's rejected lines, unchanged, with ``reason`` and ``line_no``, the header being line 1."""
-        body = self._below_headers(self._lines.where(f"side = '{side}'"))
-        return body.where(REJECTED).withColumnRenamed("verdict", "reason").select(*QUARANTINE)
+    def rows(self) -> DataFrame:
+        """The accepted lines: ``file_path``, ``row_no`` from 1, ``business_date`` and the source columns."""
+        return self._lines.where(ACCEPTED).selectExpr("file_path", "row_no", "business_date", *SOURCE[self._side])
 
-    def days(self, side: str) -> list[date]:
-        """The dates for which the scan holds a file of the side."""
-        return sorted({file.business_date for file in self._files if file.side == side})
+    def feed(self) -> DataFrame:
+        """``rows`` as a feed. The scan must hold at most one file per day."""
+        return self.rows().drop("file_path").withColumnRenamed("row_no", "row_id")
 
     def quarantine(self, folder: str) -> None:
-        """Write the rejected lines to one table per side under ``folder``, replacing those of the same days."""
-        tables = {side: PartitionedTable(self._spark, f"{folder}/{side}", QUARANTINE) for side in SIDES}
-        run_together(
-            self._spark,
-            *(partial(tables[side].replace, self.rejected(side), self.days(side)) for side in SIDES if self.days(side)),
-        )
+        """Write the rejected lines, unchanged, to the side's table under ``folder``, replacing those of these days.
 
-    def line_counts(self) -> DataFrame:
-        """Each file's ``line_count`` below the header. No line is parsed."""
-        counted = self._text().groupBy("file_path").agg(F.expr("count(*) - 1 AS line_count"))
-        return self._catalogue().select("file_path").join(counted, "file_path", "left").fillna(0)
+        Each has its ``reason`` and its ``line_no``, the header being line 1.
+        """
+        rejected = self._below_headers().where(REJECTED).withColumnRenamed("verdict", "reason")
+        PartitionedTable(self._spark, f"{folder}/{self._side}", QUARANTINE).replace(rejected, self.days)
 
     def validation(self) -> DataFrame:
         """Each file's header check, and its lines counted by verdict if the header is usable."""
-        body = self._below_headers(self._lines)
-        counts = body.groupBy("file_path").agg(
-            F.count("*").alias("line_count"),
-            *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in LINE_VERDICTS),
+        catalogue = small_frame(
+            self._spark,
+            [(f.file_path, f.side, f.business_date, f.header_ok, ",".join(f.missing_columns)) for f in self._files],
+            "file_path string, side string, business_date date, header_ok boolean, missing_columns string",
         )
-        catalogue = self._catalogue()
+        by_verdict = (F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in LINE_VERDICTS)
+        counts = self._below_headers().groupBy("file_path").agg(F.count("*").alias("line_count"), *by_verdict)
         return catalogue.join(counts, "file_path", "left").selectExpr(
             *catalogue.columns,
             "coalesce(line_count, 0) AS line_count",
             *(f"if(header_ok, coalesce({v}_lines, 0), NULL) AS {v}_lines" for v in LINE_VERDICTS),
         )
 
-    def _catalogue(self) -> DataFrame:
-        return small_frame(
-            self._spark,
-            [(f.file_path, f.side, f.business_date, f.header_ok, ",".join(f.missing_columns)) for f in self._files],
-            "file_path string, side string, business_date date, header_ok boolean, missing_columns string",
-        )
+    def _below_headers(self) -> DataFrame:
+        return self._lines.where("line_no > 1")
 
-    @cached_property
-    def _layouts(self) -> DataFrame:
-        """One row per stored part, numbered in reading order."""
-        uri = self._landing.file_system.uri
-        rows = [(number, uri(part), file.crlf, *layout_of(file)) for number, (file, part) in enumerate(self._parts)]
-        layouts = small_frame(self._spark, rows, f"part_no int, uri string, crlf boolean, {LAYOUT}")
-        return broadcast_if_few(layouts, len(rows))
-
-    def _text(self) -> DataFrame:
-        """Every line, headers included, with its file's layout and the start of its split."""
-        if self._parts:
-            text = self._spark.read.text([literal_path(part) for _, part in self._parts], lineSep="\n")
-            lines = text.selectExpr("value", "_metadata.file_path AS uri", "_metadata.file_block_start AS split")
-        else:
-            lines = small_frame(self._spark, [], "value string, uri string, split bigint")
-        without_line_end = r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value)"
-        return (
-            lines.join(self._layouts, "uri", "left")
-            .where("assert_true(part_no IS NOT NULL, 'Read a file that was not listed: ' || uri) IS NULL")
-            .selectExpr("*", f"{without_line_end} AS line_text")
-        )
 
-    @cached_property
-    def _lines(self) -> DataFrame:
-        return checkpoint(judge_lines(self._text()).select("side", "part_no", "split", "line_text", "verdict"))
+def scan_both_sides(landing: LandingFolder, files: Sequence[FeedFile]) -> list[CsvScan]:
+    """A scan of the settlement files among ``files`` and one of the ledger extracts, made side by side."""
+    return run_together(landing.spark, *(partial(CsvScan, landing, side, files) for side in SIDES))
 
-    @cached_property
-    def _most_splits(self) -> int:
-        return self._lines.rdd.getNumPartitions() + len(self._parts)
 
-    def _below_headers(self, lines: DataFrame) -> DataFrame:
-        return self._numbered(lines, "line_no").where("line_no > 1")
+def _read_lines(landing: LandingFolder, files: Sequence[FeedFile]) -> DataFrame:
+    """Every ``line_text``, headers included, with its file's layout, its part's number and the start of its split."""
+    spark, parts = landing.spark, [(file, part) for file in files for part in file.parts]
+    # The layouts have to be broadcast, since a shuffle would lose the order of the lines.
+    if len(parts) > BROADCAST_ROWS:
+        raise FeedError(f"These days landed in more than {BROADCAST_ROWS} parts. Read fewer days at a time.")
+    layouts = small_frame(
+        spark,
+        [(no, landing.file_system.uri(part), file.crlf, *layout_of(file)) for no, (file, part) in enumerate(parts)],
+        f"part_no int, uri string, crlf boolean, {LAYOUT}",
+    )
+    if parts:
+        text = spark.read.text([literal_path(part) for _, part in parts], lineSep="\n")
+        lines = text.selectExpr("value", "_metadata.file_path AS uri", "_metadata.file_block_start AS split")
+    else:
+        lines = small_frame(spark, [], "value string, uri string, split bigint")
+    without_line_end = r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value)"
+    return (
+        lines.join(F.broadcast(layouts), "uri", "left")
+        .where("assert_true(part_no IS NOT NULL, 'Read a file that was not listed: ' || uri) IS NULL")
+        .selectExpr("*", f"{without_line_end} AS line_text")
+    )
 
-    def _numbered(self, lines: DataFrame, name: str) -> DataFrame:
-        """Number some of the checkpointed lines from 1 within their file, and add its layout.
 
-        A split's lines lie together and in order, so they get consecutive ids, the same at every reading.
-        What remains is to shift each split's ids by the number of lines in the splits before it.
-        """
-        counted = lines.drop("side").withColumn("_id", F.monotonically_increasing_id())
-        lines_so_far = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("part_no", "split"))
-        splits = (
-            counted.groupBy("part_no", "split")
-            .agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-            .join(self._layouts, "part_no")
-            .select("part_no", "split", (lines_so_far - F.col("_last_id")).alias("_shift"))
-        )
-        return (
-            counted.join(broadcast_if_few(splits, self._most_splits), ["part_no", "split"])
-            .join(self._layouts, "part_no")
-            .selectExpr("*", f"_id + _shift AS {name}")
-        )
+def _split_shifts(lines: DataFrame, *counters: str) -> DataFrame:
+    """Per split, what to add to each counter so that it counts from 1 within the file."""
+    in_file_order = Window.partitionBy("file_path").orderBy(*_SPLIT)
+    ranges = (F.expr(f"struct(count({c}) AS size, min({c}) AS low, max({c}) AS high) AS {c}") for c in counters)
+    gapless = " AND ".join(f"coalesce({c}.high - {c}.low + 1, 0) = {c}.size" for c in counters)
+    return (
+        lines.groupBy("file_path", *_SPLIT)
+        .agg(*ranges)
+        .where(f"assert_true({gapless}, 'Lost the order of the lines in ' || file_path) IS NULL")
+        .withColumns({f"{c}_shift": F.sum(f"{c}.size").over(in_file_order) - F.col(f"{c}.high") for c in counters})
+        .drop("file_path", *counters)
+    )
 
 
 def scan_network_csv(landing: LandingFolder, quarantine: str) -> DataFrame:
@@ -157,16 +152,16 @@ def scan_ledger_csv(landing: LandingFolder, quarantine: str) -> DataFrame:
 
 
 def _scan_side(landing: LandingFolder, side: str, quarantine: str) -> DataFrame:
-    scan = CsvScan(landing, [file for file in landing.files if file.side == side and file.header_ok])
+    scan = CsvScan(landing, side, [file for file in landing.files if file.header_ok])
     scan.quarantine(quarantine)
-    return scan.rows(side)
+    return scan.rows()
 
 
 def validate_landed_files(landing: LandingFolder, quarantine: str) -> DataFrame:
     """Check every feed file's header and account for each of its lines, quarantining the rejected ones."""
-    scan = CsvScan(landing, landing.files)
-    scan.quarantine(quarantine)
-    return scan.validation()
+    scans = scan_both_sides(landing, landing.files)
+    run_together(landing.spark, *(partial(scan.quarantine, quarantine) for scan in scans))
+    return stack(*(scan.validation() for scan in scans))
 
 
 def scan_business_date(landing: LandingFolder) -> DataFrame:
@@ -184,4 +179,5 @@ def scan_business_date(landing: LandingFolder) -> DataFrame:
         [(d.side, d.business_date, d.fault, len(d.files)) for d in deliveries if len(d.files) != 1],
         schema,
     )
-    return stack(unclear, found.join(CsvScan(landing, sole_files).line_counts(), "file_path"))
+    counted = _read_lines(landing, sole_files).groupBy("file_path").agg(F.expr("count(*) - 1 AS line_count"))
+    return stack(unclear, found.join(counted, "file_path", "left").fillna(0))

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +13,7 @@ from tieout.functions.money import sum_money
 from tieout.operators.normalize import stack_sides
 from tieout.schemas import FEED, LEDGER, NETWORK, SIDES, SOURCE_MONEY_SUM
 from tieout.session import run_together
-from tieout.sources.csv_scan import CsvScan
+from tieout.sources.csv_scan import scan_both_sides
 from tieout.sources.landing import Delivery, LandingFolder
 from tieout.sources.partitioned import PartitionedTable
 
@@ -44,23 +42,22 @@ class FeedHistory:
             ),
         )
 
-    def load(self, landing: LandingFolder, days: Sequence[date] | None = None) -> list[Delivery]:
+    def load(self, landing: LandingFolder) -> list[Delivery]:
         """Merge in the landed files, each replacing all that its side held for its day. Safe to repeat.
 
         Returns the deliveries that were skipped for being ambiguous or having a bad header.
         """
-        days = landing.calendar() if days is None else days
-        deliveries = [landing.delivery(side, day) for day in days for side in SIDES]
+        deliveries = [landing.delivery(side, day) for day in landing.calendar() for side in SIDES]
         skipped = [delivery for delivery in deliveries if delivery.files and delivery.fault]
         for delivery in skipped:
             log.warning("Not loaded. %s", delivery.complaint)
 
-        scan = CsvScan(landing, [delivery.file for delivery in deliveries if not delivery.fault])
+        scans = scan_both_sides(landing, [delivery.file for delivery in deliveries if not delivery.fault])
         writes = [
-            partial(table.replace, scan.feed(side).withColumn("origin", F.lit("landed")), scan.days(side))
-            for side, table in self._tables.items()
+            partial(self._tables[side].replace, scan.feed().withColumn("origin", F.lit("landed")), scan.days)
+            for side, scan in zip(SIDES, scans, strict=True)
         ]
-        run_together(self._spark, *writes, partial(scan.quarantine, f"{self._root}/quarantine"))
+        run_together(self._spark, *writes, *(partial(scan.quarantine, f"{self._root}/quarantine") for scan in scans))
         return skipped
 
     def read(self) -> Feeds:

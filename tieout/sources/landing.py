@@ -59,25 +59,33 @@ class Delivery:
 
 
 class LandingFolder:
-    """The feed files under ``root``, found by name. Only listings and header lines are read.
+    """The feed files under ``root`` for a range of dates, found by name. Only listings and headers are read.
 
     An extract too large for one file may land as a folder of that name. Its files ``part-*`` are then read
     in the order of their names, and only the first has the header.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        settings: Settings = DEFAULTS,
+        first_day: date | None = None,
+        last_day: date | None = None,
+    ):
         self.spark = spark
         self.settings = settings
+        self._first_day = first_day
+        self._last_day = last_day
         self.file_system = FileSystem(spark, root)
         if not self.file_system.exists(root):
             raise FeedError(f"The landing folder {root} doesn't exist.")
         self.files = sorted(self._search(root, ""), key=lambda file: file.file_path)
 
-    def calendar(self, first: date | None = None, last: date | None = None) -> list[date]:
-        """Every date from ``first`` through ``last``, by default the earliest and latest that a file names."""
-        named = [file.business_date for file in self.files]
-        first, last = first or min(named, default=last), last or max(named, default=first)
-        return date_range(first, last) if first else []
+    def calendar(self) -> list[date]:
+        """Every date of the range. An open end is the earliest or latest date that a file names."""
+        known = [day for day in (self._first_day, self._last_day, *(file.business_date for file in self.files)) if day]
+        return date_range(min(known), max(known)) if known else []
 
     def delivery(self, side: str, day: date) -> Delivery:
         found = tuple(file for file in self.files if (file.side, file.business_date) == (side, day))
@@ -86,13 +94,16 @@ class LandingFolder:
     def _search(self, folder: str, relative: str) -> Iterator[FeedFile]:
         for entry in self.file_system.entries(folder):
             side_and_day = recognize(entry.name, self.settings)
-            if side_and_day and (parts := self._parts(entry)):
+            if side_and_day and self._in_range(side_and_day[1]) and (parts := self._parts(entry)):
                 header = self.file_system.first_line(parts[0])
                 columns = header_columns(header, self.settings)
                 yield FeedFile(relative + entry.name, *side_and_day, columns, parts, header.endswith("\r"))
             elif entry.is_folder:
                 yield from self._search(entry.path, f"{relative}{entry.name}/")
 
+    def _in_range(self, day: date) -> bool:
+        return (self._first_day or date.min) <= day <= (self._last_day or date.max)
+
     def _parts(self, entry: Entry) -> tuple[str, ...]:
         if not entry.is_folder:
             return (entry.path,)

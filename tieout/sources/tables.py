@@ -10,6 +10,7 @@ from tieout.feeds import Feeds
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import normalize_feeds
 from tieout.session import run_together
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.filesystem import FileSystem
 
 
@@ -31,11 +32,11 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(*read_tables(spark, data_dir, *names))
 
 
-def read_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both feeds in matching form, with the default settings."""
-    return normalize_feeds(read_feeds(spark, data_dir))
+def read_normalized(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Both feeds in matching form."""
+    return normalize_feeds(read_feeds(spark, data_dir), settings)
 
 
-def read_matcher(spark: SparkSession, data_dir: str) -> Matcher:
-    """A matcher for both feeds, with the default settings."""
-    return Matcher.of(read_feeds(spark, data_dir))
+def read_matcher(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Matcher:
+    """A matcher for both feeds."""
+    return Matcher.of(read_feeds(spark, data_dir), settings)

@@ -13,7 +13,7 @@ from tieout.operators.frames import broadcast_if_few, small_frame, stack
 from tieout.operators.normalize import stack_sides
 from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE, SOURCE_MONEY_SUM
 from tieout.session import run_together
-from tieout.sources.csv_lines import LAYOUT, REJECTED, judge_lines, layout_of, typed_rows
+from tieout.sources.csv_lines import ACCEPTED, LAYOUT, REJECTED, layout_of, parse_lines
 from tieout.sources.layout import FeedFile, header_columns, recognize
 from tieout.streaming.job import StreamJob
 from tieout.streaming.tables import AppendedTable
@@ -39,7 +39,9 @@ class LineLoader(StreamJob):
         ``files`` is the landing folder's listing: each ``file_id`` with its ``file_path`` and ``header_line``.
         Lines of anything but a feed file with a usable header are ignored.
         """
-        return self._each_batch(judge_lines(lines.join(self._layouts(files), "file_id")), self._store)
+        known = lines.join(self._layouts(files), "file_id")
+        parsed = stack(*(parse_lines(known.where(f"side = '{side}'"), side) for side in SIDES))
+        return self._each_batch(parsed.drop("positions"), self._store)
 
     def progress(self) -> DataFrame:
         """Per file, the lines accepted and rejected so far, and the sum of the accepted amounts."""
@@ -69,9 +71,9 @@ class LineLoader(StreamJob):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         lines = checkpoint(batch)
-        accepted = lines.where("verdict = 'accepted'")
+        accepted = lines.where(ACCEPTED)
         run_together(
             self.spark,
-            *(partial(self.feed(side).append, typed_rows(accepted, side, *_ORIGIN), batch_id) for side in SIDES),
+            *(partial(self.feed(side).append, accepted.where(f"side = '{side}'"), batch_id) for side in SIDES),
             partial(self.quarantine.append, lines.where(REJECTED).withColumnRenamed("verdict", "reason"), batch_id),
         )
