@@ -24,7 +24,7 @@ def fee_mismatch_causes(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFram
     """The fee report totalled by program, acquirer and cause, to see which fees can be recovered."""
     acquirer = F.expr(f"coalesce(acquirernetworkid, '{UNKNOWN}') AS acquirer")
     matcher = Matcher.of(feeds, settings, network_carry=[acquirer])
-    unused = {"bin", "bank", "tranlog_id", "merchant"} - set(settings.keys.base)
+    unused = {"tranlog_id", "merchant"} - set(settings.keys.base)
     census = checkpoint(matcher.base_amount_pass().where("partners > alike_partners").drop(*unused))
     return (
         unlike_kinds(census, matcher.by_base_amount.keys, "total")

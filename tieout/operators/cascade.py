@@ -31,8 +31,9 @@ def trace_cascade(
     """
 
     def passes(part: DataFrame, groups: Groups) -> DataFrame:
-        part = groups.attach(part, *keys.moment, "total", _exact_net=f"sum({NET_SHARE})")
-        part = part.selectExpr("* EXCEPT (_exact_net)", f"{keys.matchable} AND _exact_net <> 0 AS _open")
+        # An exact key's rows all have one total, so counting them tells whether they net to 0.
+        part = groups.attach(part, *keys.moment, "total", _surplus="sum(if(side = 'network', 1, -1))")
+        part = part.selectExpr("* EXCEPT (_surplus)", f"{keys.matchable} AND total <> 0 AND _surplus <> 0 AS _open")
         return _later_passes(part if every_row else part.where("_open"), groups, keys).drop("_open")
 
     if not every_row:

@@ -13,14 +13,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
 from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.operators.cascade import survivors, trace_cascade
+from tieout.operators.frames import stack
 from tieout.operators.groups import measure_groups
 from tieout.operators.normalize import Carried, normalize_feeds
 from tieout.operators.pairs import CENSUS_COLUMNS, take_census
+from tieout.schemas import SIDES
 from tieout.settings import DEFAULTS, Settings
+from tieout.workspace import checkpoint
 
 # The count columns of a verdict, by the reason under which they put the row into a report.
 REASON_COUNTS = {
@@ -34,27 +38,25 @@ class Matcher:
     """Matches stacked, normalized rows. Any further columns they have travel along.
 
     Rows that differ in a ``scope`` column never meet. Creating a matcher runs one narrow Spark job that
-    measures the groups of every pass.
+    measures the groups of the cascade and of the base amount pass.
     """
 
     def __init__(self, rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, scope: Sequence[str] = DAY):
         self.rows = rows
         self.keys = keys
         self.scope = tuple(scope)
-        # Settlements have no posting id; _own_id keeps each in a group of its own among the postings.
-        self._matchable = rows.where(keys.matchable).selectExpr("*", "if(side = 'network', row_id, NULL) AS _own_id")
-        self._by_trace_number, self.by_base_amount, self._by_posting = measure_groups(
-            self._matchable, (*scope, *keys.relaxed), (*scope, *keys.base), (*scope, "tranlog_id", "_own_id")
+        self._by_trace_number, self.by_base_amount = measure_groups(
+            rows.where(keys.matchable), (*scope, *keys.relaxed), (*scope, *keys.base)
         )
 
     @classmethod
     def of(cls, feeds: Feeds, settings: Settings = DEFAULTS, network_carry: Carried = ()) -> Matcher:
-        """A matcher for feeds as they came, day by day."""
-        return cls(normalize_feeds(feeds, settings, network_carry), settings.keys)
+        """A matcher for feeds as they came, day by day and across all banks."""
+        return cls(normalize_feeds(feeds, settings, network_carry).drop("bin", "bank"), settings.keys)
 
     def trace(self) -> DataFrame:
         """The rows that the exact pass leaves, as ``trace_cascade`` describes them."""
-        return trace_cascade(self._matchable, self.keys, self._by_trace_number)
+        return trace_cascade(self.rows, self.keys, self._by_trace_number)
 
     def base_amount_pass(self, trace: DataFrame | None = None) -> DataFrame:
         """The cascade's survivors with a census of their partners, alike meaning of equal total.
@@ -66,38 +68,54 @@ class Matcher:
 
     def open_items(self, trace: DataFrame | None = None) -> DataFrame:
         """The rows that end the day without any partner."""
-        return self.base_amount_pass(trace).where("partners = 0").drop(*CENSUS_COLUMNS, "_own_id")
+        residual = survivors(self.trace() if trace is None else trace)
+        return (
+            self.by_base_amount.attach(residual, _rows="count(*)", _postings="count_if(side = 'ledger')")
+            .where("base_amount IS NULL OR _postings IN (0, _rows)")
+            .drop("_rows", "_postings")
+        )
 
-    def with_halves(self, census: DataFrame) -> DataFrame:
-        """Add ``halves``, how many times a row of the base amount pass enters the merchant pass.
+    def merchant_pass(self, census: DataFrame, weight: str = "halves") -> DataFrame:
+        """The rows of a checkpointed base amount pass that have an equal partner, with a census by merchant.
 
-        A settlement enters once per equal partner. Of the postings with an equal partner, the last
-        version of each posting id enters once, all null ids counting as one.
+        ``halves`` says how many times a row enters this pass: a settlement once per equal partner, and a
+        posting once if it is the last of these with its posting id, all null ids counting as one. Each row
+        counts ``weight`` times in the new census. The earlier census moves into the struct ``by_base_amount``.
         """
-        last_version = "max(if(alike_partners > 0, row_id, NULL))"
-        return self._by_posting.attach(census, _last_version=last_version).selectExpr(
-            "* EXCEPT (_last_version, _own_id)",
-            "if(side = 'network', alike_partners, int(row_id <=> _last_version)) AS halves",
+        counts = ", ".join(CENSUS_COLUMNS)
+        equal = census.where("alike_partners > 0").selectExpr(
+            f"* EXCEPT ({counts})", f"struct({counts}) AS by_base_amount"
+        )
+        settlements, postings = (equal.where(f"side = '{side}'") for side in SIDES)
+        # Settlements have no posting id. Their own id keeps them from looking like one huge group.
+        by_posting, by_base_amount = measure_groups(
+            equal.withColumn("tranlog_id", F.expr("if(side = 'ledger', tranlog_id, string(row_id))")),
+            (*self.scope, "tranlog_id"),
+            self.by_base_amount.keys,
         )
+        halves = stack(
+            settlements.selectExpr("*", "by_base_amount.alike_partners AS halves"),
+            by_posting.attach(postings, _last="max(row_id)").selectExpr(
+                "* EXCEPT (_last)", "bigint(row_id = _last) AS halves"
+            ),
+        )
+        return take_census(halves, by_base_amount, *self.keys.merchant, kind="total", weight=weight)
 
     def verdicts(self, trace: DataFrame | None = None) -> DataFrame:
-        """The base amount pass, with how often each report shows each row.
+        """The base amount pass, checkpointed, with how often each report shows each row.
 
         ``times_listed`` counts the row's lines in its own side's report, and the ``REASON_COUNTS`` columns
         divide it by reason. ``times_fee_mismatch`` counts its lines in the fee report.
         """
-        # The census of the base amount pass is set aside while the merchant pass takes its own.
-        counts = ", ".join(CENSUS_COLUMNS)
-        halves = self.with_halves(self.base_amount_pass(trace)).selectExpr(
-            f"* EXCEPT ({counts})", f"struct({counts}) AS _base"
+        census = checkpoint(self.base_amount_pass(trace))
+        with_equal_partner = self.merchant_pass(census).selectExpr(
+            f"* EXCEPT ({', '.join(CENSUS_COLUMNS)}, by_base_amount, halves)",
+            "by_base_amount.*",
+            "halves * if(partners = 0, 1, partners - alike_partners) AS times_merchant_mismatch",
         )
+        others = census.where("alike_partners = 0").selectExpr("*", "0L AS times_merchant_mismatch")
         return (
-            take_census(halves, self.by_base_amount, *self.keys.merchant, kind="total", weight="halves")
-            .selectExpr(
-                f"* EXCEPT ({counts}, _base, halves)",
-                "_base.*",
-                "halves * if(partners = 0, 1, partners - alike_partners) AS times_merchant_mismatch",
-            )
+            stack(others, checkpoint(with_equal_partner))
             .selectExpr(
                 "*",
                 "bigint(partners = 0) AS times_unmatched",

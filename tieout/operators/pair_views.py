@@ -24,9 +24,9 @@ def _paired_columns(matcher: Matcher, *more: str) -> list[str]:
     return list(dict.fromkeys(("side", "row_id", *matcher.by_base_amount.keys, *BASE_KEY, "total", *more)))
 
 
-def narrow_census(matcher: Matcher) -> DataFrame:
-    """The base amount pass, checkpointed with just the columns that identify and pair a row."""
-    return checkpoint(matcher.base_amount_pass().select(_paired_columns(matcher, *CENSUS_COLUMNS)))
+def narrow_census(matcher: Matcher, *more: str) -> DataFrame:
+    """The base amount pass, checkpointed with just the columns that identify and pair a row, and any ``more``."""
+    return checkpoint(matcher.base_amount_pass().select(_paired_columns(matcher, *CENSUS_COLUMNS, *more)))
 
 
 def pair_by_base_amount(census: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,10 +70,10 @@ def base_amount_table(pairs: DataFrame) -> DataFrame:
 
 def pair_by_merchant(matcher: Matcher) -> DataFrame:
     """What the merchant pass leaves open: halves without a partner, and new pairs whose totals differ."""
-    grouping, merchant = matcher.by_base_amount, matcher.keys.merchant
-    halves = matcher.with_halves(matcher.base_amount_pass()).select(_paired_columns(matcher, *merchant, "halves"))
-    census = checkpoint(take_census(halves.where("halves > 0"), grouping, *merchant, kind="total"))
-    still_open = stack(lone_rows(census), unlike_pairs(census, (*grouping.keys, *merchant), "total"))
+    merchant = matcher.keys.merchant
+    equal = narrow_census(matcher, "tranlog_id", *merchant)
+    census = checkpoint(matcher.merchant_pass(equal, weight="int(halves > 0)").where("halves > 0"))
+    still_open = stack(lone_rows(census), unlike_pairs(census, (*matcher.by_base_amount.keys, *merchant), "total"))
     return repeat_rows(still_open.selectExpr("*", "coalesce(network.halves, 1) AS copies"), "copies")
 
 

@@ -37,8 +37,8 @@ def take_census(rows: DataFrame, grouping: Grouping, *finer: str, kind: str, wei
             kind,
             _network_alike=per_side[NETWORK],
             _ledger_alike=per_side[LEDGER],
-            _leader="min(if(side = 'ledger', row_id, NULL))",
-        ).selectExpr("*", "side = 'ledger' AND row_id = _leader AS leads_kind")
+            _leader=f"min(if(side = 'ledger' AND {weight} > 0, row_id, NULL))",
+        ).selectExpr("*", "side = 'ledger' AND row_id <=> _leader AS leads_kind")
         part = groups.attach(
             part, *finer, _network=per_side[NETWORK], _ledger=per_side[LEDGER], ledger_kinds="count_if(leads_kind)"
         )

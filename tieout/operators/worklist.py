@@ -12,14 +12,13 @@ from tieout.operators.pair_views import classify_fee_mismatch
 from tieout.operators.pairs import unlike_kinds
 from tieout.operators.reports import listings
 from tieout.schemas import MONEY, SIDES
-from tieout.workspace import checkpoint
 
 _DESCRIPTION = (*REVERSAL_KEY, "merchant")
 
 
 def union_exceptions(matcher: Matcher) -> DataFrame:
     """One line per line of the exception reports. A day's amounts add up to its difference."""
-    verdicts = _verdicts(matcher)
+    verdicts = matcher.verdicts()
     fee_lines = _fee_lines(classify_fee_mismatch(verdicts, matcher.by_base_amount.keys))
     return stack(repeat_rows(_listed_lines(verdicts), "copies"), fee_lines.drop("copies"))
 
@@ -29,14 +28,10 @@ def counted_exceptions(matcher: Matcher) -> DataFrame:
 
     Summaries start from here, so that they never pay for m times n lines.
     """
-    verdicts = _verdicts(matcher)
+    verdicts = matcher.verdicts()
     return stack(_listed_lines(verdicts), _fee_lines(unlike_kinds(verdicts, matcher.by_base_amount.keys, "total")))
 
 
-def _verdicts(matcher: Matcher) -> DataFrame:
-    return checkpoint(matcher.reported())
-
-
 def _listed_lines(verdicts: DataFrame) -> DataFrame:
     return listings(verdicts).selectExpr(
         "business_date",

@@ -94,9 +94,14 @@ def reconcile_each_bank(feeds: Feeds, settings: Settings = DEFAULTS) -> Reconcil
 
 
 def daily_controls(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
-    """The control totals alone. This reads only the matching columns and stores nothing."""
-    verdicts = Matcher.of(feeds, settings).verdicts()
-    return _controls(feeds.distinct(*DAY), bank_drawdown(feeds, settings), verdicts, DAY)
+    """The control totals alone. This reads only the matching columns and writes no report."""
+    units, drawdown, verdicts = run_together(
+        feeds.spark,
+        lambda: checkpoint(feeds.distinct(*DAY)),
+        lambda: checkpoint(bank_drawdown(feeds, settings)),
+        lambda: Matcher.of(feeds, settings).verdicts(),
+    )
+    return _controls(units, drawdown, verdicts, DAY)
 
 
 def _run(
@@ -108,7 +113,7 @@ def _run(
 
     verdicts, stored_totals, (stored_units, days) = run_together(
         feeds.spark,
-        lambda: checkpoint(Matcher(reportable_rows(feeds, settings, scope), settings.keys, scope).reported()),
+        lambda: Matcher(reportable_rows(feeds, settings, scope), settings.keys, scope).reported(),
         lambda: checkpoint(program_totals),
         list_units,
     )

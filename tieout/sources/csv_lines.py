@@ -35,33 +35,28 @@ def parse_lines(lines: DataFrame, side: str) -> DataFrame:
     The verdict is the first of ``LINE_VERDICTS`` that applies, or null under an unusable header. The source
     columns mean something only for an accepted line, and only a rejected line keeps its text.
     """
-    verdict = (
-        F.when(F.expr("positions IS NULL"), None)
-        .when(F.expr("line_text = ''"), "empty")
-        .when(F.expr("NOT array_size(_fields) <=> field_count"), "bad_shape")
-        .when(_numbers_ok(side), "accepted")
-        .otherwise("bad_number")
-    )
+    verdict = f"""CASE WHEN positions IS NULL THEN NULL
+                       WHEN line_text = '' THEN 'empty'
+                       WHEN NOT array_size(fields) <=> field_count THEN 'bad_shape'
+                       WHEN {_numbers_ok(side)} THEN 'accepted'
+                       ELSE 'bad_number' END"""
+    typed = ", ".join(f"{_typed_field(side, name)} AS {name}" for name in SOURCE[side])
+    # One generator splits a line and types all its fields. As plain columns they would make a method too
+    # long for the JVM to compile, and the optimizer would copy the splitting into each filter on a field.
+    parsed = f"inline_outer(transform(array(_fields), fields -> struct({verdict} AS verdict, {typed})))"
     return (
-        _with_fields(lines)
-        .withColumn("verdict", verdict)
-        .selectExpr(
-            "* EXCEPT (_fields, line_text)",
-            f"if({REJECTED}, line_text, NULL) AS line_text",
-            *(f"{_typed_field(side, name)} AS {name}" for name in SOURCE[side]),
-        )
+        lines.withColumn("_fields", _split_fields())
+        .selectExpr(*lines.columns, parsed)
+        .withColumn("line_text", F.expr(f"if({REJECTED}, line_text, NULL)"))
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_fields``, the unquoted fields, or null if the line's quoting is broken."""
+def _split_fields() -> Column:
+    """A line's unquoted fields, or null if its quoting is broken."""
     quoted = F.regexp_extract_all(F.expr("line_text || ','"), F.lit(f"({_FIELD}),"))
-    fields = F.when(F.expr("""NOT contains(line_text, '"')"""), F.split("line_text", ",")).when(
+    return F.when(F.expr("""NOT contains(line_text, '"')"""), F.split("line_text", ",")).when(
         matches_whole("line_text", f"{_FIELD}(?:,{_FIELD})*+"), F.transform(quoted, _unquote)
     )
-    # As a generator's output the fields are split once per line. As a plain column, the optimizer would
-    # copy the whole expression into each filter on a field.
-    return lines.withColumn("_fields", F.explode_outer(F.array(fields)))
 
 
 def _unquote(field: Column) -> Column:
@@ -70,7 +65,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _field(side: str, name: str) -> str:
-    return f"get(_fields, get(positions, {list(SOURCE[side]).index(name)}))"
+    return f"get(fields, get(positions, {list(SOURCE[side]).index(name)}))"
 
 
 def _typed_field(side: str, name: str) -> str:
@@ -79,7 +74,8 @@ def _typed_field(side: str, name: str) -> str:
     return text if kind == "string" else f"CAST(try_cast({text} AS {SOURCE_MONEY}) AS {kind})"
 
 
-def _numbers_ok(side: str) -> Column:
+def _numbers_ok(side: str) -> str:
     shapes = {name: _NUMBER_SHAPES[kind] for name, kind in SOURCE[side].items() if kind != "string"}
     numbers = " || ';' || ".join(_field(side, name) for name in shapes)
-    return matches_whole(F.expr(numbers), ";".join(f"(?:{shape})?" for shape in shapes.values()))
+    all_shapes = ";".join(f"(?:{shape})?" for shape in shapes.values())
+    return rf"({numbers}) RLIKE r'\A{all_shapes}\z'"
