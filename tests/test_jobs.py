@@ -181,11 +181,30 @@ def test_command_line_on_files(spark, landing, tmp_path, capsys):
     assert "has landed more than once" in capsys.readouterr().err
 
 
+def test_command_line_validates_files(spark, landing, tmp_path, capsys):
+    command = ["validate", "--landing", landing, "--output", str(tmp_path / "out")]
+    assert cli.main([*command, "--date", "2019-03-05"]) == cli.EXIT_OK
+    assert "|network|2019-03-05|true||3|0|1|0|2|" in capsys.readouterr().out.replace(" ", "")
+    assert cli.main([*command, "--from", "2019-03-08"]) == cli.EXIT_DAYS_SKIPPED
+    assert "The header of 2019_03_08_pin_detail.csv lacks" in capsys.readouterr().err
+    assert cli.main([*command, "--from", "2019-03-08", "--to", "2019-03-07"]) == cli.EXIT_BAD_INPUT
+
+
+def test_command_line_carries_rows_over_days_without_a_run(spark, tmp_path, capsys):
+    late_posting = posting(-4, business_date=day(3))
+    data = write_tables(tmp_path / "data", network_feed=[settlement(4)], ledger_feed=[late_posting])
+    for when, status in ((day(0), "open"), (day(3), "cleared")):
+        assert cli.main(["carry", "--data", data, "--output", str(tmp_path / "out"), f"--date={when}"]) == cli.EXIT_OK
+        assert f"|{status}|network|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_command_line_on_tables(spark, tmp_path, capsys):
     data = write_tables(tmp_path / "data", network_feed=[settlement(4)], ledger_reissues=[posting(-4, issue_no=1)])
-    for command, difference in (("tables", "4.00"), ("reissue", "0.00")):
-        assert cli.main([command, "--data", data, "--output", str(tmp_path / "out")]) == cli.EXIT_OK
+    folders = ["--data", data, "--output", str(tmp_path / "out"), "--register", str(tmp_path / "register")]
+    for command, difference, status in (("tables", "4.00", "unchanged"), ("reissue", "0.00", "resolved")):
+        assert cli.main([command, *folders]) == cli.EXIT_OK
         assert f"|2019-03-05|{difference}|0.00|" in capsys.readouterr().out.replace(" ", "")
+        assert tally(spark.read.parquet(folders[-1]), "status", "first_amount") == {(status, 4): 1}
     assert cli.main(["query", "report_drawdown", "--data", data]) == cli.EXIT_OK
     assert "Alpha" in capsys.readouterr().out
 

@@ -63,7 +63,8 @@ def fee_mismatch_causes(spark: SparkSession, data_dir: str, settings: Settings =
 
 def top_exception_merchants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten merchants behind the most exception value in each report."""
-    return exceptions.top_exception_merchants(counted_exceptions(read_matcher(spark, data_dir, settings)))
+    verdicts = read_matcher(spark, data_dir, settings).verdicts()
+    return exceptions.top_exception_merchants(counted_exceptions(verdicts, settings.keys))
 
 
 def suggest_program_aliases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -116,19 +116,27 @@ def _run_passes(pool: DataFrame, groups: Groups) -> DataFrame:
 
 
 class OpenItemStore:
-    """The rows still open at the end of each run, so that the next run can go on from them."""
+    """What became of the rows in each run, filed under its last day, so that the next run can go on from it."""
 
     def __init__(self, spark: SparkSession, path: str, carry_days: int = CARRY_DAYS):
-        self._table = PartitionedTable(spark, path, {"as_of": "date", **_ITEM}, ["as_of"])
+        schema = {"as_of": "date", **_ITEM, "status": "string", "cleared_on": "date"}
+        self._table = PartitionedTable(spark, path, schema, ["as_of"])
         self._carry_days = carry_days
 
-    def open_at(self, day: date) -> DataFrame:
-        """What the run that ended on ``day`` left open."""
+    def outcome_at(self, day: date) -> DataFrame:
+        """The rows of the run that ended on ``day``, each with its ``status``."""
         return self._table.read([day]).drop("as_of")
 
     def advance(self, residual: DataFrame, first_day: date, last_day: date) -> DataFrame:
-        """Carry forward through a range of dates, starting from what was open the day before. Safe to repeat."""
-        pool = stack(residual.select(*_ITEM), self.open_at(first_day - timedelta(1)))
-        outcome = checkpoint(carry_forward_open_items(pool, first_day, last_day, self._carry_days))
-        self._table.replace(outcome.where("status = 'open'").withColumn("as_of", F.lit(last_day)), [last_day])
-        return outcome
+        """Carry forward through a range of dates, starting from what the last run before it left open.
+
+        Any dates between the two runs count as days without new rows. Safe to repeat.
+        """
+        ends = map(date.fromisoformat, self._table.partitions())
+        pool = residual.select(*_ITEM)
+        if previous := max((end for end in ends if end < first_day), default=None):
+            pool = stack(pool, self.outcome_at(previous).where("status = 'open'").select(*_ITEM))
+            first_day = previous + timedelta(1)
+        outcome = carry_forward_open_items(pool, first_day, last_day, self._carry_days)
+        self._table.replace(outcome.withColumn("as_of", F.lit(last_day)), [last_day])
+        return self.outcome_at(last_day)

@@ -14,15 +14,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.clearing.carry_forward import OpenItemStore
 from tieout.feeds import FeedError, Feeds
+from tieout.operators.cascade import match_cascade
+from tieout.operators.normalize import normalize_feeds
 from tieout.plans.backfill import DEFAULT_DAYS_PER_CHUNK, Backfill
 from tieout.plans.landed import RECONCILED, reconcile_landed_files
 from tieout.plans.publishing import ReportStore, sink_report_bundle
 from tieout.plans.reconciliation import reconcile, reconcile_each_bank
+from tieout.plans.register import ExceptionRegister
 from tieout.plans.reissues import LatestIssues, rerun_reissued_days
 from tieout.schemas import FEED, SIDES, ddl
 from tieout.session import build_session
 from tieout.settings import DEFAULTS, Settings
+from tieout.sources.csv_scan import validate_landed_files
 from tieout.sources.history import FeedHistory
 from tieout.sources.landing import LandingFolder
 from tieout.sources.partitioned import FILE_FORMATS
@@ -69,6 +74,7 @@ _OPTIONS = {
     "--bank-bins": {"help": "Parquet table of bin and bank, unless the bank's BINs are given"},
     "--strict": {"action": "store_true", "help": "publish nothing if any day's file is missing, doubled or bad"},
     "--each-bank": {"action": "store_true", "help": "give every bank a reconciliation of its own"},
+    "--register": {"help": "folder of a lasting register to enter the exceptions in"},
     "--days-per-chunk": {"type": int, "default": DEFAULT_DAYS_PER_CHUNK, "help": "days to finish at a time"},
     "--settings": {"type": Path, "help": "TOML file of settings"},
     "--bank": {"help": "the drawdown's bank"},
@@ -100,11 +106,13 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
+    add("validate", _validate, "--landing", "--output", *_DAYS, *_SETTINGS)
     add("files", _files, "--landing", "--output", *_DAYS, "--format", "--strict", "--bank-bins", *_SETTINGS)
     add("load", _load, "--landing", "--output", *_DAYS, *_SETTINGS)
-    add("tables", _tables, "--data", "--output", *_DAYS, "--format", "--each-bank", *_SETTINGS)
+    add("tables", _tables, "--data", "--output", *_DAYS, "--format", "--each-bank", "--register", *_SETTINGS)
     add("backfill", _backfill, "--data", "--output", *_DAYS, "--format", "--days-per-chunk", *_SETTINGS)
-    add("reissue", _reissue, "--data", "--output", "--format", *_SETTINGS)
+    add("reissue", _reissue, "--data", "--output", "--format", "--register", *_SETTINGS)
+    add("carry", _carry, "--data", "--output", *_DAYS, *_SETTINGS)
     stream = add("stream", _stream, "--network", "--ledger", "--output", "--interval", "--bank-bins", *_SETTINGS)
     stream.add_argument("job", choices=_STREAM_JOBS, help="what to keep current")
     query = add("query", _query, "--data", *_SETTINGS)
@@ -133,13 +141,26 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _day_range(args: argparse.Namespace) -> tuple[date | None, date | None]:
-    return args.date or args.first_day, args.date or args.last_day
+    first_day, last_day = args.date or args.first_day, args.date or args.last_day
+    if first_day and last_day and first_day > last_day:
+        raise FeedError(f"The first date, {first_day}, is after the last, {last_day}.")
+    return first_day, last_day
 
 
 def _bank_bins(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return spark.read.parquet(args.bank_bins) if args.bank_bins else None
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check landed CSV files before a run, and quarantine their rejected lines."""
+    landing = LandingFolder(spark, args.landing, _settings(args), *_day_range(args))
+    validate_landed_files(landing, f"{args.output}/quarantine").orderBy("file_path").show(_SHOWN_ROWS, truncate=False)
+    complaints = [delivery.complaint for delivery in landing.deliveries() if delivery.fault]
+    for complaint in complaints:
+        print(complaint, file=sys.stderr)
+    return EXIT_DAYS_SKIPPED if complaints else EXIT_OK
+
+
 def _files(spark: SparkSession, args: argparse.Namespace) -> int:
     """Reconcile landed CSV files and publish the reports."""
     outcome = reconcile_landed_files(
@@ -168,6 +189,8 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
     run = reconcile_each_bank if args.each_bank else reconcile
     result = run(read_feeds(spark, args.data).between(*_day_range(args)), _settings(args))
     store = sink_report_bundle(result, args.output, args.format)
+    if args.register:
+        ExceptionRegister(spark, args.register).load(result.exceptions, result.days)
     _show_controls(store.read("controls", result.days), *result.scope)
     return EXIT_OK
 
@@ -184,11 +207,26 @@ def _reissue(spark: SparkSession, args: argparse.Namespace) -> int:
     """Publish again the days that ledger_reissues.parquet has a new extract for."""
     store = ReportStore(spark, args.output, args.format)
     issues = LatestIssues.of(read_table(spark, args.data, "ledger_reissues"))
-    rerun_reissued_days(store, read_feeds(spark, args.data), issues, _settings(args))
+    result = rerun_reissued_days(store, read_feeds(spark, args.data), issues, _settings(args))
+    if args.register:
+        ExceptionRegister(spark, args.register).merge(result.exceptions, result.days)
     _show_controls(store.read("controls", issues.days), *store.scope)
     return EXIT_OK
 
 
+def _carry(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Carry uncleared rows into later days, going on from what the last run left open."""
+    settings, (first_day, last_day) = _settings(args), _day_range(args)
+    feeds = read_feeds(spark, args.data).between(first_day, last_day)
+    days = [day for day in (first_day, *feeds.days(), last_day) if day]
+    if not days:
+        raise FeedError("The feeds have no rows, and no date was given.")
+    residual = match_cascade(normalize_feeds(feeds, settings), settings.keys)
+    outcome = OpenItemStore(spark, args.output).advance(residual, days[0], days[-1])
+    outcome.groupBy("status", "side").count().orderBy("status", "side").show()
+    return EXIT_OK
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Keep reports or alerts current while rows arrive, going on where the last run stopped."""
     network, ledger = (spark.readStream.schema(ddl(FEED[side])).parquet(getattr(args, side)) for side in SIDES)

@@ -155,7 +155,7 @@ def report_fees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def union_exceptions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One worklist of the three exception reports, in common columns."""
-    return worklist.union_exceptions(read_matcher(spark, data_dir, settings))
+    return worklist.union_exceptions(read_matcher(spark, data_dir, settings).verdicts(), settings.keys)
 
 
 def reconcile_any_two_tables(spark: SparkSession, data_dir: str) -> DataFrame:

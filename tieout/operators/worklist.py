@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tieout.functions.keys import REVERSAL_KEY
+from tieout.functions.keys import DAY, REVERSAL_KEY, STANDARD_KEYS, MatchKeys
 from tieout.operators.frames import repeat_rows, stack
-from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import NET_SHARE
 from tieout.operators.pair_views import classify_fee_mismatch
 from tieout.operators.pairs import unlike_kinds
@@ -16,20 +17,18 @@ from tieout.schemas import MONEY, SIDES
 _DESCRIPTION = (*REVERSAL_KEY, "merchant")
 
 
-def union_exceptions(matcher: Matcher) -> DataFrame:
+def union_exceptions(verdicts: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """One line per line of the exception reports. A day's amounts add up to its difference."""
-    verdicts = matcher.verdicts()
-    fee_lines = _fee_lines(classify_fee_mismatch(verdicts, matcher.by_base_amount.keys))
+    fee_lines = _fee_lines(classify_fee_mismatch(verdicts, (*DAY, *keys.base)))
     return stack(repeat_rows(_listed_lines(verdicts), "copies"), fee_lines.drop("copies"))
 
 
-def counted_exceptions(matcher: Matcher) -> DataFrame:
+def counted_exceptions(verdicts: DataFrame, keys: MatchKeys = STANDARD_KEYS, scope: Sequence[str] = DAY) -> DataFrame:
     """``union_exceptions`` in short: lines that differ at most in the posting's id appear once, with ``copies``.
 
     Summaries start from here, so that they never pay for m times n lines.
     """
-    verdicts = matcher.verdicts()
-    return stack(_listed_lines(verdicts), _fee_lines(unlike_kinds(verdicts, matcher.by_base_amount.keys, "total")))
+    return stack(_listed_lines(verdicts), _fee_lines(unlike_kinds(verdicts, (*scope, *keys.base), "total")))
 
 
 def _listed_lines(verdicts: DataFrame) -> DataFrame:

@@ -112,13 +112,14 @@ def merge_exception_register(spark: SparkSession, data_dir: str, settings: Setti
     """Register all exceptions, merge in the reissued days, repeat that as a retry would, and read the register."""
     feeds, issues = read_feeds(spark, data_dir), _latest_issues(spark, data_dir)
     reissued = feeds.on_days(issues.days).replacing(ledger=issues.ledger)
-    first_run, rerun = run_together(
+    first_run, rerun, days = run_together(
         spark,
-        lambda: counted_exceptions(Matcher.of(feeds, settings)),
-        lambda: counted_exceptions(Matcher.of(reissued, settings)),
+        lambda: counted_exceptions(Matcher.of(feeds, settings).verdicts(), settings.keys),
+        lambda: counted_exceptions(Matcher.of(reissued, settings).verdicts(), settings.keys),
+        feeds.days,
     )
     register = ExceptionRegister(spark, scratch_folder(spark, "register"))
-    register.load(first_run)
+    register.load(first_run, days)
     for _ in range(2):
         register.merge(rerun, issues.days)
     return register.read()

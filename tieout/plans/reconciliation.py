@@ -21,6 +21,7 @@ from tieout.operators.reports import (
     report_overposts,
     reportable_rows,
 )
+from tieout.operators.worklist import counted_exceptions
 from tieout.schemas import DRAWDOWN_REPORT
 from tieout.session import run_together
 from tieout.settings import DEFAULTS, Settings
@@ -65,6 +66,11 @@ class Reconciliation:
         """Settlements and postings with one base amount but different totals."""
         return report_fees(self.verdicts, self.settings, self.scope)
 
+    @property
+    def exceptions(self) -> DataFrame:
+        """The three exception reports as one short list, from which the register is kept."""
+        return counted_exceptions(self.verdicts, self.settings.keys, self.scope)
+
     @property
     def controls(self) -> DataFrame:
         """Each report's lines and total, the total difference and the difference check."""

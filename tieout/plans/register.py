@@ -33,22 +33,26 @@ class ExceptionRegister:
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, _REGISTER)
 
-    def load(self, exceptions: DataFrame) -> None:
-        """Enter the exceptions of days that are reconciled for the first time."""
-        self._table.write(_entries(_amounts(exceptions).selectExpr("*", "current_amount AS first_amount")))
+    def load(self, exceptions: DataFrame, days: Sequence[date]) -> None:
+        """Enter the first run of these days. For a day that the register already holds, it counts as a re-run."""
+        held = set(self._table.partitions())
+        self._enter(exceptions, days, first_runs=[day for day in days if str(day) not in held])
 
     def merge(self, exceptions: DataFrame, days: Sequence[date]) -> None:
         """Merge in a re-run of these days. No entry is ever deleted, and repeating a merge changes nothing."""
-        known = self._table.read(days).select(*_ENTRY, "first_amount")
-        found = _amounts(exceptions).where(F.col("business_date").isin(list(days)))
-        self._table.write(checkpoint(_entries(stack(known, found))))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        self._enter(exceptions, days, first_runs=[])
 
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The entries of all days or of some, each with its ``status``."""
+        return self._table.read(days)
 
-def _amounts(exceptions: DataFrame) -> DataFrame:
-    return exceptions.selectExpr(*_ENTRY, "amount * copies AS current_amount")
+    def _enter(self, exceptions: DataFrame, days: Sequence[date], first_runs: list[date]) -> None:
+        day, amount = F.col("business_date"), F.col("amount") * F.col("copies")
+        found = exceptions.where(day.isin(list(days))).select(
+            *_ENTRY, F.when(day.isin(first_runs), amount).alias("first_amount"), amount.alias("current_amount")
+        )
+        known = self._table.read(days).select(*_ENTRY, "first_amount")
+        self._table.replace(checkpoint(_entries(stack(known, found))), days)
 
 
 def _entries(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieout.feeds import Feeds
 from tieout.operators.frames import broadcast_if_few, small_frame, stack
 from tieout.plans.publishing import ReportStore
-from tieout.plans.reconciliation import reconcile
+from tieout.plans.reconciliation import Reconciliation, reconcile
 from tieout.schemas import FEED, LEDGER, LEDGER_SOURCE, SOURCE_MONEY_SUM
 from tieout.settings import DEFAULTS, Settings
 
@@ -35,9 +35,11 @@ class LatestIssues:
 
 def rerun_reissued_days(
     store: ReportStore, feeds: Feeds, issues: LatestIssues, settings: Settings = DEFAULTS
-) -> None:
+) -> Reconciliation:
     """Reconcile the reissued days again and replace them in the store. Other days aren't read or written."""
-    store.publish(reconcile(feeds.replacing(ledger=issues.ledger), settings, issues.days))
+    result = reconcile(feeds.replacing(ledger=issues.ledger), settings, issues.days)
+    store.publish(result)
+    return result
 
 
 def diff_reissued_ledger(ledger: DataFrame, issues: LatestIssues) -> DataFrame:

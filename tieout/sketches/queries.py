@@ -34,4 +34,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def approx_exception_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The median, 90th and 99th percentile and largest exception per report and program."""
-    return quantiles.approx_exception_quantiles(counted_exceptions(read_matcher(spark, data_dir, settings)))
+    verdicts = read_matcher(spark, data_dir, settings).verdicts()
+    return quantiles.approx_exception_quantiles(counted_exceptions(verdicts, settings.keys))

@@ -166,7 +166,7 @@ def validate_landed_files(landing: LandingFolder, quarantine: str) -> DataFrame:
 
 def scan_business_date(landing: LandingFolder) -> DataFrame:
     """For each side and calendar date, whether its file is 'ok', 'missing' or 'ambiguous', whatever its header."""
-    deliveries = [landing.delivery(side, day) for day in landing.calendar() for side in SIDES]
+    deliveries = landing.deliveries()
     sole_files = [delivery.files[0] for delivery in deliveries if len(delivery.files) == 1]
     schema = "side string, business_date date, status string, file_count bigint"
     found = small_frame(

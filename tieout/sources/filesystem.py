@@ -42,6 +42,10 @@ class FileSystem:
         """Create an empty file, and any folders above it."""
         self.hadoop.createNewFile(self.path(path))
 
+    def remove_at_exit(self, path: str) -> None:
+        """Have a folder that this application made removed when the application ends."""
+        self.hadoop.deleteOnExit(self.path(path))
+
     def entries(self, folder: str) -> Iterator[Entry]:
         """What a folder holds; nothing if it doesn't exist."""
         if self.exists(folder):

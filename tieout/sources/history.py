@@ -47,7 +47,7 @@ class FeedHistory:
 
         Returns the deliveries that were skipped for being ambiguous or having a bad header.
         """
-        deliveries = [landing.delivery(side, day) for day in landing.calendar() for side in SIDES]
+        deliveries = landing.deliveries()
         skipped = [delivery for delivery in deliveries if delivery.files and delivery.fault]
         for delivery in skipped:
             log.warning("Not loaded. %s", delivery.complaint)

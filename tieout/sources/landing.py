@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tieout.feeds import FeedError
 from tieout.functions.dates import date_range
+from tieout.schemas import SIDES
 from tieout.settings import DEFAULTS, Settings
 from tieout.sources.filesystem import Entry, FileSystem
 from tieout.sources.layout import FeedFile, file_name, header_columns, recognize
@@ -85,9 +86,14 @@ class LandingFolder:
     def calendar(self) -> list[date]:
         """Every date of the range. An open end is the earliest or latest date that a file names."""
         known = [day for day in (self._first_day, self._last_day, *(file.business_date for file in self.files)) if day]
-        return date_range(min(known), max(known)) if known else []
+        return date_range(self._first_day or min(known), self._last_day or max(known)) if known else []
+
+    def deliveries(self) -> list[Delivery]:
+        """Both sides' deliveries for every date of the calendar."""
+        return [self.delivery(side, day) for day in self.calendar() for side in SIDES]
 
     def delivery(self, side: str, day: date) -> Delivery:
+        """What has landed for one side and day, which may be nothing or too much."""
         found = tuple(file for file in self.files if (file.side, file.business_date) == (side, day))
         return Delivery(side, day, file_name(side, day, self.settings), found)
 

@@ -12,6 +12,8 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.sources.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -56,9 +58,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that each later reader pays only for the columns it needs.
 
+    The table lasts until the application ends.
+
     Loops must use this. A checkpoint inherits the optimizer's size estimate, which every self-join squares,
     and after a dozen iterations planning would stall on a number with millions of digits.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder, mode="errorifexists")
+    FileSystem(spark, folder).remove_at_exit(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
