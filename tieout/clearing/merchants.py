@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.functions.text import clean_merchant_name
 from tieout.operators.cascade import survivors
+from tieout.operators.frames import task_count
 from tieout.operators.matcher import Matcher
 from tieout.operators.pairs import take_census, unlike_pairs
 from tieout.schemas import SIDES
 from tieout.workspace import checkpoint
 
+_ONE_IN_THE_OTHER = "(contains(network_name, ledger_name) OR contains(ledger_name, network_name))"
+# A name that was only cut needs no table of edits, which for a name with pages of notes is slow to fill.
+_DISTANCE = f"""if({_ONE_IN_THE_OTHER},
+                   abs(length(network_name) - length(ledger_name)),
+                   levenshtein(network_name, ledger_name))"""
+
 
 def match_similar_merchants(matcher: Matcher, characters_per_edit: int = 5) -> DataFrame:
     """The equal pairs whose merchant names differ, with the edit ``distance`` between the cleaned names.
@@ -27,17 +35,16 @@ def match_similar_merchants(matcher: Matcher, characters_per_edit: int = 5) -> D
     census = checkpoint(take_census(named, grouping, "total", kind="merchant").where("partners > alike_partners"))
     return (
         unlike_pairs(census, (*grouping.keys, "total"), "merchant")
-        .withColumns({f"{side}_name": clean_merchant_name(f"{side}.merchant") for side in SIDES})
-        .selectExpr(
-            *(f"{side}.row_id AS {side}_row_id" for side in SIDES),
-            "network_name",
-            "ledger_name",
-            "levenshtein(network_name, ledger_name) AS distance",
+        .select(
+            *(F.col(f"{side}.row_id").alias(f"{side}_row_id") for side in SIDES),
+            *(clean_merchant_name(f"{side}.merchant").alias(f"{side}_name") for side in SIDES),
         )
+        .repartition(task_count(census), "network_row_id", "ledger_row_id")
+        .selectExpr("*", f"{_DISTANCE} AS distance")
         .selectExpr(
             "*",
             f"""network_name <> '' AND ledger_name <> '' AND (
-                    contains(network_name, ledger_name) OR contains(ledger_name, network_name)
+                    {_ONE_IN_THE_OTHER}
                     OR {characters_per_edit} * distance <= greatest(length(network_name), length(ledger_name))
                 ) AS same_merchant""",
         )

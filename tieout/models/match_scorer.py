@@ -11,6 +11,7 @@ from tieout.functions.dates import clock_seconds
 from tieout.functions.text import clean_merchant_name
 from tieout.models.classifier import fit_classifier, with_score
 from tieout.operators.dedup import dedup_keep_last
+from tieout.operators.frames import BROADCAST_ROWS
 from tieout.operators.normalize import ledger_matching_form, network_matching_form
 from tieout.schemas import SIDES
 from tieout.settings import DEFAULTS, Settings
@@ -75,8 +76,15 @@ def score_pairs(pairs: DataFrame, feeds: Feeds, model_path: str, settings: Setti
 def _compared(pairs: DataFrame, feeds: Feeds, settings: Settings) -> DataFrame:
     network = network_matching_form(feeds.network, settings)
     ledger = ledger_matching_form(feeds.ledger, settings, ["retrievalreferencenumber"])
-    for side, rows in zip(SIDES, (network, ledger), strict=True):
-        pairs = pairs.join(rows.selectExpr(f"row_id AS {side}_row_id", f"struct(*) AS {side}"), f"{side}_row_id")
+    pairs = wanted = checkpoint(pairs)
+    few_pairs = wanted.count() <= BROADCAST_ROWS
+    for side, feed in zip(SIDES, (network, ledger), strict=True):
+        row_id = f"{side}_row_id"
+        rows = feed.selectExpr(f"row_id AS {row_id}", f"struct(*) AS {side}")
+        if few_pairs:
+            # Picking their rows out at the scan spares the shuffle of a whole feed.
+            rows = rows.join(F.broadcast(wanted.select(row_id)), row_id, "left_semi")
+        pairs = pairs.join(rows, row_id)
         pairs = pairs.withColumns(
             {
                 f"{side}_seconds": clock_seconds(f"{side}.local_time"),

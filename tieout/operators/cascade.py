@@ -16,55 +16,49 @@ from tieout.schemas import MONEY
 _TRACE_COLUMNS = ("first_row_id", "group_rows", "group_total", "cleared_by")
 
 
-def trace_cascade(
-    rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, grouping: Grouping | None = None, *, every_row: bool = False
-) -> DataFrame:
+def trace_cascade(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, grouping: Grouping | None = None) -> DataFrame:
     """Run the passes over normalized rows and record what each did.
 
     Each day stands alone, unless ``grouping`` gives the relaxed key within another scope, already measured.
-    Returns the rows that the exact pass leaves, or all rows if ``every_row``, with:
+    Returns the rows that the exact pass leaves, with:
 
-    * ``cleared_by``: 'unkeyed', 'null_total', 'exact', 'relaxed' or 'reversal'; null for a survivor
-    * ``first_row_id``, ``is_duplicate``: the side's first row of that card and trace number among those
-      that the exact pass leaves, and whether this is a later one
+    * ``cleared_by``: 'relaxed' or 'reversal'; null for a survivor
+    * ``first_row_id``, ``is_duplicate``: the side's first row of that card and trace number among them, and
+      whether this is a later one
     * ``group_rows``, ``group_total``: the postings among them with this card, trace number and clock
     """
 
     def passes(part: DataFrame, groups: Groups) -> DataFrame:
-        # An exact key's rows all have one total, so counting them tells whether they net to 0.
-        part = groups.attach(part, *keys.moment, "total", _surplus="sum(if(side = 'network', 1, -1))")
-        part = part.selectExpr("* EXCEPT (_surplus)", f"{keys.matchable} AND total <> 0 AND _surplus <> 0 AS _open")
-        return _later_passes(part if every_row else part.where("_open"), groups, keys).drop("_open")
+        return _later_passes(_exact_pass(part, groups, keys), groups, keys)
 
-    if not every_row:
-        rows = rows.where(keys.matchable)
-    grouping = grouping or grouping_of(rows, (*DAY, *keys.relaxed))
-    return grouping.rescanning().apply(rows, passes)
+    matchable = rows.where(keys.matchable)
+    grouping = grouping or grouping_of(matchable, (*DAY, *keys.relaxed))
+    return grouping.rescanning().apply(matchable, passes)
+
+
+def _exact_pass(rows: DataFrame, groups: Groups, keys: MatchKeys) -> DataFrame:
+    """An exact key's rows all have one total, so counting them tells whether they net to 0."""
+    counted = groups.attach(rows, *keys.moment, "total", _surplus="sum(if(side = 'network', 1, -1))")
+    return counted.where("total <> 0 AND _surplus <> 0").drop("_surplus")
 
 
 def _later_passes(rows: DataFrame, groups: Groups, keys: MatchKeys) -> DataFrame:
     rows = groups.attach(
-        rows,
-        *keys.moment,
-        group_rows="count_if(_open AND side = 'ledger')",
-        group_total="sum(if(_open AND side = 'ledger', total, NULL))",
+        rows, *keys.moment, group_rows="count_if(side = 'ledger')", group_total="sum(if(side = 'ledger', total, NULL))"
     )
     rows = groups.attach(
         rows,
-        _relaxed_net=f"sum(if(_open, {NET_SHARE}, NULL))",
-        _first_network="min(if(_open AND side = 'network', row_id, NULL))",
-        _first_ledger="min(if(_open AND side = 'ledger', row_id, NULL))",
+        _relaxed_net=f"sum({NET_SHARE})",
+        _first_network="min(if(side = 'network', row_id, NULL))",
+        _first_ledger="min(if(side = 'ledger', row_id, NULL))",
     )
     first_row_id = "if(side = 'network', _first_network, _first_ledger)"
     return rows.selectExpr(
         "* EXCEPT (_relaxed_net, _first_network, _first_ledger)",
         f"{first_row_id} AS first_row_id",
-        f"_open AND row_id <> {first_row_id} AS is_duplicate",
-        f"""CASE WHEN NOT {keys.keyed} THEN 'unkeyed'
-                 WHEN total IS NULL THEN 'null_total'
-                 WHEN NOT _open THEN 'exact'
-                 WHEN _relaxed_net = 0 THEN 'relaxed'
-                 WHEN side = 'ledger' AND group_total = 0 THEN 'reversal' END AS cleared_by""",
+        f"row_id <> {first_row_id} AS is_duplicate",
+        """CASE WHEN _relaxed_net = 0 THEN 'relaxed'
+                WHEN side = 'ledger' AND group_total = 0 THEN 'reversal' END AS cleared_by""",
     )
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.functions.money import sum_money
-from tieout.operators.cascade import trace_cascade
 from tieout.operators.frames import stack
+from tieout.operators.netting import net_exact_key, sum_by_match_key
 from tieout.operators.normalize import NET_SHARE
 from tieout.schemas import MONEY, SIDES
 
@@ -30,14 +30,8 @@ REPORT_AMOUNTS = {
     "fees": "network_total + ledger_total",
 }
 
-# The rows present at each stage of the cascade, by the pass that clears them.
-_STAGES = {
-    "normalized": "true",
-    "unkeyed": "cleared_by = 'unkeyed'",
-    "after_exact": "(cleared_by IS NULL OR cleared_by IN ('relaxed', 'reversal'))",
-    "after_relaxed": "(cleared_by IS NULL OR cleared_by = 'reversal')",
-    "after_reversals": "cleared_by IS NULL",
-}
+_STAGES = ["normalized", "unkeyed", "after_exact", "after_relaxed", "after_reversals"]
+_SUMS = ("network_rows", "ledger_rows", "network_sum", "ledger_sum")
 
 
 def report_tally(report: str, rows: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
@@ -94,19 +88,42 @@ def stage_control_totals(rows: DataFrame, days: DataFrame, keys: MatchKeys = STA
 
     The passes only remove groups that net to 0, so a day's net is the same after each of them.
     """
-    per_outcome = (
-        trace_cascade(rows, keys, every_row=True)
-        .groupBy("business_date", "side", "cleared_by")
-        .agg(F.count("*").alias("row_count"), F.sum("total").alias("total"))
-    )
-    stages = ", ".join(f"'{stage}', {present}" for stage, present in _STAGES.items())
+    every_stage = days.withColumn("stage", F.explode(F.lit(_STAGES)))
     return (
-        stack(per_outcome, days)
-        .selectExpr("*", f"stack({len(_STAGES)}, {stages}) AS (stage, present)")
-        .groupBy("business_date", "stage")
+        stack(every_stage, _before_matching(rows, keys), _after_each_pass(rows, keys))
+        .groupBy(*DAY, "stage")
         .agg(
-            *(F.expr(f"sum(if(present AND side = '{side}', row_count, 0)) AS {side}_rows") for side in SIDES),
-            *(sum_money(f"if(present AND side = '{s}', total, NULL)").alias(f"{s}_total") for s in SIDES),
+            *(F.expr(f"coalesce(sum({side}_rows), 0) AS {side}_rows") for side in SIDES),
+            *(sum_money(f"{side}_sum").alias(f"{side}_total") for side in SIDES),
         )
         .selectExpr("*", f"CAST(network_total - ledger_total AS {MONEY}) AS net")
     )
+
+
+def _before_matching(rows: DataFrame, keys: MatchKeys) -> DataFrame:
+    sums = sum_by_match_key(rows.withColumn("keyed", F.expr(keys.keyed)), (*DAY, "keyed"))
+    stages = "if(keyed, array('normalized'), array('normalized', 'unkeyed'))"
+    return sums.selectExpr(*DAY, f"explode({stages}) AS stage", *_SUMS)
+
+
+def _after_each_pass(rows: DataFrame, keys: MatchKeys) -> DataFrame:
+    """What each pass leaves of every card and trace number, rolled up from the open exact keys.
+
+    This shares no step with the cascade's row-by-row verdicts, which makes it a check on them.
+    """
+    totals = [F.sum(name).alias(name) for name in _SUMS]
+    stages = """stack(3,
+        'after_exact', true, 0L,
+        'after_relaxed', network_sum <> ledger_sum, 0L,
+        'after_reversals', network_sum <> ledger_sum, reversed_rows
+    ) AS (stage, is_open, postings_removed)"""
+    return (
+        net_exact_key(rows, keys)
+        .groupBy(*DAY, *keys.relaxed, *keys.moment)
+        .agg(*totals)
+        .groupBy(*DAY, *keys.relaxed)
+        .agg(*totals, F.expr("sum(if(ledger_sum = 0, ledger_rows, 0)) AS reversed_rows"))
+        .selectExpr(*DAY, stages, *_SUMS)
+        .where("is_open")
+        .withColumn("ledger_rows", F.expr("ledger_rows - postings_removed"))
+    )

@@ -19,10 +19,9 @@ from tieout.feeds import Feeds
 from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
 from tieout.operators.cascade import survivors, trace_cascade
 from tieout.operators.frames import stack
-from tieout.operators.groups import measure_groups
+from tieout.operators.groups import Grouping, measure_groups
 from tieout.operators.normalize import Carried, normalize_feeds
 from tieout.operators.pairs import CENSUS_COLUMNS, take_census
-from tieout.schemas import SIDES
 from tieout.settings import DEFAULTS, Settings
 from tieout.workspace import checkpoint
 
@@ -76,28 +75,18 @@ class Matcher:
         )
 
     def merchant_pass(self, census: DataFrame, weight: str = "halves") -> DataFrame:
-        """The rows of a checkpointed base amount pass that have an equal partner, with a census by merchant.
+        """The rows of a checkpointed base amount pass that have a partner, with a new census by merchant.
 
-        ``halves`` says how many times a row enters this pass: a settlement once per equal partner, and a
-        posting once if it is the last of these with its posting id, all null ids counting as one. Each row
-        counts ``weight`` times in the new census. The earlier census moves into the struct ``by_base_amount``.
+        Each row counts ``weight`` times in it. The earlier census moves into the struct ``by_base_amount``.
         """
         counts = ", ".join(CENSUS_COLUMNS)
-        equal = census.where("alike_partners > 0").selectExpr(
-            f"* EXCEPT ({counts})", f"struct({counts}) AS by_base_amount"
-        )
-        settlements, postings = (equal.where(f"side = '{side}'") for side in SIDES)
-        # Settlements have no posting id. Their own id keeps them from looking like one huge group.
+        # Settlements have no posting id; _own_id keeps each in a group of its own among the postings.
+        partnered = census.where("partners > 0").selectExpr("*", "if(side = 'network', row_id, NULL) AS _own_id")
         by_posting, by_base_amount = measure_groups(
-            equal.withColumn("tranlog_id", F.expr("if(side = 'ledger', tranlog_id, string(row_id))")),
-            (*self.scope, "tranlog_id"),
-            self.by_base_amount.keys,
+            partnered, (*self.scope, "tranlog_id", "_own_id"), self.by_base_amount.keys
         )
-        halves = stack(
-            settlements.selectExpr("*", "by_base_amount.alike_partners AS halves"),
-            by_posting.attach(postings, _last="max(row_id)").selectExpr(
-                "* EXCEPT (_last)", "bigint(row_id = _last) AS halves"
-            ),
+        halves = _with_halves(partnered, by_posting).selectExpr(
+            f"* EXCEPT ({counts}, _own_id)", f"struct({counts}) AS by_base_amount"
         )
         return take_census(halves, by_base_amount, *self.keys.merchant, kind="total", weight=weight)
 
@@ -108,14 +97,15 @@ class Matcher:
         divide it by reason. ``times_fee_mismatch`` counts its lines in the fee report.
         """
         census = checkpoint(self.base_amount_pass(trace))
-        with_equal_partner = self.merchant_pass(census).selectExpr(
+        partnered = self.merchant_pass(census).selectExpr(
             f"* EXCEPT ({', '.join(CENSUS_COLUMNS)}, by_base_amount, halves)",
             "by_base_amount.*",
             "halves * if(partners = 0, 1, partners - alike_partners) AS times_merchant_mismatch",
         )
-        others = census.where("alike_partners = 0").selectExpr("*", "0L AS times_merchant_mismatch")
+        # Given these as constants, the optimizer skips the lone rows for any reader that wants pairs.
+        zeros = dict.fromkeys(("partners", "alike_partners", "times_merchant_mismatch"), F.lit(0))
         return (
-            stack(others, checkpoint(with_equal_partner))
+            stack(census.where("partners = 0").withColumns(zeros), checkpoint(partnered))
             .selectExpr(
                 "*",
                 "bigint(partners = 0) AS times_unmatched",
@@ -128,3 +118,14 @@ class Matcher:
     def reported(self) -> DataFrame:
         """The verdicts on the rows that at least one report shows."""
         return self.verdicts().where("times_listed + times_fee_mismatch > 0")
+
+
+def _with_halves(census: DataFrame, by_posting: Grouping) -> DataFrame:
+    """Add ``halves``, how many times a row of the base amount pass enters the merchant pass.
+
+    A settlement enters once per equal partner. Of the postings with an equal partner, the last version of
+    each posting id enters once, all null ids counting as one.
+    """
+    return by_posting.attach(census, _last_version="max(if(alike_partners > 0, row_id, NULL))").selectExpr(
+        "* EXCEPT (_last_version)", "if(side = 'network', alike_partners, int(row_id <=> _last_version)) AS halves"
+    )

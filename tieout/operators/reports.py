@@ -16,7 +16,7 @@ from tieout.functions.dates import format_settlement_date
 from tieout.functions.keys import DAY
 from tieout.functions.money import flip_sign
 from tieout.operators.filters import fill_null_defaults
-from tieout.operators.frames import repeat_rows
+from tieout.operators.frames import repeat_rows, stack
 from tieout.operators.matcher import REASON_COUNTS
 from tieout.operators.normalize import normalize_feeds
 from tieout.operators.pair_views import classify_fee_mismatch
@@ -72,6 +72,12 @@ def listings(verdicts: DataFrame) -> DataFrame:
     return listed.selectExpr("*", f"stack({len(REASON_COUNTS)}, {reasons}) AS (reason, copies)").where("copies > 0")
 
 
+def listed_lines(verdicts: DataFrame) -> DataFrame:
+    """``listings`` with every copy written out. Only rows with partners can have several, so only they move."""
+    unmatched = verdicts.where("partners = 0").withColumn("reason", F.lit("unmatched"))
+    return stack(unmatched, repeat_rows(listings(verdicts.where("partners > 0")), "copies"))
+
+
 def report_columns(rows: DataFrame, columns: Iterable[str], scope: Sequence[str] = DAY) -> DataFrame:
     """The scope and a report's columns in their published order, without any working column."""
     return rows.selectExpr(*dict.fromkeys((*scope, *columns)))
@@ -79,13 +85,13 @@ def report_columns(rows: DataFrame, columns: Iterable[str], scope: Sequence[str]
 
 def report_network_only(verdicts: DataFrame, scope: Sequence[str] = DAY) -> DataFrame:
     """Settlements that were never posted, or not for that merchant. Being a duplicate doesn't list one."""
-    return _repeated(_listed(verdicts, NETWORK, scope), NETWORK_ONLY_REPORT, scope)
+    return report_columns(_listed(verdicts, NETWORK, scope), NETWORK_ONLY_REPORT, scope)
 
 
 def report_overposts(verdicts: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = DAY) -> DataFrame:
     """Postings without a settlement, or without one for that merchant, and postings made twice."""
     shown = _ledger_as_shown(_listed(verdicts, LEDGER, scope), settings)
-    return _repeated(shown, OVERPOSTS_REPORT, scope)
+    return report_columns(shown, OVERPOSTS_REPORT, scope)
 
 
 def report_fees(census: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = DAY) -> DataFrame:
@@ -111,8 +117,8 @@ def _source_columns(side: str, without: Sequence[str] = ()) -> list[str]:
 
 
 def _listed(verdicts: DataFrame, side: str, scope: Sequence[str]) -> DataFrame:
-    about = (*scope, "row_id", "reason", "copies", "base_amount")
-    return one_side(listings(verdicts), side, *about).selectExpr(
+    about = (*scope, "row_id", "reason", "base_amount")
+    return one_side(listed_lines(verdicts), side, *about).selectExpr(
         *about, f"{side}.total AS {side}_total", *_source_columns(side)
     )
 
@@ -124,7 +130,3 @@ def _ledger_as_shown(rows: DataFrame, settings: Settings) -> DataFrame:
             "settlementdate": format_settlement_date("settlementdate", settings.date_formats),
         }
     )
-
-
-def _repeated(rows: DataFrame, columns: Iterable[str], scope: Sequence[str]) -> DataFrame:
-    return repeat_rows(report_columns(rows, (*columns, "copies"), scope), "copies")

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tieout.functions.keys import DAY, REVERSAL_KEY, STANDARD_KEYS, MatchKeys
-from tieout.operators.frames import repeat_rows, stack
+from tieout.operators.frames import stack
 from tieout.operators.normalize import NET_SHARE
 from tieout.operators.pair_views import classify_fee_mismatch
 from tieout.operators.pairs import unlike_kinds
-from tieout.operators.reports import listings
+from tieout.operators.reports import listed_lines, listings
 from tieout.schemas import MONEY, SIDES
 
 _DESCRIPTION = (*REVERSAL_KEY, "merchant")
@@ -20,7 +20,7 @@ _DESCRIPTION = (*REVERSAL_KEY, "merchant")
 def union_exceptions(verdicts: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """One line per line of the exception reports. A day's amounts add up to its difference."""
     fee_lines = _fee_lines(classify_fee_mismatch(verdicts, (*DAY, *keys.base)))
-    return stack(repeat_rows(_listed_lines(verdicts), "copies"), fee_lines.drop("copies"))
+    return stack(_one_sided(listed_lines(verdicts)), fee_lines.drop("copies"))
 
 
 def counted_exceptions(verdicts: DataFrame, keys: MatchKeys = STANDARD_KEYS, scope: Sequence[str] = DAY) -> DataFrame:
@@ -28,18 +28,19 @@ def counted_exceptions(verdicts: DataFrame, keys: MatchKeys = STANDARD_KEYS, sco
 
     Summaries start from here, so that they never pay for m times n lines.
     """
-    return stack(_listed_lines(verdicts), _fee_lines(unlike_kinds(verdicts, (*scope, *keys.base), "total")))
+    fee_lines = _fee_lines(unlike_kinds(verdicts, (*scope, *keys.base), "total"))
+    return stack(_one_sided(listings(verdicts), "copies"), fee_lines)
 
 
-def _listed_lines(verdicts: DataFrame) -> DataFrame:
-    return listings(verdicts).selectExpr(
+def _one_sided(lines: DataFrame, *more: str) -> DataFrame:
+    return lines.selectExpr(
         "business_date",
         "if(side = 'network', 'network_only', 'overposts') AS report",
         "reason",
         *(f"if(side = '{side}', row_id, NULL) AS {side}_row_id" for side in SIDES),
         *_DESCRIPTION,
         f"{NET_SHARE} AS amount",
-        "copies",
+        *more,
     )
 
 
