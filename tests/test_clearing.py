@@ -180,7 +180,7 @@ def test_explanations_cover_every_open_item_once(spark, tangled_dir):
 def test_the_search_leaves_the_fewest_rows(copies_by_amount):
     amounts, copies = (np.array(column) for column in zip(*copies_by_amount.items(), strict=True))
     choices = np.array(list(product(*(range(count + 1) for count in copies))))
-    left_open, proven = fewest_left_open(amounts, copies)
+    left_open, proven = fewest_left_open(amounts, copies, copies)
     assert proven and (0 <= left_open).all() and (left_open <= copies).all()
     assert left_open @ amounts == copies @ amounts
     assert left_open.sum() == choices[choices @ amounts == copies @ amounts].sum(axis=1).min()
@@ -188,7 +188,7 @@ def test_the_search_leaves_the_fewest_rows(copies_by_amount):
 
 def test_the_search_comes_close_to_the_lower_bound_on_a_busy_card():
     amounts = np.unique(np.random.default_rng(5).integers(-9000, 10_000, 1500))
-    left_open, _ = fewest_left_open(amounts, np.ones_like(amounts))
+    left_open, _ = fewest_left_open(amounts, np.ones_like(amounts), np.ones_like(amounts))
     at_least = np.searchsorted(np.cumsum(amounts[amounts > 0][::-1]), amounts.sum()) + 1
     assert left_open @ amounts == amounts.sum()
     assert left_open.sum() <= at_least + 2
@@ -219,6 +219,15 @@ def test_many_to_many_clears_a_balanced_card_that_needs_several_lots(spark, monk
     assert len(result) == len(items) and all(row["group_side"] for row in result)
 
 
+def test_many_to_many_leaves_one_large_row_in_place_of_many_small_ones(spark, monkeypatch):
+    monkeypatch.setattr("tieout.clearing.many_to_many._AMOUNTS_PER_LOT", 64)
+    small = [item("network", total, total) for total in range(1, 101)]
+    opposites = [item("ledger", total, total) for total in range(21, 101)]
+    large = [item("network", 0, 210), item("ledger", 0, 210)]
+    result = match_many_to_many(items_frame(spark, small + opposites + large))
+    assert tally(result.where("group_side IS NULL"), "side", "row_id") == {("network", 0): 1}
+
+
 def edit_distance(first: str, second: str) -> int:
     above = list(range(len(second) + 1))
     for row, ours in enumerate(first, 1):

@@ -144,6 +144,18 @@ def test_a_repeated_batch_raises_no_false_duplicate(spark, inbox, root, crash_an
     assert tally(job.table.read(), "first_row_id", "last_row_id", "copies", "excess") == {(1, 4, 3, 10): 1}
 
 
+def test_old_days_leave_the_state_if_asked_but_keep_their_alerts(spark, inbox, root):
+    job = DuplicateAlerts(spark, root, state_partitions=2, remember_days=3)
+    inbox.arrive(ledger=[posting(-5), posting(-5), *(posting(-6, business_date=day(n)) for n in (1, 3))])
+    run = job.start(inbox.stream("ledger"))
+    run.awaitTermination()
+    assert run.lastProgress.stateOperators[0].numRowsTotal == 2
+
+    inbox.arrive(ledger=[posting(-5), posting(-6, business_date=day(1))])
+    job.start(inbox.stream("ledger")).awaitTermination()
+    assert tally(job.table.read(), "business_date", "copies") == {(day(0), 2): 1, (day(1), 2): 1}
+
+
 def test_a_settlement_is_alerted_once_and_only_after_its_due_date(spark, inbox, root, crash_and_restart):
     job = UnpostedAlerts(spark, root)
 

@@ -49,20 +49,23 @@ def _clearing_plan(items: DataFrame) -> DataFrame:
     """How many rows ``to_clear`` of each card and amount.
 
     A card with too many amounts for one search is dealt into lots. What they leave open is dealt again into
-    fewer lots, until it all meets in one or no longer shrinks.
+    fewer lots, until it all meets in one or no longer shrinks. Each lot's largest amounts go along, since
+    one of them may be able to stay open in place of several smaller ones.
     """
     amounts = items.groupBy(*CARD, "share").agg(F.count("*").alias("copies"))
-    amounts, searches = _with_lot_count(amounts), []
+    amounts, searches = _with_lot_count(amounts.withColumn("left_open", F.col("copies"))), []
     while not searches or not amounts.isEmpty():
         searched = scratch_table(_search_in_lots(amounts, task_count(items)))
-        searches.append(searched)
-        leftover = searched.where("lots > 1 AND left_open > 0")
-        leftover = leftover.selectExpr(*CARD, "share", "left_open AS copies", "lots AS lots_before")
+        searches.append(searched.withColumn("search_no", F.lit(len(searches))))
+        leftover = searched.where("lots > 1 AND (left_open > 0 OR is_large)").withColumnRenamed("lots", "lots_before")
         amounts = _with_lot_count(leftover).where("lots < lots_before")
     return (
         stack(*searches)
         .groupBy(*CARD, "share")
-        .agg(F.expr("sum(copies - left_open) AS to_clear"), F.expr("bool_and(proven AND lots = 1) AS proven_best"))
+        .agg(
+            F.expr("max_by(copies - left_open, search_no) AS to_clear"),
+            F.expr("bool_and(proven AND lots = 1) AS proven_best"),
+        )
     )
 
 
@@ -78,10 +81,18 @@ def _search_in_lots(amounts: DataFrame, tasks: int) -> DataFrame:
         amounts.selectExpr("*", "pmod(xxhash64(abs(share)), lots) AS lot")
         .repartition(tasks, *CARD, "lot")
         .groupBy(*CARD, "lot", "lots")
-        .agg(F.expr("sort_array(collect_list(struct(share, copies))) AS amounts"))
-        .withColumn("best", search("amounts.share", "amounts.copies"))
-        .selectExpr(*CARD, "lots", "best.proven", "inline(arrays_zip(amounts, best.left_open)) AS (amount, left_open)")
-        .select(*CARD, "lots", "proven", "amount.*", "left_open")
+        .agg(F.expr("sort_array(collect_list(struct(-abs(share), share, copies, left_open))) AS amounts"))
+        .withColumn("best", search("amounts.share", "amounts.copies", "amounts.left_open"))
+        .selectExpr(*CARD, "lots", "best.proven", "posexplode(arrays_zip(amounts, best.left_open)) AS (place, found)")
+        .selectExpr(
+            *CARD,
+            "lots",
+            "proven",
+            "found.amounts.share",
+            "found.amounts.copies",
+            "found.left_open",
+            f"place < {_AMOUNTS_PER_LOT // 4} AS is_large",
+        )
     )
 
 
@@ -108,19 +119,20 @@ def _form_groups(items: DataFrame, groups: Groups) -> DataFrame:
 
 
 @runs_in_tasks
-def _search_lots(shares: pd.Series, copies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(list(map(fewest_left_open, shares, copies)), columns=["left_open", "proven"])
+def _search_lots(shares: pd.Series, copies: pd.Series, left_open: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame(list(map(fewest_left_open, shares, copies, left_open)), columns=["left_open", "proven"])
 
 
-def fewest_left_open(amounts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, bool]:
+def fewest_left_open(amounts: np.ndarray, copies: np.ndarray, left_open: np.ndarray) -> tuple[np.ndarray, bool]:
     """How many rows of each distinct amount to leave open, and whether that is proven to be the fewest.
 
-    Starting from what is left when opposite amounts cancel, this is branch and bound from the largest amount
-    down. A state is the part of the net that is still ``due``, with the fewest rows ``used`` to get there.
-    Should the states outgrow the beam, the most promising stay.
+    They have the same net as the rows ``left_open`` so far. Starting from what remains of those when opposite
+    amounts cancel, this is branch and bound from the largest amount down. A state is the part of the net that
+    is still ``due``, with the fewest rows ``used`` to get there. Should the states outgrow the beam, the most
+    promising stay.
     """
-    opposite = dict(zip(-amounts, copies, strict=True))
-    best = np.maximum(copies - [opposite.get(amount, 0) for amount in amounts], 0)
+    opposite = dict(zip(-amounts, left_open, strict=True))
+    best = np.maximum(left_open - [opposite.get(amount, 0) for amount in amounts], 0)
     if amounts.min() >= 0 or amounts.max() <= 0:
         return best, True
 
@@ -128,7 +140,7 @@ def fewest_left_open(amounts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarra
     worth = amounts[owner] * size
     beam = max(_SEARCH_STEPS // len(owner), _MIN_BEAM)
     rows_needed = _lower_bound(worth, size)
-    due, used, trail, best_passed_over = np.array([amounts @ copies]), np.array([0]), [], np.inf
+    due, used, trail, best_passed_over = np.array([amounts @ left_open]), np.array([0]), [], np.inf
     for step in range(len(owner)):
         states = len(due)
         due, used = np.concatenate([due, due - worth[step]]), np.concatenate([used, used + size[step]])

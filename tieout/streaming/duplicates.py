@@ -17,6 +17,7 @@ from tieout.streaming.tables import MergedTable
 
 _PAYMENT = {"business_date": "date", **dict.fromkeys(REVERSAL_KEY, "string"), "total": MONEY}
 _ALERTS = {"first_row_id": "bigint", "last_row_id": "bigint", **_PAYMENT, "copies": "bigint", "excess": MONEY}
+_SECONDS_PER_DAY = 86_400
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -26,19 +27,27 @@ class DuplicateAlerts(StreamJob):
 
     A copy counts however late it comes, so the state has one small entry for every payment seen. It is kept
     on disk by RocksDB, in ``state_partitions`` parts, by default as many as the session's shuffles have.
+
+    To bound it, give ``remember_days``. A day is then forgotten once the ledger is that many days further on:
+    its alerts stay, but rows that still come for it are ignored. Neither setting can change after the first start.
     """
 
     state_partitions: int | None = None
+    remember_days: int | None = None
 
     @property
     def table(self) -> MergedTable:
         return MergedTable(self.spark, f"{self.root}/alerts", _ALERTS)
 
     def start(self, ledger: DataFrame) -> StreamingQuery:
+        postings, payment = normalize_ledger(ledger, self.settings).where(KEYED), list(_PAYMENT)
+        if self.remember_days is not None:
+            day_start = F.timestamp_seconds(F.unix_date("business_date").cast("bigint") * _SECONDS_PER_DAY)
+            postings = postings.withColumn("day_start", day_start)
+            postings = postings.withWatermark("day_start", f"{self.remember_days} days")
+            payment.append("day_start")
         alerts = (
-            normalize_ledger(ledger, self.settings)
-            .where(KEYED)
-            .groupBy(*_PAYMENT)
+            postings.groupBy(*payment)
             .agg(
                 F.min("row_id").alias("first_row_id"),
                 F.max("row_id").alias("last_row_id"),
