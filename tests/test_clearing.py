@@ -24,6 +24,7 @@ from tieout.clearing.cases import group_exception_cases
 from tieout.clearing.closest import assign_closest_matches
 from tieout.clearing.explanations import explain_open_items
 from tieout.clearing.many_to_many import fewest_left_open, match_many_to_many
+from tieout.clearing.roll_forward import roll_forward_open_items
 from tieout.functions.dates import date_range
 from tieout.functions.keys import BASE_KEY, CARD, EXACT_KEY, RELAXED_KEY, REVERSAL_KEY
 from tieout.operators.frames import small_frame
@@ -339,6 +340,29 @@ def test_a_later_run_goes_on_from_the_stored_rows(spark, leftovers, tmp_path):
     days, latest = date_range(day(0), day(7)), {}
     for part in (days[:4], days[4:], days[4:]):
         rows = items_frame(spark, leftovers).where(F.col("business_date").isin(part))
-        outcome = OpenItemStore(spark, str(tmp_path)).advance(rows, part[0], part[-1])
+        outcome = OpenItemStore(spark, str(tmp_path)).carry(rows, part[0], part[-1])
         latest.update({(row["side"], row["row_id"]): row for row in rows_of(outcome)})
     assert fates(list(latest.values())) == carried_day_by_day(leftovers, days)
+
+
+def test_roll_forward_follows_the_rows_open_at_the_end_of_each_day(spark, leftovers, tmp_path):
+    days = date_range(day(0), day(9))
+    cleared_on = {(side, row_id): when for side, row_id, _, when in carried_day_by_day(leftovers, days)}
+    expected = Counter()
+    for side in SIDES:
+        pool = []
+        for today in days:
+            opening, arrived = pool, [row for row in of_side(leftovers, side) if row["business_date"] == today]
+            cleared = [row for row in opening + arrived if cleared_on[side, row["row_id"]] == today]
+            uncleared = [row for row in opening + arrived if row not in cleared]
+            expired = [row for row in uncleared if (today - row["business_date"]).days == 5]
+            pool = [row for row in uncleared if row not in expired]
+            totals = (sum(row["total"] for row in rows) for rows in (opening, arrived, cleared, expired, pool))
+            expected[today, side, *totals, len(pool)] = 1
+
+    rolled = Counter()
+    for part in (days[:4], days[4:]):
+        rows = items_frame(spark, leftovers).where(F.col("business_date").isin(part))
+        outcome = OpenItemStore(spark, str(tmp_path)).carry(rows, part[0], part[-1])
+        rolled += tally(roll_forward_open_items(outcome, part[0], part[-1]))
+    assert rolled == expected

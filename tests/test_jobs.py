@@ -190,12 +190,12 @@ def test_command_line_validates_files(spark, landing, tmp_path, capsys):
     assert cli.main([*command, "--from", "2019-03-08", "--to", "2019-03-07"]) == cli.EXIT_BAD_INPUT
 
 
-def test_command_line_carries_rows_over_days_without_a_run(spark, tmp_path, capsys):
-    late_posting = posting(-4, business_date=day(3))
-    data = write_tables(tmp_path / "data", network_feed=[settlement(4)], ledger_feed=[late_posting])
+def test_command_line_makes_up_for_days_without_a_carry_run(spark, tmp_path, capsys):
+    postings = [posting(-4, business_date=day(1)), posting(-5, business_date=day(3))]
+    data = write_tables(tmp_path / "data", network_feed=[settlement(4), settlement(5)], ledger_feed=postings)
     for when, status in ((day(0), "open"), (day(3), "cleared")):
         assert cli.main(["carry", "--data", data, "--output", str(tmp_path / "out"), f"--date={when}"]) == cli.EXIT_OK
-        assert f"|{status}|network|1|" in capsys.readouterr().out.replace(" ", "")
+        assert f"|{status}|network|2|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_command_line_on_tables(spark, tmp_path, capsys):
@@ -222,6 +222,11 @@ def test_a_query_takes_settings_from_the_command_line(spark, tmp_path, capsys):
     assert "bnak" in capsys.readouterr().err
 
 
+def test_command_line_names_a_missing_table(spark, tmp_path, capsys):
+    assert cli.main(["query", "month_end_summary", "--data", str(tmp_path)]) == cli.EXIT_BAD_INPUT
+    assert "has no table ledger_feed.parquet" in capsys.readouterr().err
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
 

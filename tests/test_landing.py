@@ -10,6 +10,7 @@ import pytest
 from tests.builders import DAY_ONE, csv_lines, day, land, make_feeds, posting, settlement
 from tests.expected import tally
 from tieout import FeedError, Settings, read_feeds
+from tieout.clearing.queries import group_exception_cases
 from tieout.schemas import LEDGER_SOURCE, NETWORK_SOURCE
 from tieout.sources.csv_scan import scan_business_date, scan_ledger_csv, scan_network_csv, validate_landed_files
 from tieout.sources.history import FeedHistory
@@ -166,3 +167,12 @@ def test_history_takes_each_good_file_once(spark, tmp_path):
             ("ledger", day(4), "landed", 2, -4),
         }
     assert read_feeds(spark, str(tmp_path / "history")).days() == [day(0), day(2), day(4)]
+
+
+def test_rows_loaded_from_different_days_stay_apart(spark, tmp_path):
+    for number in (5, 6):
+        land(tmp_path / "in" / f"D19030{number}.settlement.csv", csv_lines("network", [settlement(1, f"000{number}")]))
+    land(tmp_path / "in" / "2019_03_05_pin_detail.csv", csv_lines("ledger", []))
+    FeedHistory(spark, str(tmp_path / "history")).load(LandingFolder(spark, str(tmp_path / "in")))
+    cases = group_exception_cases(spark, str(tmp_path / "history"))
+    assert tally(cases, "row_id", "case_rows") == {(20190305_00000000001, 1): 1, (20190306_00000000001, 1): 1}

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, make_feeds, posting, settlement
+from tests.builders import day, frame, make_feeds, posting, settlement, write_tables
 from tests.expected import defined, rows_of, tally
 from tieout import read_feeds
 from tieout.models import queries
@@ -70,6 +70,19 @@ def test_match_scorer_takes_the_latest_verdict_and_needs_no_training_rows(spark,
     assert tally(scored) == {(1, 1, "test", True, 0.5): 1}
 
 
+def test_near_matches_are_scored_as_analysts_judged_their_like(spark, tmp_path):
+    network, ledger, reviews = [settlement(9, card=None, business_date=day(20), row_id=-1)], [], []
+    for number in range(60):
+        is_match, card = number % 2 == 0, f"{number:04}"
+        network.append(settlement(5, card, row_id=number, caname=None if number % 3 else "SHOP"))
+        ledger.append(posting("-5.01", card, "10:00:30", row_id=number, stan="000001" if is_match else "000002"))
+        pair = {"network_row_id": number, "ledger_row_id": number, "reviewed_at": datetime(2019, 3, 6, tzinfo=UTC)}
+        reviews.append({"review_id": number, "is_match": is_match, **pair})
+    data_dir = write_tables(tmp_path, network_feed=network, ledger_feed=ledger, match_reviews=reviews[:40])
+    scored = queries.score_near_matches(spark, data_dir).selectExpr(*PAIR, "score > 0.5 AS likely")
+    assert tally(scored) == {(number, number, number % 2 == 0): 1 for number in range(60)}
+
+
 def test_late_posting_model_beats_the_clock_alone(spark, large_dir):
     scored = queries.predict_late_posting(spark, large_dir).toPandas()
     assert set(scored.row_id) == {row["network_row_id"] for row in defined("classify_network_only", large_dir)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.keys import DAY, EXACT_KEY, MATCHABLE
 from tieout.operators.frames import small_frame, stack
-from tieout.operators.netting import sum_by_match_key
+from tieout.operators.netting import count_by_match_key
 from tieout.schemas import SIDES
 
 _ONE_OF_EACH = "network_rows = 1 AND ledger_rows = 1"
@@ -46,7 +46,7 @@ def compare_match_keys(rows: DataFrame) -> DataFrame:
     """What leaving each field out of the exact key would gain in matches and cost in ambiguous pairs."""
     variants = ("none", *EXACT_KEY)
     # Most exact keys hold a row of each side, so grouping first halves what the six variants multiply.
-    exact_keys = sum_by_match_key(rows.where(MATCHABLE), (*DAY, *EXACT_KEY))
+    exact_keys = count_by_match_key(rows.where(MATCHABLE), (*DAY, *EXACT_KEY))
     groups = (
         exact_keys.withColumn("left_out", F.explode(F.lit(list(variants))))
         .groupBy("left_out", *DAY, *(F.expr(f"if(left_out = '{f}', NULL, {f}) AS {f}") for f in EXACT_KEY))

@@ -11,13 +11,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.feeds import Feeds
 from tieout.functions.keys import EXACT_KEY, RELAXED_KEY, REVERSAL_KEY
 from tieout.functions.money import cents
+from tieout.operators.cascade import match_cascade
 from tieout.operators.frames import stack
 from tieout.operators.groups import Groups, grouping_of, join_by_group
-from tieout.operators.normalize import NET_SHARE
+from tieout.operators.normalize import NET_SHARE, normalize_feeds
 from tieout.schemas import MONEY, ddl
 from tieout.session import runs_in_tasks
+from tieout.settings import DEFAULTS, Settings
 from tieout.sources.partitioned import PartitionedTable
 from tieout.workspace import checkpoint, scratch_table
 
@@ -127,16 +130,20 @@ class OpenItemStore:
         """The rows of the run that ended on ``day``, each with its ``status``."""
         return self._table.read([day]).drop("as_of")
 
-    def advance(self, residual: DataFrame, first_day: date, last_day: date) -> DataFrame:
-        """Carry forward through a range of dates, starting from what the last run before it left open.
+    def advance(self, feeds: Feeds, first_day: date, last_day: date, settings: Settings = DEFAULTS) -> DataFrame:
+        """Match the dates of a range and carry their leftovers forward. Safe to repeat.
 
-        Any dates between the two runs count as days without new rows. Safe to repeat.
+        If the last run before the range ended earlier than the day before it, the dates in between are made up for.
         """
         ends = map(date.fromisoformat, self._table.partitions())
-        pool = residual.select(*_ITEM)
-        if previous := max((end for end in ends if end < first_day), default=None):
-            pool = stack(pool, self.outcome_at(previous).where("status = 'open'").select(*_ITEM))
-            first_day = previous + timedelta(1)
+        first_day = max((end + timedelta(1) for end in ends if end < first_day), default=first_day)
+        rows = normalize_feeds(feeds.between(first_day, last_day), settings)
+        return self.carry(match_cascade(rows, settings.keys), first_day, last_day)
+
+    def carry(self, residual: DataFrame, first_day: date, last_day: date) -> DataFrame:
+        """Carry a range's leftovers forward, along with what the run that ended the day before left open."""
+        still_open = self.outcome_at(first_day - timedelta(1)).where("status = 'open'")
+        pool = stack(residual.select(*_ITEM), still_open.select(*_ITEM))
         outcome = carry_forward_open_items(pool, first_day, last_day, self._carry_days)
-        self._table.replace(outcome.withColumn("as_of", F.lit(last_day)), [last_day])
+        self._table.replace(outcome.withColumn("as_of", F.lit(last_day)), [last_day], grouped=True)
         return self.outcome_at(last_day)

@@ -16,13 +16,13 @@ from tieout.clearing import (
     many_to_many,
     merchants,
     one_to_one,
+    roll_forward,
     taken_back,
     tolerance,
 )
 from tieout.clearing.carry_forward import OpenItemStore
 from tieout.operators.cascade import match_cascade
 from tieout.operators.matcher import Matcher
-from tieout.operators.normalize import normalize_feeds
 from tieout.settings import DEFAULTS, Settings
 from tieout.sources.tables import read_feeds, read_matcher, read_normalized
 from tieout.workspace import checkpoint, scratch_folder
@@ -99,9 +99,17 @@ def group_exception_cases(spark: SparkSession, data_dir: str, settings: Settings
 
 def carry_forward_open_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each leftover row's fate when carried into the next five days. The rows still open are stored."""
+    outcome, _, _ = _carried_through_all_days(spark, data_dir, settings)
+    return outcome.select("side", "row_id", "business_date", "total", "status", "cleared_on")
+
+
+def roll_forward_open_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each side's daily balance of carried rows: what it opened with, gained, cleared, let expire and closed with."""
+    return roll_forward.roll_forward_open_items(*_carried_through_all_days(spark, data_dir, settings))
+
+
+def _carried_through_all_days(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, date, date]:
     feeds = read_feeds(spark, data_dir)
     days = feeds.days() or [date.today()]
     store = OpenItemStore(spark, scratch_folder(spark, "open-items"))
-    residual = match_cascade(normalize_feeds(feeds, settings), settings.keys)
-    outcome = store.advance(residual, days[0], days[-1])
-    return outcome.select("side", "row_id", "business_date", "total", "status", "cleared_on")
+    return store.advance(feeds, days[0], days[-1], settings), days[0], days[-1]

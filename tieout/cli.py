@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.clearing.carry_forward import OpenItemStore
 from tieout.feeds import FeedError, Feeds
-from tieout.operators.cascade import match_cascade
-from tieout.operators.normalize import normalize_feeds
 from tieout.plans.backfill import DEFAULT_DAYS_PER_CHUNK, Backfill
 from tieout.plans.landed import RECONCILED, reconcile_landed_files
 from tieout.plans.publishing import ReportStore, sink_report_bundle
@@ -216,13 +214,11 @@ def _reissue(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _carry(spark: SparkSession, args: argparse.Namespace) -> int:
     """Carry uncleared rows into later days, going on from what the last run left open."""
-    settings, (first_day, last_day) = _settings(args), _day_range(args)
-    feeds = read_feeds(spark, args.data).between(first_day, last_day)
-    days = [day for day in (first_day, *feeds.days(), last_day) if day]
+    feeds, (first_day, last_day) = read_feeds(spark, args.data), _day_range(args)
+    days = [day for day in (first_day, *feeds.between(first_day, last_day).days(), last_day) if day]
     if not days:
         raise FeedError("The feeds have no rows, and no date was given.")
-    residual = match_cascade(normalize_feeds(feeds, settings), settings.keys)
-    outcome = OpenItemStore(spark, args.output).advance(residual, days[0], days[-1])
+    outcome = OpenItemStore(spark, args.output).advance(feeds, days[0], days[-1], _settings(args))
     outcome.groupBy("status", "side").count().orderBy("status", "side").show()
     return EXIT_OK
 

@@ -68,7 +68,10 @@ def learn_match_scorer(
 
 
 def score_pairs(pairs: DataFrame, feeds: Feeds, model_path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add a saved model's ``score`` to any pairs of ``network_row_id`` and ``ledger_row_id``, such as proposals."""
+    """Add a saved model's ``score`` to any pairs of ``network_row_id`` and ``ledger_row_id``, such as proposals.
+
+    Like the reviews, these name a row by its id alone, so the feeds' row ids must be unique over all days.
+    """
     packed = pairs.select(*_PAIR, F.struct("*").alias("given"))
     return with_score(PipelineModel.load(model_path), _compared(packed, feeds, settings)).select("given.*", "score")
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.clearing.tolerance import match_within_tolerance
 from tieout.models import exception_patterns, forecast, late_posting, match_scorer
 from tieout.operators.drawdown import report_drawdown
+from tieout.operators.matcher import Matcher
+from tieout.session import run_together
 from tieout.settings import DEFAULTS, Settings
 from tieout.sources.tables import read_feeds, read_table
 from tieout.workspace import scratch_folder
@@ -17,6 +20,18 @@ def learn_match_scorer(spark: SparkSession, data_dir: str, settings: Settings =
     return match_scorer.learn_match_scorer(reviews, feeds, scratch_folder(spark, "match-scorer"), settings)
 
 
+def score_near_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each proposed near match with the chance that it is one payment, as learned from analysts' verdicts."""
+    reviews, feeds = read_table(spark, data_dir, "match_reviews"), read_feeds(spark, data_dir)
+    model_path = scratch_folder(spark, "match-scorer")
+    proposals, _ = run_together(
+        spark,
+        lambda: match_within_tolerance(Matcher.of(feeds, settings).open_items()),
+        lambda: match_scorer.learn_match_scorer(reviews, feeds, model_path, settings),
+    )
+    return match_scorer.score_pairs(proposals, feeds, model_path, settings)
+
+
 def predict_late_posting(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unmatched settlement with the chance that it clears by itself within three days."""
     return late_posting.predict_late_posting(read_feeds(spark, data_dir), settings)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
@@ -20,13 +20,22 @@ from tieout.operators.groups import join_by_group
 from tieout.schemas import MONEY, SIDES
 
 
+def count_by_match_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key of stacked rows: ``network_rows`` and ``ledger_rows``."""
+    return rows.groupBy(*keys).agg(*_row_counts(SIDES))
+
+
+def _row_counts(sides: Sequence[str]) -> list[Column]:
+    return [F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in sides]
+
+
 def sum_by_match_key(rows: DataFrame, keys: Sequence[str], sides: Sequence[str] = SIDES) -> DataFrame:
     """Per key of stacked rows: ``<side>_rows``, ``<side>_sum`` and ``net``, the first sum minus the second."""
     first, second = sides
     return (
         rows.groupBy(*keys)
         .agg(
-            *(F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in sides),
+            *_row_counts(sides),
             *(sum_money(f"if(side = '{side}', total, NULL)").alias(f"{side}_sum") for side in sides),
         )
         .selectExpr("*", f"CAST({first}_sum - {second}_sum AS {MONEY}) AS net")
@@ -34,8 +43,15 @@ def sum_by_match_key(rows: DataFrame, keys: Sequence[str], sides: Sequence[str]
 
 
 def net_exact_key(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
-    """The exact keys that don't balance within their day."""
-    return filter_unbalanced_keys(sum_by_match_key(rows.where(keys.matchable), (*DAY, *keys.exact)))
+    """The exact keys that don't balance within their day, with the columns of ``sum_by_match_key``."""
+    counted = count_by_match_key(rows.where(keys.matchable), (*DAY, *keys.exact))
+    # The total is part of the key, so the sums follow from the counts without adding up decimals.
+    summed = counted.selectExpr(
+        "*",
+        *(f"CAST({side}_rows * total AS {MONEY}) AS {side}_sum" for side in SIDES),
+        f"CAST((network_rows - ledger_rows) * total AS {MONEY}) AS net",
+    )
+    return filter_unbalanced_keys(summed)
 
 
 def net_relaxed_key(open_keys: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:

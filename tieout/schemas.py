@@ -75,7 +75,8 @@ LEDGER_SOURCE = {
 
 SOURCE = {NETWORK: NETWORK_SOURCE, LEDGER: LEDGER_SOURCE}
 
-# A loaded feed: the source columns, the file's date, and ``row_id``, the file order within that date.
+# A loaded feed: the source columns, the file's date, and ``row_id``, the file order within that date. A
+# reconciliation needs it to be unique within the date, and analyses across days within the whole feed.
 FEED = {side: {"row_id": "bigint", "business_date": "date", **SOURCE[side]} for side in SIDES}
 
 

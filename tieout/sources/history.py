@@ -13,12 +13,16 @@ from tieout.functions.money import sum_money
 from tieout.operators.normalize import stack_sides
 from tieout.schemas import FEED, LEDGER, NETWORK, SIDES, SOURCE_MONEY_SUM
 from tieout.session import run_together
-from tieout.sources.csv_scan import scan_both_sides
+from tieout.sources.csv_scan import CsvScan
 from tieout.sources.landing import Delivery, LandingFolder
+from tieout.sources.layout import FeedFile
 from tieout.sources.partitioned import PartitionedTable
 
 log = logging.getLogger(__name__)
 
+# Analyses across days name a row by its id alone, so the date goes before the row's place in its file.
+_DATED_ROW_ID = "bigint(date_format(business_date, 'yyyyMMdd')) * 100000000000 + row_id"
+
 
 class FeedHistory:
     """Two tables split by business date. ``root`` is laid out as a data folder, so queries can read it."""
@@ -52,14 +56,19 @@ class FeedHistory:
         for delivery in skipped:
             log.warning("Not loaded. %s", delivery.complaint)
 
-        scans = scan_both_sides(landing, [delivery.file for delivery in deliveries if not delivery.fault])
-        writes = [
-            partial(self._tables[side].replace, scan.feed().withColumn("origin", F.lit("landed")), scan.days)
-            for side, scan in zip(SIDES, scans, strict=True)
-        ]
-        run_together(self._spark, *writes, *(partial(scan.quarantine, f"{self._root}/quarantine") for scan in scans))
+        files = [delivery.file for delivery in deliveries if not delivery.fault]
+        run_together(self._spark, *(partial(self._load_side, landing, side, files) for side in SIDES))
         return skipped
 
+    def _load_side(self, landing: LandingFolder, side: str, files: list[FeedFile]) -> None:
+        scan = CsvScan(landing, side, files)
+        rows = scan.feed().withColumns({"row_id": F.expr(_DATED_ROW_ID), "origin": F.lit("landed")})
+        run_together(
+            self._spark,
+            partial(self._tables[side].replace, rows, scan.days, grouped=True),
+            partial(scan.quarantine, f"{self._root}/quarantine"),
+        )
+
     def read(self) -> Feeds:
         return Feeds(self._tables[NETWORK].read(), self._tables[LEDGER].read())
 

@@ -67,13 +67,16 @@ class PartitionedTable:
             .selectExpr(*self.schema)
         )
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the folders that ``rows`` has rows for. A large folder is written by many tasks."""
-        balanced = rows.selectExpr(*self.schema).hint("rebalance", *self.partition_by)
-        writer = self._overwriting(balanced).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).save(self.path)
+    def write(self, rows: DataFrame, *, grouped: bool = False) -> None:
+        """Replace the folders that ``rows`` has rows for. A large folder is written by many tasks.
 
-    def replace(self, rows: DataFrame, partitions: Iterable) -> None:
+        The rows are first shuffled into files of a good size, unless they are ``grouped`` by folder already.
+        """
+        rows = rows.selectExpr(*self.schema)
+        writer = self._overwriting(rows if grouped else rows.hint("rebalance", *self.partition_by))
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).save(self.path)
+
+    def replace(self, rows: DataFrame, partitions: Iterable, *, grouped: bool = False) -> None:
         """Make ``rows`` the whole content of these values of the first partition column.
 
         Unlike ``write``, this leaves a file without rows in each of their folders that no row belongs in. That
@@ -81,7 +84,7 @@ class PartitionedTable:
         """
         values = [str(value) for value in partitions]
         earlier_files = [file for folder in self._folders(values) for file in self._file_per_leaf(folder)]
-        self.write(rows)
+        self.write(rows, grouped=grouped)
         without_rows = [file.rpartition("/")[0] for file in earlier_files if self._files.exists(file)]
         if len(self.partition_by) == 1:
             without_rows += map(self._folder, set(values) - set(self.partitions()))

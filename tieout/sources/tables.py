@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.feeds import Feeds
+from tieout.feeds import FeedError, Feeds
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import normalize_feeds
 from tieout.session import run_together
@@ -15,8 +16,13 @@ from tieout.sources.filesystem import FileSystem
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of the folder. Raises a ``FeedError`` if it isn't there or nothing was ever written to it."""
+    try:
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FeedError(f"The data folder {data_dir} has no table {name}.parquet.") from error
+        raise
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
