@@ -8,7 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import csv_lines, day, land, make_feeds, posting, settlement, write_tables
+from tests.builders import csv_lines, day, land, make_feeds, posting, settlement, tangled_tables, write_tables
 from tests.expected import defined, tally
 from tieout import FeedError, ReportStore, Settings, cli, reconcile, reconcile_each_bank, reconcile_landed_files
 from tieout.operators.drawdown import bank_drawdown
@@ -17,6 +17,7 @@ from tieout.plans.backfill import Backfill
 from tieout.plans.publishing import DrawdownFiles, sink_drawdown_csv, sink_report_bundle
 from tieout.schemas import OVERPOSTS_REPORT, REPORTS
 from tieout.sources.partitioned import FILE_FORMATS
+from tieout.sources.tables import read_feeds
 from tieout.workspace import CHECKPOINT_SETTING, shared_folder
 
 # The SQL definitions need ids that are unique over all days, so those of the reissues are shifted.
@@ -227,6 +228,21 @@ def test_command_line_names_a_missing_table(spark, tmp_path, capsys):
     assert "has no table ledger_feed.parquet" in capsys.readouterr().err
 
 
+def test_a_finished_match_needs_nothing_that_an_executor_held(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **tangled_tables(seed=3, payments=100))
+    expected = tally(defined("daily_controls", data_dir))
+    result = reconcile(read_feeds(spark, data_dir))
+
+    # Lose all shuffle output and cached blocks, and empty the feeds so that nothing can be computed from them again.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    write_tables(tmp_path / "data")
+
+    assert tally(sink_report_bundle(result, str(tmp_path / "reports")).recount()) == expected
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in shared_folder(spark)
 

@@ -112,9 +112,13 @@ def test_lines_are_taken_as_written_or_quarantined(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("generated_code", ["true", "false"])
-def test_file_order_survives_splits_parts_and_windows_line_ends(spark, tmp_path, set_conf, generated_code):
-    set_conf("spark.sql.codegen.wholeStage", generated_code)
+@pytest.mark.parametrize("plan", ["usual", "without generated code", "without broadcasts"])
+def test_file_order_survives_splits_parts_and_windows_line_ends(spark, tmp_path, set_conf, monkeypatch, plan):
+    if plan == "without generated code":
+        set_conf("spark.sql.codegen.wholeStage", "false")
+    if plan == "without broadcasts":
+        set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+        monkeypatch.setattr("tieout.operators.frames.BROADCAST_ROWS", 0)
     set_conf("spark.sql.files.maxPartitionBytes", 5000)
     postings = [posting("#ERR" if number % 7 == 0 else number, interchange=number) for number in range(1, 601)]
     header, *lines = csv_lines("ledger", postings, ["", *LEDGER_SOURCE])

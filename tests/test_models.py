@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import UTC, datetime
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -15,6 +16,7 @@ from tieout import read_feeds
 from tieout.models import queries
 from tieout.models.exception_patterns import TRAITS, cluster_exception_patterns
 from tieout.models.forecast import forecast_drawdown
+from tieout.models.late_posting import predict_late_posting
 from tieout.models.match_scorer import learn_match_scorer, score_pairs
 from tieout.operators.drawdown import report_drawdown
 from tieout.schemas import SIDES
@@ -70,7 +72,9 @@ def test_match_scorer_takes_the_latest_verdict_and_needs_no_training_rows(spark,
     assert tally(scored) == {(1, 1, "test", True, 0.5): 1}
 
 
-def test_near_matches_are_scored_as_analysts_judged_their_like(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few", "many"])
+def test_near_matches_are_scored_like_the_pairs_that_analysts_decided(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tieout.models.match_scorer.BROADCAST_ROWS", broadcast_rows)
     network, ledger, reviews = [settlement(9, card=None, business_date=day(20), row_id=-1)], [], []
     for number in range(60):
         is_match, card = number % 2 == 0, f"{number:04}"
@@ -96,6 +100,32 @@ def test_late_posting_model_beats_the_clock_alone(spark, large_dir):
     assert area_under_roc(held_out.score, held_out.cleared) > area_under_roc(clocks, held_out.cleared)
 
 
+def test_late_posting_model_finds_a_cut_off_time(spark):
+    network, ledger = [], []
+    for offset, hour in product(range(20), range(24)):
+        payment = {"card": f"{offset:02}{hour:02}", "clock": f"{hour:02}:30:00"}
+        network.append(settlement(5, business_date=day(offset), **payment))
+        if hour >= 18:
+            ledger.append(posting(-5, business_date=day(offset + 1), **payment))
+    network += [settlement(5, None, "junk", business_date=day(offset)) for offset in (0, 15, 15, 20)]
+    scored = predict_late_posting(make_feeds(spark, network, ledger)).toPandas()
+    assert len(scored) == len(network) and scored.score.between(0, 1).all()
+    held_out = scored[scored.fold == "test"]
+    assert area_under_roc(held_out.score, held_out.cleared) == 1
+
+
+def test_forecast_follows_the_week_and_ignores_one_huge_payment(spark):
+    week = (100, 100, 100, 100, 100, 20, 0)
+    network = [
+        settlement(size * week[offset % 7], program=f"Program {size}", business_date=day(offset))
+        for size, offset in product(range(1, 31), range(27))
+    ]
+    odd = [settlement(9_000, program="Program 1"), settlement(None, program="Idle"), settlement(7, program=None)]
+    forecast = rows_of(forecast_drawdown(report_drawdown(make_feeds(spark, network + odd))))
+    assert len(forecast) == 31 * 7
+    assert all(row["forecast"] == pytest.approx(float(row["actual"]), rel=0.05) for row in forecast)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_forecast_beats_repeating_last_week(spark, request, folder):
     week = queries.forecast_drawdown(spark, request.getfixturevalue(folder))

@@ -34,7 +34,7 @@ def match_many_to_many(open_items: DataFrame) -> DataFrame:
     A group is named after its first row by ``group_side`` and ``group_row_id``. A settlement and a posting
     of equal total form a group of their own, and a card's other cleared rows form one together. Of rows
     with the same amount the oldest clear first. The problem is subset sum, so for a card with very many
-    different amounts the search may fall short; ``proven_best`` says that it can't have.
+    different amounts the search may fall short. ``proven_best`` is true where it certainly didn't.
     """
     items = checkpoint(
         open_items.where("last_four IS NOT NULL").select(

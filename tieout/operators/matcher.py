@@ -77,7 +77,8 @@ class Matcher:
     def merchant_pass(self, census: DataFrame, weight: str = "halves") -> DataFrame:
         """The rows of a checkpointed base amount pass that have a partner, with a new census by merchant.
 
-        Each row counts ``weight`` times in it. The earlier census moves into the struct ``by_base_amount``.
+        Adds ``halves``, how many times a row enters this pass; by default that is also its ``weight`` in the
+        new census. The earlier census moves into the struct ``by_base_amount``.
         """
         counts = ", ".join(CENSUS_COLUMNS)
         # Settlements have no posting id; _own_id keeps each in a group of its own among the postings.

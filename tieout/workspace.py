@@ -58,10 +58,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that each later reader pays only for the columns it needs.
 
-    The table lasts until the application ends.
-
     Loops must use this. A checkpoint inherits the optimizer's size estimate, which every self-join squares,
     and after a dozen iterations planning would stall on a number with millions of digits.
+
+    The table gets a new folder of its own, and only that folder is removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
