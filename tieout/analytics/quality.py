@@ -15,6 +15,7 @@ from tieout.operators.groups import grouping_of
 from tieout.operators.normalize import ledger_matching_form, network_matching_form, stack_sides
 from tieout.schemas import NETWORK_SOURCE
 from tieout.settings import DEFAULTS, Settings
+from tieout.workspace import checkpoint
 
 
 def validate_feed_rows(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,27 +57,19 @@ def cross_day_duplicates(feeds: Feeds) -> DataFrame:
     Postings are the same item if they share a posting id, and settlements if all their source columns are
     equal. A SHA-256 digest stands in for those columns, so that only narrow rows are shuffled.
     """
-    source = ", ".join(NETWORK_SOURCE)
-    items = stack_sides(
-        feeds.network.selectExpr(
-            "row_id",
-            "business_date",
-            "amount",
-            f"xxhash64({source}) AS item_hash",
-            f"unhex(sha2(to_json(array({', '.join(f'string({name})' for name in NETWORK_SOURCE)})), 256)) AS item",
-        ),
-        feeds.ledger.where("tranlog_id IS NOT NULL").selectExpr(
-            "row_id",
-            "business_date",
-            "total AS amount",
-            "xxhash64(tranlog_id) AS item_hash",
-            "binary(tranlog_id) AS item",
-        ),
+    source = ", ".join(f"string({name})" for name in NETWORK_SOURCE)
+    digest = f"unhex(sha2(to_json(array({source})), 256))"
+    postings = feeds.ledger.where("tranlog_id IS NOT NULL")
+    items = checkpoint(
+        stack_sides(
+            feeds.network.selectExpr("row_id", "business_date", "amount", f"{digest} AS item"),
+            postings.selectExpr("row_id", "business_date", "total AS amount", "binary(tranlog_id) AS item"),
+        )
     )
     return (
-        grouping_of(items, ("side", "item_hash"))
+        grouping_of(items, ("side", "item"))
         .rescanning()
-        .attach(items, "item", original="min(struct(business_date, row_id))")
+        .attach(items, original="min(struct(business_date, row_id))")
         .where("business_date > original.business_date")
         .selectExpr(
             "side",

@@ -55,20 +55,28 @@ class _Windowed:
         return rows.withColumn(name, F.row_number().over(in_order).cast("bigint"))
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Spread:
     keys: tuple[str, ...]
+    just_shuffled: bool = False
 
     def attach(self, rows: DataFrame, *finer: str, **aggregates: str) -> DataFrame:
-        keys = (*self.keys, *finer)
+        rows, keys = self._rereadable(rows), (*self.keys, *finer)
         # A placeholder key is huge, but its subgroups are usually as small as any other.
         if finer and not (subgroups := grouping_of(rows, keys)).hot_buckets:
-            return checkpoint(subgroups.attach(rows, **aggregates))
+            self.just_shuffled = True
+            return subgroups.attach(rows, **aggregates)
         totals = rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
         return spread_join(rows, checkpoint(totals), keys)
 
     def number(self, rows: DataFrame, *finer: str, order: Sequence[str], name: str) -> DataFrame:
-        return scratch_table(running_sum(rows, (*self.keys, *finer), order, "1", name))
+        return scratch_table(running_sum(self._rereadable(rows), (*self.keys, *finer), order, "1", name))
+
+    def _rereadable(self, rows: DataFrame) -> DataFrame:
+        """Store the last answer if it took a shuffle. Waiting until now lets the step filter it first."""
+        if self.just_shuffled:
+            rows, self.just_shuffled = checkpoint(rows), False
+        return rows
 
 
 @dataclass(frozen=True)
