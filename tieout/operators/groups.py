@@ -147,13 +147,16 @@ def grouping_of(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Grou
     return measure_groups(rows, keys, weight=weight)[0]
 
 
-def join_by_group(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_by_group(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", measured_on: DataFrame | None = None
+) -> DataFrame:
     """``join_on`` for detail rows with possibly hot keys, and a ``lookup`` with few rows per key.
 
     Adaptive execution judges skew by compressed bytes and can overlook a group of copies, so this counts
-    rows. They are read more than once and should come from a table or a checkpoint.
+    rows. They are read more than once and should come from a table or a checkpoint, unless the same keys
+    can be ``measured_on`` one.
     """
-    grouping = grouping_of(rows, keys)
+    grouping = grouping_of(rows if measured_on is None else measured_on, keys)
     if not grouping.hot_buckets:
         return join_on(rows, lookup, keys, how)
     (calm, hot), (calm_lookup, hot_lookup) = grouping.split(rows), grouping.split(checkpoint(lookup))
