@@ -6,14 +6,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.exact_dedup import find_exact_duplicates
+from tieout.llm.licenses import scan_licenses
+from tieout.llm.mixing import Recipe, select_mix
+from tieout.llm.near_dedup import find_near_duplicates
 from tieout.llm.packing import cut_pieces
 from tieout.llm.personal_data import BASE_KINDS, find_personal_data
 from tieout.llm.quality import QualityModel, fit_quality_model, score_quality
 from tieout.llm.tokenizing import Vocabulary
+from tieout.llm.top_k import quantize, search_top_k
 from tieout.sources.tables import read_table, read_tables
 
 VOCABULARY = Vocabulary("word_bpe_49k.json", ignores_spacing=True)
 END_ID = 2
+PAD_ID = 0
+
+_SOURCE_NUMBERS = {"web": range(8), "books": range(8, 12), "reference": range(12, 16), "forums": range(16, 20)}
+RECIPE = Recipe(
+    domain_of={f"src{number}": domain for domain, numbers in _SOURCE_NUMBERS.items() for number in numbers},
+    domains={"web": 8, "books": 5, "reference": 4, "forums": 3},
+    languages={"en": 11, "de": 3, "fr": 3, "es": 3},
+    corpus_share=0.8,
+    max_epochs=2,
+)
+
+_EMBEDDING_SCALE = 64
+_QUERY_EVERY = 20
+_NEIGHBOURS = 20
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +74,24 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_pieces(read_table(spark, data_dir, "documents"), VOCABULARY, END_ID).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id in its group of near duplicates."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of the training mix, once for each epoch that they appear in."""
+    return select_mix(read_table(spark, data_dir, "documents"), VOCABULARY, RECIPE)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the highest quantized inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), _EMBEDDING_SCALE)
+    return search_top_k(vectors.where(f"vec_id % {_QUERY_EVERY} = 0"), vectors, _NEIGHBOURS)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, with the span and coverage of every notice."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
