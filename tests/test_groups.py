@@ -34,12 +34,26 @@ def largest_task_share(rows) -> float:
 def test_only_the_hot_key_is_set_apart(skewed):
     calm, hot = grouping_of(skewed, ["key"]).split(skewed)
     assert calm.where("key IS NULL").isEmpty()
-    assert 10_000 <= hot.count() < 10_020
+    assert hot.count() == 10_000
 
 
 def test_a_large_even_table_has_no_hot_bucket(spark, set_conf):
     set_conf(MAX_GROUP_ROWS_SETTING, 200)
-    assert grouping_of(spark.range(4_000_000), ["id"]).hot_buckets == ()
+    assert grouping_of(spark.range(4_000_000), ["id"]).is_hot is None
+
+
+@pytest.mark.parametrize("planted", [0, 1])
+def test_buckets_that_are_full_by_chance_set_no_row_apart(spark, planted):
+    groups = spark.range(2_000_000).selectExpr("id", f"if(id < {planted}, 50000000, 20000) AS rows")
+    _, hot = grouping_of(groups, ["id"], weight="rows").split(groups)
+    assert (hot and tally(hot, "id")) == ({(0,): 1} if planted else None)
+
+
+def test_very_many_hot_keys_are_all_set_apart(spark, monkeypatch):
+    monkeypatch.setattr("tieout.operators.groups._BUCKETS", 256)
+    groups = spark.range(1000).selectExpr("id", "if(id < 120, 1000000, 1) AS rows")
+    calm, _ = grouping_of(groups, ["id"], weight="rows").split(groups)
+    assert set(tally(calm, "rows")) == {(1,)} and 800 < calm.count() < 880
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "salted"])
@@ -115,6 +129,12 @@ def test_repeat_rows(spark):
     assert tally(repeated) == {(count,): count for count in counts[1:]}
 
 
+def test_connected_components_around_hot_nodes(spark, hot_groups):
+    edges = [(hub, spoke) for hub in (50, 500) for spoke in range(hub - 40, hub + 40)] + [(89, 539)]
+    roots = connected_components(small_frame(spark, edges, "a int, b int"), "a", "b")
+    assert dict(roots.collect()) == dict.fromkeys((*range(11, 90), *range(460, 540)), 10)
+
+
 def test_connected_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(2).sample(range(100), 100) + list(range(100, 10_000))
     edges = [*zip(chain, chain[1:], strict=False), *((-1, leaf) for leaf in range(-20, -1)), (-90, -90)]

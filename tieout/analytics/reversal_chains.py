@@ -46,18 +46,18 @@ def _follow_to_the_end(chains: DataFrame) -> DataFrame:
     """Let each chain jump to its target's target, so that a chain of n steps takes log n joins.
 
     As long as any finite chain is unfinished, the shortest one finishes in the next jump. When none does,
-    only loops are left.
+    only loops are left. A finished chain is still looked up, but never written again.
     """
-    unfinished = None
+    finished, unfinished = [], None
     while True:
         chains = scratch_table(chains)
-        before, unfinished = unfinished, chains.where("status = 'loop'").count()
+        onward = stack(chains, *finished)
+        finished.append(chains.where("status <> 'loop'"))
+        chains = chains.where("status = 'loop'")
+        before, unfinished = unfinished, chains.count()
         if unfinished in (0, before):
-            return chains
-        onward = chains.selectExpr("tranlog_id AS target", "struct(target, depth, status, root_total) AS onward")
-        chains = join_by_group(chains, onward, ["target"], "left").selectExpr(
-            *_OWN,
-            "depth + coalesce(onward.depth, 0) AS depth",
-            *(f"coalesce(onward.{name}, {name}) AS {name}" for name in ("target", "status")),
-            "if(onward IS NULL, root_total, onward.root_total) AS root_total",
+            return onward
+        onward = onward.selectExpr("tranlog_id AS target", "struct(target, depth, status, root_total) AS onward")
+        chains = join_by_group(chains, onward, ["target"]).selectExpr(
+            *_OWN, "depth + onward.depth AS depth", "onward.target", "onward.status", "onward.root_total"
         )

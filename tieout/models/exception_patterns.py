@@ -17,6 +17,7 @@ from tieout.feeds import Feeds
 from tieout.functions.dates import clock_seconds
 from tieout.functions.money import sum_money
 from tieout.operators.frames import join_on
+from tieout.operators.groups import join_by_group
 from tieout.operators.matcher import Matcher
 from tieout.session import run_together
 from tieout.settings import DEFAULTS, Settings
@@ -56,7 +57,7 @@ def cluster_exception_patterns(
         f"traits = 0 OR (matching_exceptions >= {min_exceptions} AND lift > 1 AND evidence >= {min_evidence})"
     )
     return (
-        join_on(candidates, patterns.drop("traits"), ["report", "side", "pattern"])
+        join_by_group(candidates, patterns.drop("traits"), ["report", "side", "pattern"])
         .groupBy("report", "profile", "exception_rows", "gross")
         .agg(F.expr("max(struct(evidence, traits, pattern, lift)) AS best"))
         .groupBy("report", "best")
@@ -108,9 +109,10 @@ def _weigh(exceptions: DataFrame, traffic: DataFrame) -> DataFrame:
             ["side", "pattern"],
         )
     )
+    # This has one row for each of the three reports.
     usual = counts.where("traits = 0").selectExpr("report", "matching_exceptions / matching_rows AS usual_rate")
     return (
-        join_on(counts, usual, ["report"])
+        join_on(counts, F.broadcast(usual), ["report"])
         .selectExpr("*", "matching_rows * usual_rate AS expected")
         .selectExpr("*", "round(matching_exceptions / expected, 4) AS lift", f"round({_EVIDENCE}, 4) AS evidence")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.frames import join_on
+from tieout.operators.groups import Grouping, measure_groups
 from tieout.workspace import scratch_table
 
 
@@ -21,22 +21,23 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         edges = scratch_table(edges.distinct())
         if _only_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        by_root, by_node = measure_groups(edges, ["root"], ["node"])
+        edges = _small_star(_large_star(edges, by_root), by_node)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, by_root: Grouping) -> DataFrame:
     """Move the lower end of each edge to that end's own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return join_on(edges, onward, ["root"], "left").selectExpr("node", "coalesce(least, root) AS root")
+    return by_root.join(edges, onward, "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, by_node: Grouping) -> DataFrame:
     """Keep each node's edge to its least neighbour, and tie its other lower neighbours to that one."""
-    return join_on(edges, _least_neighbours(edges), ["node"]).selectExpr(
+    return by_node.join(edges, _least_neighbours(edges)).selectExpr(
         "if(root = least, node, root) AS node", "least AS root"
     )
 

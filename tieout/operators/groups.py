@@ -3,9 +3,10 @@
 A window is the cheapest way to tell each row about its group: one shuffle, however many questions are
 asked. But it brings a whole group to one task, and a placeholder trace number or a line sent a million
 times makes a group that no task can hold. So ``measure_groups`` first counts rows per hash bucket of the
-key, which shuffles nothing but the counters. Rows of ordinary buckets then take the window. Rows of
-overfull buckets stay spread out: they are pre-aggregated, and get their totals by broadcast if those are
-small, else by a salted join. A step is written once, against ``Groups``, and gives the same rows either way.
+key, which shuffles nothing but the counters, and then counts the keys of any bucket that stands out. Rows
+of ordinary keys take the window. Rows of hot keys stay spread out: they are pre-aggregated, and get their
+totals by broadcast if those are small, else by a salted join. A step is written once, against ``Groups``,
+and gives the same rows either way.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.frames import fits_broadcast, join_on, spread_join
@@ -24,6 +25,8 @@ MAX_GROUP_ROWS_SETTING = "spark.tieout.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 100_000
 
 _BUCKETS = 16_384
+# A bucket with more hot keys is set apart whole, which bounds the list of them.
+_HOT_KEYS_PER_BUCKET = 2
 # Cutting a 64-bit id at these bits bounds every window of a running sum, however sparse the ids are.
 _ID_SHIFTS = (40, 16)
 
@@ -63,7 +66,7 @@ class _Spread:
     def attach(self, rows: DataFrame, *finer: str, **aggregates: str) -> DataFrame:
         rows, keys = self._rereadable(rows), (*self.keys, *finer)
         # A placeholder key is huge, but its subgroups are usually as small as any other.
-        if finer and not (subgroups := grouping_of(rows, keys)).hot_buckets:
+        if finer and not (subgroups := grouping_of(rows, keys)).is_hot:
             self.just_shuffled = True
             return subgroups.attach(rows, **aggregates)
         totals = rows.groupBy(*keys).agg(*(F.expr(f"{value} AS {name}") for name, value in aggregates.items()))
@@ -81,14 +84,14 @@ class _Spread:
 
 @dataclass(frozen=True)
 class Grouping:
-    """A key together with the hash buckets in which it has a group too large for one task.
+    """A key, with the SQL condition ``is_hot`` for its groups that are too large for one task, if it has any.
 
-    It holds for the rows it was measured on and for any subset of them. With hot buckets a step's input is
+    It holds for the rows it was measured on and for any subset of them. With hot groups a step's input is
     needed twice, so it is checkpointed, unless ``rescan`` says that reading it again is cheaper.
     """
 
     keys: tuple[str, ...]
-    hot_buckets: tuple[int, ...]
+    is_hot: str | None = None
     rescan: bool = False
 
     def rescanning(self) -> Grouping:
@@ -96,15 +99,21 @@ class Grouping:
         return replace(self, rescan=True)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The rows whose groups each fit in a task, and the rest, or None if there is no hot bucket."""
-        if not self.hot_buckets:
+        """The rows whose groups each fit in a task, and the rest, or None if no group is hot."""
+        if not self.is_hot:
             return rows, None
-        is_hot = F.expr(f"{_bucket(self.keys)} IN ({', '.join(map(str, self.hot_buckets))})")
-        return rows.where(~is_hot), rows.where(is_hot)
+        return rows.where(f"NOT ({self.is_hot})"), rows.where(self.is_hot)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """``join_on`` this key, for a ``lookup`` with few rows per key. A hot key's rows stay spread out."""
+        if not self.is_hot:
+            return join_on(rows, lookup, self.keys, how)
+        (calm, hot), (calm_lookup, hot_lookup) = self.split(rows), self.split(checkpoint(lookup))
+        return join_on(calm, calm_lookup, self.keys, how).unionByName(spread_join(hot, hot_lookup, self.keys, how))
 
     def apply(self, rows: DataFrame, step: Callable[[DataFrame, Groups], DataFrame]) -> DataFrame:
         """Run a step that treats each group on its own."""
-        calm, hot = self.split(checkpoint(rows) if self.hot_buckets and not self.rescan else rows)
+        calm, hot = self.split(checkpoint(rows) if self.is_hot and not self.rescan else rows)
         # With the hash leading the sort key, nearly all comparisons are settled by one long.
         gathered = calm.withColumn("_group", F.xxhash64(*self.keys)).repartition("_group")
         result = step(gathered, _Windowed(("_group", *self.keys))).drop("_group")
@@ -122,24 +131,29 @@ class Grouping:
 
 
 def measure_groups(rows: DataFrame, *key_lists: Sequence[str], weight: str = "1") -> list[Grouping]:
-    """Find the hot buckets of each key in a single pass over ``rows``. This runs a Spark job.
+    """Find the hot groups of each key. This reads ``rows`` once, and again if any bucket stands out.
 
     ``weight`` is a SQL expression for how many rows a row stands for. The session setting
     ``spark.tieout.maxGroupRows`` says how large a group may be before it is spread out.
     """
-    allowance = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))) // 2
-    buckets = ", ".join(_bucket(keys) for keys in key_lists)
-    crowded = (
-        rows.selectExpr(f"posexplode(array({buckets})) AS (key_no, bucket)", f"{weight} AS weight")
-        .groupBy("key_no", "bucket")
-        .agg(F.sum("weight").alias("size"))
-        .where(f"size > {allowance}")
-        .collect()
-    )
-    return [
-        Grouping(tuple(keys), _overfull({b.bucket: b.size for b in crowded if b.key_no == key_no}, allowance))
-        for key_no, keys in enumerate(key_lists)
-    ]
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+    hashed = rows.selectExpr(
+        f"posexplode(array({', '.join(map(_hash, key_lists))})) AS (key_no, hash)", f"{weight} AS weight"
+    ).selectExpr("*", f"key_no * {_BUCKETS} + pmod(hash, {_BUCKETS}) AS bucket")
+    size = F.sum("weight").alias("size")
+
+    def per_key(buckets: DataFrame) -> list[list[Row]]:
+        found = buckets.collect()
+        return [[row for row in found if row.bucket // _BUCKETS == key_no] for key_no in range(len(key_lists))]
+
+    crowded = per_key(hashed.groupBy("bucket").agg(size).where(f"size > {limit // 2}"))
+    suspects = [bucket for sizes in crowded for bucket in _overfull(dict(sizes), limit // 2)]
+    if not suspects:
+        return [Grouping(tuple(keys)) for keys in key_lists]
+    # In a very large table chance alone overfills many buckets, so only the keys' own sizes can tell.
+    hot_keys = hashed.where(_among("bucket", suspects)).groupBy("bucket", "hash").agg(size).where(f"size > {limit}")
+    hot = per_key(hot_keys.groupBy("bucket").agg(F.slice(F.collect_list("hash"), 1, _HOT_KEYS_PER_BUCKET + 1)))
+    return [Grouping(tuple(keys), _is_hot(keys, dict(found))) for keys, found in zip(key_lists, hot, strict=True)]
 
 
 def grouping_of(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Grouping:
@@ -147,24 +161,36 @@ def grouping_of(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Grou
     return measure_groups(rows, keys, weight=weight)[0]
 
 
-def join_by_group(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", measured_on: DataFrame | None = None
-) -> DataFrame:
+def join_by_group(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """``join_on`` for detail rows with possibly hot keys, and a ``lookup`` with few rows per key.
 
     Adaptive execution judges skew by compressed bytes and can overlook a group of copies, so this counts
-    rows. They are read more than once and should come from a table or a checkpoint, unless the same keys
-    can be ``measured_on`` one.
+    rows. They are read more than once and should come from a table or a checkpoint.
     """
-    grouping = grouping_of(rows if measured_on is None else measured_on, keys)
-    if not grouping.hot_buckets:
-        return join_on(rows, lookup, keys, how)
-    (calm, hot), (calm_lookup, hot_lookup) = grouping.split(rows), grouping.split(checkpoint(lookup))
-    return join_on(calm, calm_lookup, keys, how).unionByName(spread_join(hot, hot_lookup, keys, how))
+    return grouping_of(rows, keys).join(rows, lookup, how)
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_by_group``, unless the stored ``lookup`` measures small enough to broadcast. Then no row moves."""
+    if fits_broadcast(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    return join_by_group(rows, lookup, keys, how)
+
+
+def _hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _among(expression: str, values: Sequence[int]) -> str:
+    return f"{expression} IN ({', '.join(f'{value}L' for value in sorted(values))})" if values else "false"
 
 
-def _bucket(keys: Sequence[str]) -> str:
-    return f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
+def _is_hot(keys: Sequence[str], hot_hashes: dict[int, list[int]]) -> str | None:
+    if not hot_hashes:
+        return None
+    named = [value for hashes in hot_hashes.values() if len(hashes) <= _HOT_KEYS_PER_BUCKET for value in hashes]
+    whole = [bucket % _BUCKETS for bucket, hashes in hot_hashes.items() if len(hashes) > _HOT_KEYS_PER_BUCKET]
+    return " OR ".join((_among(_hash(keys), named), _among(f"pmod({_hash(keys)}, {_BUCKETS})", whole)))
 
 
 def _overfull(crowded: dict[int, int], allowance: int) -> tuple[int, ...]:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.keys import MATCHABLE, exact_key_hash
-from tieout.operators.frames import broadcast_if_few
+from tieout.operators import frames
+from tieout.operators.groups import join_by_group
 
 _WORDS = range(8)
 _BITS_PER_KEY = 24
@@ -47,12 +48,12 @@ class PostedFilter:
     def never_posted(self, settlements: DataFrame) -> DataFrame:
         """The normalized network rows whose exact key is certainly not in the ledger, on any date."""
         all_set = " AND ".join(f"(word_{word} & bit_{word}) <> 0" for word in _WORDS)
-        return (
-            _with_bits(settlements.where(MATCHABLE), self.block_count)
-            .join(broadcast_if_few(self.blocks, self.block_count), "block", "left")
-            .where(f"NOT coalesce({all_set}, false)")
-            .select(*settlements.columns)
-        )
+        probes = _with_bits(settlements.where(MATCHABLE), self.block_count)
+        if self.block_count <= frames.BROADCAST_ROWS:
+            probed = probes.join(F.broadcast(self.blocks), "block", "left")
+        else:
+            probed = join_by_group(probes, self.blocks, ["block"], "left")
+        return probed.where(f"NOT coalesce({all_set}, false)").select(*settlements.columns)
 
 
 def _with_bits(rows: DataFrame, block_count: int) -> DataFrame:
