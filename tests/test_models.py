@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from itertools import product
 
 import pandas as pd
@@ -15,7 +15,7 @@ from tests.expected import defined, rows_of, tally
 from tieout import read_feeds
 from tieout.models import queries
 from tieout.models.exception_patterns import TRAITS, cluster_exception_patterns
-from tieout.models.forecast import forecast_drawdown
+from tieout.models.forecast import forecast_drawdown, forecast_week
 from tieout.models.late_posting import predict_late_posting
 from tieout.models.match_scorer import learn_match_scorer, score_pairs
 from tieout.operators.drawdown import report_drawdown
@@ -75,7 +75,8 @@ def test_match_scorer_takes_the_latest_verdict_and_needs_no_training_rows(spark,
 @pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["few", "many"])
 def test_near_matches_are_scored_like_the_pairs_that_analysts_decided(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr("tieout.models.match_scorer.BROADCAST_ROWS", broadcast_rows)
-    network, ledger, reviews = [settlement(9, card=None, business_date=day(20), row_id=-1)], [], []
+    # All rows are of one day, so a model that held the last week out would learn nothing.
+    network, ledger, reviews = [], [], []
     for number in range(60):
         is_match, card = number % 2 == 0, f"{number:04}"
         network.append(settlement(5, card, row_id=number, caname=None if number % 3 else "SHOP"))
@@ -126,6 +127,15 @@ def test_forecast_follows_the_week_and_ignores_one_huge_payment(spark):
     assert all(row["forecast"] == pytest.approx(float(row["actual"]), rel=0.05) for row in forecast)
 
 
+def test_forecast_learns_from_all_earlier_weeks(spark):
+    recent = [settlement(100, business_date=day(-ago)) for ago in range(1, 29)]
+    older = [settlement(300, business_date=day(-ago)) for ago in range(29, 300)]
+    placeholder = [settlement(1, business_date=date.min)]
+    for history, level in ((recent, 100), (recent + older + placeholder, 300)):
+        week = rows_of(forecast_week(report_drawdown(make_feeds(spark, history)), day(0)))
+        assert [row["forecast"] for row in week] == pytest.approx([level] * 7, rel=0.01)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_forecast_beats_repeating_last_week(spark, request, folder):
     week = queries.forecast_drawdown(spark, request.getfixturevalue(folder))

@@ -2,14 +2,15 @@
 
 A forecast is the program's level times a factor for the weekday. The weekly pattern is pooled over all
 programs, since one program has only a few examples of each weekday. The level is a median, which a single
-huge payment doesn't move and which keeps the absolute error least.
+huge payment doesn't move and which keeps the absolute error least. All earlier dates count, each week a
+little less than the week after it.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.money import sum_money
@@ -17,29 +18,24 @@ from tieout.operators.frames import stack
 from tieout.workspace import checkpoint
 
 _WEEK = 7
-_HISTORY_WEEKS = 4
 
 
-def forecast_week(drawdown: DataFrame, first_day: date) -> DataFrame:
+def forecast_week(drawdown: DataFrame, first_day: date, half_life_weeks: float = 8) -> DataFrame:
     """A ``forecast`` for each of seven days from ``first_day`` and each program that the report has before it."""
-    earlier = drawdown.select(
-        "program", F.datediff(F.lit(first_day), "business_date").alias("days_ago"), "network_total"
-    ).where("days_ago > 0")
-    # A program's quiet days count as 0, from its first day on.
-    calendar = (
-        earlier.groupBy("program")
-        .agg(F.expr(f"least(max(days_ago), {_HISTORY_WEEKS * _WEEK}) AS days"))
-        .selectExpr("program", "explode(sequence(1, days)) AS days_ago")
-    )
-    history = checkpoint(
-        calendar.join(earlier, ["program", "days_ago"], "left").selectExpr(
-            "program", f"pmod(-days_ago, {_WEEK}) AS weekday", "double(coalesce(network_total, 0)) AS amount"
-        )
-    )
+    history = checkpoint(_weighted_history(drawdown, first_day, 0.5 ** (1 / half_life_weeks)))
     factors = _weekday_factors(history)
+    program = Window.partitionBy("program")
+    share_up_to = F.sum("weight").over(program.orderBy("level")) / F.sum("weight").over(program)
+    levels = (
+        history.withColumn("level", F.try_divide("amount", F.get(F.lit(factors), "weekday")))
+        .where("level IS NOT NULL")
+        .withColumn("share_up_to", F.round(share_up_to, 9))
+        .where("share_up_to >= 0.5")
+    )
     return (
-        history.groupBy("program")
-        .agg(F.median(F.try_divide("amount", F.get(F.lit(factors), "weekday"))).alias("level"))
+        stack(levels, history)
+        .groupBy("program")
+        .agg(F.min("level").alias("level"))
         .select("program", "level", F.posexplode(F.lit(factors)).alias("weekday", "factor"))
         .select(
             F.date_add(F.lit(first_day), "weekday").alias("business_date"),
@@ -49,13 +45,38 @@ def forecast_week(drawdown: DataFrame, first_day: date) -> DataFrame:
     )
 
 
+def _weighted_history(drawdown: DataFrame, first_day: date, decay: float) -> DataFrame:
+    """Each program's amounts per weekday, with the ``weight`` of the dates that had them.
+
+    A program's quiet days count as 0, from its first day on. They aren't listed: their weight is what the days
+    with a row leave of a geometric series.
+    """
+    earlier = (
+        drawdown.select("program", F.datediff(F.lit(first_day), "business_date").alias("days_ago"), "network_total")
+        .where("days_ago > 0")
+        .selectExpr("*", f"pmod(-days_ago, {_WEEK}) AS weekday", f"pow({decay}D, (days_ago - 1) div {_WEEK}) AS own")
+    )
+    every_day = (
+        earlier.groupBy("program")
+        .agg(F.max("days_ago").alias("days"))
+        .selectExpr("*", f"explode(sequence(0, {_WEEK - 1})) AS weekday", "0D AS amount")
+        .selectExpr("*", f"(1 - pow({decay}D, (days + weekday) div {_WEEK})) / (1 - {decay}D) AS weight")
+    )
+    return (
+        stack(every_day, earlier.selectExpr("*", "stack(2, double(network_total), own, 0D, -own) AS (amount, weight)"))
+        .groupBy("program", "weekday", "amount")
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight > 0")
+    )
+
+
 def _weekday_factors(history: DataFrame) -> list[float]:
     """Each weekday's amounts relative to what the programs have on an average day, with spikes clipped."""
-    usual = history.groupBy("program").agg(F.avg(F.abs("amount")).alias("usual"))
+    usual = history.groupBy("program").agg(F.expr("sum(weight * abs(amount)) / sum(weight) AS usual"))
     shares = (
         history.join(usual, "program")
         .groupBy("weekday")
-        .agg(F.expr("coalesce(try_divide(sum(least(abs(amount), 3 * usual)), sum(usual)), 1)"))
+        .agg(F.expr("coalesce(try_divide(sum(weight * least(abs(amount), 3 * usual)), sum(weight * usual)), 1)"))
     )
     factors = dict(shares.collect())
     return [round(factors.get(weekday, 1.0), 6) for weekday in range(_WEEK)]

@@ -12,6 +12,7 @@ from tieout.functions.text import clean_merchant_name
 from tieout.models.classifier import fit_classifier, with_score
 from tieout.operators.dedup import dedup_keep_last
 from tieout.operators.frames import BROADCAST_ROWS
+from tieout.operators.groups import measure_groups
 from tieout.operators.normalize import ledger_matching_form, network_matching_form
 from tieout.schemas import SIDES
 from tieout.settings import DEFAULTS, Settings
@@ -49,21 +50,24 @@ _AGREEMENT = {
 }
 
 
+def fit_match_scorer(reviews: DataFrame, feeds: Feeds, model_path: str, settings: Settings = DEFAULTS) -> None:
+    """Learn the model to use, from the latest verdict on every pair, and save it to the new folder ``model_path``."""
+    _fit(_examples(reviews, feeds, settings), model_path)
+
+
 def learn_match_scorer(
     reviews: DataFrame, feeds: Feeds, model_path: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn a model, save it to the new folder ``model_path``, and score all reviewed pairs with the saved model.
+    """Learn a model to evaluate, save it to the new folder ``model_path``, and score all reviewed pairs with it.
 
     Pairs whose settlement falls in the feed's last week form the 'test' ``fold`` and are never learned from.
     """
     latest_day = feeds.network.select(F.max("business_date")).scalar()
     fold = F.when(F.datediff(latest_day, "network.business_date") < _TEST_DAYS, "test").otherwise("train")
-    decided = reviews.where("is_match IS NOT NULL").select(*_PAIR, "is_match", "reviewed_at", "review_id")
-    verdicts = dedup_keep_last(decided, _PAIR, ["reviewed_at", "review_id"])
-    examples = _compared(verdicts, feeds, settings).withColumn("fold", fold)
+    examples = _examples(reviews, feeds, settings).withColumn("fold", fold)
     examples = checkpoint(examples.select(*_PAIR, "fold", "is_match", *_AGREEMENT))
 
-    fit_classifier(examples.where("fold = 'train'"), list(_AGREEMENT), "is_match", penalty=1.0).save(model_path)
+    _fit(examples.where("fold = 'train'"), model_path)
     return with_score(PipelineModel.load(model_path), examples).drop(*_AGREEMENT)
 
 
@@ -76,19 +80,27 @@ def score_pairs(pairs: DataFrame, feeds: Feeds, model_path: str, settings: Setti
     return with_score(PipelineModel.load(model_path), _compared(packed, feeds, settings)).select("given.*", "score")
 
 
+def _examples(reviews: DataFrame, feeds: Feeds, settings: Settings) -> DataFrame:
+    decided = reviews.where("is_match IS NOT NULL").select(*_PAIR, "is_match", "reviewed_at", "review_id")
+    return _compared(dedup_keep_last(decided, _PAIR, ["reviewed_at", "review_id"]), feeds, settings)
+
+
+def _fit(examples: DataFrame, model_path: str) -> None:
+    fit_classifier(examples, list(_AGREEMENT), "is_match", penalty=1.0).save(model_path)
+
+
 def _compared(pairs: DataFrame, feeds: Feeds, settings: Settings) -> DataFrame:
     network = network_matching_form(feeds.network, settings)
     ledger = ledger_matching_form(feeds.ledger, settings, ["retrievalreferencenumber"])
     pairs = wanted = checkpoint(pairs)
     few_pairs = wanted.count() <= BROADCAST_ROWS
-    for side, feed in zip(SIDES, (network, ledger), strict=True):
-        row_id = f"{side}_row_id"
+    groupings = measure_groups(wanted, *([row_id] for row_id in _PAIR))
+    for side, feed, row_id, by_row in zip(SIDES, (network, ledger), _PAIR, groupings, strict=True):
         rows = feed.selectExpr(f"row_id AS {row_id}", f"struct(*) AS {side}")
         if few_pairs:
             # Picking their rows out at the scan spares the shuffle of a whole feed.
             rows = rows.join(F.broadcast(wanted.select(row_id)), row_id, "left_semi")
-        pairs = pairs.join(rows, row_id)
-        pairs = pairs.withColumns(
+        pairs = by_row.join(pairs, rows).withColumns(
             {
                 f"{side}_seconds": clock_seconds(f"{side}.local_time"),
                 f"{side}_name": clean_merchant_name(f"{side}.merchant"),

@@ -27,7 +27,7 @@ def score_near_matches(spark: SparkSession, data_dir: str, settings: Settings =
     proposals, _ = run_together(
         spark,
         lambda: match_within_tolerance(Matcher.of(feeds, settings).open_items()),
-        lambda: match_scorer.learn_match_scorer(reviews, feeds, model_path, settings),
+        lambda: match_scorer.fit_match_scorer(reviews, feeds, model_path, settings),
     )
     return match_scorer.score_pairs(proposals, feeds, model_path, settings)
 
