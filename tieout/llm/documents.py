@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.frames import fits_broadcast, join_on
-from tieout.operators.groups import join_by_group
+from tieout.operators.groups import look_up
 from tieout.workspace import scratch_table
 
 
@@ -17,17 +14,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a stored look-up, null matching null.
-
-    The rows stay where they are if the look-up measures small enough to broadcast. Otherwise they are
-    shuffled, with hot keys spread over many tasks.
-    """
-    if fits_broadcast(lookup):
-        return join_on(rows, F.broadcast(lookup), keys, how)
-    return join_by_group(rows, lookup, keys, how)
-
-
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given one row of ``doc_id`` and ``kept`` for each of them.
 

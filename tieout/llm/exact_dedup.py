@@ -21,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import id_and_text, kept_documents, look_up
+from tieout.llm.documents import id_and_text, kept_documents
 from tieout.llm.radix_trie import Node, insert
+from tieout.operators.groups import look_up
 from tieout.workspace import scratch_table
 
 _SUBTREE_BYTES = 2

@@ -18,9 +18,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import look_up
 from tieout.llm.tokenizing import Vocabulary
 from tieout.operators.frames import join_on
+from tieout.operators.groups import look_up
 from tieout.workspace import scratch_table
 
 _LEAF = ("lang", "source")

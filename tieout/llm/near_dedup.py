@@ -16,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import id_and_text, kept_documents, look_up
+from tieout.llm.documents import id_and_text, kept_documents
 from tieout.llm.minhash import SKETCH, CirculantMinHash, Similarity
 from tieout.llm.texts import map_texts
 from tieout.operators.components import connected_components
-from tieout.operators.groups import join_by_group
+from tieout.operators.groups import look_up, measure_groups
 from tieout.workspace import scratch_table
 
 STANDARD_SIMILARITY = Similarity()
@@ -93,8 +93,8 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that are links. The text of ``other`` is joined last, so a leader's isn't shuffled once per pair."""
-    halves = join_by_group(pairs, texts, ["node"])
-    both = join_by_group(halves, texts.toDF("other", "other_text"), ["other"], measured_on=pairs)
+    by_node, by_other = measure_groups(pairs, ["node"], ["other"])
+    both = by_other.join(by_node.join(pairs, texts), texts.toDF("other", "other_text"))
     return both.where(map_texts(lambda: similarity.holds, "boolean", "text", "other_text")).select("node", "other")
 
 

@@ -14,10 +14,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import id_and_text, look_up
+from tieout.llm.documents import id_and_text
 from tieout.llm.texts import map_texts
 from tieout.llm.tokenizing import Encoder, Vocabulary
-from tieout.operators.groups import running_sum
+from tieout.operators.groups import look_up, running_sum
 from tieout.workspace import scratch_table
 
 SEQUENCE_LENGTH = 4096

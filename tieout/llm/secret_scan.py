@@ -24,7 +24,8 @@ _CANDIDATE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])|[A-Za-z0-9+/_-]{16
 
 _SECRET_WORDS = "auth|bearer|credential|key|passw|pwd|secret|token"
 _HARMLESS_WORDS = "base64|checksum|commit|digest|etag|hash|integrity|md5|revision|sha[0-9]|uuid|version|[^a-z]id[^a-z]"
-_SAMPLE_WORDS = "dummy|example|fake|placeholder|sample"
+# In a host name, as in example.com, such a word says nothing about a value nearby.
+_SAMPLE_WORDS = r"(dummy|example|fake|placeholder|sample)(?!\.(com|net|org))"
 # Words of identifiers and placeholders, which belong in the dictionary whatever the corpus's language.
 _CODE_WORDS = (
     "access api application change client config configuration connection default environment example factory "

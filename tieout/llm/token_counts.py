@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import look_up
+from tieout.operators.groups import look_up
 from tieout.workspace import scratch_table
 
 _BLOCK = ["path", "block_start"]
