@@ -16,7 +16,7 @@ from tieout.llm.tokenizing import Vocabulary
 from tieout.llm.top_k import quantize, search_top_k
 from tieout.sources.tables import read_table, read_tables
 
-VOCABULARY = Vocabulary("word_bpe_49k.json", ignores_spacing=True)
+VOCABULARY = Vocabulary("word_bpe_49k.json", word_level=True)
 END_ID = 2
 PAD_ID = 0
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tieout.llm.texts import cut_bytes, flat_bytes, map_texts, split_words
 
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 64
-_WORDS_PER_CALL = 1024
+_KNOWN_WORDS = 750_000
+_KNOWN_WORD_BYTES = 64
+# Latin-1 letters, then any ASCII punctuation.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-/:-@\[-`{-~]*+)")
 
 
 @dataclass(frozen=True)
@@ -27,14 +29,15 @@ class Vocabulary:
 
     Attributes:
         path: The JSON file. A relative path starts at the folder that ``TOKENIZER_DIR`` names.
-        ignores_spacing: Whether the tokenizer splits at white space and drops it. A text's ids are then those
-            of its words in turn, and a task tokenizes each different word only once.
+        word_level: Whether it is a byte-level BPE that works in lower case, drops white space, and never merges
+            letters with punctuation. A text's ids are then those of its words in turn, and a task tokenizes
+            each different word only once.
         escapes_specials: Whether the string of a special token counts as ordinary text, so that no text can
             yield a special id.
     """
 
     path: str
-    ignores_spacing: bool = False
+    word_level: bool = False
     escapes_specials: bool = False
 
     def ids(self, text: Column | str, dtype: str = "<u4") -> Column:
@@ -54,44 +57,52 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer, with the ids of the words that it has met."""
+    """One task's tokenizer."""
 
     def __init__(self, definition: str, vocabulary: Vocabulary, dtype: np.dtype):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.dtype = Tokenizer.from_str(definition), dtype
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = vocabulary.escapes_specials
         if self.tokenizer.get_vocab_size() - 1 > np.iinfo(dtype).max:
             raise ValueError(f"The ids of {vocabulary.path} don't fit in {dtype}.")
-        self.by_word, self.dtype = vocabulary.ignores_spacing, dtype
-        self.known: dict[bytes, bytes] = {}
+        self.known = _KnownWords(self.tokenizer, dtype) if vocabulary.word_level else None
 
     def count(self, texts: pa.Array) -> pa.Array:
         return pc.divide(pc.binary_length(self.encode(texts)).cast(pa.int64()), self.dtype.itemsize)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if not self.by_word:
-            encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        if self.known is None:
+            strings = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
+            encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in strings)
             return pa.array([np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings], pa.binary())
+        if len(self.known) > _KNOWN_WORDS:
+            self.known.clear()
         words = split_words(texts)
-        stream, word_bounds = flat_bytes(self._ids_of(words.entries()).take(words.codes))
+        ids = pa.array(list(map(self.known.__getitem__, words.entries())), pa.binary())
+        stream, word_bounds = flat_bytes(ids.take(words.codes))
         return cut_bytes(stream, word_bounds[words.bounds])
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = pa.array([self.known[word] for word in words], pa.binary())
-        for word in new:
-            if len(word) > _CACHED_WORD_BYTES:
-                del self.known[word]
-        return ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        strings = [word.decode(errors="replace") for word in words]
-        encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, self.dtype).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self.dtype.itemsize
-        self.known.update(zip(words, (packed[start:stop] for start, stop in pairwise(bounds.tolist())), strict=True))
+class _KnownWords(dict):
+    """The packed ids of words, each worked out when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.packed = [id_.tobytes() for id_ in np.arange(tokenizer.get_vocab_size(), dtype=dtype)[:, None]]
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        plain = _PLAIN_WORD.fullmatch(text)
+        if not plain:
+            ids = b"".join([self.packed[id_] for id_ in self.tokenizer.encode(text, add_special_tokens=False).ids])
+        elif (letters := plain[1].lower()) != text:
+            ids = self[letters.encode()] + self[plain[2].encode()]
+        else:
+            # Normalizing and splitting cost three times as much as the merges, and would leave this word as it is.
+            tokens = self.merge(text if text.isascii() else self.as_bytes(text)[0][0])
+            ids = b"".join([self.packed[token.id] for token in tokens])
+        if len(word) <= _KNOWN_WORD_BYTES:
+            self[word] = ids
+        return ids
