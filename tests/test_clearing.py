@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import combinations, product
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
@@ -17,17 +18,19 @@ from pyspark.sql import functions as F
 
 from tests.builders import DAY_ONE, day, make_feeds, posting, settlement
 from tests.expected import defined, rows_of, tally
-from tieout.clearing import closest, queries
-from tieout.clearing.bundles import match_bundled_postings
+from tieout.clearing import closest, queries, subset_sums
+from tieout.clearing.bundles import assign_bundles, match_bundled_postings
 from tieout.clearing.carry_forward import OpenItemStore, carry_forward_open_items
 from tieout.clearing.cases import group_exception_cases
 from tieout.clearing.closest import assign_closest_matches
 from tieout.clearing.explanations import explain_open_items
-from tieout.clearing.many_to_many import fewest_left_open, match_many_to_many
+from tieout.clearing.many_to_many import match_many_to_many
 from tieout.clearing.roll_forward import roll_forward_open_items
+from tieout.clearing.subset_sums import fewest_left_open, small_groups
 from tieout.functions.dates import date_range
 from tieout.functions.keys import BASE_KEY, CARD, EXACT_KEY, RELAXED_KEY, REVERSAL_KEY
 from tieout.operators.frames import small_frame
+from tieout.operators.groups import MAX_GROUP_ROWS_SETTING
 from tieout.schemas import MONEY, SIDES, SOURCE_MONEY, ddl
 
 ITEM = {
@@ -90,8 +93,10 @@ def test_closest_matches_on_tangled_feeds(spark, tangled_dir):
     assert tally(result, "network_row_id", "ledger_row_id") == greedy_assignment(defined("open_items", tangled_dir))
 
 
-def test_closest_matches_among_many_ties(spark, either_route, monkeypatch):
-    monkeypatch.setattr(closest, "_PAIRS_PER_ROW", 1)
+@pytest.mark.parametrize("proposals_per_task", [1000, 4], ids=["calm", "hot"])
+def test_closest_matches_among_many_ties(spark, set_conf, monkeypatch, proposals_per_task):
+    set_conf(MAX_GROUP_ROWS_SETTING, proposals_per_task * closest._ROWS_PER_PROPOSAL)
+    monkeypatch.setattr(closest, "_LEADING_PROPOSALS", 60)
     chance = random.Random(3)
     items = [
         item(side, row_id, chance.choice([-1, 1]) * offset, 100 * chance.randrange(2) + 50 * offset)
@@ -101,9 +106,19 @@ def test_closest_matches_among_many_ties(spark, either_route, monkeypatch):
     assert assigned(spark, items) == greedy_assignment(items)
 
 
-def test_closest_matches_along_a_chain_of_rivals(spark):
+def test_closest_matches_along_a_chain_of_rivals(spark, either_route, monkeypatch):
+    monkeypatch.setattr(closest, "_still_free", rounds := Mock(wraps=closest._still_free))
     items = [item(SIDES[position % 2], position, 500, 60 * position) for position in range(601)]
     assert assigned(spark, items) == Counter((position, position + 1) for position in range(0, 600, 2))
+    assert rounds.call_count <= 1
+
+
+def test_closest_matches_on_a_busy_card_are_walked_in_separate_contests(spark, set_conf, monkeypatch):
+    set_conf(MAX_GROUP_ROWS_SETTING, 2000)
+    monkeypatch.setattr(closest, "_still_free", None)
+    chance = random.Random(5)
+    items = [item(SIDES[n % 2], n, 100 * (n // 20) + chance.randrange(9), chance.randrange(300)) for n in range(400)]
+    assert assigned(spark, items) == greedy_assignment(items)
 
 
 def test_closest_matches_pair_copies_in_bulk(spark):
@@ -113,9 +128,7 @@ def test_closest_matches_pair_copies_in_bulk(spark):
     assert assigned(spark, network + ledger) == Counter((row_id, row_id) for row_id in range(20_000))
 
 
-@pytest.mark.parametrize("crowded_slot", [4096, 2], ids=["whole", "banded"])
-def test_bundles_with_repeated_negative_and_far_apart_totals(spark, either_route, monkeypatch, crowded_slot):
-    monkeypatch.setattr("tieout.clearing.bundles._CROWDED_SLOT", crowded_slot)
+def test_bundles_with_repeated_negative_and_far_apart_totals(spark, either_route):
     chance = random.Random(4)
     totals = [0, 1, 4095, 4095, 4096, 8191, -1, -4096, -4097, 20_000]
     network = [item("network", row_id, chance.choice(totals), chance.choice([0, 0, 600, 1201])) for row_id in range(45)]
@@ -134,6 +147,45 @@ def test_bundles_with_repeated_negative_and_far_apart_totals(spark, either_route
     assert tally(found.drop("business_date", "total")) == expected
 
 
+def test_bundles_in_a_slot_of_thousands(spark):
+    totals = np.random.default_rng(4).choice(50_000, 2000, replace=False)
+    network = [item("network", row_id, int(total), row_id % 300) for row_id, total in enumerate(totals)]
+    ledger = [item("ledger", row_id, 150 * row_id, row_id % 200) for row_id in range(1000)]
+    size = 1 << 18
+    once, twice, thrice = (np.fft.rfft(np.bincount(times * totals, minlength=size)) for times in (1, 2, 3))
+    bundles = np.fft.irfft((once**2 - twice) / 2 + (once**3 - 3 * once * twice + 2 * thrice) / 6).round()
+    expected = {(row_id, bundles[150 * row_id]): 1 for row_id in range(1000) if bundles[150 * row_id]}
+    assert tally(match_bundled_postings(items_frame(spark, network + ledger)), "ledger_row_id", "bundles") == expected
+
+
+def test_assigned_bundles_share_no_settlement_and_leave_none_to_find(spark):
+    network = [item("network", n, 500 + n % 2 * 100, n // 2 % 2) for n in range(40)]
+    ledger = [item("ledger", n, 1100, n % 2) for n in range(25)]
+    links = rows_of(assign_bundles(items_frame(spark, network + ledger)))
+    assert tally(links, "network_row_id") == tally(network, "row_id")
+    assert {tuple(sorted(r["network_row_id"] % 2 for r in rows)) for rows in grouped(links, ("ledger_row_id",))} == {(0, 1)}
+
+
+def test_one_row_explains_only_one_of_two_doubles(spark):
+    network = [
+        *(settlement(amount, "bundled", stan=f"00000{amount}") for amount in (5, 6)),
+        *[settlement(9, "batched"), settlement(3, "reversed", fee=1)] * 2,
+    ]
+    ledger = [
+        *[posting(-11, "bundled")] * 2,
+        posting(-9, "batched", batchnumber=9),
+        *(posting(total, "reversed") for total in (-3, 1, 2)),
+    ]
+    explained = explain_open_items(make_feeds(spark, network, ledger))
+    assert tally(explained, "side", "total", "explanation") == Counter(
+        [
+            *[("network", 5, "bundled"), ("network", 6, "bundled"), ("ledger", 11, "bundled")],
+            *[("network", 9, "batched"), ("network", 4, "reversed")],
+            *[("ledger", 11, "unexplained"), ("network", 9, "unexplained"), ("network", 4, "unexplained")],
+        ]
+    )
+
+
 def test_each_open_item_gets_the_surest_explanation(spark):
     network = [
         settlement(1, "late"),
@@ -176,23 +228,43 @@ def test_explanations_cover_every_open_item_once(spark, tangled_dir):
     assert tally(late, "row_id", "partner_row_id") == expected
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.dictionaries(st.integers(-30, 30), st.integers(1, 4), min_size=1, max_size=6))
-def test_the_search_leaves_the_fewest_rows(copies_by_amount):
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.dictionaries(st.integers(-30, 30), st.integers(1, 5), min_size=1, max_size=6), st.sampled_from([1, 2, 1024]))
+def test_the_search_leaves_the_fewest_rows_at_any_width(copies_by_amount, width):
     amounts, copies = (np.array(column) for column in zip(*copies_by_amount.items(), strict=True))
-    choices = np.array(list(product(*(range(count + 1) for count in copies))))
-    left_open, proven = fewest_left_open(amounts, copies, copies)
-    assert proven and (0 <= left_open).all() and (left_open <= copies).all()
+    choices = np.indices(copies + 1).reshape(len(copies), -1).T
+    with patch.object(subset_sums, "_FIRST_WIDTH", width):
+        left_open = fewest_left_open(amounts, copies)
+    assert (0 <= left_open).all() and (left_open <= copies).all()
     assert left_open @ amounts == copies @ amounts
     assert left_open.sum() == choices[choices @ amounts == copies @ amounts].sum(axis=1).min()
 
 
-def test_the_search_comes_close_to_the_lower_bound_on_a_busy_card():
+@given(st.lists(st.integers(-40, 40), max_size=30))
+def test_small_groups_balance_and_use_every_row_once(amounts):
+    rows = Counter([*amounts, -sum(amounts)])
+    groups = [list(members.elements()) for members, repeats in small_groups(rows) for _ in range(repeats)]
+    assert not any(map(sum, groups))
+    assert Counter(amount for group in groups for amount in group) == rows
+
+
+def test_the_search_reaches_the_lower_bound_on_a_busy_card():
     amounts = np.unique(np.random.default_rng(5).integers(-9000, 10_000, 1500))
-    left_open, _ = fewest_left_open(amounts, np.ones_like(amounts), np.ones_like(amounts))
-    at_least = np.searchsorted(np.cumsum(amounts[amounts > 0][::-1]), amounts.sum()) + 1
+    left_open = fewest_left_open(amounts, np.ones_like(amounts))
     assert left_open @ amounts == amounts.sum()
-    assert left_open.sum() <= at_least + 2
+    assert left_open.sum() == np.searchsorted(np.cumsum(amounts[amounts > 0][::-1]), amounts.sum()) + 1
+
+
+@pytest.mark.parametrize(("planted", "strays", "limit"), [(1000, 4, 10**7), (3000, 3, 10**7), (3000, 3, 10**6)])
+def test_many_to_many_clears_thousands_of_planted_groups(spark, planted, strays, limit):
+    parts = np.random.default_rng(planted).integers(1, limit, 2 * planted + strays).tolist()
+    items = [item("network", row_id, total) for row_id, total in enumerate(parts)]
+    items += [item("ledger", n, parts[2 * n] + parts[2 * n + 1]) for n in range(planted)]
+    result = rows_of(match_many_to_many(items_frame(spark, items)))
+    cleared = [row for row in result if row["group_side"]]
+    assert len(result) == len(items) <= len(cleared) + strays
+    assert not any(map(net, grouped(cleared, ("group_side", "group_row_id"))))
+    assert sum(row["group_rows"] <= 6 for row in cleared) > 0.9 * len(cleared)
 
 
 def test_many_to_many_groups_balance_and_clear_the_most(spark, either_route):
@@ -211,8 +283,7 @@ def test_many_to_many_groups_balance_and_clear_the_most(spark, either_route):
         assert sum(row["group_side"] is not None for row in card) == most
 
 
-def test_many_to_many_clears_a_balanced_card_that_needs_several_lots(spark, monkeypatch):
-    monkeypatch.setattr("tieout.clearing.many_to_many._AMOUNTS_PER_LOT", 64)
+def test_many_to_many_clears_a_balanced_card_of_many_amounts(spark):
     totals = random.Random(7).sample(range(1, 2000), 400)
     items = [item(SIDES[row_id % 2], row_id, total) for row_id, total in enumerate(totals)]
     items.append(item("ledger", len(items), int(100 * net(items))))
@@ -220,8 +291,7 @@ def test_many_to_many_clears_a_balanced_card_that_needs_several_lots(spark, monk
     assert len(result) == len(items) and all(row["group_side"] for row in result)
 
 
-def test_many_to_many_leaves_one_large_row_in_place_of_many_small_ones(spark, monkeypatch):
-    monkeypatch.setattr("tieout.clearing.many_to_many._AMOUNTS_PER_LOT", 64)
+def test_many_to_many_leaves_one_large_row_in_place_of_many_small_ones(spark):
     small = [item("network", total, total) for total in range(1, 101)]
     opposites = [item("ledger", total, total) for total in range(21, 101)]
     large = [item("network", 0, 210), item("ledger", 0, 210)]

@@ -12,11 +12,16 @@ from tieout.settings import DEFAULTS, Settings
 from tieout.workspace import checkpoint
 
 
+def batched_postings(ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The postings that matching leaves out only for being batched, in matching form."""
+    return ledger_matching_form(ledger.where("batchnumber <> 0 AND total <> 0"), settings, ["batchnumber"])
+
+
 def match_batched_postings(open_items: DataFrame, ledger: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each open settlement that has batched postings on its exact key, with the first and their number."""
     keys = (*DAY, *EXACT_KEY)
     batched = (
-        ledger_matching_form(ledger.where("batchnumber <> 0 AND total <> 0"), settings, ["batchnumber"])
+        batched_postings(ledger, settings)
         .groupBy(*keys)
         .agg(
             F.min("row_id").alias("ledger_row_id"),

@@ -1,81 +1,88 @@
 """Find postings that book two or three settlements as one.
 
-Bundles are counted, never listed. Spark cuts the search into *pieces* of bounded size: by card, merchant and
-time slot, and in a crowded slot also by *bands* of neighbouring totals, since the bands of a posting and of
-two of its parts leave only three for the last part. Within a piece that last part is looked up, not tried.
+Bundles are counted, never listed. The work is cut into *slots* by card, merchant and time. In a slot, the sums
+of all pairs of settlements are counted once, as a timeline of when each sum comes within reach of a posting and
+when it leaves. A posting then asks that timeline, for each of its candidates, how many pairs make up the rest.
+So a slot costs the square of its different totals and clocks rather than the cube, spread over tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tieout.functions.dates import clock_seconds
 from tieout.functions.keys import CARD, DAY
 from tieout.functions.money import cents
-from tieout.operators.frames import stack, task_count
+from tieout.operators.frames import stack
 from tieout.operators.groups import Groups, grouping_of, join_by_group
-from tieout.session import runs_in_tasks
-from tieout.workspace import checkpoint
+from tieout.operators.pairs import pair_in_order, tiled_join
+from tieout.workspace import checkpoint, scratch_table
 
 _PLACE = (*DAY, *CARD, "merchant")
-_SLOT = [*DAY, "slot_id"]
-_TARGET = [*_SLOT, "seconds", "cents"]
-_PIECE = [*_SLOT, "target_band", "shard", "a_band", "b_band", "c_band"]
-_MEMBER = ("cents", "row_id", "seconds", "band", "stands_for")
-_FOUND = pa.schema(
-    {
-        "business_date": pa.date32(),
-        "slot_id": pa.int64(),
-        "seconds": pa.int32(),
-        "cents": pa.int64(),
-        "bundles": pa.int64(),
-        "ids": pa.list_(pa.int64()),
-    }
-)
-
-_LARGEST_BUNDLE = 3
-_CROWDED_SLOT = 4096
-_BAND_BITS = 11
-_POSTINGS_PER_SHARD = 256
-
-
-def match_bundled_postings(open_items: DataFrame, within_seconds: int = 600) -> DataFrame:
+_SLOT = (*DAY, "slot_id")
+_TARGET = (*_SLOT, "seconds", "cents")
+_PART_IDS = ("first_row_id", "second_row_id", "third_row_id")
+_LARGEST_BUNDLE = len(_PART_IDS)
+
+
+def match_bundled_postings(open_items: DataFrame, within_seconds: int = 600, *, scatter: bool = False) -> DataFrame:
     """Open postings that equal the sum of two or three open settlements of their card, merchant and time.
 
     Gives the number of such ``bundles`` and the best one: the shortest, then the one with the lowest ids.
-    Postings are judged independently, so two may claim the same settlement.
+    Postings are judged independently, so two may claim the same settlement. With ``scatter`` each posting ranks
+    the ids in an order of its own, which makes that rarer.
     """
     in_slots = checkpoint(_in_slots(open_items, within_seconds))
-    members = checkpoint(grouping_of(in_slots, (*_PLACE, "slot")).rescanning().apply(in_slots, _prepare_slots))
-    postings, settlements = members.where("side = 'ledger'"), members.where("side = 'network'").drop("shard")
-    targets = postings.where("copy_no = 1").selectExpr("*", "band AS target_band")
-
-    pieces = checkpoint(_pieces(targets, settlements))
-    bands_needed = pieces.selectExpr("*", "explode(array_distinct(array(a_band, b_band, c_band))) AS band")
-    best = (
-        stack(targets.join(pieces, [*_SLOT, "target_band", "shard"]), settlements.join(bands_needed, [*_SLOT, "band"]))
-        .select(*_PIECE, *_MEMBER, "side", F.lit(within_seconds).alias("within_seconds"))
-        .repartition(task_count(members), *_PIECE)
-        .groupBy(*_PIECE)
-        .applyInArrow(_search_piece, from_arrow_schema(_FOUND))
-        .groupBy(*_TARGET)
-        .agg(F.sum("bundles").alias("bundles"), F.expr("min(struct(size(ids), ids)).ids AS ids"))
-    )
-    return join_by_group(postings, best, _TARGET).selectExpr(
+    prepare = partial(_prepare_slots, within_seconds=within_seconds)
+    members = checkpoint(grouping_of(in_slots, (*_PLACE, "slot")).rescanning().apply(in_slots, prepare))
+    postings, parts = members.where("side = 'ledger'"), members.where("side = 'network'")
+    # An id's rank is its exclusive or with the posting's mask, which a second one undoes.
+    targets = postings.where("copy_no = 1").withColumn("mask", F.xxhash64("row_id") if scatter else F.lit(0))
+
+    counted = checkpoint(targets.join(_count_bundles(parts, targets), [*_SLOT, "row_id"]))
+    return join_by_group(postings, _best_bundles(parts, counted), _TARGET).selectExpr(
         "row_id AS ledger_row_id",
         "business_date",
         "total",
         "bundles",
-        *(f"get(ids, {index}) AS {place}_row_id" for index, place in enumerate(("first", "second", "third"))),
+        *(f"get(ids, {index}) AS {name}" for index, name in enumerate(_PART_IDS)),
     )
 
 
+def assign_bundles(open_items: DataFrame, within_seconds: int = 600) -> DataFrame:
+    """Bundles that share no settlement, as one row per part, until no posting has a bundle left.
+
+    Identical settlements can stand in for each other, so the claims on them are served in the order of the
+    postings' ids. A posting with a claim that isn't served looks again among what is left.
+    """
+    kind, settled = (*_PLACE, "local_time", "total"), []
+    items = checkpoint(open_items.select("side", "row_id", *kind))
+    while True:
+        settlements = items.where("side = 'network'")
+        wanted = checkpoint(
+            match_bundled_postings(items, within_seconds, scatter=True).selectExpr(
+                *DAY, "ledger_row_id", f"explode(array_compact(array({', '.join(_PART_IDS)}))) AS row_id"
+            )
+        )
+        claims = join_by_group(wanted, settlements, (*DAY, "row_id"))
+        claims = checkpoint(claims.selectExpr("'ledger' AS side", "ledger_row_id AS row_id", *kind))
+        outcomes = checkpoint(
+            pair_in_order(stack(claims, settlements), kind, ["row_id"], ["row_id"])
+            .where("ledger IS NOT NULL")
+            .groupBy(*DAY, F.col("ledger.row_id").alias("row_id"))
+            .agg(F.collect_list("network.row_id").alias("parts"), F.expr("bool_and(network IS NOT NULL) AS served"))
+        )
+        served, refused = outcomes.where("served"), outcomes.where("NOT served")
+        settled.append(served.selectExpr(*DAY, "explode(parts) AS network_row_id", "row_id AS ledger_row_id"))
+        if refused.isEmpty():
+            return stack(*settled)
+        unused = settlements.join(served.selectExpr(*DAY, "explode(parts) AS row_id"), [*DAY, "row_id"], "left_anti")
+        items = scratch_table(stack(unused, items.where("side = 'ledger'").join(refused, [*DAY, "row_id"], "left_semi")))
+
+
 def _in_slots(open_items: DataFrame, within_seconds: int) -> DataFrame:
     """Each posting in its time slot, and each settlement in every slot that it is within reach of."""
     measures = clock_seconds("local_time").alias("seconds"), cents("total").alias("cents")
@@ -87,92 +94,129 @@ def _in_slots(open_items: DataFrame, within_seconds: int) -> DataFrame:
     )
 
 
-def _prepare_slots(rows: DataFrame, groups: Groups) -> DataFrame:
-    """Keep the slots that can hold a bundle, and give their rows a ``band`` and a ``shard``.
+def _prepare_slots(rows: DataFrame, groups: Groups, within_seconds: int) -> DataFrame:
+    """Keep the slots that can hold a bundle, and say for which clocks, ``since`` and ``until``, a row is in reach.
 
     Of identical settlements only the first three can be in a best bundle, so the third stands for the rest.
     """
-    rows = groups.attach(rows, slot_id="min(if(side = 'ledger', row_id, NULL))", parts="count_if(side = 'network')")
-    rows = rows.where("slot_id IS NOT NULL AND parts >= 2").selectExpr(
-        "*", f"shiftright(cents, if(parts > {_CROWDED_SLOT}, {_BAND_BITS}, 63)) AS band"
-    )
-    rows = groups.attach(rows, "side", "band", in_band="count(*)")
+    rows = groups.attach(
+        rows,
+        slot_id="min(if(side = 'ledger', row_id, NULL))",
+        earliest="min(if(side = 'ledger', seconds, NULL))",
+        latest="max(if(side = 'ledger', seconds, NULL))",
+        lowest="min(if(side = 'network', cents, NULL))",
+        highest="max(if(side = 'network', cents, NULL))",
+        settlements="count_if(side = 'network')",
+    ).where("slot_id IS NOT NULL AND settlements >= 2")
     rows = groups.attach(rows, "side", "seconds", "cents", copies="count(*)")
     rows = groups.number(rows, "side", "seconds", "cents", order=["row_id"], name="copy_no")
-    return rows.where(f"side = 'ledger' OR copy_no <= {_LARGEST_BUNDLE}").selectExpr(
-        "side",
-        "row_id",
-        *_TARGET,
-        "total",
-        "band",
-        "copy_no",
+    return groups.attach(
+        rows.where(f"side = 'ledger' OR copy_no <= {_LARGEST_BUNDLE}"),
+        parts="count_if(side = 'network')",
+        targets="count_if(side = 'ledger' AND copy_no = 1)",
+    ).selectExpr(
+        f"* EXCEPT ({', '.join(CARD)}, merchant, slot, settlements, copies)",
         f"if(copy_no = {_LARGEST_BUNDLE}, copies - copy_no + 1, 1) AS stands_for",
-        f"pmod(xxhash64(seconds, cents), in_band div {_POSTINGS_PER_SHARD} + 1) AS shard",
+        f"greatest(seconds - {within_seconds}, earliest) AS since",
+        f"least(seconds + {within_seconds}, latest) AS until",
+    )
+
+
+def _grid(parts: DataFrame, others: DataFrame, size: str, name: str) -> DataFrame:
+    """Each ``part`` of a slot with each of the ``size`` other rows there, as structs."""
+    sizes = (*_SLOT, "parts AS network_size", f"{size} AS ledger_size")
+    sides = parts.selectExpr(*sizes, "struct(*) AS network"), others.selectExpr(*sizes, "struct(*) AS ledger")
+    return tiled_join(*sides, _SLOT).selectExpr(*_SLOT, "network AS part", f"ledger AS {name}")
+
+
+def _candidates(parts: DataFrame, targets: DataFrame) -> DataFrame:
+    return _grid(parts, targets, "targets", "target").where("target.seconds BETWEEN part.since AND part.until")
+
+
+def _timeline(parts: DataFrame) -> DataFrame:
+    """For the sets of one or two settlements, by ``size`` and ``amount``, the ``change`` in their number at a clock."""
+    alone = parts.selectExpr(
+        *_SLOT,
+        "since",
+        "until",
+        "latest",
+        "stack(2, 1, cents, stands_for, 2, 2 * cents, stands_for * (stands_for - 1) div 2) AS (size, amount, sets)",
+    )
+    paired = (
+        _grid(parts, parts, "parts", "other")
+        .where("part.row_id < other.row_id")
+        .selectExpr(
+            *_SLOT,
+            "greatest(part.since, other.since) AS since",
+            "least(part.until, other.until) AS until",
+            "part.latest",
+            "2 AS size",
+            "part.cents + other.cents AS amount",
+            "part.stands_for * other.stands_for AS sets",
+        )
+    )
+    return (
+        stack(alone, paired)
+        .where("since <= until AND sets > 0")
+        .selectExpr("*", "stack(2, since, sets, until + 1, -sets) AS (seconds, change)")
+        .where("seconds <= latest")
+        .groupBy(*_SLOT, "size", "amount", "seconds")
+        .agg(F.sum("change").alias("change"))
     )
 
 
-def _pieces(targets: DataFrame, settlements: DataFrame) -> DataFrame:
-    """For each shard of postings, the bands in which totals a <= b <= c can add up to one. A pair has no a."""
-    shards = targets.select(*_SLOT, "target_band", "shard").distinct()
-    a_bands, b_bands, c_bands = (settlements.selectExpr(*_SLOT, f"band AS {part}_band").distinct() for part in "abc")
-    # The totals' offsets within their bands carry over into at most two more bands.
-    highest_c_band = "(target_band - coalesce(a_band, 0) - b_band)"
+def _count_bundles(parts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each posting's ``bundles``, and if they all have three parts, the first part of the best as ``anchor``.
+
+    A part is in as many bundles of three as pairs make up the rest, less those that it is itself half of. That
+    counts each bundle once for each of its parts.
+    """
+    for_parts = (
+        _candidates(parts, targets)
+        .selectExpr("*", "stack(2, 2, target.cents - part.cents, 1, target.cents - 2 * part.cents) AS (size, amount)")
+        .where("amount BETWEEN size * part.lowest AND size * part.highest")
+        .selectExpr(
+            *_SLOT,
+            "size",
+            "amount",
+            "target.seconds",
+            "target.row_id",
+            "part.row_id ^ target.mask AS rank",
+            "part.cents",
+            "part.stands_for",
+        )
+    )
+    for_pairs = targets.selectExpr(*_SLOT, "2 AS size", "cents AS amount", "seconds", "row_id")
+    in_reach = F.sum("change").over(Window.partitionBy("amount", "size", *_SLOT).orderBy("seconds"))
     return (
-        stack(shards, shards.join(a_bands, _SLOT).where("3 * a_band <= target_band"))
-        .join(b_bands, _SLOT)
-        .where(f"b_band BETWEEN coalesce(a_band, b_band) AND {highest_c_band}")
-        .selectExpr("*", f"explode(sequence(greatest({highest_c_band} - 2, b_band), {highest_c_band})) AS c_band")
-        .join(c_bands, [*_SLOT, "c_band"])
+        stack(_timeline(parts), for_parts, for_pairs)
+        .withColumn("sets", in_reach)
+        .where("row_id IS NOT NULL AND sets > 0")
+        .groupBy(*_SLOT, "row_id", "rank", "cents", "stands_for")
+        .agg(F.expr("sum(if(size = 2, sets, int(amount = cents) - sets)) AS ways"))
+        .where("ways > 0")
+        .groupBy(*_SLOT, "row_id")
+        .agg(
+            F.expr("sum(if(rank IS NULL, 3 * ways, stands_for * ways)) div 3 AS bundles"),
+            F.expr("if(bool_or(rank IS NULL), NULL, struct(min(rank) AS rank, min_by(cents, rank) AS cents)) AS anchor"),
+        )
     )
 
 
-@runs_in_tasks
-def _search_piece(piece: pa.Table) -> pa.Table:
-    """The postings of a piece that have bundles in it, each with their number and the ids of the best."""
-    (about,) = piece.slice(0, 1).to_pylist()
-    bands = [about[name] for name in ("a_band", "b_band", "c_band") if about[name] is not None]
-    members = np.empty(len(piece), [(name, np.int64) for name in _MEMBER])
-    for name in _MEMBER:
-        members[name] = piece[name].to_numpy()
-    is_target = piece["side"].to_numpy() == "ledger"
-    rows = np.sort(members[~is_target])
-    found = [
-        {**about, "seconds": seconds, "cents": target, "bundles": count, "ids": ids}
-        for seconds, target in members[is_target][["seconds", "cents"]].tolist()
-        for count, ids in _bundles(rows[np.abs(rows["seconds"] - seconds) <= about["within_seconds"]], bands, target)
-    ]
-    return pa.Table.from_pylist(found, _FOUND)
-
-
-def _bundles(rows: np.ndarray, bands: list[int], target: int) -> Iterator[tuple[int, list[int]]]:
-    """If there are bundles among rows sorted by total and id: their number, and the lowest one's ids."""
-    totals, first_row = np.unique(rows["cents"], return_index=True)
-    choices = _fitting_totals(totals, [rows["band"][first_row] == band for band in bands], target)
-    if not len(choices[0]):
-        return
-    copies = np.add.reduceat(rows["stands_for"], first_row).astype(object)
-    ways, ids, taken, previous = 1, [], 0, None
-    for chosen in choices:
-        # A total that repeats supplies its next row, and the order of such rows doesn't matter.
-        taken, previous = np.where(chosen == previous, taken + 1, 0), chosen
-        ways = ways * (copies[chosen] - taken) // (taken + 1)
-        ids.append(rows["row_id"].take(first_row[chosen] + taken, mode="clip"))
-    ids = np.sort(ids, axis=0)[:, ways > 0]
-    if ids.size:
-        yield ways.sum(), ids[:, np.lexsort(ids[::-1])[0]].tolist()
-
-
-def _fitting_totals(totals: np.ndarray, allowed: list[np.ndarray], target: int) -> list[np.ndarray]:
-    """Positions a <= b <= c, or b <= c, of sorted totals that add up to the target, each where it is allowed."""
-    *a_allowed, b_allowed, c_allowed = allowed
-    b = np.flatnonzero(b_allowed)
-    if a_allowed:
-        a = np.flatnonzero(a_allowed[0] & (3 * totals <= target))
-        fits = np.nonzero((a[:, None] <= b) & (totals[a, None] <= target - 2 * totals[b]))
-        chosen = [a[fits[0]], b[fits[1]]]
-    else:
-        chosen = [b[2 * totals[b] <= target]]
-    missing = target - sum(totals[positions] for positions in chosen)
-    c = np.minimum(np.searchsorted(totals, missing), len(totals) - 1)
-    found = (totals[c] == missing) & c_allowed[c]
-    return [positions[found] for positions in (*chosen, c)]
+def _best_bundles(parts: DataFrame, counted: DataFrame) -> DataFrame:
+    """The ``ids`` of each posting's anchor, if it has one, and of the best pair that makes up the rest."""
+    halves = "slice(sort_array(collect_list(if(part.cents = missing, rank, NULL))), 1, 2)"
+    unequal = "array(min(if(part.cents < missing, rank, NULL)), min(if(part.cents > missing, rank, NULL)))"
+    about = ("target.seconds", "target.cents", "target.bundles", "target.mask", "target.anchor")
+    return (
+        _candidates(parts, counted)
+        .selectExpr(*_SLOT, *about, "part", "part.row_id ^ target.mask AS rank")
+        .selectExpr("*", "cents - coalesce(anchor.cents, 0) - part.cents AS missing")
+        .where("NOT rank <=> anchor.rank AND missing BETWEEN part.lowest AND part.highest")
+        .groupBy(F.expr("least(part.cents, missing)"), *_TARGET, "bundles", "mask", "anchor")
+        .agg(F.expr(f"sort_array(array_compact({halves} || {unequal})) AS pair"))
+        .where("size(pair) = 2")
+        .groupBy(*_TARGET, "bundles", "mask", "anchor")
+        .agg(F.min("pair").alias("pair"))
+        .selectExpr(*_TARGET, "bundles", "transform(array_compact(array(anchor.rank) || pair), r -> r ^ mask) AS ids")
+    )

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,10 @@ from tieout.feeds import Feeds
 from tieout.functions.keys import EXACT_KEY, RELAXED_KEY, REVERSAL_KEY
 from tieout.functions.money import cents
 from tieout.operators.cascade import match_cascade
-from tieout.operators.frames import stack
+from tieout.operators.frames import distinct_values, stack
 from tieout.operators.groups import Groups, grouping_of, join_by_group
 from tieout.operators.normalize import NET_SHARE, normalize_feeds
-from tieout.schemas import MONEY, ddl
-from tieout.session import runs_in_tasks
+from tieout.schemas import MONEY
 from tieout.settings import DEFAULTS, Settings
 from tieout.sources.partitioned import PartitionedTable
 from tieout.workspace import checkpoint, scratch_table
@@ -35,8 +32,7 @@ _ITEM = {
 }
 # Copies of a row always clear together, so the work is done on one *cell* for all of them.
 _CELL = ("side", "business_date", *EXACT_KEY)
-_CLEARED_CELL = {**{name: _ITEM[name] for name in _CELL}, "cleared_on": "date"}
-_CELLS_PER_TASK = 100_000
+_DAYS_PER_JOB = 7
 
 # The cascade's passes: what each groups by within a card and trace number, and the sides that it clears.
 _PASSES = (
@@ -54,19 +50,23 @@ def carry_forward_open_items(
     ``residual`` holds the survivors of each day's own cascade. Each comes back with its ``status``:
     'cleared', with the date in ``cleared_on``; 'open' if a later day may still clear it; else 'expired'.
 
-    Days depend on each other but card and trace numbers don't. Ordinary ones are shuffled once and taken
-    through all days inside a task. One too large for that is taken through the days with a job for each.
+    Days depend on each other, but every pass groups within a card and trace number. So the passes of a whole
+    week share one shuffle and one sort, and only what stays open goes on to the next week.
     """
     rows = checkpoint(residual.select(*_ITEM))
-    cells = checkpoint(rows.groupBy(*_CELL).agg(F.sum(cents(NET_SHARE)).alias("share")))
-    cells_per_date = dict(cells.groupBy("business_date").count().collect())
-    days = _days_with_a_pool(cells_per_date, first_day, last_day, carry_days)
-
-    calm, hot = grouping_of(cells, RELAXED_KEY).split(cells)
-    by_key = calm.repartition(sum(cells_per_date.values()) // _CELLS_PER_TASK + 1, *RELAXED_KEY)
-    cleared = [by_key.mapInPandas(partial(_clear_in_task, days=days, carry_days=carry_days), ddl(_CLEARED_CELL))]
-    if hot is not None:
-        cleared += _clear_day_by_day(hot, days, carry_days)
+    cells = rows.groupBy(*_CELL).agg(F.sum(cents(NET_SHARE)).alias("share"), F.expr("date(NULL) AS cleared_on"))
+    cells = scratch_table(cells)
+    days = _days_with_a_pool(distinct_values(cells, "business_date"), first_day, last_day, carry_days)
+    by_key = grouping_of(cells, RELAXED_KEY)
+
+    cleared, carried = [cells.limit(0)], cells.where(F.col("business_date") < first_day)
+    for start in range(0, len(days), _DAYS_PER_JOB):
+        week = days[start : start + _DAYS_PER_JOB]
+        young_enough = carried.where(f"datediff(DATE '{week[0]}', business_date) <= {carry_days}")
+        pool = stack(young_enough, cells.where(F.col("business_date").between(week[0], week[-1])))
+        pool = scratch_table(by_key.apply(pool, partial(_run_passes, days=week, carry_days=carry_days)))
+        cleared.append(pool.where("cleared_on IS NOT NULL"))
+        carried = pool.where("cleared_on IS NULL")
 
     has_expired = F.expr(f"datediff(DATE '{last_day}', business_date) >= {carry_days}")
     status = F.when(F.isnotnull("cleared_on"), "cleared").when(has_expired, "expired").otherwise("open")
@@ -78,43 +78,15 @@ def _days_with_a_pool(dates: Iterable[date], first_day: date, last_day: date, ca
     return [date.fromordinal(day) for day in sorted(reached) if first_day.toordinal() <= day <= last_day.toordinal()]
 
 
-@runs_in_tasks
-def _clear_in_task(batches: Iterator[pd.DataFrame], days: Sequence[date], carry_days: int) -> Iterator[pd.DataFrame]:
-    if not (frames := list(batches)):
-        return
-    cells = pd.concat(frames).sort_values("business_date", ignore_index=True)
-    passes = [
-        (cells.groupby([*RELAXED_KEY, *finer], dropna=False).ngroup().to_numpy(), cells["side"].isin(sides).to_numpy())
-        for finer, sides in _PASSES
-    ]
-    dates, shares, uncleared = cells["business_date"], cells["share"], np.ones(len(cells), bool)
-    for day in days:
-        young_enough = np.arange(dates.searchsorted(day - timedelta(carry_days)), dates.searchsorted(day, "right"))
-        pool = young_enough[uncleared[young_enough]]
-        for group, takes_part in passes:
-            members = pool[uncleared[pool] & takes_part[pool]]
-            uncleared[members] = shares.iloc[members].groupby(group[members]).transform("sum") != 0
-        yield cells.loc[pool[~uncleared[pool]], list(_CELL)].assign(cleared_on=day)
-
-
-def _clear_day_by_day(cells: DataFrame, days: Sequence[date], carry_days: int) -> list[DataFrame]:
-    cleared, carried = [], cells.where(F.col("business_date") < min(days, default=None))
+def _run_passes(pool: DataFrame, groups: Groups, days: Sequence[date], carry_days: int) -> DataFrame:
     for day in days:
-        pool = stack(carried, cells.where(F.col("business_date") == day))
-        pool = pool.where(F.col("business_date") >= day - timedelta(carry_days))
-        pool = scratch_table(grouping_of(pool, RELAXED_KEY).apply(pool, _run_passes))
-        cleared.append(pool.where("cleared").select(*_CELL, F.lit(day).alias("cleared_on")))
-        carried = pool.where("NOT cleared").drop("cleared")
-    return cleared
-
-
-def _run_passes(pool: DataFrame, groups: Groups) -> DataFrame:
-    pool = pool.selectExpr("*", "false AS cleared")
-    for finer, sides in _PASSES:
-        takes_part = f"NOT cleared AND side IN ({', '.join(map(repr, sides))})"
-        pool = groups.attach(pool, *finer, net=f"sum(if({takes_part}, share, 0))").selectExpr(
-            "* EXCEPT (cleared, net)", f"cleared OR ({takes_part} AND net = 0) AS cleared"
-        )
+        is_open = f"cleared_on IS NULL AND datediff(DATE '{day}', business_date) BETWEEN 0 AND {carry_days}"
+        for finer, sides in _PASSES:
+            pool = pool.selectExpr("*", f"if({is_open} AND side IN ({', '.join(map(repr, sides))}), share, NULL) AS stake")
+            pool = groups.attach(pool, *finer, net="sum(stake)").selectExpr(
+                "* EXCEPT (cleared_on, stake, net)",
+                f"if(stake IS NOT NULL AND net = 0, DATE '{day}', cleared_on) AS cleared_on",
+            )
     return pool
 
 

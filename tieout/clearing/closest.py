@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,60 +16,77 @@ from tieout.clearing.tolerance import (
     near_points,
     proposals,
 )
-from tieout.operators.frames import stack
+from tieout.operators.components import connected_components
+from tieout.operators.frames import join_on, stack
 from tieout.operators.groups import grouping_of, join_by_group
 from tieout.operators.pairs import pair_in_order
 from tieout.schemas import LEDGER, NETWORK, SIDES
-from tieout.session import runs_in_tasks
 from tieout.workspace import checkpoint, scratch_table
 
-# Proposals only stream through a task, so it can take far more of them than a window can hold rows.
-_PAIRS_PER_ROW = 100
+_CONTEST = (*CARD_DAY, "contest")
+# A walk takes time in the square of its proposals, so a task takes fewer of them than a window holds rows.
+_ROWS_PER_PROPOSAL = 10
+# How much of a contest that is too large to walk is walked in each round.
+_LEADING_POINT_PAIRS, _LEADING_PROPOSALS = 1000, 10_000
 
 
 def assign_closest_matches(open_items: DataFrame, tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
     """Go through the proposals by distance, then by row ids, accepting each whose two rows are still free.
 
-    Cards don't compete with each other. A card whose proposals fit in a task is walked through there, in
-    one pass however long its chains of rivals are. A busier card is first worn down with joins, which
-    accept in bulk the pairs that nothing can come before, until it fits too.
+    Proposals that can't affect each other form separate *contests*: a card's day, or on a busy one each
+    connected set of its proposals. A contest that fits in a task is walked through there, in one pass however
+    long its chains of rivals are. A larger one is worn down in rounds, each of which accepts in bulk the pairs
+    that nothing can come before and walks through those that come first.
     """
-    items = checkpoint(locate(open_items))
-    accepted = []
-    while True:
-        near = checkpoint(near_points(items, tolerance))
-        calm, hot = grouping_of(near, CARD_DAY, weight=f"network_size * ledger_size / {_PAIRS_PER_ROW}").split(near)
-        if hot is None or not calm.isEmpty():
-            accepted.append(_walk_through(proposals(items, calm)))
-        if hot is None:
-            return stack(*(pairs.select(*PROPOSAL) for pairs in accepted))
-        accepted.append(checkpoint(_unrivalled_pairs(items, hot)))
-        items = scratch_table(_still_free(items, hot, accepted[-1]))
+    items, accepted = checkpoint(locate(open_items)), []
+
+    def too_large_to_walk(near: DataFrame) -> DataFrame | None:
+        near = checkpoint(near)
+        small, large = grouping_of(near, _CONTEST, f"network_size * ledger_size * {_ROWS_PER_PROPOSAL}").split(near)
+        if large is None or not small.isEmpty():
+            accepted.append(_walk_through(proposals(items, small, "contest")))
+        return large
+
+    while (busy := too_large_to_walk(near_points(items, tolerance).withColumn("contest", F.lit(0)))) is not None:
+        if (large := too_large_to_walk(_connected(busy))) is None:
+            break
+        sure = (pairs.select(*PROPOSAL) for pairs in (_unrivalled_pairs(items, large), _leading_pairs(items, large)))
+        accepted.append(checkpoint(stack(*sure).distinct()))
+        items = scratch_table(_still_free(items, large, accepted[-1]))
+    return stack(*accepted)
+
+
+def _connected(near: DataFrame) -> DataFrame:
+    """Make each connected set of points a contest of its own. A point is named after its first row."""
+    node, other = (f"struct(business_date, {no} AS side, {side}_first AS first)" for no, side in enumerate(SIDES))
+    edges = near.drop("contest").selectExpr("*", f"{node} AS node", f"{other} AS other")
+    rooted = join_on(edges, connected_components(edges, "node", "other"), ["node"], "left")
+    return rooted.selectExpr("* EXCEPT (node, other, root)", "coalesce(root, node) AS contest")
 
 
 def _walk_through(pairs: DataFrame) -> DataFrame:
-    in_order = (
-        pairs.select(*PROPOSAL, "last_four")
-        .repartition(*CARD_DAY)
-        .sortWithinPartitions(*CARD_DAY, *DISTANCE, "network_row_id", "ledger_row_id")
+    in_order = F.sort_array(F.collect_list(F.struct(*DISTANCE, "network_row_id", "ledger_row_id")))
+    is_used = " OR ".join(f"array_contains(taken.{side}_row_id, pair.{side}_row_id)" for side in SIDES)
+    walk = f"aggregate(pairs, slice(pairs, 1, 0), (taken, pair) -> if({is_used}, taken, array_append(taken, pair)))"
+    contests = pairs.groupBy(*_CONTEST).agg(in_order.alias("pairs"))
+    return contests.selectExpr("business_date", f"inline({walk})").select(*PROPOSAL)
+
+
+def _leading_pairs(items: DataFrame, near: DataFrame) -> DataFrame:
+    """Walk through each contest's first proposals, up to the first of any pair of points that is left for later."""
+    first_proposal = F.struct(*DISTANCE, *(F.col(f"{side}_first").alias(f"{side}_row_id") for side in SIDES))
+    contest = Window.partitionBy(*_CONTEST)
+    in_order = contest.orderBy(first_proposal)
+    leading = checkpoint(
+        near.withColumn("place", F.row_number().over(in_order))
+        .where(f"place <= {_LEADING_POINT_PAIRS}")
+        .withColumn("so_far", F.sum(F.expr("network_size * ledger_size")).over(in_order))
+        .withColumn("is_later", F.expr(f"place = {_LEADING_POINT_PAIRS} OR so_far > {_LEADING_PROPOSALS}"))
+        .withColumn("stop", F.min(F.when(F.col("is_later"), first_proposal)).over(contest))
+        .where("NOT is_later")
     )
-    return in_order.mapInArrow(_accept_free_pairs, in_order.schema)
-
-
-@runs_in_tasks
-def _accept_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, taken_settlements, taken_postings = None, set(), set()
-    for batch in batches:
-        keep = []
-        columns = (batch[name].to_pylist() for name in (*CARD_DAY, "network_row_id", "ledger_row_id"))
-        for *card, settlement, posting in zip(*columns, strict=True):
-            if card != current:
-                current, taken_settlements, taken_postings = card, set(), set()
-            keep.append(settlement not in taken_settlements and posting not in taken_postings)
-            if keep[-1]:
-                taken_settlements.add(settlement)
-                taken_postings.add(posting)
-        yield batch.filter(pa.array(keep, pa.bool_()))
+    before_stop = f"stop IS NULL OR struct({', '.join(DISTANCE)}, network_row_id, ledger_row_id) < stop"
+    return _walk_through(proposals(items, leading, "contest", "stop").where(before_stop))
 
 
 def _unrivalled_pairs(items: DataFrame, near: DataFrame) -> DataFrame:

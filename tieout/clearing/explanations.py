@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.clearing.batched import match_batched_postings
-from tieout.clearing.bundles import match_bundled_postings
+from tieout.clearing.batched import batched_postings
+from tieout.clearing.bundles import assign_bundles
 from tieout.clearing.closest import assign_closest_matches
 from tieout.clearing.late import match_late_postings
-from tieout.clearing.taken_back import match_reversed_postings
+from tieout.clearing.taken_back import taken_back_postings
 from tieout.feeds import Feeds
+from tieout.functions.keys import DAY, EXACT_KEY
 from tieout.operators.frames import stack
 from tieout.operators.matcher import Matcher
+from tieout.operators.normalize import stack_sides
+from tieout.operators.pairs import pair_in_order
 from tieout.schemas import SIDES
 from tieout.settings import DEFAULTS, Settings
 from tieout.workspace import checkpoint, scratch_table
@@ -20,7 +25,7 @@ from tieout.workspace import checkpoint, scratch_table
 _ITEM = ["side", "row_id", "business_date"]
 
 
-def explain_open_items(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
+def explain_open_items(feeds: Feeds, settings: Settings = DEFAULTS, trace: DataFrame | None = None) -> DataFrame:
     """Every open item with its ``explanation``, and the first row of the other feed that bears it out.
 
     The follow-up searches run from the surest to the least sure, each on what the earlier ones leave:
@@ -31,16 +36,18 @@ def explain_open_items(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame
     * 'near': the other feed has it with a slightly different clock or total
     * 'bundled': one posting books two or three settlements
 
-    Whatever remains is 'unexplained'.
+    A row bears out only one explanation, so the surplus of a doubled row remains, like all else, 'unexplained'.
+    Pass ``trace`` to reuse a stored ``Matcher.trace()`` of these feeds.
     """
     matcher = Matcher.of(feeds, settings)
-    trace = checkpoint(matcher.trace())
+    trace = checkpoint(matcher.trace()) if trace is None else trace
+    reversal_key = (*settings.keys.relaxed, *settings.keys.moment)
     searches = {
         "late": match_late_postings,
-        "batched": lambda items: _same_day(match_batched_postings(items, feeds.ledger, settings)),
-        "reversed": lambda items: _same_day(match_reversed_postings(items, trace, settings.keys)),
+        "batched": lambda items: _one_posting_each(items, batched_postings(feeds.ledger, settings), EXACT_KEY),
+        "reversed": lambda items: _one_posting_each(items, taken_back_postings(trace, settings.keys), reversal_key),
         "near": lambda items: _same_day(assign_closest_matches(items)),
-        "bundled": lambda items: _same_day(_link_per_part(match_bundled_postings(items))),
+        "bundled": lambda items: _same_day(assign_bundles(items)),
     }
     left, explained = scratch_table(matcher.open_items(trace)), []
     for explanation, search in searches.items():
@@ -52,9 +59,12 @@ def explain_open_items(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame
     )
 
 
-def _link_per_part(bundles: DataFrame) -> DataFrame:
-    parts = F.array_compact(F.array("first_row_id", "second_row_id", "third_row_id"))
-    return bundles.withColumn("network_row_id", F.explode(parts))
+def _one_posting_each(items: DataFrame, postings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Link the open settlements of a day and key to its postings, in file order."""
+    key = (*DAY, *key)
+    rows = stack_sides(*(side.select("row_id", *key) for side in (items.where("side = 'network'"), postings)))
+    pairs = pair_in_order(checkpoint(rows), key, ["row_id"], ["row_id"]).dropna(subset=list(SIDES))
+    return _same_day(pairs.selectExpr(*DAY, *(f"{side}.row_id AS {side}_row_id" for side in SIDES)))
 
 
 def _same_day(links: DataFrame) -> DataFrame:

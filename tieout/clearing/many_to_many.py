@@ -2,201 +2,73 @@
 
 Disjoint groups that each net to zero also do so together. Clearing the most rows therefore means leaving
 open the fewest rows that add up to the card's net, and that depends only on how many rows the card has of
-each amount. Spark reduces each card to those counts, a small search picks what to leave, and Spark turns
-the answer back into groups of rows.
+each amount. Spark reduces each card to those counts, an exact search picks what to leave and how to group the
+rest, and Spark turns the answer back into groups of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.clearing.subset_sums import RUNS, plan_groups
 from tieout.functions.keys import CARD
 from tieout.functions.money import cents
 from tieout.operators.frames import join_on, stack, task_count
-from tieout.operators.groups import Groups, grouping_of, join_by_group
+from tieout.operators.groups import grouping_of
 from tieout.operators.normalize import NET_SHARE
-from tieout.session import runs_in_tasks
-from tieout.workspace import checkpoint, scratch_table
+from tieout.workspace import checkpoint
 
-_AMOUNTS_PER_LOT = 4096
-_SEARCH_STEPS = 4_000_000
-_MIN_BEAM = 1024
+_AMOUNT = (*CARD, "share")
+_TURNS_PER_BLOCK = 256
 
 
 def match_many_to_many(open_items: DataFrame) -> DataFrame:
     """Every open item that has a card, over all dates, with the group that clears it, if any.
 
-    A group is named after its first row by ``group_side`` and ``group_row_id``. A settlement and a posting
-    of equal total form a group of their own, and a card's other cleared rows form one together. Of rows
-    with the same amount the oldest clear first. The problem is subset sum, so for a card with very many
-    different amounts the search may fall short. ``proven_best`` is true where it certainly didn't.
-    """
-    items = checkpoint(
-        open_items.where("last_four IS NOT NULL").select(
-            "side", "row_id", "business_date", *CARD, "total", cents(NET_SHARE).alias("share")
-        )
-    )
-    planned = join_by_group(items, _clearing_plan(items), (*CARD, "share"))
-    return grouping_of(items, CARD).apply(planned, _form_groups)
-
-
-def _clearing_plan(items: DataFrame) -> DataFrame:
-    """How many rows ``to_clear`` of each card and amount.
+    No other choice of groups clears more rows. They are kept small enough to check by hand wherever a greedy
+    split can, and are named after their first row by ``group_side`` and ``group_row_id``. Of rows with the same
+    amount the oldest clear first.
 
-    A card with too many amounts for one search is dealt into lots. What they leave open is dealt again into
-    fewer lots, until it all meets in one or no longer shrinks. Each lot's largest amounts go along, since
-    one of them may be able to stay open in place of several smaller ones.
+    The problem is subset sum. A card's search grows with the number and range of its different amounts, not
+    with its rows, and it is never cut short.
     """
-    amounts = items.groupBy(*CARD, "share").agg(F.count("*").alias("copies"))
-    amounts, searches = _with_lot_count(amounts.withColumn("left_open", F.col("copies"))), []
-    while not searches or not amounts.isEmpty():
-        searched = scratch_table(_search_in_lots(amounts, task_count(items)))
-        searches.append(searched.withColumn("search_no", F.lit(len(searches))))
-        leftover = searched.where("lots > 1 AND (left_open > 0 OR is_large)").withColumnRenamed("lots", "lots_before")
-        amounts = _with_lot_count(leftover).where("lots < lots_before")
-    return (
-        stack(*searches)
-        .groupBy(*CARD, "share")
-        .agg(
-            F.expr("max_by(copies - left_open, search_no) AS to_clear"),
-            F.expr("bool_and(proven AND lots = 1) AS proven_best"),
-        )
+    shown = ("side", "row_id", "business_date", *CARD, "total")
+    items = checkpoint(open_items.where("last_four IS NOT NULL").select(*shown, cents(NET_SHARE).alias("share")))
+    queued = (
+        grouping_of(items, _AMOUNT)
+        .number(items, order=("business_date", "side", "row_id"), name="age_rank")
+        .selectExpr("*", "age_rank - 1 AS turn", f"(age_rank - 1) div {_TURNS_PER_BLOCK} AS block")
     )
-
-
-def _with_lot_count(amounts: DataFrame) -> DataFrame:
-    lot_counts = amounts.groupBy(*CARD).agg(F.expr(f"(count(*) - 1) div {_AMOUNTS_PER_LOT} + 1 AS lots"))
-    return join_on(amounts, lot_counts, CARD)
-
-
-def _search_in_lots(amounts: DataFrame, tasks: int) -> DataFrame:
-    """Each amount with how many of its ``copies`` its lot has ``left_open``. Opposite amounts share a lot."""
-    search = F.pandas_udf(_search_lots, "left_open array<bigint>, proven boolean").asNondeterministic()
-    return (
-        amounts.selectExpr("*", "pmod(xxhash64(abs(share)), lots) AS lot")
-        .repartition(tasks, *CARD, "lot")
-        .groupBy(*CARD, "lot", "lots")
-        .agg(F.expr("sort_array(collect_list(struct(-abs(share), share, copies, left_open))) AS amounts"))
-        .withColumn("best", search("amounts.share", "amounts.copies", "amounts.left_open"))
-        .selectExpr(*CARD, "lots", "best.proven", "posexplode(arrays_zip(amounts, best.left_open)) AS (place, found)")
-        .selectExpr(
-            *CARD,
-            "lots",
-            "proven",
-            "found.amounts.share",
-            "found.amounts.copies",
-            "found.left_open",
-            f"place < {_AMOUNTS_PER_LOT // 4} AS is_large",
-        )
+    own_run = "get(filter(runs, run -> turn - run.first_turn BETWEEN 0 AND run.per_group * run.groups - 1), 0)"
+    placed = checkpoint(
+        join_on(queued, _runs_per_block(items), (*_AMOUNT, "block"), "left")
+        .selectExpr("*", f"{own_run} AS run")
+        .selectExpr(*shown, "run.pattern", "(turn - run.first_turn) div run.per_group AS repeat_no")
     )
-
-
-def _form_groups(items: DataFrame, groups: Groups) -> DataFrame:
-    oldest_first = ("business_date", "side", "row_id")
-    items = groups.number(items, "share", order=oldest_first, name="age_rank")
-    items = items.selectExpr("*", "age_rank <= to_clear AS cleared")
-    items = groups.number(items, "cleared", "total", "side", order=("business_date", "row_id"), name="turn")
-    items = groups.attach(items, "cleared", "total", "turn", sides="count(*)")
-    items = items.selectExpr("*", "if(sides = 2, struct(total, turn), NULL) AS pair")
-    first_row = "min(struct(side = 'ledger', row_id, side))"
-    items = groups.attach(items, "cleared", "pair", head=first_row, members="count(*)")
-    return items.selectExpr(
-        "side",
-        "row_id",
-        "business_date",
-        *CARD,
-        "total",
-        "if(cleared, head.side, NULL) AS group_side",
-        "if(cleared, head.row_id, NULL) AS group_row_id",
-        "if(cleared, members, NULL) AS group_rows",
-        "proven_best",
+    cleared = placed.where("pattern IS NOT NULL")
+    named = grouping_of(cleared, (*CARD, "pattern", "repeat_no")).attach(
+        cleared, head="min(struct(side = 'ledger', row_id, side))", group_rows="count(*)"
+    )
+    return stack(named, placed.where("pattern IS NULL")).selectExpr(
+        *shown, "head.side AS group_side", "head.row_id AS group_row_id", "group_rows"
     )
 
 
-@runs_in_tasks
-def _search_lots(shares: pd.Series, copies: pd.Series, left_open: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame(list(map(fewest_left_open, shares, copies, left_open)), columns=["left_open", "proven"])
-
-
-def fewest_left_open(amounts: np.ndarray, copies: np.ndarray, left_open: np.ndarray) -> tuple[np.ndarray, bool]:
-    """How many rows of each distinct amount to leave open, and whether that is proven to be the fewest.
-
-    They have the same net as the rows ``left_open`` so far. Starting from what remains of those when opposite
-    amounts cancel, this is branch and bound from the largest amount down. A state is the part of the net that
-    is still ``due``, with the fewest rows ``used`` to get there. Should the states outgrow the beam, the most
-    promising stay.
-    """
-    opposite = dict(zip(-amounts, left_open, strict=True))
-    best = np.maximum(left_open - [opposite.get(amount, 0) for amount in amounts], 0)
-    if amounts.min() >= 0 or amounts.max() <= 0:
-        return best, True
-
-    owner, size = _pieces(amounts, copies)
-    worth = amounts[owner] * size
-    beam = max(_SEARCH_STEPS // len(owner), _MIN_BEAM)
-    rows_needed = _lower_bound(worth, size)
-    due, used, trail, best_passed_over = np.array([amounts @ left_open]), np.array([0]), [], np.inf
-    for step in range(len(owner)):
-        states = len(due)
-        due, used = np.concatenate([due, due - worth[step]]), np.concatenate([used, used + size[step]])
-        outlook = used + rows_needed(step, due)
-        keep = _cheapest_per_sum(np.flatnonzero(outlook < best.sum()), due, used)
-        if len(covered := keep[due[keep] == 0]):
-            taken = _taken_pieces([*trail, (covered, states)])
-            best = np.bincount(owner[taken], size[taken], len(amounts)).astype(np.int64)
-        if len(keep) > beam:
-            keep = keep[np.argsort(outlook[keep], kind="stable")]
-            keep, best_passed_over = keep[:beam], min(best_passed_over, outlook[keep[beam]])
-        if not len(keep):
-            break
-        trail.append((keep, states))
-        due, used = due[keep], used[keep]
-    return best, bool(best_passed_over >= best.sum())
-
-
-def _cheapest_per_sum(states: np.ndarray, due: np.ndarray, used: np.ndarray) -> np.ndarray:
-    cheapest_first = states[np.argsort(used[states], kind="stable")]
-    return cheapest_first[np.unique(due[cheapest_first], return_index=True)[1]]
-
-
-def _pieces(amounts: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each amount's rows in pieces of 1, 2, 4, ... from which any number can be made; largest amounts first."""
-    pieces = [
-        (index, min(1 << bit, copies[index] - (1 << bit) + 1))
-        for index in np.argsort(-np.abs(amounts), kind="stable")
-        for bit in range(int(copies[index]).bit_length())
-    ]
-    return tuple(np.array(pieces).T)
-
-
-def _lower_bound(worth: np.ndarray, size: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
-    """A function giving the least number of rows after a step that could cover each of some sums.
-
-    It counts the last row in part, which ranks the states, and adds just under 1 as rows come whole.
-    """
-    reach = {sign: np.cumsum(np.maximum(sign * worth, 0)).astype(float) for sign in (1, -1)}
-    rows = {sign: np.cumsum(size * (sign * worth > 0)).astype(float) for sign in (1, -1)}
-
-    def rows_needed(step: int, due: np.ndarray) -> np.ndarray:
-        up, down = (
-            np.interp(reach[sign][step] + np.abs(due), reach[sign], rows[sign], right=np.inf) - rows[sign][step]
-            for sign in (1, -1)
-        )
-        return np.where(due > 0, up, down) + (1 - 1e-6)
-
-    return rows_needed
-
-
-def _taken_pieces(trail: list[tuple[np.ndarray, int]]) -> list[int]:
-    """Walk back from the first state of the last step. The upper half of each step's states took its piece."""
-    taken, state = [], 0
-    for step in reversed(range(len(trail))):
-        kept, states_before = trail[step]
-        took, state = divmod(kept[state], states_before)
-        taken += [step] * took
-    return taken
+def _runs_per_block(items: DataFrame) -> DataFrame:
+    """Each card's plan, filed by amount and block of turns so that no join key has many rows on either side."""
+    plan = F.pandas_udf(plan_groups, RUNS).asNondeterministic()
+    first, last = "run.first_turn", "(run.first_turn + run.per_group * run.groups - 1)"
+    return (
+        items.groupBy(*_AMOUNT)
+        .count()
+        .repartition(task_count(items), *CARD)
+        .groupBy(*CARD)
+        .agg(F.expr("sort_array(collect_list(struct(share, count))) AS amounts"))
+        .where("amounts[0].share <= 0 AND element_at(amounts, -1).share >= 0")
+        .select(*CARD, plan("amounts.share", "amounts.count").alias("runs"))
+        .selectExpr(*CARD, "explode(runs) AS run")
+        .selectExpr("*", f"explode(sequence({first} div {_TURNS_PER_BLOCK}, {last} div {_TURNS_PER_BLOCK})) AS block")
+        .groupBy(*CARD, "run.share", "block")
+        .agg(F.collect_list("run").alias("runs"))
+    )

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
-from tieout.operators.groups import join_by_group
+from tieout.operators.groups import grouping_of, join_by_group
 from tieout.workspace import checkpoint
 
 
+def taken_back_postings(trace: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
+    """Of the postings in a stored ``trace`` that cancel each other, the originals: those signed like the first."""
+    cancelled = trace.where("cleared_by = 'reversal'")
+    by_clock = grouping_of(cancelled, (*DAY, *keys.relaxed, *keys.moment))
+    return by_clock.attach(cancelled, original="min_by(total, row_id)").where("sign(total) = sign(original)")
+
+
 def match_reversed_postings(open_items: DataFrame, trace: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
     """Each open settlement whose card, trace number and clock have postings in ``trace`` that cancel each other.
 

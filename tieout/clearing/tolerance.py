@@ -88,12 +88,14 @@ def items_at(items: DataFrame, near: DataFrame, side: str) -> DataFrame:
     return join_by_group(own, near, (*CARD_DAY, f"{side}_point"))
 
 
-def proposals(items: DataFrame, near: DataFrame) -> DataFrame:
-    """The pairs of rows behind pairs of points."""
+def proposals(items: DataFrame, near: DataFrame, *carried: str) -> DataFrame:
+    """The pairs of rows behind pairs of points, with their distance and any ``carried`` columns of ``near``."""
     network, ledger = (
         one_side(items_at(items, near, side), side, *POINT_PAIR, "network_size", "ledger_size")
         for side in (NETWORK, LEDGER)
     )
     return tiled_join(network, ledger, POINT_PAIR).selectExpr(
-        *POINT_PAIR, *(f"{side}.row_id AS {side}_row_id" for side in SIDES), *(f"network.{d}" for d in DISTANCE)
+        *POINT_PAIR,
+        *(f"{side}.row_id AS {side}_row_id" for side in SIDES),
+        *(f"network.{name}" for name in (*DISTANCE, *carried)),
     )

@@ -116,9 +116,9 @@ class Matcher:
             .selectExpr("*", f"{' + '.join(REASON_COUNTS.values())} AS times_listed")
         )
 
-    def reported(self) -> DataFrame:
+    def reported(self, trace: DataFrame | None = None) -> DataFrame:
         """The verdicts on the rows that at least one report shows."""
-        return self.verdicts().where("times_listed + times_fee_mismatch > 0")
+        return self.verdicts(trace).where("times_listed + times_fee_mismatch > 0")
 
 
 def _with_halves(census: DataFrame, by_posting: Grouping) -> DataFrame:
