@@ -40,8 +40,8 @@ def test_settlement_dates_are_read_strictly(check):
 
 def test_other_date_formats_can_be_configured(check):
     check(dates.format_settlement_date("x", ["dd.MM.yyyy"]), {"05.03.2019": "3/5/19", "05x03x2019": None})
-    with pytest.raises(ValueError, match="MMM"):
-        dates.parse_settlement_date("x", ["d MMM yyyy"])
+    with pytest.raises(ValueError, match="E"):
+        dates.parse_settlement_date("x", ["EEE d/M/yyyy"])
 
 
 def test_clock_seconds(check):

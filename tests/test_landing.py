@@ -25,7 +25,7 @@ from tieout.sources.layout import recognize
         ("2019_03_05_pin_detail.csv", ("ledger", DAY_ONE)),
         ("d190305.settlement.csv", None),
         ("D190229.settlement.csv", None),
-        ("D200305.settlement.csv", None),
+        ("D200305.settlement.csv", ("network", date(2020, 3, 5))),
         ("D190305.settlement.csv.bak", None),
         ("2019_3_5_pin_detail.csv", None),
         ("Copy of 2019_03_05_pin_detail.csv", None),
@@ -36,7 +36,8 @@ def test_file_names(path, expected):
 
 
 def test_file_names_are_settings():
-    settings = Settings(network_file_name="net-%Y%m%d.txt", file_years=None)
+    settings = Settings(network_file_name="net-%Y%m%d.txt", file_years=(2024,))
+    assert recognize("net-20230228.txt", settings) is None
     assert recognize("net-20240229.txt", settings) == ("network", date(2024, 2, 29))
 
 
@@ -118,7 +119,8 @@ def test_file_order_survives_splits_parts_and_windows_line_ends(spark, tmp_path,
         set_conf("spark.sql.codegen.wholeStage", "false")
     if plan == "without broadcasts":
         set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-        monkeypatch.setattr("tieout.operators.frames.BROADCAST_ROWS", 0)
+        monkeypatch.setattr("tieout.operators.frames._BROADCAST_BYTES", 0)
+        monkeypatch.setattr("tieout.sources.csv_scan.BROADCAST_ROWS", 1)
     set_conf("spark.sql.files.maxPartitionBytes", 5000)
     postings = [posting("#ERR" if number % 7 == 0 else number, interchange=number) for number in range(1, 601)]
     header, *lines = csv_lines("ledger", postings, ["", *LEDGER_SOURCE])

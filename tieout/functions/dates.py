@@ -10,21 +10,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tieout.functions.text import matches_whole
+from tieout.functions.timestamps import parse_timestamp
 
 REPORT_DATE_FORMAT = "M/d/yy"
+ANY_FORMAT = "any"
 
 # What each field of a date pattern may look like. Spark's parser alone also takes signs and longer numbers.
 _FIELD_SHAPES = {
     "yyyy": "[1-9][0-9]{3}",
     "yy": "[0-9]{2}",
+    "MMMM": "[A-Za-z]{3,9}",
+    "MMM": "[A-Za-z]{3}",
     "MM": "[0-9]{2}",
     "M": "[0-9]{1,2}",
     "dd": "[0-9]{2}",
     "d": "[0-9]{1,2}",
     "HH": "(?:[01][0-9]|2[0-3])",
     "H": "(?:[01]?[0-9]|2[0-3])",
+    "hh": "(?:0[1-9]|1[0-2])",
+    "h": "(?:0?[1-9]|1[0-2])",
     "mm": "[0-5][0-9]",
     "ss": "[0-5][0-9]",
+    **{"S" * digits: f"[0-9]{{1,{digits}}}" for digits in range(1, 10)},
+    "a": "[AaPp][Mm]",
 }
 
 
@@ -34,19 +42,23 @@ def date_range(first: date, last: date) -> list[date]:
 
 
 def _shape_of(pattern: str) -> str:
-    pieces = re.findall(r"y+|M+|d+|H+|m+|s+|.", pattern)
+    pieces = re.findall(r"'[^']+'|y+|M+|d+|H+|h+|m+|s+|S+|.", pattern)
     unknown = [piece for piece in pieces if piece.isalpha() and piece not in _FIELD_SHAPES]
     if unknown:
         raise ValueError(f"Date format {pattern!r} uses {unknown}; only {list(_FIELD_SHAPES)} are supported.")
-    return "".join(_FIELD_SHAPES.get(piece, re.escape(piece)) for piece in pieces)
+    return "".join(_FIELD_SHAPES.get(piece, re.escape(piece.strip("'"))) for piece in pieces)
 
 
 def parse_settlement_date(text: Column | str, formats: Sequence[str]) -> Column:
     """The date in the first format that the whole text has, reading ``-`` as ``/``; otherwise null."""
     slashed = F.translate(text, "-", "/")
-    return F.coalesce(
-        *(F.when(matches_whole(slashed, _shape_of(form)), F.try_to_date(slashed, form)) for form in formats)
-    )
+
+    def read_as(form: str) -> Column:
+        if form == ANY_FORMAT:
+            return parse_timestamp(text)["parsed_date"]
+        return F.when(matches_whole(slashed, _shape_of(form)), F.try_to_date(slashed, form))
+
+    return F.coalesce(*(read_as(form.replace("-", "/")) for form in formats))
 
 
 def format_settlement_date(text: Column | str, formats: Sequence[str]) -> Column:

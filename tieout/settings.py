@@ -22,10 +22,12 @@ class Settings:
         stan_length: How many trailing characters of the ledger's trace number count.
         clock_length: How many trailing characters of a terminal's timestamp are its clock.
         date_formats: Spark patterns tried in turn on settlement dates, after ``-`` has become ``/``.
+            The entry 'any' stands for every form that ``parse_timestamp`` reads.
         network_file_name: ``strftime`` template of a day's settlement file.
         ledger_file_name: ``strftime`` template of a day's ledger extract.
         file_years: The years that file names may carry. If None, any year.
         header_aliases: Other header names for source columns, all in lower case.
+        multiline_records: Whether a quoted field of a landed file may hold line breaks.
     """
 
     bank: str = "BankA"
@@ -38,8 +40,9 @@ class Settings:
     date_formats: tuple[str, ...] = ("yyyy/M/d", "yyyy/M/d H:mm:ss", "M/d/yyyy", "M/d/yy")
     network_file_name: str = "D%y%m%d.settlement.csv"
     ledger_file_name: str = "%Y_%m_%d_pin_detail.csv"
-    file_years: tuple[int, ...] | None = (2019,)
+    file_years: tuple[int, ...] | None = None
     header_aliases: Mapping[str, str] = field(default_factory=dict)
+    multiline_records: bool = False
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:

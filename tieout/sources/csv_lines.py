@@ -14,7 +14,14 @@ from tieout.functions.text import matches_whole
 from tieout.schemas import SOURCE, SOURCE_MONEY
 from tieout.sources.layout import FeedFile
 
-LAYOUT = "file_path string, side string, business_date date, field_count int, positions array<int>"
+LAYOUT = {
+    "file_path": "string",
+    "side": "string",
+    "business_date": "date",
+    "field_count": "int",
+    "positions": "array<int>",
+    "crlf": "boolean",
+}
 LINE_VERDICTS = ("empty", "bad_shape", "bad_number", "accepted")
 ACCEPTED = "verdict = 'accepted'"
 REJECTED = "verdict IN ('bad_shape', 'bad_number')"
@@ -26,7 +33,12 @@ _NUMBER_SHAPES = {"bigint": r"-?[0-9]{1,13}(?:\.0+)?", SOURCE_MONEY: r"-?[0-9]{1
 
 def layout_of(file: FeedFile) -> tuple:
     """A file's values for the ``LAYOUT`` columns."""
-    return file.file_path, file.side, file.business_date, len(file.columns), file.positions
+    return file.file_path, file.side, file.business_date, len(file.columns), file.positions, file.crlf
+
+
+def without_carriage_return(condition: str = "true") -> str:
+    """SQL for ``line_text``, less a final carriage return where the condition holds."""
+    return rf"if({condition} AND endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
 
 
 def parse_lines(lines: DataFrame, side: str) -> DataFrame:
@@ -45,17 +57,18 @@ def parse_lines(lines: DataFrame, side: str) -> DataFrame:
     # long for the JVM to compile, and the optimizer would copy the splitting into each filter on a field.
     parsed = f"inline_outer(transform(array(_fields), fields -> struct({verdict} AS verdict, {typed})))"
     return (
-        lines.withColumn("_fields", _split_fields())
+        lines.withColumn("line_text", F.expr(without_carriage_return("crlf")))
+        .withColumn("_fields", split_fields(F.col("line_text")))
         .selectExpr(*lines.columns, parsed)
         .withColumn("line_text", F.expr(f"if({REJECTED}, line_text, NULL)"))
     )
 
 
-def _split_fields() -> Column:
+def split_fields(line: Column) -> Column:
     """A line's unquoted fields, or null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.expr("line_text || ','"), F.lit(f"({_FIELD}),"))
-    return F.when(F.expr("""NOT contains(line_text, '"')"""), F.split("line_text", ",")).when(
-        matches_whole("line_text", f"{_FIELD}(?:,{_FIELD})*+"), F.transform(quoted, _unquote)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        matches_whole(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(quoted, _unquote)
     )
 
 

@@ -11,13 +11,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.feeds import FeedError
-from tieout.operators.frames import BROADCAST_ROWS, broadcast_if_few, small_frame, stack
-from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE
+from tieout.operators.frames import BROADCAST_ROWS, small_frame, stack
+from tieout.operators.groups import grouping_of, look_up
+from tieout.operators.normalize import stack_sides
+from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE, ddl
 from tieout.session import run_together
 from tieout.sources.csv_lines import ACCEPTED, LAYOUT, LINE_VERDICTS, REJECTED, layout_of, parse_lines
+from tieout.sources.csv_records import IS_ODD, join_records
 from tieout.sources.filesystem import literal_path
-from tieout.sources.landing import LandingFolder
+from tieout.sources.landing import PART_PREFIX, LandingFolder, natural_order
 from tieout.sources.layout import FeedFile
 from tieout.sources.partitioned import PartitionedTable
 from tieout.workspace import checkpoint, scratch_table
@@ -30,14 +32,13 @@ QUARANTINE = {
     "line_text": "string",
 }
 
-_SPLIT = ["part_no", "split"]
+_SPLIT = ("file_path", "part", "split")
 
 
 class CsvScan:
-    """One reading of one side's files. Creating it parses every line, once, into a scratch table.
+    """One reading of one side's files. Creating it parses every record, once, into a scratch table.
 
-    A split's lines lie together and in order, so a counter in the task gives them consecutive ids. What
-    remains for numbering them within their file is a shift per split, by the lines in the splits before it.
+    A record is one line, unless the settings allow ``multiline_records``. Those cost a shuffle to number.
     """
 
     def __init__(self, landing: LandingFolder, side: str, files: Sequence[FeedFile]):
@@ -45,27 +46,25 @@ class CsvScan:
         self._side = side
         self._files = [file for file in files if file.side == side]
         self.days = sorted({file.business_date for file in self._files})
-        lines = scratch_table(
-            parse_lines(_read_lines(landing, self._files), side).selectExpr(
-                *_SPLIT,
-                "monotonically_increasing_id() AS line_id",
-                # A counter advances only where it is evaluated, so this one skips the other lines.
-                f"if({ACCEPTED}, monotonically_increasing_id(), NULL) AS accepted_id",
-                "file_path",
-                "business_date",
-                "verdict",
-                "line_text",
-                *SOURCE[side],
-            )
-        )
-        shifts = checkpoint(_split_shifts(lines, "line_id", "accepted_id"))
-        self._lines = lines.join(broadcast_if_few(shifts, shifts.count()), _SPLIT).selectExpr(
-            "*", "line_id + line_id_shift AS line_no", "accepted_id + accepted_id_shift AS row_no"
-        )
+        lines, judged = _read_lines(landing, self._files), ("business_date", "verdict", "line_text", *SOURCE[side])
+        if landing.settings.multiline_records:
+            parsed = parse_lines(_read_records(lines), side)
+            self._lines = scratch_table(parsed.select("file_path", "line_no", "line_count", *judged))
+            accepted = self._lines.where(ACCEPTED)
+            by_file = grouping_of(accepted, ["file_path"]).rescanning()
+            self._rows = scratch_table(by_file.number(accepted, order=["line_no"], name="row_no"))
+        else:
+            parsed = parse_lines(lines, side).selectExpr(*_SPLIT, "1 AS line_count", *judged)
+            self._lines = _numbered(parsed, line_no="true", row_no=ACCEPTED)
+            self._rows = self._lines.where(ACCEPTED)
 
     def rows(self) -> DataFrame:
-        """The accepted lines: ``file_path``, ``row_no`` from 1, ``business_date`` and the source columns."""
-        return self._lines.where(ACCEPTED).selectExpr("file_path", "row_no", "business_date", *SOURCE[self._side])
+        """The accepted records: ``file_path``, ``row_no`` from 1, ``business_date`` and the source columns."""
+        return self.records().drop("line_count")
+
+    def records(self) -> DataFrame:
+        """``rows``, each with its ``line_count``."""
+        return self._rows.selectExpr("file_path", "row_no", "business_date", "line_count", *SOURCE[self._side])
 
     def feed(self) -> DataFrame:
         """``rows`` as a feed. The scan must hold at most one file per day."""
@@ -86,8 +85,8 @@ class CsvScan:
             [(f.file_path, f.side, f.business_date, f.header_ok, ",".join(f.missing_columns)) for f in self._files],
             "file_path string, side string, business_date date, header_ok boolean, missing_columns string",
         )
-        by_verdict = (F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_lines") for verdict in LINE_VERDICTS)
-        counts = self._below_headers().groupBy("file_path").agg(F.count("*").alias("line_count"), *by_verdict)
+        by_verdict = (F.expr(f"sum(if(verdict = '{v}', line_count, 0)) AS {v}_lines") for v in LINE_VERDICTS)
+        counts = self._below_headers().groupBy("file_path").agg(F.sum("line_count").alias("line_count"), *by_verdict)
         return catalogue.join(counts, "file_path", "left").selectExpr(
             *catalogue.columns,
             "coalesce(line_count, 0) AS line_count",
@@ -104,41 +103,58 @@ def scan_both_sides(landing: LandingFolder, files: Sequence[FeedFile]) -> list[C
 
 
 def _read_lines(landing: LandingFolder, files: Sequence[FeedFile]) -> DataFrame:
-    """Every ``line_text``, headers included, with its file's layout, its part's number and the start of its split."""
-    spark, parts = landing.spark, [(file, part) for file in files for part in file.parts]
-    # The layouts have to be broadcast, since a shuffle would lose the order of the lines.
-    if len(parts) > BROADCAST_ROWS:
-        raise FeedError(f"These days landed in more than {BROADCAST_ROWS} parts. Read fewer days at a time.")
-    layouts = small_frame(
-        spark,
-        [(no, landing.file_system.uri(part), file.crlf, *layout_of(file)) for no, (file, part) in enumerate(parts)],
-        f"part_no int, uri string, crlf boolean, {LAYOUT}",
-    )
-    if parts:
-        text = spark.read.text([literal_path(part) for _, part in parts], lineSep="\n")
-        lines = text.selectExpr("value", "_metadata.file_path AS uri", "_metadata.file_block_start AS split")
-    else:
-        lines = small_frame(spark, [], "value string, uri string, split bigint")
-    without_line_end = r"if(crlf AND endswith(value, '\r'), left(value, length(value) - 1), value)"
+    """Every ``line_text``, headers included, with its file's layout, its ``part`` and the start of its ``split``."""
+    # The layouts have to be broadcast, since a shuffle would lose the order of the lines. Lots bound their number.
+    alike = ([file for file in files if file.stored.is_folder == in_parts] for in_parts in (False, True))
+    lots = [some[start : start + BROADCAST_ROWS] for some in alike for start in range(0, len(some), BROADCAST_ROWS)]
+    if not lots:
+        return small_frame(landing.spark, [], f"line_text string, part string, split bigint, {ddl(LAYOUT)}")
+    return stack(*(_read_lot(landing, lot) for lot in lots))
+
+
+def _read_lot(landing: LandingFolder, files: Sequence[FeedFile]) -> DataFrame:
+    """Plain files, or folders of parts. Either way a file has one layout row, however many parts it has."""
+    spark, pattern, uri = landing.spark, "", "_metadata.file_path"
+    if files[0].stored.is_folder:
+        pattern, uri = f"/{PART_PREFIX}*", f"left({uri}, length({uri}) - length(substring_index({uri}, '/', -1)) - 1)"
+    layouts = [(landing.file_system.uri(file.stored.path), *layout_of(file)) for file in files]
     return (
-        lines.join(F.broadcast(layouts), "uri", "left")
-        .where("assert_true(part_no IS NOT NULL, 'Read a file that was not listed: ' || uri) IS NULL")
-        .selectExpr("*", f"{without_line_end} AS line_text")
+        spark.read.text([literal_path(file.stored.path) + pattern for file in files], lineSep="\n")
+        .selectExpr(
+            "value AS line_text", f"{uri} AS uri", "_metadata.file_name AS part", "_metadata.file_block_start AS split"
+        )
+        .join(F.broadcast(small_frame(spark, layouts, f"uri string, {ddl(LAYOUT)}")), "uri", "left")
+        .where("assert_true(file_path IS NOT NULL, 'Read a file that was not listed: ' || uri) IS NULL")
+        .drop("uri")
     )
 
 
-def _split_shifts(lines: DataFrame, *counters: str) -> DataFrame:
-    """Per split, what to add to each counter so that it counts from 1 within the file."""
-    in_file_order = Window.partitionBy("file_path").orderBy(*_SPLIT)
+def _read_records(lines: DataFrame) -> DataFrame:
+    """A record may end either way, whatever the header does."""
+    marked = lines.withColumns({"is_odd": F.expr(IS_ODD), "crlf": F.lit(True)})
+    numbered = _numbered(marked, line_no="true", odd_no="is_odd", even_no="NOT is_odd")
+    return join_records(numbered.selectExpr("*", "if(is_odd, odd_no, line_no - even_no) AS odd_lines"))
+
+
+def _numbered(lines: DataFrame, **counters: str) -> DataFrame:
+    """Store lines as they are read, with counters that number from 1 those of a file that meet a condition.
+
+    A split's lines lie together and in order, and an id advances only where it is evaluated, so the task gives
+    them consecutive ids. What remains is a shift per split, by the lines in the splits before it.
+    """
+    ids = (f"if({condition}, monotonically_increasing_id(), NULL) AS {name}" for name, condition in counters.items())
+    stored = scratch_table(lines.selectExpr("*", *ids))
+    in_file_order = Window.partitionBy("file_path").orderBy(natural_order("part"), "part", "split")
     ranges = (F.expr(f"struct(count({c}) AS size, min({c}) AS low, max({c}) AS high) AS {c}") for c in counters)
     gapless = " AND ".join(f"coalesce({c}.high - {c}.low + 1, 0) = {c}.size" for c in counters)
-    return (
-        lines.groupBy("file_path", *_SPLIT)
+    shifts = checkpoint(
+        stored.groupBy(*_SPLIT)
         .agg(*ranges)
         .where(f"assert_true({gapless}, 'Lost the order of the lines in ' || file_path) IS NULL")
         .withColumns({f"{c}_shift": F.sum(f"{c}.size").over(in_file_order) - F.col(f"{c}.high") for c in counters})
-        .drop("file_path", *counters)
+        .drop(*counters)
     )
+    return look_up(stored, shifts, _SPLIT).withColumns({c: F.col(c) + F.col(f"{c}_shift") for c in counters})
 
 
 def scan_network_csv(landing: LandingFolder, quarantine: str) -> DataFrame:
@@ -157,6 +173,15 @@ def _scan_side(landing: LandingFolder, side: str, quarantine: str) -> DataFrame:
     return scan.rows()
 
 
+def scan_payments(landing: LandingFolder, quarantine: str) -> DataFrame:
+    """The accepted records of both feeds in a few common columns. Rejected ones go to the ``quarantine`` folder."""
+    network, ledger = scan_both_sides(landing, [file for file in landing.files if file.header_ok])
+    run_together(landing.spark, *(partial(scan.quarantine, quarantine) for scan in (network, ledger)))
+    return stack_sides(
+        network.records().withColumnRenamed("caname", "merchant"), ledger.records().withColumnRenamed("total", "amount")
+    ).select("file_path", "row_no", "side", "business_date", "line_count", "program", "stan", "merchant", "amount")
+
+
 def validate_landed_files(landing: LandingFolder, quarantine: str) -> DataFrame:
     """Check every feed file's header and account for each of its lines, quarantining the rejected ones."""
     scans = scan_both_sides(landing, landing.files)

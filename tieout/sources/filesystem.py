@@ -57,7 +57,7 @@ class FileSystem:
         return self.path(path).toUri().toString()
 
     def first_line(self, path: str) -> str:
-        """A file's text before its first line feed, without a byte order mark."""
+        """A file's text before its first line feed."""
         stream = self.hadoop.open(self.path(path))
         try:
             start = b""
@@ -65,7 +65,7 @@ class FileSystem:
                 start += more
         finally:
             stream.close()
-        return start.partition(b"\n")[0].decode("utf-8-sig", errors="replace")
+        return start.partition(b"\n")[0].decode(errors="replace")
 
 
 def literal_path(path: str) -> str:

@@ -49,10 +49,11 @@ class FeedHistory:
     def load(self, landing: LandingFolder) -> list[Delivery]:
         """Merge in the landed files, each replacing all that its side held for its day. Safe to repeat.
 
-        Returns the deliveries that were skipped for being ambiguous or having a bad header.
+        Returns the deliveries that were skipped for being ambiguous or having a bad header, and if particular
+        days were asked for, also those that are missing.
         """
         deliveries = landing.deliveries()
-        skipped = [delivery for delivery in deliveries if delivery.files and delivery.fault]
+        skipped = [delivery for delivery in deliveries if delivery.fault and (delivery.files or landing.names_days)]
         for delivery in skipped:
             log.warning("Not loaded. %s", delivery.complaint)
 

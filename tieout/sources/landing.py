@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.feeds import FeedError
 from tieout.functions.dates import date_range
 from tieout.schemas import SIDES
+from tieout.session import run_together
 from tieout.settings import DEFAULTS, Settings
 from tieout.sources.filesystem import Entry, FileSystem
-from tieout.sources.layout import FeedFile, file_name, header_columns, recognize
+from tieout.sources.layout import FeedFile, file_name, recognize
 
 # What can be wrong with a delivery, worst first.
 FAULTS = ("missing", "ambiguous", "bad_header")
+PART_PREFIX = "part-"
+
+_NUMBER_WIDTH = 20
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,13 @@ class LandingFolder:
         self.file_system = FileSystem(spark, root)
         if not self.file_system.exists(root):
             raise FeedError(f"The landing folder {root} doesn't exist.")
-        self.files = sorted(self._search(root, ""), key=lambda file: file.file_path)
+        opened = run_together(spark, *(partial(self._open, *found) for found in self._search(root, "")))
+        self.files: list[FeedFile] = sorted(opened, key=lambda file: file.file_path)
+
+    @property
+    def names_days(self) -> bool:
+        """Whether particular days were asked for, rather than whatever has landed."""
+        return bool(self._first_day or self._last_day)
 
     def calendar(self) -> list[date]:
         """Every date of the range. An open end is the earliest or latest date that a file names."""
@@ -97,26 +109,34 @@ class LandingFolder:
         found = tuple(file for file in self.files if (file.side, file.business_date) == (side, day))
         return Delivery(side, day, file_name(side, day, self.settings), found)
 
-    def _search(self, folder: str, relative: str) -> Iterator[FeedFile]:
+    def _search(self, folder: str, relative: str) -> Iterator[tuple[str, str, date, Entry]]:
         for entry in self.file_system.entries(folder):
             side_and_day = recognize(entry.name, self.settings)
-            if side_and_day and self._in_range(side_and_day[1]) and (parts := self._parts(entry)):
-                header = self.file_system.first_line(parts[0])
-                columns = header_columns(header, self.settings)
-                yield FeedFile(relative + entry.name, *side_and_day, columns, parts, header.endswith("\r"))
+            if side_and_day and not self._in_range(side_and_day[1]):
+                continue
+            if side_and_day and any(self._parts(entry)):
+                yield relative + entry.name, *side_and_day, entry
             elif entry.is_folder:
                 yield from self._search(entry.path, f"{relative}{entry.name}/")
 
+    def _open(self, file_path: str, side: str, day: date, stored: Entry) -> FeedFile:
+        header = self.file_system.first_line(min(self._parts(stored), key=_natural_order))
+        return FeedFile.with_header(file_path, side, day, header, self.settings, stored)
+
     def _in_range(self, day: date) -> bool:
         return (self._first_day or date.min) <= day <= (self._last_day or date.max)
 
-    def _parts(self, entry: Entry) -> tuple[str, ...]:
+    def _parts(self, entry: Entry) -> Iterable[str]:
         if not entry.is_folder:
-            return (entry.path,)
-        parts = [part.path for part in self.file_system.entries(entry.path) if part.name.startswith("part-")]
-        return tuple(sorted(parts, key=_natural_order))
+            return [entry.path]
+        return (part.path for part in self.file_system.entries(entry.path) if part.name.startswith(PART_PREFIX))
+
+
+def natural_order(name: Column | str) -> Column:
+    """A sort key that puts part-9 before part-10, by padding every number with zeros."""
+    padded = F.regexp_replace(name, "[0-9]+", "0" * _NUMBER_WIDTH + "$0")
+    return F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1")
 
 
-def _natural_order(path: str) -> list:
-    """A sort key that puts part-9 before part-10."""
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(re.split("([0-9]+)", path))]
+def _natural_order(name: str) -> str:
+    return re.sub("[0-9]+", lambda number: f"{int(number[0]):0{_NUMBER_WIDTH}}", name)

@@ -9,6 +9,7 @@ from datetime import date, datetime
 
 from tieout.schemas import LEDGER, NETWORK, SOURCE
 from tieout.settings import Settings
+from tieout.sources.filesystem import Entry
 
 
 def recognize(file_path: str, settings: Settings) -> tuple[str, date] | None:
@@ -30,7 +31,7 @@ def file_name(side: str, day: date, settings: Settings) -> str:
     return day.strftime(settings.network_file_name if side == NETWORK else settings.ledger_file_name)
 
 
-def header_columns(header: str, settings: Settings) -> tuple[str, ...]:
+def _header_columns(header: str, settings: Settings) -> tuple[str, ...]:
     """A header line's names in lower case, with aliases resolved. A line that isn't CSV has none."""
     try:
         names = next(csv.reader([header.lower()]))
@@ -43,16 +44,24 @@ def header_columns(header: str, settings: Settings) -> tuple[str, ...]:
 class FeedFile:
     """One side's file for one day.
 
-    ``columns`` are its header's names, ``parts`` the stored files that hold its text, in order, and ``crlf``
-    says whether its lines end the Windows way.
+    ``columns`` are its header's names, and ``crlf`` says whether its lines end the Windows way. ``stored`` is the
+    file that holds its text, or the folder of its parts.
     """
 
     file_path: str
     side: str
     business_date: date
     columns: tuple[str, ...]
-    parts: tuple[str, ...] = ()
-    crlf: bool = False
+    crlf: bool
+    stored: Entry | None = None
+
+    @classmethod
+    def with_header(
+        cls, file_path: str, side: str, day: date, header: str, settings: Settings, stored: Entry | None = None
+    ) -> FeedFile:
+        """A file as its text up to the first line feed describes it. A byte order mark is ignored."""
+        columns = _header_columns(header.removeprefix("\ufeff"), settings)
+        return cls(file_path, side, day, columns, header.endswith("\r"), stored)
 
     @property
     def missing_columns(self) -> list[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -83,7 +84,7 @@ class PartitionedTable:
         clears what the folder held, and tells a reader that the day wasn't simply left out.
         """
         values = [str(value) for value in partitions]
-        earlier_files = [file for folder in self._folders(values) for file in self._file_per_leaf(folder)]
+        earlier_files = [file for folder in self._folders(values) for file in _file_per_leaf(self._files, folder)]
         self.write(rows, grouped=grouped)
         without_rows = [file.rpartition("/")[0] for file in earlier_files if self._files.exists(file)]
         if len(self.partition_by) == 1:
@@ -104,10 +105,20 @@ class PartitionedTable:
     def _folder(self, value: str) -> str:
         return f"{self.path}/{self.partition_by[0]}={value}"
 
-    def _file_per_leaf(self, folder: str) -> Iterator[str]:
-        for entry in self._files.entries(folder):
-            if entry.is_folder:
-                yield from self._file_per_leaf(entry.path)
-            elif entry.is_data_file:
-                yield entry.path
-                return
+
+def stored_layout(spark: SparkSession, path: str) -> tuple[tuple[str, ...], str] | None:
+    """The partition columns and file format of the table that lies at ``path``, or None if there is none yet."""
+    if not (file := next(_file_per_leaf(FileSystem(spark, path), path), None)):
+        return None
+    *folders, name = file.split("/")
+    levels = [folder.partition("=")[0] for folder in takewhile(lambda folder: "=" in folder, reversed(folders))]
+    return tuple(reversed(levels)), "parquet" if name.endswith(".parquet") else "csv"
+
+
+def _file_per_leaf(files: FileSystem, folder: str) -> Iterator[str]:
+    for entry in files.entries(folder):
+        if entry.is_folder and "=" in entry.name:
+            yield from _file_per_leaf(files, entry.path)
+        elif entry.is_data_file:
+            yield entry.path
+            return

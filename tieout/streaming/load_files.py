@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.functions.money import sum_money
 from tieout.operators.frames import broadcast_if_few, small_frame, stack
 from tieout.operators.normalize import stack_sides
-from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE, SOURCE_MONEY_SUM
+from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE, SOURCE_MONEY_SUM, ddl
 from tieout.session import run_together
 from tieout.sources.csv_lines import ACCEPTED, LAYOUT, REJECTED, layout_of, parse_lines
-from tieout.sources.layout import FeedFile, header_columns, recognize
+from tieout.sources.layout import FeedFile, recognize
 from tieout.streaming.job import StreamJob
 from tieout.streaming.tables import AppendedTable
 from tieout.workspace import checkpoint
@@ -62,12 +62,12 @@ class LineLoader(StreamJob):
     def _layouts(self, files: DataFrame) -> DataFrame:
         listing = files.selectExpr("file_id", "file_path", "coalesce(header_line, '')").collect()
         feed_files = {
-            file_id: FeedFile(file_path, *side_and_day, header_columns(header, self.settings))
+            file_id: FeedFile.with_header(file_path, *side_and_day, header, self.settings)
             for file_id, file_path, header in listing
             if (side_and_day := recognize(file_path, self.settings))
         }
         usable = [(file_id, *layout_of(file)) for file_id, file in feed_files.items() if file.header_ok]
-        return broadcast_if_few(small_frame(self.spark, usable, f"file_id bigint, {LAYOUT}"), len(usable))
+        return broadcast_if_few(small_frame(self.spark, usable, f"file_id bigint, {ddl(LAYOUT)}"), len(usable))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         lines = checkpoint(batch)
