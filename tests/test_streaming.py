@@ -5,22 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tests.builders import BANK_BINS, DAY_ONE, TABLES, arrow_table, csv_lines, day, frame, posting, settlement
+from tests.builders import BANK_BINS, DAY_ONE, TABLES, arrow_table, csv_lines, day, frame, land, posting, settlement
 from tests.expected import tally
 from tieout import Feeds, cli
-from tieout.schemas import ddl
+from tieout.operators.cascade import trace_cascade
+from tieout.schemas import LEDGER_SOURCE, ddl
+from tieout.sources.csv_scan import scan_ledger_csv
+from tieout.sources.landing import LandingFolder
 from tieout.streaming.drawdown import LiveDrawdown
 from tieout.streaming.duplicates import DuplicateAlerts
 from tieout.streaming.job import StreamJob
 from tieout.streaming.load_files import LineLoader
 from tieout.streaming.open_keys import OpenKeys
 from tieout.streaming.reports import LiveReports
+from tieout.streaming.tables import FoldedTable
 from tieout.streaming.unposted import UnpostedAlerts
 
 STREAMS = {
@@ -97,6 +103,20 @@ def test_lines_are_loaded_exactly_once(spark, inbox, root, crash_and_restart):
     assert tally(job.quarantine.read(), "reason", "line_text") == {("bad_number", bad): 1}
 
 
+def test_stream_and_batch_agree_on_a_byte_order_mark_and_windows_line_ends(spark, inbox, root, tmp_path):
+    name, columns = "2019_03_05_pin_detail.csv", sorted(LEDGER_SOURCE)
+    header, *lines = (f"{line}\r" for line in csv_lines("ledger", [posting(-2), posting(-3), ""], columns))
+    land(tmp_path / "in" / name, ["\ufeff" + header, *lines])
+    inbox.arrive(lines=[{"file_id": 0, "line_id": n, "line_text": line} for n, line in enumerate(lines)])
+    files = frame(spark, "feed_files", [{"file_id": 0, "file_path": name, "header_line": "\ufeff" + header}])
+    job = LineLoader(spark, root)
+    job.start(inbox.stream("lines"), files).awaitTermination()
+
+    in_batch = scan_ledger_csv(LandingFolder(spark, str(tmp_path / "in")), str(tmp_path / "quarantine"))
+    assert tally(job.feed("ledger").read(), *columns) == tally(in_batch, *columns)
+    assert tally(job.progress(), "accepted_lines", "rejected_lines", "amount_sum") == {(2, 0, -5): 1}
+
+
 def test_a_late_posting_clears_its_day_and_no_other(spark, inbox, root, crash_and_restart):
     job = LiveReports(spark, root)
     inbox.arrive(network=[settlement(5), settlement(7, business_date=day(1))])
@@ -144,16 +164,40 @@ def test_a_repeated_batch_raises_no_false_duplicate(spark, inbox, root, crash_an
     assert tally(job.table.read(), "first_row_id", "last_row_id", "copies", "excess") == {(1, 4, 3, 10): 1}
 
 
-def test_old_days_leave_the_state_if_asked_but_keep_their_alerts(spark, inbox, root):
-    job = DuplicateAlerts(spark, root, state_partitions=2, remember_days=3)
-    inbox.arrive(ledger=[posting(-5), posting(-5), *(posting(-6, business_date=day(n)) for n in (1, 3))])
-    run = job.start(inbox.stream("ledger"))
-    run.awaitTermination()
-    assert run.lastProgress.stateOperators[0].numRowsTotal == 2
-
-    inbox.arrive(ledger=[posting(-5), posting(-6, business_date=day(1))])
-    job.start(inbox.stream("ledger")).awaitTermination()
-    assert tally(job.table.read(), "business_date", "copies") == {(day(0), 2): 1, (day(1), 2): 1}
+def test_a_small_batch_leaves_a_large_history_alone(spark, inbox, root, monkeypatch):
+    history = range(3000)
+    inbox.arrive(network=[settlement(5, str(n)) for n in history], ledger=[posting(-5, str(n)) for n in history[:2000]])
+    keys, reports, alerts = (job(spark, f"{root}/{job.__name__}") for job in (OpenKeys, LiveReports, DuplicateAlerts))
+
+    def stored_after_a_run() -> dict[Path, int]:
+        for run in (keys.start(inbox.feeds()), reports.start(inbox.feeds()), alerts.start(inbox.stream("ledger"))):
+            run.awaitTermination()
+        files = (file for name in ("open_keys", "rows", "counts") for file in Path(root).glob(f"*/{name}/**/part-*"))
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    before = stored_after_a_run()
+    monkeypatch.setattr("tieout.streaming.reports.trace_cascade", netting := Mock(wraps=trace_cascade))
+    inbox.arrive(ledger=[posting(-5, "7"), posting(-5, "2500")])
+    after = stored_after_a_run()
+
+    assert before.keys() <= after.keys() and sum(after.values()) - sum(before.values()) == 3 * 2
+    assert netting.call_args.args[0].count() == 5
+    assert tally(keys.read(), "net") == {(5,): 999, (-5,): 1}
+    assert tally(reports.reports.recount(), "network_only_rows", "overpost_rows") == {(999, 1): 1}
+    assert tally(alerts.table.read(), "last_four", "copies") == {("7", 2): 1}
+
+
+def test_a_folded_table_compacts_its_runs_and_ignores_a_repeated_batch(spark, tmp_path):
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = FoldedTable(spark, str(tmp_path), {"key": "bigint", "value": "bigint"}, fold)
+    sizes = (100, 10, 1, 0, 1, 5, 60, 2)
+    for batch_id, size in enumerate(sizes):
+        for _ in range(2):
+            table.add(spark.range(size).selectExpr("id AS key", "1L AS value"), batch_id)
+    assert dict(table.read().collect()) == {key: sum(key < size for size in sizes) for key in range(100)}
+    assert len(list(tmp_path.iterdir())) <= 5
 
 
 def test_a_settlement_is_alerted_once_and_only_after_its_due_date(spark, inbox, root, crash_and_restart):

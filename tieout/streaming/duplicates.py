@@ -2,62 +2,55 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.keys import KEYED, REVERSAL_KEY
+from tieout.operators.frames import distinct_values
+from tieout.operators.groups import look_up
 from tieout.operators.normalize import normalize_ledger
 from tieout.schemas import MONEY
 from tieout.streaming.job import StreamJob
-from tieout.streaming.tables import MergedTable
+from tieout.streaming.tables import AppendedTable, MergedTable
+from tieout.workspace import checkpoint
 
 _PAYMENT = {"business_date": "date", **dict.fromkeys(REVERSAL_KEY, "string"), "total": MONEY}
-_ALERTS = {"first_row_id": "bigint", "last_row_id": "bigint", **_PAYMENT, "copies": "bigint", "excess": MONEY}
-_SECONDS_PER_DAY = 86_400
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_COUNTS = {"first_row_id": "bigint", "last_row_id": "bigint", **_PAYMENT, "copies": "bigint"}
 
 
-@dataclass
 class DuplicateAlerts(StreamJob):
     """Keeps one current alert for each payment that a day's ledger has more than once.
 
-    A copy counts however late it comes, so the state has one small entry for every payment seen. It is kept
-    on disk by RocksDB, in ``state_partitions`` parts, by default as many as the session's shuffles have.
-
-    To bound it, give ``remember_days``. A day is then forgotten once the ledger is that many days further on:
-    its alerts stay, but rows that still come for it are ignored. Neither setting can change after the first start.
+    A copy counts however late it comes. Each batch appends its counts to a table split by date, and picks its
+    own payments out of the days that it touches. A day that gets no more rows costs nothing but its files.
     """
 
-    state_partitions: int | None = None
-    remember_days: int | None = None
-
     @property
     def table(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.root}/alerts", _ALERTS)
+        return MergedTable(self.spark, f"{self.root}/alerts", {**_COUNTS, "excess": MONEY})
 
     def start(self, ledger: DataFrame) -> StreamingQuery:
-        postings, payment = normalize_ledger(ledger, self.settings).where(KEYED), list(_PAYMENT)
-        if self.remember_days is not None:
-            day_start = F.timestamp_seconds(F.unix_date("business_date").cast("bigint") * _SECONDS_PER_DAY)
-            postings = postings.withColumn("day_start", day_start)
-            postings = postings.withWatermark("day_start", f"{self.remember_days} days")
-            payment.append("day_start")
+        postings = normalize_ledger(ledger, self.settings).where(KEYED)
+        singles = postings.selectExpr(*_PAYMENT, "row_id AS first_row_id", "row_id AS last_row_id", "1 AS copies")
+        return self._each_batch(singles, self._count)
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = checkpoint(_added_up(batch))
+        counts = AppendedTable(self.spark, f"{self.root}/counts", _COUNTS)
+        counts.append(arrived, batch_id)
+        of_these_days = counts.read(distinct_values(arrived, "business_date"))
         alerts = (
-            postings.groupBy(*payment)
-            .agg(
-                F.min("row_id").alias("first_row_id"),
-                F.max("row_id").alias("last_row_id"),
-                F.count("*").alias("copies"),
-            )
+            _added_up(look_up(of_these_days, arrived.select(*_PAYMENT), list(_PAYMENT), "left_semi"))
             .where("copies > 1")
             .selectExpr("*", f"CAST(total * (copies - 1) AS {MONEY}) AS excess")
         )
-        return self._each_batch(alerts, partial(self.table.upsert, keys=list(_PAYMENT)), "update")
+        self.table.upsert(alerts, batch_id, list(_PAYMENT))
+
 
-    def _stream_conf(self) -> dict[str, str]:
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        return {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB, **partitions}
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_PAYMENT).agg(
+        F.min("first_row_id").alias("first_row_id"),
+        F.max("last_row_id").alias("last_row_id"),
+        F.sum("copies").alias("copies"),
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,41 +9,31 @@ from tieout.feeds import Feeds
 from tieout.functions.keys import MATCHABLE, RELAXED_KEY
 from tieout.functions.money import sum_money
 from tieout.operators.filters import filter_unbalanced_keys
-from tieout.operators.frames import stack
 from tieout.operators.normalize import NET_SHARE, normalize_feeds
 from tieout.schemas import MONEY
 from tieout.streaming.job import StreamJob
-from tieout.streaming.tables import MergedTable
+from tieout.streaming.tables import FoldedTable
 
-_OPEN_KEYS = {**dict.fromkeys(RELAXED_KEY, "string"), "net": MONEY, "bucket": "int"}
+_OPEN_KEYS = {**dict.fromkeys(RELAXED_KEY, "string"), "net": MONEY}
 
 
-@dataclass
 class OpenKeys(StreamJob):
     """Adds each batch's nets to the table. A key leaves it when it balances, and may come back.
 
     The table is the only state; a streaming aggregate would also remember every key that has ever balanced.
-    Keys are hashed into ``buckets``, of which a batch rewrites those it touches. Their number can't be
-    changed for an existing table.
     """
 
-    buckets: int = 16
-
     @property
-    def _table(self) -> MergedTable:
-        return MergedTable(self.spark, f"{self.root}/open_keys", _OPEN_KEYS, "bucket")
+    def _table(self) -> FoldedTable:
+        return FoldedTable(self.spark, f"{self.root}/open_keys", _OPEN_KEYS, _open_nets)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
+        return self._table.read()
 
     def start(self, streams: Feeds) -> StreamingQuery:
-        bucket = f"int(pmod(xxhash64({', '.join(RELAXED_KEY)}), {self.buckets})) AS bucket"
         rows = normalize_feeds(streams, self.settings).where(MATCHABLE)
-        return self._each_batch(rows.selectExpr(*RELAXED_KEY, bucket, f"{NET_SHARE} AS net"), self._add)
-
-    def _add(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.merge(_open_nets(batch), batch_id, lambda old, new: _open_nets(stack(old, new)))
+        return self._each_batch(rows.selectExpr(*RELAXED_KEY, f"{NET_SHARE} AS net"), self._table.add)
 
 
 def _open_nets(rows: DataFrame) -> DataFrame:
-    return filter_unbalanced_keys(rows.groupBy(*RELAXED_KEY, "bucket").agg(sum_money("net").alias("net")))
+    return filter_unbalanced_keys(rows.groupBy(*RELAXED_KEY).agg(sum_money("net").alias("net")))

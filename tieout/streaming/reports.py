@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feeds
-from tieout.operators.frames import distinct_values
+from tieout.functions.keys import DAY
+from tieout.operators.cascade import trace_cascade
+from tieout.operators.drawdown import bank_feeds, drawdown_by_program, drawdown_variance
+from tieout.operators.frames import distinct_values, small_frame, stack
+from tieout.operators.groups import look_up
+from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import stack_sides
+from tieout.operators.reports import reportable_rows
 from tieout.plans.publishing import ReportStore
-from tieout.plans.reconciliation import reconcile
+from tieout.plans.reconciliation import Reconciliation
 from tieout.schemas import FEED, SIDES
 from tieout.session import run_together
 from tieout.streaming.job import StreamJob
-from tieout.streaming.tables import AppendedTable
+from tieout.streaming.tables import AppendedTable, MergedTable
 from tieout.workspace import checkpoint
 
 
 class LiveReports(StreamJob):
-    """Reconciles a day again whenever rows arrive for it, however late.
+    """Brings a day's reports up to date whenever rows arrive for it, however late.
 
-    One new row can change the verdict on others all through its day, since the passes group by different
-    keys. So the state is the rows themselves, in tables split by date, and only touched days are read.
+    The netting passes never look beyond one card and trace number, so a batch nets only those that it has rows
+    for, and replaces their survivors in a table. The later passes group by other keys and run on the day's
+    survivors alone. The drawdown is the sum of each batch's own.
     """
 
     @property
@@ -37,12 +46,35 @@ class LiveReports(StreamJob):
 
     def _reopen_days(self, bin_table: DataFrame | None, batch: DataFrame, batch_id: int) -> None:
         rows = checkpoint(batch)
-        so_far = {side: AppendedTable(self.spark, f"{self.root}/{side}", FEED[side]) for side in SIDES}
-        days, *_ = run_together(
-            self.spark,
-            partial(distinct_values, rows, "business_date"),
-            *(partial(so_far[side].append, rows.where(f"side = '{side}'"), batch_id) for side in SIDES),
+        if not (days := distinct_values(rows, "business_date")):
+            return
+        arrived = Feeds(*(rows.where(f"side = '{side}'").select(*FEED[side]) for side in SIDES), bin_table)
+        program_totals, verdicts = run_together(
+            self.spark, *(partial(step, arrived, days, batch_id) for step in (self._drawdown, self._verdicts))
         )
-        if days:
-            feeds = Feeds(*(so_far[side].read(days) for side in SIDES), bin_table)
-            self.reports.publish(reconcile(feeds, self.settings, days))
+        units = small_frame(self.spark, zip(days), "business_date date")
+        self.reports.publish(Reconciliation(self.settings, DAY, units, days, program_totals, verdicts))
+
+    def _drawdown(self, arrived: Feeds, days: list[date], batch_id: int) -> DataFrame:
+        sums = drawdown_by_program(bank_feeds(arrived, self.settings), self.settings)
+        totals = (F.sum(f"{side}_{name}").alias(f"{side}_{name}") for name in ("rows", "sum") for side in SIDES)
+        so_far = self._append("program_sums", sums, days, batch_id)
+        return checkpoint(drawdown_variance(so_far.groupBy(*DAY, "program").agg(*totals)))
+
+    def _verdicts(self, arrived: Feeds, days: list[date], batch_id: int) -> DataFrame:
+        keys, payment = self.settings.keys, (*DAY, *self.settings.keys.relaxed)
+        new_rows = reportable_rows(arrived, self.settings).where(keys.matchable)
+        touched = checkpoint(new_rows.select(*payment).distinct())
+        their_rows = checkpoint(look_up(self._append("rows", new_rows, days, batch_id), touched, payment, "left_semi"))
+        netted = trace_cascade(their_rows, keys).where("cleared_by IS NULL")
+
+        survivors = MergedTable(self.spark, f"{self.root}/survivors", dict(netted.dtypes))
+        survivors.merge(touched, batch_id, lambda old, new: stack(look_up(old, new, payment, "left_anti"), netted))
+        trace = survivors.read(days)
+        return Matcher(trace, keys).reported(trace)
+
+    def _append(self, name: str, rows: DataFrame, days: list[date], batch_id: int) -> DataFrame:
+        """Add a batch's rows to a table, and return all that it then holds for these days."""
+        table = AppendedTable(self.spark, f"{self.root}/{name}", dict(rows.dtypes))
+        table.append(rows, batch_id)
+        return table.read(days).drop("batch_id")

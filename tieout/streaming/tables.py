@@ -1,16 +1,17 @@
-"""Two ways for a stream to write a table such that a repeated batch does no harm."""
+"""Three ways for a stream to write a table such that a repeated batch does no harm."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.keys import DAY
-from tieout.operators.frames import distinct_values, join_on, stack
+from tieout.operators.frames import distinct_values, join_on, small_frame, stack
 from tieout.schemas import Schema, ddl
-from tieout.sources.filesystem import FileSystem
+from tieout.sources.filesystem import FileSystem, literal_path
 from tieout.sources.partitioned import PartitionedTable
 from tieout.workspace import checkpoint
 
@@ -33,26 +34,26 @@ class AppendedTable:
 
 
 class MergedTable:
-    """A table in which each batch rewrites the partitions that it has changes for.
+    """A table in which each batch rewrites the business dates that it has changes for.
 
     The new content is staged in full before it replaces the old. A batch that is repeated after a crash
     finds its staged rows and only publishes them again, so changes are never applied twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition_by: str = "business_date"):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self._spark = spark
-        self._table = PartitionedTable(spark, path, schema, [partition_by])
-        self._partition_by = partition_by
+        self._table = PartitionedTable(spark, path, schema)
         self._staging = f"{path}_staged"
         self._files = FileSystem(spark, path)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of some days."""
+        return self._table.read(days)
 
     def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the touched partitions by ``combine(their rows, changes)``."""
+        """Replace the touched days by ``combine(their rows, changes)``."""
         changes = checkpoint(changes)
-        touched = distinct_values(changes, self._partition_by)
+        touched = distinct_values(changes, "business_date")
         if not touched:
             return
         is_staged = f"{self._staging}/_batch_{batch_id}"
@@ -64,3 +65,63 @@ class MergedTable:
     def upsert(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """Insert rows, each replacing any row with its keys."""
         self.merge(rows, batch_id, lambda old, new: stack(join_on(old, new.select(*keys), keys, "left_anti"), new))
+
+
+class _Run(NamedTuple):
+    last_batch: int
+    first_batch: int
+    rows: int
+    folder: str
+
+
+class FoldedTable:
+    """A table of totals to which a batch adds its changes without rewriting the rest.
+
+    The changes lie in a few *runs*, each for a range of batches, and ``fold`` adds them up when they are read.
+    A new run absorbs the latest ones while they are at most twice its size, so a row is rewritten only a
+    logarithmic number of times. It counts once its marker exists, and absorbed runs' folders are used again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, fold: Callable[[DataFrame], DataFrame]):
+        self._spark = spark
+        self._path = path
+        self._schema = ddl(schema)
+        self._fold = fold
+        self._files = FileSystem(spark, path)
+
+    def read(self) -> DataFrame:
+        return self._fold(self._read([run.folder for run in self._live_runs()]))
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Add a batch's changes, unless the table has them already."""
+        runs = self._live_runs()
+        if runs and runs[-1].last_batch >= batch_id:
+            return
+        folder = min({f"run-{number}" for number in range(len(runs) + 1)} - {run.folder for run in runs})
+        changes, absorbed = checkpoint(self._fold(changes)), []
+        rows = changes.count()
+        while runs and runs[-1].rows <= 2 * rows:
+            rows += runs[-1].rows
+            absorbed.append(runs.pop().folder)
+        self._fold(stack(changes, self._read(absorbed))).write.parquet(f"{self._path}/{folder}", mode="overwrite")
+        first_batch = runs[-1].last_batch + 1 if runs else 0
+        self._files.touch(f"{self._path}/{folder}/_run-{batch_id}-{first_batch}-{self._read([folder]).count()}")
+
+    def _live_runs(self) -> list[_Run]:
+        """The runs that no later one has absorbed, oldest first."""
+        marked = (
+            _Run(*map(int, marker.name.split("-")[1:]), folder.name)
+            for folder in self._files.entries(self._path)
+            for marker in self._files.entries(folder.path)
+            if marker.name.startswith("_run-")
+        )
+        live = []
+        for run in sorted(marked, reverse=True):
+            if not live or run.last_batch < live[0].first_batch:
+                live.insert(0, run)
+        return live
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(literal_path(f"{self._path}/{name}") for name in folders))
