@@ -14,6 +14,7 @@ from tieout import FeedError, ReportStore, Settings, cli, reconcile, reconcile_e
 from tieout.operators.drawdown import bank_drawdown
 from tieout.plans import queries
 from tieout.plans.backfill import Backfill
+from tieout.plans.journal import Journal
 from tieout.plans.publishing import DrawdownFiles, sink_drawdown_csv, sink_report_bundle
 from tieout.schemas import OVERPOSTS_REPORT, REPORTS
 from tieout.sources.partitioned import FILE_FORMATS
@@ -210,6 +211,68 @@ def test_command_line_on_tables(spark, tmp_path, capsys):
     assert "Alpha" in capsys.readouterr().out
 
 
+def test_a_reissue_follows_the_scope_and_format_of_the_store(spark, tmp_path, capsys):
+    network = [settlement(4), settlement(9, "0002", bin=999999), settlement(1, business_date=day(1))]
+    data = write_tables(tmp_path / "data", network_feed=network, ledger_reissues=[posting(-4, issue_no=1)])
+    folders = ["--data", data, "--output", str(tmp_path / "out")]
+    assert cli.main(["tables", *folders, "--each-bank", "--format", "csv"]) == cli.EXIT_OK
+    assert cli.main(["reissue", *folders]) == cli.EXIT_OK
+    assert cli.main(["tables", *folders]) == cli.EXIT_BAD_INPUT
+    assert "are csv by business_date and issuer" in capsys.readouterr().err
+    published = spark.read.csv(str(tmp_path / "out" / "network_only"), header=True)
+    assert tally(published, "business_date", "issuer_folder") == {(day(0), "BankB"): 1, (day(1), "BankA"): 1}
+
+
+@pytest.mark.parametrize("options", [["--date", "2019-03-05"], ["--to", "2019-03-05", "--each-bank"]])
+def test_a_requested_day_that_has_lost_its_rows_is_cleared(spark, tmp_path, options):
+    for run, (network, chosen) in enumerate((([settlement(4), settlement(1, business_date=day(1))], options[2:]), ([], options))):
+        data = write_tables(tmp_path / f"data-{run}", network_feed=network)
+        assert cli.main(["tables", "--data", data, "--output", str(tmp_path / "out"), *chosen]) == cli.EXIT_OK
+    assert tally(spark.read.parquet(str(tmp_path / "out" / "network_only")), "business_date") == {(day(1),): 1}
+
+
+def test_files_of_any_year_load_and_a_missing_one_is_reported(spark, tmp_path, caplog):
+    land(tmp_path / "in" / "D260305.settlement.csv", csv_lines("network", [settlement(5)]))
+    land(tmp_path / "in" / "2026_03_05_pin_detail.csv", csv_lines("ledger", [posting(-5)]))
+    command = ["load", "--landing", str(tmp_path / "in"), "--output", str(tmp_path / "feeds")]
+    assert cli.main([*command, "--date", "2026-03-05"]) == cli.EXIT_OK
+    assert list(map(str, read_feeds(spark, str(tmp_path / "feeds")).days())) == ["2026-03-05"]
+    assert cli.main([*command, "--date", "2026-03-06"]) == cli.EXIT_DAYS_SKIPPED
+    assert "No network file D260306.settlement.csv" in caplog.text
+
+
+def test_the_journal_corrects_what_no_timing_or_batch_explains(spark, tmp_path):
+    network = [
+        settlement(5, None),
+        settlement(10, "fee", fee=2),
+        settlement(3, "late"),
+        settlement(4, "batched"),
+        settlement(6, "renamed", stan="000002", caname="OTHER"),
+    ]
+    ledger = [
+        posting(-10, "fee"),
+        posting(-3, "late", business_date=day(1)),
+        posting(-4, "batched", batchnumber=1),
+        posting(-6, "renamed"),
+        *[posting(-7, "twice", business_date=day(1))] * 2,
+    ]
+    journal = Journal(spark, str(tmp_path / "journal"))
+    journal.propose(make_feeds(spark, network, ledger))
+    first_day = [
+        (day(0), 1, None, "000001", "post", -5, 1),
+        (day(0), 2, "fee", "000001", "adjust", -2, 2),
+        (day(0), 3, "renamed", "000001", "back_out", 6, 1),
+        (day(0), 4, "renamed", "000002", "post", -6, 1),
+    ]
+    assert sorted(tally(journal.entries.read().drop("program"))) == [*first_day, (day(1), 1, "twice", "000001", "back_out", 14, 2)]
+    assert tally(journal.links.read().where("entry_no = 2"), "side", "row_id") == {("network", 2): 1, ("ledger", 1): 1}
+
+    data = write_tables(tmp_path / "data", ledger_feed=[posting(0, business_date=day(1))])
+    assert cli.main(["journal", "--data", data, "--output", str(tmp_path / "journal")]) == cli.EXIT_OK
+    assert tally(journal.entries.read().drop("program")) == Counter(first_day)
+    assert journal.links.read().count() == 5
+
+
 def test_a_query_takes_settings_from_the_command_line(spark, tmp_path, capsys):
     data = write_tables(tmp_path / "data", network_feed=[settlement(4), settlement(9, bin=999999)])
     settings = tmp_path / "settings.toml"

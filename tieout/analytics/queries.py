@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.analytics import audit, drawdown_trends, exceptions, key_quality, month_end, quality, reversal_chains
+from tieout.analytics import (
+    audit,
+    drawdown_trends,
+    exceptions,
+    formats,
+    key_quality,
+    month_end,
+    quality,
+    reversal_chains,
+)
 from tieout.operators.drawdown import report_drawdown
 from tieout.operators.worklist import counted_exceptions
 from tieout.settings import DEFAULTS, Settings
@@ -80,3 +89,13 @@ def compare_match_keys(spark: SparkSession, data_dir: str, settings: Settings =
 def trace_reversal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reversal traced to its original posting across days, with orphans and loops exposed."""
     return reversal_chains.trace_reversal_chains(read_table(spark, data_dir, "ledger_feed"))
+
+
+def detect_format_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text column's daily profile, and how far its shapes have moved from those of earlier days."""
+    return formats.detect_format_drift(read_feeds(spark, data_dir))
+
+
+def parse_ledger_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger's date texts as dates and times, in whatever form they are written."""
+    return formats.parse_ledger_timestamps(read_table(spark, data_dir, "ledger_feed"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.clearing.carry_forward import OpenItemStore
 from tieout.feeds import FeedError, Feeds
 from tieout.plans.backfill import DEFAULT_DAYS_PER_CHUNK, Backfill
+from tieout.plans.journal import Journal
 from tieout.plans.landed import RECONCILED, reconcile_landed_files
 from tieout.plans.publishing import ReportStore, sink_report_bundle
 from tieout.plans.reconciliation import reconcile, reconcile_each_bank
@@ -110,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     add("tables", _tables, "--data", "--output", *_DAYS, "--format", "--each-bank", "--register", *_SETTINGS)
     add("backfill", _backfill, "--data", "--output", *_DAYS, "--format", "--days-per-chunk", *_SETTINGS)
     add("reissue", _reissue, "--data", "--output", "--format", "--register", *_SETTINGS)
+    add("journal", _journal, "--data", "--output", *_SETTINGS)
     add("carry", _carry, "--data", "--output", *_DAYS, *_SETTINGS)
     stream = add("stream", _stream, "--network", "--ledger", "--output", "--interval", "--bank-bins", *_SETTINGS)
     stream.add_argument("job", choices=_STREAM_JOBS, help="what to keep current")
@@ -185,7 +187,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> int:
 def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
     """Reconcile loaded feeds and publish the reports."""
     run = reconcile_each_bank if args.each_bank else reconcile
-    result = run(read_feeds(spark, args.data).between(*_day_range(args)), _settings(args))
+    feeds, (first_day, last_day) = read_feeds(spark, args.data), _day_range(args)
+    days = None
+    if first_day or last_day:
+        # A requested day that has lost all its rows is published again too, which clears its old exceptions.
+        earlier = ReportStore(spark, args.output).days()
+        published = (day for day in earlier if (first_day or day) <= day <= (last_day or day))
+        days = [args.date] if args.date else sorted({*published, *feeds.between(first_day, last_day).days()})
+    result = run(feeds, _settings(args), days)
     store = sink_report_bundle(result, args.output, args.format)
     if args.register:
         ExceptionRegister(spark, args.register).load(result.exceptions, result.days)
@@ -202,8 +211,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _reissue(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Publish again the days that ledger_reissues.parquet has a new extract for."""
-    store = ReportStore(spark, args.output, args.format)
+    """Publish again the days that ledger_reissues.parquet has a new extract for, the way they were published."""
+    store = ReportStore.existing(spark, args.output) or ReportStore(spark, args.output, args.format)
     issues = LatestIssues.of(read_table(spark, args.data, "ledger_reissues"))
     result = rerun_reissued_days(store, read_feeds(spark, args.data), issues, _settings(args))
     if args.register:
@@ -212,6 +221,14 @@ def _reissue(spark: SparkSession, args: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _journal(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Propose the entries that would put the ledger right."""
+    journal = Journal(spark, args.output)
+    journal.propose(read_feeds(spark, args.data), _settings(args))
+    journal.entries.read().groupBy("action").sum("amount").orderBy("action").show()
+    return EXIT_OK
+
+
 def _carry(spark: SparkSession, args: argparse.Namespace) -> int:
     """Carry uncleared rows into later days, going on from what the last run left open."""
     feeds, (first_day, last_day) = read_feeds(spark, args.data), _day_range(args)

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.feeds import FeedError
 from tieout.functions.keys import DAY
 from tieout.functions.text import matches_whole
 from tieout.operators.controls import control_totals, report_tally
@@ -19,7 +20,7 @@ from tieout.operators.frames import stack
 from tieout.plans.reconciliation import Reconciliation
 from tieout.schemas import CONTROLS, DRAWDOWN_REPORT, REPORTS
 from tieout.session import run_together
-from tieout.sources.partitioned import PartitionedTable
+from tieout.sources.partitioned import PartitionedTable, stored_layout
 
 # Each drawdown file: the programs that it lists and the amounts that it shows.
 _DRAWDOWN_FILES = {
@@ -43,6 +44,7 @@ class ReportStore:
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", scope: Sequence[str] = DAY):
         self.spark = spark
         self.root = root
+        self.file_format = file_format
         self.scope = tuple(scope)
         self._folders = {f"{name}_folder": _folder_name(name) for name in scope if name not in DAY}
         levels, labels = (*DAY, *self._folders), dict.fromkeys((*scope, *self._folders), "string")
@@ -51,8 +53,23 @@ class ReportStore:
             for name, schema in {**REPORTS, "controls": CONTROLS}.items()
         }
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> ReportStore | None:
+        """The store under ``root`` in the scope and format that its files have, or None if it has none yet."""
+        for name in ("controls", *REPORTS):
+            if layout := stored_layout(spark, f"{root}/{name}"):
+                levels, file_format = layout
+                return cls(spark, root, file_format, [level.removesuffix("_folder") for level in levels])
+        return None
+
     def publish(self, result: Reconciliation) -> None:
-        """Write all five datasets for the days of a run."""
+        """Write all five datasets for the days of a run. Raises a ``FeedError`` rather than mix two layouts."""
+        stored = ReportStore.existing(self.spark, self.root) or self
+        if (stored.scope, stored.file_format) != (self.scope, self.file_format):
+            raise FeedError(
+                f"The reports in {self.root} are {stored.file_format} by {' and '.join(stored.scope)}, "
+                f"so {self.file_format} by {' and '.join(self.scope)} needs another folder."
+            )
         if tuple(result.scope) != self.scope:
             raise ValueError(f"A run by {result.scope} doesn't fit a store that is split by {self.scope}.")
         run_together(self.spark, *(partial(self.publish_dataset, result, name) for name in self._tables))
@@ -64,6 +81,10 @@ class ReportStore:
         """A published report, or 'controls', for all days or for some."""
         return self._tables[name].read(days).drop(*self._folders)
 
+    def days(self) -> list[date]:
+        """The business dates that have been published."""
+        return [date.fromisoformat(name) for name in self._tables["controls"].partitions()]
+
     def recount(self) -> DataFrame:
         """The control totals of every published day, counted afresh from the reports' own files."""
         tallies = (report_tally(name, self.read(name), self.scope) for name in REPORTS)

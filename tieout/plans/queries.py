@@ -15,6 +15,7 @@ from tieout.operators.frames import stack
 from tieout.operators.matcher import Matcher
 from tieout.operators.worklist import counted_exceptions
 from tieout.plans import publishing, reconciliation, reissues
+from tieout.plans.journal import Journal
 from tieout.plans.register import ExceptionRegister
 from tieout.schemas import MONEY
 from tieout.session import run_together
@@ -125,5 +126,12 @@ def merge_exception_register(spark: SparkSession, data_dir: str, settings: Setti
     return register.read()
 
 
+def propose_correcting_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the journal of entries that would put the ledger right, with their links to feed rows, and read it."""
+    journal = Journal(spark, scratch_folder(spark, "journal"))
+    journal.propose(read_feeds(spark, data_dir), settings)
+    return journal.entries.read()
+
+
 def _latest_issues(spark: SparkSession, data_dir: str) -> reissues.LatestIssues:
     return reissues.LatestIssues.of(read_table(spark, data_dir, "ledger_reissues"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -91,12 +91,16 @@ def reconcile(feeds: Feeds, settings: Settings = DEFAULTS, days: Sequence[date]
     return _run(feeds, settings, DAY, units, bank_drawdown(feeds, settings))
 
 
-def reconcile_each_bank(feeds: Feeds, settings: Settings = DEFAULTS) -> Reconciliation:
-    """Reconcile every bank and date on its own: rows of different issuers never net, pair or double up."""
+def reconcile_each_bank(
+    feeds: Feeds, settings: Settings = DEFAULTS, days: Sequence[date] | None = None
+) -> Reconciliation:
+    """Like ``reconcile``, but every bank stands alone too: rows of different issuers never net, pair or double up."""
     feeds.check_columns()
+    feeds = feeds if days is None else feeds.on_days(days)
     by_issuer = with_issuers(feeds)
     units = by_issuer.distinct(*DAY_AND_ISSUER)
-    return _run(by_issuer, settings, DAY_AND_ISSUER, units, drawdown_all_banks(feeds, settings))
+    result = _run(by_issuer, settings, DAY_AND_ISSUER, units, drawdown_all_banks(feeds, settings))
+    return result if days is None else replace(result, days=sorted(days))
 
 
 def daily_controls(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:

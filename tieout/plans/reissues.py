@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds import Feeds
+from tieout.functions.keys import DAY
 from tieout.operators.frames import broadcast_if_few, small_frame, stack
 from tieout.plans.publishing import ReportStore
-from tieout.plans.reconciliation import Reconciliation, reconcile
+from tieout.plans.reconciliation import Reconciliation, reconcile, reconcile_each_bank
 from tieout.schemas import FEED, LEDGER, LEDGER_SOURCE, SOURCE_MONEY_SUM
 from tieout.settings import DEFAULTS, Settings
 
@@ -36,8 +37,9 @@ class LatestIssues:
 def rerun_reissued_days(
     store: ReportStore, feeds: Feeds, issues: LatestIssues, settings: Settings = DEFAULTS
 ) -> Reconciliation:
-    """Reconcile the reissued days again and replace them in the store. Other days aren't read or written."""
-    result = reconcile(feeds.replacing(ledger=issues.ledger), settings, issues.days)
+    """Reconcile the reissued days again in the store's scope, and replace them. No other day is read or written."""
+    run = reconcile if store.scope == DAY else reconcile_each_bank
+    result = run(feeds.replacing(ledger=issues.ledger), settings, issues.days)
     store.publish(result)
     return result
 
