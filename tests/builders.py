@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "boolean": pa.bool_(),
+    "array<float>": pa.list_(pa.float32()),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     SOURCE_MONEY: pa.decimal128(18, 4),
@@ -46,6 +47,9 @@ TABLES = {
     "feed_lines": {"line_id": "bigint", "file_id": "bigint", "line_text": "string"},
     "orders": {"o_orderkey": "bigint", "o_totalprice": "double"},
     "lineitem": {"l_orderkey": "bigint", "l_extendedprice": "double"},
+    "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    "labels": {"doc_id": "bigint", "quality": "int"},
+    "embeddings": {"vec_id": "bigint", "embedding": "array<float>"},
 }
 
 

@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import pytest
+from pyspark.sql import functions as F
 
 from tieout.cli import library_queries
+from tieout.sources.tables import read_table
+from tieout.workspace import checkpoint, scratch_table
 
 QUERIES = library_queries()
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, set_conf, capsys):
-    """A query's physical plan as it would be if no table were small enough to broadcast."""
+def plans_of(spark, sample_dir, set_conf, capsys, monkeypatch):
+    """The physical plans of a query and of all that it stores on the way, as if no table were small."""
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.debug.maxToStringFields", 200)
+    frame = type(spark.range(0))
 
-    def explain(name: str) -> str:
-        QUERIES[name](spark, sample_dir).explain("formatted")
+    def explaining(store: Callable) -> Callable:
+        return lambda rows: rows.explain("formatted") or store(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", explaining(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(explaining(frame.write.fget)))
+
+    def explain(query: str | Callable) -> str:
+        QUERIES.get(query, query)(spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -31,24 +43,38 @@ def count(operator: str, plan: str) -> int:
     ("name", "shuffles"),
     [("normalize_network", 0), ("net_exact_key", 1), ("match_cascade", 1), ("match_one_to_one", 1)],
 )
-def test_number_of_shuffles(plan_of, name, shuffles):
-    assert count("Exchange", plan_of(name)) == shuffles
+def test_number_of_shuffles(plans_of, name, shuffles):
+    assert count("Exchange", plans_of(name)) == shuffles
 
 
-def test_the_cascade_sorts_once_and_reads_each_feed_once(plan_of):
-    plan = plan_of("match_cascade")
+def test_the_cascade_sorts_once_and_reads_each_feed_once(plans_of):
+    plan = plans_of("match_cascade")
     assert (count("Sort", plan), count("Scan", plan)) == (1, 2)
 
 
-def test_a_report_needs_no_join_and_no_python(plan_of):
-    plan = plan_of("report_overposts")
+@pytest.mark.parametrize("store", [checkpoint, scratch_table])
+def test_a_fault_before_a_stored_result_shows_in_the_plans(plans_of, store):
+    def careless(spark, data_dir):
+        return store(read_table(spark, data_dir, "network_feed").withColumn("stan", F.udf(lambda stan: stan, useArrow=False)("stan"))).select("stan")
+
+    plan = plans_of(careless)
+    assert "Python" in plan and re.search("ReadSchema:.*castreet", plan)
+
+
+@pytest.mark.parametrize("name", ["match_bundled_postings", "assign_closest_matches", "carry_forward_open_items"])
+def test_follow_up_matching_stays_in_the_jvm(plans_of, name):
+    assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plans_of(name))
+
+
+def test_a_report_needs_no_join_and_no_python(plans_of):
+    plan = plans_of("report_overposts")
     assert not re.search("Join|Cartesian|Python|SinglePartition", plan)
-    assert "castreet" not in plan
+    assert "ReadSchema" in plan and "castreet" not in plan
 
 
-def test_control_totals_read_no_carried_column(plan_of):
-    assert not re.search("castreet|interchange|Cartesian|NestedLoop", plan_of("difference_check"))
+def test_control_totals_read_no_carried_column(plans_of):
+    assert not re.search("castreet|interchange|Cartesian|NestedLoop", plans_of("difference_check"))
 
 
-def test_the_drawdown_filters_reach_the_scan(plan_of):
-    assert "EqualTo(bank,BankA), Or(IsNull(batchnumber),EqualTo(batchnumber,0))" in plan_of("report_drawdown")
+def test_the_drawdown_filters_reach_the_scan(plans_of):
+    assert "EqualTo(bank,BankA), Or(IsNull(batchnumber),EqualTo(batchnumber,0))" in plans_of("report_drawdown")
