@@ -18,6 +18,7 @@ BROADCAST_ROWS = 500_000
 _REPEATS_PER_CHUNK = 256
 _SALTS = 4096
 _BROADCAST_BYTES = 32 << 20
+_HASH_ENTRY_BYTES = 64
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a checkpointed look-up, long texts included. This runs a Spark job."""
-    (size,) = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {8 * len(lookup.columns)})").first()
+    overhead = _HASH_ENTRY_BYTES + 8 * len(lookup.columns)
+    (size,) = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {overhead})").first()
     return (size or 0) <= _BROADCAST_BYTES
 
 
