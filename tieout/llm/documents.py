@@ -1,19 +1,33 @@
-"""Carry narrow decisions back to the wide rows of a corpus."""
+"""What the corpus operators share on the DataFrame side."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.groups import look_up
 from tieout.workspace import scratch_table
 
+_OVERSAMPLING = 2
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` as a long and ``text``, with null read as empty."""
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
+def seeded_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+    """At most ``size`` distinct rows: those whose keys have the lowest hashes.
+
+    A count first tells how low such a hash must be, so each task passes on only its share of the sample.
+    """
+    draw = F.xxhash64(F.lit(seed), *keys)
+    share = _OVERSAMPLING * (size + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw, *keys).limit(size)
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given one row of ``doc_id`` and ``kept`` for each of them.
 

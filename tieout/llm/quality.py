@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import id_and_text
+from tieout.llm.documents import id_and_text, seeded_sample
 from tieout.llm.texts import Words, cut_bytes, flat_bytes, map_texts, split_words
 
 ACCEPTED_SCORE = 0.7
@@ -88,30 +88,28 @@ def fit_quality_model(
     Words are hashed into ``word_terms`` columns. Labels that are null, or name no document, are ignored, and
     several for one document are averaged. A repeated id is one example, and a text without words is none.
     """
-    chosen = (
+    labelled = (
         labels.where("quality IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("double")).alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-        .limit(max_examples)
     )
     packed = map_texts(lambda: partial(_packed_terms, word_terms=word_terms), "binary", "text")
     sample = (
         id_and_text(docs)
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(seeded_sample(labelled, ["doc_id"], max_examples, seed)), "doc_id")
         .select("doc_id", "label", packed.alias("terms"))
         .groupBy("doc_id", "label")
         .agg(F.max("terms").alias("terms"))
-        .toArrow()
-        .sort_by("doc_id")
+        .collect()
     )
-    terms = flat_bytes(sample["terms"].combine_chunks())[0].view(np.float16).reshape(-1, _SHAPE_TERMS + word_terms)
-    has_words = terms.any(axis=1)
-    terms = terms[has_words].astype(np.float32)
+    rows = [row for row in sorted(sample) if any(row.terms)]
+    terms = np.empty((len(rows), _SHAPE_TERMS + word_terms), np.float32)
+    for place, row in enumerate(rows):
+        terms[place] = np.frombuffer(row.terms, np.float16)
     projection = _latent_space(terms, dimensions, seed)
     examples = _unit_rows((terms @ projection).astype(float))
-    return QualityModel(projection.astype(float), examples, sample["label"].to_numpy()[has_words], neighbours)
+    return QualityModel(projection.astype(float), examples, np.array([row.label for row in rows]), neighbours)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, accepted_score: float = ACCEPTED_SCORE) -> DataFrame:
@@ -133,11 +131,16 @@ def _latent_space(terms: np.ndarray, dimensions: int, seed: int) -> np.ndarray:
     if not len(terms):
         return np.zeros((terms.shape[1], 1), np.float32)
     idf = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
-    matrix = _unit_rows(terms * idf)
+    lengths = np.sqrt(np.einsum("ij,ij,j->i", terms, terms, idf**2))[:, None]
+
+    def spanned(basis: np.ndarray) -> np.ndarray:
+        """The matrix's rows, each of length 1, combined as a basis says. The matrix itself is never formed."""
+        return (basis / lengths).T @ terms * idf
+
     basis = np.random.default_rng(seed).standard_normal((len(terms), 2 * dimensions), np.float32)
     for _ in range(3):
-        basis = np.linalg.qr(matrix @ (matrix.T @ basis))[0]
-    return idf[:, None] * np.linalg.svd(basis.T @ matrix, full_matrices=False)[2][:dimensions].T
+        basis = np.linalg.qr(terms @ (spanned(basis) * idf).T / lengths)[0]
+    return (np.linalg.svd(spanned(basis), full_matrices=False)[2][:dimensions] * idf).T
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.llm.documents import seeded_sample
 from tieout.workspace import scratch_table
 
 FINDING = ("candidate", "path", "before", "after")
@@ -67,13 +68,10 @@ def fit_secret_model(
     commonest ``dictionary_words`` of that text join the dictionary. Null texts count as empty, a null label is
     ignored, and a repeated finding counts once. Without findings the model has no trees, and removes nothing.
     """
-    sample = scratch_table(
-        findings.where("is_secret IS NOT NULL")
-        .selectExpr(*(f"coalesce({name}, '') AS {name}" for name in FINDING), "double(is_secret) AS label")
-        .distinct()
-        .orderBy(F.xxhash64(F.lit(seed), *FINDING, "label"))
-        .limit(max_findings)
+    labelled = findings.where("is_secret IS NOT NULL").selectExpr(
+        *(f"coalesce({name}, '') AS {name}" for name in FINDING), "double(is_secret) AS label"
     )
+    sample = scratch_table(seeded_sample(labelled, labelled.columns, max_findings, seed))
     common = (
         sample.selectExpr("explode(regexp_extract_all(lower(before || ' ' || after), '[a-z]{3,24}', 0)) AS word")
         .groupBy("word")
