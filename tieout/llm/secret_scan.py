@@ -22,6 +22,7 @@ CONTEXT_LENGTH = 40
 
 # A quoted value that is assigned to something, or any long run of the characters that keys are written in.
 _CANDIDATE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])|[A-Za-z0-9+/_-]{16,}+={0,2}"""
+_FENCE = "\x00"
 
 _SECRET_WORDS = "auth|bearer|credential|key|passw|pwd|secret|token"
 _HARMLESS_WORDS = "base64|checksum|commit|digest|etag|hash|integrity|md5|revision|sha[0-9]|uuid|version|[^a-z]id[^a-z]"
@@ -91,19 +92,18 @@ def fit_secret_model(
 
 def propose_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
     """Everything that could be a secret, as findings with ``doc_id``, ``start`` and ``end``, ready to be labelled."""
-    pattern = F.lit(_CANDIDATE)
+    # One pass of the pattern fences the candidates in, so that splitting gives gaps and candidates in turn.
+    fenced = F.regexp_replace(F.replace("text", F.lit(_FENCE), F.lit(" ")), _CANDIDATE, f"{_FENCE}$0{_FENCE}")
     found = (
-        docs.where(F.col("text").rlike(_CANDIDATE))
-        .select(
+        docs.select(
             F.col("doc_id").cast("bigint"),
             F.coalesce(F.col(path_column).cast("string"), F.lit("")).alias("path"),
             F.xxhash64("text").alias("text_hash"),
-            F.regexp_extract_all("text", pattern, 0).alias("candidate"),
-            F.split("text", pattern).alias("gap"),
+            F.explode(F.array(F.split(fenced, _FENCE))).alias("gap"),
         )
-        .selectExpr("*", "slice(gap, 2, size(gap)) AS next_gap")
+        .selectExpr("*", "slice(gap, 2, size(gap)) AS candidate", "slice(gap, 3, size(gap)) AS next_gap")
         .selectExpr("doc_id", "path", "text_hash", "posexplode(arrays_zip(gap, candidate, next_gap)) AS (place, part)")
-        .where("part.candidate IS NOT NULL")
+        .where("place % 2 = 0 AND part.candidate IS NOT NULL")
         .selectExpr(
             "* EXCEPT (part)",
             "part.candidate",
