@@ -28,7 +28,7 @@ ODD_ROWS = [
     (6, "a  b"),
     (5, "a\nb"),
     (7, "a b "),
-    (8, "a b"),
+    (8, "a\u00a0b"),
     (9, "A b"),
     (10, "twice"),
     (10, "twice"),

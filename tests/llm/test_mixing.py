@@ -57,7 +57,8 @@ def test_each_leaf_is_a_prefix_of_its_epochs(spark):
 
     left = {(row["lang"], row["source"]): row["leaf_budget"] for row in result}
     assert sum(left.values()) == 4000
-    stream = docs.selectExpr("doc_id", "explode(sequence(0L, 2L)) AS turn").selectExpr("*", "xxhash64(5, turn, doc_id) AS at")
+    stream = docs.selectExpr("doc_id", "explode(sequence(0L, 2L)) AS turn")
+    stream = stream.selectExpr("*", "xxhash64(5, turn, doc_id) AS at")
     expected = Counter()
     for doc_id, epoch, _ in stream.orderBy("turn", "at").collect():
         tokens = 1 + doc_id % 9

@@ -86,7 +86,8 @@ def test_odd_rows(spark):
 
 def test_redaction_merges_overlaps_and_keeps_other_columns(spark):
     docs = documents(spark, [(1, "to a@10.0.0.1 or 10.0.0.2."), (2, None)])
-    assert tally(redact_personal_data(docs), "text", "spans") == {("to [EMAIL] or [IP].", "extra"): 1, (None, "extra"): 1}
+    expected = {("to [EMAIL] or [IP].", "extra"): 1, (None, "extra"): 1}
+    assert tally(redact_personal_data(docs), "text", "spans") == expected
 
 
 def test_no_documents(spark):

@@ -19,7 +19,8 @@ def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
-    clean = [(n, prose(n, 200), "en", "src0" if n < 50 else "src8") for n in range(60)] + [(60, prose(60, 9000), None, None)]
+    clean = [(n, prose(n, 200), "en", "src0" if n < 50 else "src8") for n in range(60)]
+    clean.append((60, prose(60, 9000), None, None))
     # Junk made up for the test.
     junk = [(n, prose(n, 200).upper().replace(" ", "!! ")) for n in range(100, 130)] + [(130, None), (131, "")]
     copies = [(200, clean[0][1].replace(" ", "\n")), clean[1], (None, clean[3][1])]

@@ -56,15 +56,18 @@ def test_held_out_accuracy(spark, model):
 
 
 def test_a_tree_in_sql_predicts_like_the_fitted_tree(spark):
-    rows = spark.range(400).selectExpr("id % 7 - 3.5 AS a", "1e-9 * (id % 11) AS b", "double(hash(id % 77) > 0) AS label")
+    columns = ("id % 7 - 3.5 AS a", "1e-9 * (id % 11) AS b", "double(hash(id % 77) > 0) AS label")
+    rows = spark.range(400).selectExpr(*columns)
     vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
     tree = DecisionTreeClassifier(maxDepth=6).fit(vectors)
     assert tree.depth > 3
-    assert tree.transform(vectors).where(f"prediction <> {secret_scan._as_sql(tree.toDebugString, ['a', 'b'])}").isEmpty()
+    in_sql = secret_scan._as_sql(tree.toDebugString, ["a", "b"])
+    assert tree.transform(vectors).where(f"prediction <> {in_sql}").isEmpty()
 
 
 def test_candidates_have_exact_spans_and_surroundings(spark):
-    texts = [f'😀 {made_up_key(1)}, é pwd: "s3cr!t-pw" then {made_up_key(2)}==', f"{made_up_key(3)} " * 3000, "A" * 500_000]
+    mixed = f'😀 {made_up_key(1)}, é pwd: "s3cr!t-pw" then {made_up_key(2)}=='
+    texts = [mixed, f"{made_up_key(3)} " * 3000, "A" * 500_000]
     candidates = rows_of(propose_candidates(documents(spark, enumerate(texts))))
     assert tally(candidates, "doc_id") == {(0,): 3, (1,): 3000, (2,): 1}
     assert len(tally(candidates, "doc_id", "start")) == len(candidates)

@@ -59,7 +59,8 @@ def test_many_shards_waves_and_ties(spark):
 
 
 def test_odd_rows(spark):
-    usable = [(0, [0.5, -0.01]), (1, [0.0, 0.0]), (2, []), (3, [1.0]), (4, [3e7 + 0.02, 1.0, 2.0]), (5, [-3e7 - 0.04, 0.02])]
+    beyond_floats = [(4, [3e7 + 0.02, 1.0, 2.0]), (5, [-3e7 - 0.04, 0.02])]
+    usable = [(0, [0.5, -0.01]), (1, [0.0, 0.0]), (2, []), (3, [1.0]), *beyond_floats]
     unusable = [(6, None), (7, [None, 1.0]), (8, [nan, 1.0]), (9, [-inf, 1.0]), (10, [1e30, 1.0]), (None, [1.0, 1.0])]
     vectors = quantized(spark, usable + unusable + usable[:2])
     assert tally(search_top_k(vectors, vectors, 20, shard_rows=2)) == brute_force(usable, range(6), 20)

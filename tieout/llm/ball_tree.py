@@ -96,7 +96,8 @@ class Search:
             return
         floats = points.astype(float)
         exact_in_floats = self.norms[asking].max() * np.linalg.norm(floats, axis=1).max() < 2**52
-        scores = (self.floats[asking] @ floats.T if exact_in_floats else self.queries[asking] @ points.T).astype(np.int64)
+        products = self.floats[asking] @ floats.T if exact_in_floats else self.queries[asking] @ points.T
+        scores = products.astype(np.int64)
         self.scored += scores.size
 
         kth_score, kth_id = self.scores[asking, -1:], self.ids[asking, -1:]

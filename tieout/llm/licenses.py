@@ -132,7 +132,7 @@ class _TemplateIndex:
         hits = pc.indices_nonzero(pc.is_in(grams, pa.array(list(self.postings)))).to_numpy().astype(np.int64)
         owners = np.searchsorted(bounds, hits, "right") - 1
         placings = defaultdict(lambda: defaultdict(list))
-        for text, place, gram in zip(owners.tolist(), (hits - bounds[owners]).tolist(), grams[hits].tolist(), strict=True):
+        for text, place, gram in np.column_stack([owners, hits - bounds[owners], grams[hits]]).tolist():
             for template, place_in_template in self.postings[gram]:
                 placings[text][template].append(place - place_in_template)
 

@@ -79,7 +79,7 @@ def mix_documents(docs: DataFrame, vocabulary: Vocabulary, recipe: Recipe) -> Da
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``domain`` and ``budget`` of each leaf that can supply tokens, given its ``lang``, ``source`` and ``tokens``."""
+    """The ``domain`` and ``budget`` of each leaf of ``lang`` and ``source`` that has ``tokens`` to supply."""
     total = recipe.total_tokens
     if total is None:
         total = round(recipe.corpus_share * (leaves.agg(F.sum("tokens")).first()[0] or 0))

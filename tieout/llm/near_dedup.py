@@ -117,7 +117,9 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
     )
     contested = shingles.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("size").alias("smallest"), F.expr("min(component) < max(component) AS spans")
+        F.count("*").alias("holders"),
+        F.min("size").alias("smallest"),
+        F.expr("min(component) < max(component) AS spans"),
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     return (

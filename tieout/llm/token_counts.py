@@ -54,7 +54,8 @@ def count_tokens(
     carried = (
         ends.groupBy(*_BLOCK)
         .agg(F.count("*").alias("docs"), (F.max("end") + 1).alias("next_start"))
-        .select(*_BLOCK, F.sum("docs").over(earlier).alias("docs_before"), F.max("next_start").over(earlier).alias("open"))
+        .withColumns({"docs_before": F.sum("docs").over(earlier), "open": F.max("next_start").over(earlier)})
+        .drop("docs", "next_start")
     )
     return look_up(ends, scratch_table(carried), _BLOCK).selectExpr(
         "path",

@@ -21,6 +21,7 @@ from tieout.operators.frames import small_frame
 from tieout.workspace import scratch_table
 
 _HIT = ["query_id", "vec_id", "score"]
+_TILE = ("block", "shard")
 _WAVE_GROWTH = 8
 
 
@@ -72,7 +73,7 @@ def _search_wave(queries: DataFrame, vectors: DataFrame, wave: range, blocks: in
     )
     # A tile is far more work than its size suggests, so partitions mustn't be merged by size.
     tasks = min(4 * blocks * len(wave), 64 * vectors.sparkSession.sparkContext.defaultParallelism)
-    asked, searched = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asked, searched))
+    asked, searched = (side.repartition(tasks, *_TILE).groupBy(*_TILE) for side in (asked, searched))
     return asked.cogroup(searched).applyInArrow(partial(_search_tile, k=k), ", ".join(f"{c} bigint" for c in _HIT))
 
 
