@@ -163,7 +163,8 @@ def test_assigned_bundles_share_no_settlement_and_leave_none_to_find(spark):
     ledger = [item("ledger", n, 1100, n % 2) for n in range(25)]
     links = rows_of(assign_bundles(items_frame(spark, network + ledger)))
     assert tally(links, "network_row_id") == tally(network, "row_id")
-    assert {tuple(sorted(r["network_row_id"] % 2 for r in rows)) for rows in grouped(links, ("ledger_row_id",))} == {(0, 1)}
+    for bundle in grouped(links, ("ledger_row_id",)):
+        assert net(network[link["network_row_id"]] for link in bundle) == 11
 
 
 def test_one_row_explains_only_one_of_two_doubles(spark):

@@ -25,8 +25,10 @@ def test_timestamps_in_every_form(spark):
     }
     expected = {text.rstrip() + time: (DAY_ONE, parsed) for text in dates for time, parsed in times.items()}
     expected |= {"1000/1/1 ": (date(1000, 1, 1), None), "29 feb 00": (date(2000, 2, 29), None)}
-    bad_dates = (None, "", "2019-02-29", "13/1/19", "0999/1/1", "3/5/019", "5 Sept 19", "5/Mar 19", "2019-03-05\n", "٢٠١٩/3/5")
-    bad_times = ("24:00", "0:30 AM", "13:00 PM", "7:60", "7:5", "7:05.1", "7:05:00.", "7:05:00.0123456789", "7:05PM", " 7:05")
+    bad_dates = (None, "", "2019-02-29", "13/1/19", "0999/1/1", "3/5/019")
+    bad_dates += ("5 Sept 19", "5/Mar 19", "3/5/19\n", "٣/5/19")
+    bad_times = ("24:00", "0:30 AM", "13:00 PM", "7:60", "7:5", "7:05PM", " 7:05")
+    bad_times += ("7:05.1", "7:05:00.", "7:05:00.0123456789")
     expected |= dict.fromkeys((*bad_dates, "10:00:00", *(f"3/5/19 {time}" for time in bad_times)), (None, None))
 
     parsed = parse_ledger_timestamps(frame(spark, "ledger_feed", [posting(1, tranlogdate=text) for text in expected]))
@@ -44,7 +46,11 @@ def test_reports_read_such_dates_if_asked(spark, formats):
 
 
 def test_format_drift(spark):
-    stans = {0: ["123", "456", "Ab-1"], 1: ["000", "111", "222", "333", "x-7", "yz-8"], 5: ["789", None, "é 1", "é 2", None]}
+    stans = {
+        0: ["123", "456", "Ab-1"],
+        1: ["000", "111", "222", "333", "x-7", "yz-8"],
+        5: ["789", None, "é 1", "é 2", None],
+    }
     network = [settlement(1, stan=stan, business_date=day(n)) for n, of_day in stans.items() for stan in of_day]
     profiles = detect_format_drift(make_feeds(spark, network, [posting(1, business_date=day(1))]))
     assert tally(profiles, "side") == {("network",): 3 * 27, ("ledger",): 17}

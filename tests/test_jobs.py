@@ -225,7 +225,8 @@ def test_a_reissue_follows_the_scope_and_format_of_the_store(spark, tmp_path, ca
 
 @pytest.mark.parametrize("options", [["--date", "2019-03-05"], ["--to", "2019-03-05", "--each-bank"]])
 def test_a_requested_day_that_has_lost_its_rows_is_cleared(spark, tmp_path, options):
-    for run, (network, chosen) in enumerate((([settlement(4), settlement(1, business_date=day(1))], options[2:]), ([], options))):
+    at_first = [settlement(4), settlement(1, business_date=day(1))]
+    for run, (network, chosen) in enumerate(((at_first, options[2:]), ([], options))):
         data = write_tables(tmp_path / f"data-{run}", network_feed=network)
         assert cli.main(["tables", "--data", data, "--output", str(tmp_path / "out"), *chosen]) == cli.EXIT_OK
     assert tally(spark.read.parquet(str(tmp_path / "out" / "network_only")), "business_date") == {(day(1),): 1}
@@ -264,7 +265,8 @@ def test_the_journal_corrects_what_no_timing_or_batch_explains(spark, tmp_path):
         (day(0), 3, "renamed", "000001", "back_out", 6, 1),
         (day(0), 4, "renamed", "000002", "post", -6, 1),
     ]
-    assert sorted(tally(journal.entries.read().drop("program"))) == [*first_day, (day(1), 1, "twice", "000001", "back_out", 14, 2)]
+    second_day = [(day(1), 1, "twice", "000001", "back_out", 14, 2)]
+    assert tally(journal.entries.read().drop("program")) == Counter(first_day + second_day)
     assert tally(journal.links.read().where("entry_no = 2"), "side", "row_id") == {("network", 2): 1, ("ledger", 1): 1}
 
     data = write_tables(tmp_path / "data", ledger_feed=[posting(0, business_date=day(1))])

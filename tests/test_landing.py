@@ -124,7 +124,7 @@ def test_file_order_survives_splits_parts_and_windows_line_ends(spark, tmp_path,
     set_conf("spark.sql.files.maxPartitionBytes", 5000)
     postings = [posting("#ERR" if number % 7 == 0 else number, interchange=number) for number in range(1, 601)]
     header, *lines = csv_lines("ledger", postings, ["", *LEDGER_SOURCE])
-    land(tmp_path / "in" / "2019_03_05_pin_detail.csv", ["﻿" + header, *lines], "\r\n")
+    land(tmp_path / "in" / "2019_03_05_pin_detail.csv", ["\ufeff" + header, *lines], "\r\n")
     for part in range(12):
         piece = lines[50 * part : 50 * part + 50]
         land(tmp_path / "in" / "2019_03_06_pin_detail.csv" / f"part-{part}", piece if part else [header, *piece])

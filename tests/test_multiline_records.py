@@ -26,7 +26,7 @@ def read_in_order(lines: list[str]) -> tuple[Counter, Counter]:
     """The accepted records and the rejected ones."""
     accepted, rejected, at = Counter(), Counter(), 1
     while at < len(lines):
-        runs = ((count, "\n".join(lines[at : at + count]).removesuffix("\r")) for count in range(1, len(lines) - at + 1))
+        runs = ((n, "\n".join(lines[at : at + n]).removesuffix("\r")) for n in range(1, len(lines) - at + 1))
         count, text = next((run for run in runs if RECORD.fullmatch(run[1])), (1, lines[at].removesuffix("\r")))
         if record := RECORD.fullmatch(text):
             values = (field[1:-1].replace('""', '"') if field.startswith('"') else field for field in record.groups())
@@ -46,12 +46,14 @@ def test_a_damaged_file_in_splits_and_parts(spark, tmp_path, set_conf, either_ro
     chance = random.Random(1)
     header, plain = csv_lines("ledger", [posting(1)], COLUMNS)
     texts = ["A", "A", 'say "hi"', "two\nlines", "\n\n", 'a,\r\n"b"\n', f"\n{plain}\n"]
-    rows = [posting(chance.choice([1, 1, 1, "x"]), merchant=chance.choice(texts), stan=chance.choice(texts)) for _ in range(120)]
+    totals = chance.choices([1, 1, 1, "x"], k=120)
+    rows = [posting(total, merchant=chance.choice(texts), stan=chance.choice(texts)) for total in totals]
     # Each of these lines could close a record or open one.
     either_way = ["," * (len(COLUMNS) - 1) + '"', '"' + "," * (len(COLUMNS) - 1), "," * 10 + '"' + "," * 10]
     rows += [*either_way, "\n".join([either_way[2]] * 5), '"', 'a"b', "", plain[:30]] * 6
     chance.shuffle(rows)
-    lines = [header, *"\n".join(line + chance.choice(["", "\r"]) for line in csv_lines("ledger", rows, COLUMNS)[1:]).split("\n")]
+    body = "\n".join(line + chance.choice(["", "\r"]) for line in csv_lines("ledger", rows, COLUMNS)[1:])
+    lines = [header, *body.split("\n")]
     for part, start in enumerate(range(0, len(lines), 37)):
         land(tmp_path / "in" / "2019_03_05_pin_detail.csv" / f"part-{part}", lines[start : start + 37])
 
@@ -62,10 +64,12 @@ def test_a_damaged_file_in_splits_and_parts(spark, tmp_path, set_conf, either_ro
 
 
 def test_such_a_payment_stays_in_the_reconciliation_if_asked(spark, tmp_path):
-    land(tmp_path / "in" / "D190305.settlement.csv", csv_lines("network", [settlement(5, castreet="1 Main St,\nFloor 2")]))
+    two_lines = settlement(5, castreet="1 Main St,\nFloor 2")
+    land(tmp_path / "in" / "D190305.settlement.csv", csv_lines("network", [two_lines]))
     land(tmp_path / "in" / "2019_03_05_pin_detail.csv", csv_lines("ledger", [posting(-5)]))
     outcome = reconcile_landed_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), settings=MULTILINE)
     assert tally(outcome, "overpost_rows", "total_difference") == {(0, 0): 1}
     for settings, accepted in ((MULTILINE, 2), (Settings(), 0)):
-        counts = validate_landed_files(LandingFolder(spark, str(tmp_path / "in"), settings), str(tmp_path / "quarantine"))
+        landing = LandingFolder(spark, str(tmp_path / "in"), settings)
+        counts = validate_landed_files(landing, str(tmp_path / "quarantine"))
         assert tally(counts.where("side = 'network'"), "line_count", "accepted_lines") == {(2, accepted): 1}

@@ -55,7 +55,8 @@ def test_the_cascade_sorts_once_and_reads_each_feed_once(plans_of):
 @pytest.mark.parametrize("store", [checkpoint, scratch_table])
 def test_a_fault_before_a_stored_result_shows_in_the_plans(plans_of, store):
     def careless(spark, data_dir):
-        return store(read_table(spark, data_dir, "network_feed").withColumn("stan", F.udf(lambda stan: stan, useArrow=False)("stan"))).select("stan")
+        in_python = F.udf(lambda stan: stan, useArrow=False)("stan")
+        return store(read_table(spark, data_dir, "network_feed").withColumn("stan", in_python)).select("stan")
 
     plan = plans_of(careless)
     assert "Python" in plan and re.search("ReadSchema:.*castreet", plan)

@@ -85,7 +85,11 @@ def test_drawdown_all_banks(check):
 def test_sample_for_audit(check):
     # The sizes add up to 400, so the points are the odd numbers. None lies in the second posting's stretch.
     ledger = [posting(395, "d", business_date=day(1)), posting(-1, "a"), posting("-1.5", "b"), posting("-2.5", "c")]
-    expected = [(2, day(0), 1, 1, 1, "exact"), (4, day(0), 2.5, 5, 2, "reported"), (1, day(1), -395, 400, 197, "reported")]
+    expected = [
+        (2, day(0), 1, 1, 1, "exact"),
+        (4, day(0), 2.5, 5, 2, "reported"),
+        (1, day(1), -395, 400, 197, "reported"),
+    ]
     check("sample_for_audit", expected, [settlement(1, "a")], ledger)
 
 
@@ -108,7 +112,12 @@ def test_fee_mismatch_causes(check):
     network = [settlement(10, "a"), settlement(10, "b"), settlement(10, "c", fee=2), settlement(10, "d", fee=2)]
     totals = [("a", 10), ("b", -11), ("c", -10), ("d", -15), ("d", -16)]
     ledger = [posting(total, card, purchases=-10) for card, total in totals]
-    causes = [("opposite_sign", 1, 1, 20), ("no_network_fee", 1, 1, -1), ("fee_not_posted", 1, 1, 2), ("fee_differs", 2, 1, -7)]
+    causes = [
+        ("opposite_sign", 1, 1, 20),
+        ("no_network_fee", 1, 1, -1),
+        ("fee_not_posted", 1, 1, 2),
+        ("fee_differs", 2, 1, -7),
+    ]
     check("fee_mismatch_causes", [("Alpha", "(unknown)", *cause) for cause in causes], network, ledger)
 
 
@@ -168,7 +177,11 @@ def test_diff_reissued_ledger(check):
         posting(-3, tranlog_id="edited", merchant=None, issue_no=2),
         posting(-4, tranlog_id="new", issue_no=2),
     ]
-    changes = [("edited", "changed", "merchant,purchases,total", -2), ("lost", "removed", None, 1), ("new", "added", None, -4)]
+    changes = [
+        ("edited", "changed", "merchant,purchases,total", -2),
+        ("lost", "removed", None, 1),
+        ("new", "added", None, -4),
+    ]
     check("diff_reissued_ledger", [(day(0), *change) for change in changes], ledger=ledger, ledger_reissues=reissues)
 
 

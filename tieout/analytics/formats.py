@@ -51,7 +51,8 @@ def detect_format_drift(feeds: Feeds) -> DataFrame:
 
 
 def _shapes(feed: DataFrame) -> DataFrame:
-    texts = feed.unpivot("business_date", [name for name, kind in feed.dtypes if kind == "string"], "column_name", "text")
+    text_columns = [name for name, kind in feed.dtypes if kind == "string"]
+    texts = feed.unpivot("business_date", text_columns, "column_name", "text")
     shape = F.regexp_replace(F.regexp_replace("text", "[A-Za-z]+", "A"), "[0-8]", "9")
     return texts.select("business_date", "column_name", shape.alias("shape"))
 

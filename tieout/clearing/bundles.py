@@ -80,7 +80,8 @@ def assign_bundles(open_items: DataFrame, within_seconds: int = 600) -> DataFram
         if refused.isEmpty():
             return stack(*settled)
         unused = settlements.join(served.selectExpr(*DAY, "explode(parts) AS row_id"), [*DAY, "row_id"], "left_anti")
-        items = scratch_table(stack(unused, items.where("side = 'ledger'").join(refused, [*DAY, "row_id"], "left_semi")))
+        waiting = items.where("side = 'ledger'").join(refused, [*DAY, "row_id"], "left_semi")
+        items = scratch_table(stack(unused, waiting))
 
 
 def _in_slots(open_items: DataFrame, within_seconds: int) -> DataFrame:
@@ -187,6 +188,7 @@ def _count_bundles(parts: DataFrame, targets: DataFrame) -> DataFrame:
         )
     )
     for_pairs = targets.selectExpr(*_SLOT, "2 AS size", "cents AS amount", "seconds", "row_id")
+    first_part = "struct(min(rank) AS rank, min_by(cents, rank) AS cents)"
     in_reach = F.sum("change").over(Window.partitionBy("amount", "size", *_SLOT).orderBy("seconds"))
     return (
         stack(_timeline(parts), for_parts, for_pairs)
@@ -198,7 +200,7 @@ def _count_bundles(parts: DataFrame, targets: DataFrame) -> DataFrame:
         .groupBy(*_SLOT, "row_id")
         .agg(
             F.expr("sum(if(rank IS NULL, 3 * ways, stands_for * ways)) div 3 AS bundles"),
-            F.expr("if(bool_or(rank IS NULL), NULL, struct(min(rank) AS rank, min_by(cents, rank) AS cents)) AS anchor"),
+            F.expr(f"if(bool_or(rank IS NULL), NULL, {first_part}) AS anchor"),
         )
     )
 

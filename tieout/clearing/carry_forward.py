@@ -82,7 +82,8 @@ def _run_passes(pool: DataFrame, groups: Groups, days: Sequence[date], carry_day
     for day in days:
         is_open = f"cleared_on IS NULL AND datediff(DATE '{day}', business_date) BETWEEN 0 AND {carry_days}"
         for finer, sides in _PASSES:
-            pool = pool.selectExpr("*", f"if({is_open} AND side IN ({', '.join(map(repr, sides))}), share, NULL) AS stake")
+            takes_part = f"{is_open} AND side IN ({', '.join(map(repr, sides))})"
+            pool = pool.selectExpr("*", f"if({takes_part}, share, NULL) AS stake")
             pool = groups.attach(pool, *finer, net="sum(stake)").selectExpr(
                 "* EXCEPT (cleared_on, stake, net)",
                 f"if(stake IS NOT NULL AND net = 0, DATE '{day}', cleared_on) AS cleared_on",

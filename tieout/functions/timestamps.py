@@ -51,7 +51,7 @@ def _from_parts(parts: Column) -> Column:
     written = hour.try_cast("int")
     of_twelve = F.when(written.between(1, 12), written % 12 + F.when(half == "p", 12).otherwise(0))
     of_day = F.when(half != "", of_twelve).when(written < 24, written).cast("string")
-    colon = F.lit(":")
-    time = F.concat(F.lpad(of_day, 2, "0"), colon, minute, colon, F.lpad(second, 2, "0"), F.lit("."), F.rpad(fraction, 6, "0"))
+    padded = (F.lpad(of_day, 2, "0"), minute, F.lpad(second, 2, "0"), F.rpad(fraction, 6, "0"))
+    time = F.when(of_day.isNotNull(), F.format_string("%s:%s:%s.%s", *padded))
     is_possible = date.isNotNull() & ((hour == "") | of_day.isNotNull())
     return F.when(is_possible, F.struct(date.alias("parsed_date"), time.alias("parsed_time")))

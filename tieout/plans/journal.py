@@ -67,9 +67,8 @@ class Journal:
 
 def _numbered(entries: DataFrame) -> DataFrame:
     """Number each date's entries in key order. Tasks count within sorted ranges, which are then shifted."""
-    counted = scratch_table(
-        entries.orderBy(*_PAYMENT).selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS id")
-    )
+    places = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    counted = scratch_table(entries.orderBy(*_PAYMENT).withColumns(places))
     ranges = counted.groupBy(*DAY, "part").agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
     shift = F.sum("size").over(Window.partitionBy(*DAY).orderBy("part")) - F.col("last_id")
     shifts = checkpoint(ranges.select(*DAY, "part", shift.alias("shift")))

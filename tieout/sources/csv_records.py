@@ -25,7 +25,8 @@ def join_records(lines: DataFrame) -> DataFrame:
     """
     complete = checkpoint(_complete_runs(lines))
     records = grouping_of(complete, ["file_path"]).apply(complete, _every_second)
-    places = records.selectExpr("file_path", "run", "stack(3, run, true, run, false, run + 1, true) AS (odd_lines, is_odd)")
+    opening_inner_and_closing = "stack(3, run, true, run, false, run + 1, true) AS (odd_lines, is_odd)"
+    places = records.selectExpr("file_path", "run", opening_inner_and_closing)
     lines = look_up(lines, checkpoint(places), ("file_path", "odd_lines", "is_odd"), "left")
     joined = (
         lines.where("run IS NOT NULL")
@@ -45,7 +46,8 @@ def _complete_runs(lines: DataFrame) -> DataFrame:
 
     With a quote added wherever it begins or ends inside a field, a line of a run can be split on its own.
     """
-    text = F.expr(f"""if(is_odd AND NOT closes, '', '"') || if(closes, {without_carriage_return()}, line_text || '"')""")
+    ended = f"""if(closes, {without_carriage_return()}, line_text || '"')"""
+    text = F.expr(f"""if(is_odd AND NOT closes, '', '"') || {ended}""")
     fields = F.when(F.col("line_text").contains('"'), F.array_size(split_fields(text))).otherwise(1)
     return (
         lines.where("odd_lines > 0")

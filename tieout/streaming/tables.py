@@ -124,4 +124,5 @@ class FoldedTable:
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(literal_path(f"{self._path}/{name}") for name in folders))
+        paths = (literal_path(f"{self._path}/{name}") for name in folders)
+        return self._spark.read.schema(self._schema).parquet(*paths)
