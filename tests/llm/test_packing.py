@@ -22,7 +22,8 @@ from tieout.llm.queries import END_ID, VOCABULARY
 from tieout.llm.tokenizing import Vocabulary
 from tieout.sources.tables import read_table
 
-FRAGMENTS = (*"aZßÉÿ×İΣJ̸̌'.,<_|7 \n  \x1c\x00中😀", "'s", "'RE", "word", "<|endoftext|>", "<|EndOfText|>")
+FRAGMENTS = (*"aZßÉÿ×İΣJ\u030c\u0338'.,<_|7 \n\u00a0\u2000\x1c\x00中😀",)
+FRAGMENTS += ("'s", "'RE", "word", "<|endoftext|>", "<|EndOfText|>")
 
 
 @cache
@@ -49,6 +50,12 @@ def test_tokenizing_by_word_equals_tokenizing_whole_texts(encoder, texts):
     assert list(map(unpacked, encoder.encode(pa.array(texts)).to_pylist())) == list(map(ids_of, texts))
 
 
+def test_a_full_cache_of_pieces_changes_no_id(encoder, monkeypatch):
+    monkeypatch.setattr("tieout.llm.tokenizing._KNOWN_BYTES", 500)
+    for seed in range(20):
+        assert unpacked(encoder.encode(pa.array([prose(seed, 100)]))[0].as_py()) == ids_of(prose(seed, 100))
+
+
 def test_any_two_latin_characters_after_a_letter(encoder):
     text = " ".join(f"x{chr(one)}{chr(other)}" for one in range(256) for other in range(256))
     assert unpacked(encoder.encode(pa.array([text]))[0].as_py()) == ids_of(text)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 
 from tieout.llm.documents import id_and_text, kept_documents
 from tieout.llm.radix_trie import Node, insert
+from tieout.llm.texts import use_small_batches
 from tieout.operators.groups import look_up
 from tieout.workspace import scratch_table
 
 _SUBTREE_BYTES = 2
-_ROUTED = "doc_id bigint, digest binary, delegate bigint, copies bigint, route bigint, content binary"
+_NODE_BYTES = 400
+_ROUTED = "doc_id bigint, digest binary, route bigint, content binary, delegate bigint, copies bigint"
 _RESOLVED = "doc_id bigint, digest binary, delegate bigint, copies bigint, keep_id bigint, group_size bigint"
 _CARRIED = ["doc_id", "digest", "delegate", "copies"]
 
@@ -41,15 +44,16 @@ def find_exact_duplicates(docs: DataFrame, trie_bytes: int = 32 << 20) -> DataFr
     """For each row, the ``keep_id`` and ``group_size`` of the texts that equal it once spaces are collapsed.
 
     A row is ``kept`` if it has its group's smallest id. ``text_sha256`` is the digest of the collapsed text.
-    ``trie_bytes`` is how much text an owner holds before it releases finished subtrees.
+    ``trie_bytes`` is how much text a trie holds before it lets go of what is finished.
 
     A null text equals an empty one, and texts of any length are compared whole. Repeated rows each count and
     get the same answer. A row without an id counts too but is never kept. No documents give no rows.
     """
+    use_small_batches(docs.sparkSession)
     content = id_and_text(docs).select("doc_id", collapse_spaces("text").cast("binary").alias("content"))
     resolved = scratch_table(
         content.selectExpr("*", "unhex(sha2(content, 256)) AS digest", "xxhash64(length(content), content) AS route")
-        .mapInArrow(_choose_delegates, _ROUTED)
+        .mapInArrow(partial(_choose_delegates, trie_bytes=trie_bytes), _ROUTED)
         .repartition("route")
         .selectExpr("*", f"pmod(route, {256**_SUBTREE_BYTES}) AS subtree")
         .sortWithinPartitions("subtree")
@@ -75,27 +79,38 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return kept_documents(docs, find_exact_duplicates(docs))
 
 
-def _choose_delegates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Let the first of a batch's equal texts stand for all its ``copies``, under the smallest of their ids.
+def _choose_delegates(batches: Iterator[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Let the first of a task's equal texts stand for all their ``copies``, under the smallest of their ids.
 
     The others lose their text, and are routed by their own id so that they don't pile up at the owner.
     """
+    root, waiting, held_bytes = Node(), [], 0
     for batch in batches:
-        root, terminals, is_first = Node(), [], []
+        terminals, is_first = [], []
         for content, doc_id in zip(batch["content"], batch["doc_id"].to_pylist(), strict=True):
             terminals.append(insert(root, content.as_py(), doc_id))
             is_first.append(terminals[-1].count == 1)
         is_first = pa.array(is_first, pa.bool_())
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "digest": batch["digest"],
-                "delegate": pa.array([node.smallest_id for node in terminals], pa.int64()),
-                "copies": pc.if_else(is_first, pa.array([node.count for node in terminals], pa.int64()), 0),
-                "route": pc.if_else(is_first, batch["route"], batch["doc_id"].fill_null(0)),
-                "content": pc.if_else(is_first, batch["content"], None),
-            }
-        )
+        rows = _copied(batch, ["doc_id", "digest"])
+        rows = rows.append_column("route", pc.if_else(is_first, batch["route"], batch["doc_id"].fill_null(0)))
+        rows = rows.append_column("content", batch["content"].take(pc.if_else(is_first, np.arange(len(batch)), None)))
+        waiting.append((rows, terminals))
+        held_bytes += rows.nbytes + _NODE_BYTES * len(rows)
+        if held_bytes >= trie_bytes:
+            yield from starmap(_delegated, waiting)
+            root, waiting, held_bytes = Node(), [], 0
+    yield from starmap(_delegated, waiting)
+
+
+def _delegated(rows: pa.RecordBatch, terminals: list[Node]) -> pa.RecordBatch:
+    copies = pc.if_else(rows["content"].is_valid(), pa.array([node.count for node in terminals], pa.int64()), 0)
+    delegates = pa.array([node.smallest_id for node in terminals], pa.int64())
+    return rows.append_column("delegate", delegates).append_column("copies", copies)
+
+
+def _copied(batch: pa.RecordBatch, columns: list[str]) -> pa.RecordBatch:
+    """Narrow columns in memory of their own. As views they would keep the batch's texts alive."""
+    return batch.select(columns).take(np.arange(len(batch)))
 
 
 def _resolve_in_owner(batches: Iterator[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -127,9 +142,8 @@ class _Owner:
         for content, subtree, delegate, copies in zip(delegates["content"], *columns, strict=True):
             terminals.append(insert(self.root, subtree.to_bytes(_SUBTREE_BYTES) + content.as_py(), delegate, copies))
             self.last_subtree = subtree
-        self.held_bytes += delegates.nbytes
-        # Taking copies the narrow columns, which would otherwise keep the whole batch's buffer alive.
-        self.waiting.append((delegates.select(_CARRIED).take(np.arange(len(delegates))), terminals))
+        self.held_bytes += delegates.nbytes + _NODE_BYTES * len(delegates)
+        self.waiting.append((_copied(delegates, _CARRIED), terminals))
 
     def answers(self) -> Iterator[pa.RecordBatch]:
         for rows, terminals in self.waiting:

@@ -10,10 +10,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _SLICE_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few megabytes at a time, unless the session says how many.
+
+    Spark's default of 64 MB is held several times over by each task, outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SLICE_BYTES * 3 // 4)
 
 
 def map_texts(prepare: Callable[[], Callable[..., pa.Array]], returns: str, *texts: Column | str) -> Column:
@@ -21,6 +31,7 @@ def map_texts(prepare: Callable[[], Callable[..., pa.Array]], returns: str, *tex
 
     Each task calls ``prepare`` once, and the function it gives on slices of a few megabytes.
     """
+    use_small_batches(SparkSession.active())
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
@@ -31,6 +42,7 @@ def map_texts(prepare: Callable[[], Callable[..., pa.Array]], returns: str, *tex
             first_rows = np.unique(np.cumsum(sizes) // _SLICE_BYTES, return_index=True)[1]
             for start, stop in pairwise([*first_rows, len(sizes)]):
                 yield function(*(column[start:stop] for column in columns))
+            pa.default_memory_pool().release_unused()
 
     # Unless it is marked so, the optimizer may copy the call into a filter and compute it twice.
     udf = F.arrow_udf(compute, returns).asNondeterministic()

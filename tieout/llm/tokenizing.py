@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
+import string
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -17,10 +18,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tieout.llm.texts import cut_bytes, flat_bytes, map_texts, split_words
 
-_KNOWN_WORDS = 750_000
-_KNOWN_WORD_BYTES = 64
-# Latin-1 letters, then any ASCII punctuation.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-/:-@\[-`{-~]*+)")
+_KNOWN_BYTES = 16 << 20
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 @dataclass(frozen=True)
@@ -66,7 +65,7 @@ class Encoder:
         self.tokenizer.encode_special_tokens = vocabulary.escapes_specials
         if self.tokenizer.get_vocab_size() - 1 > np.iinfo(dtype).max:
             raise ValueError(f"The ids of {vocabulary.path} don't fit in {dtype}.")
-        self.known = _KnownWords(self.tokenizer, dtype) if vocabulary.word_level else None
+        self.known = _KnownPieces(self.tokenizer, dtype) if vocabulary.word_level else None
 
     def count(self, texts: pa.Array) -> pa.Array:
         return pc.divide(pc.binary_length(self.encode(texts)).cast(pa.int64()), self.dtype.itemsize)
@@ -76,33 +75,48 @@ class Encoder:
             strings = (text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist())
             encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in strings)
             return pa.array([np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings], pa.binary())
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
         words = split_words(texts)
-        ids = pa.array(list(map(self.known.__getitem__, words.entries())), pa.binary())
-        stream, word_bounds = flat_bytes(ids.take(words.codes))
+        stream, word_bounds = flat_bytes(self.known.ids_of(words.vocabulary).take(words.codes))
         return cut_bytes(stream, word_bounds[words.bounds])
 
 
-class _KnownWords(dict):
-    """The packed ids of words, each worked out when it is first asked for."""
+class _KnownPieces:
+    """The packed ids of the pieces that a task has met, in two flat arrays.
+
+    A *plain* word is Latin-1 letters and then any ASCII punctuation, and its pieces are the two, in lower case.
+    Any other word is one piece.
+    """
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
-        self.tokenizer, self.merge = tokenizer, tokenizer.model.tokenize
+        self.tokenizer, self.dtype, self.merge = tokenizer, dtype, tokenizer.model.tokenize
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self.packed = [id_.tobytes() for id_ in np.arange(tokenizer.get_vocab_size(), dtype=dtype)[:, None]]
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if not plain:
-            ids = b"".join([self.packed[id_] for id_ in self.tokenizer.encode(text, add_special_tokens=False).ids])
-        elif (letters := plain[1].lower()) != text:
-            ids = self[letters.encode()] + self[plain[2].encode()]
-        else:
-            # Normalizing and splitting cost three times as much as the merges, and would leave this word as it is.
-            tokens = self.merge(text if text.isascii() else self.as_bytes(text)[0][0])
-            ids = b"".join([self.packed[token.id] for token in tokens])
-        if len(word) <= _KNOWN_WORD_BYTES:
-            self[word] = ids
-        return ids
+        self.pieces = self.ids = pa.array([], pa.binary())
+
+    def ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        words = words.view(pa.string())
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[[:punct:]]*$")
+        plain = pc.if_else(is_plain, words, "")
+        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(plain, string.punctuation)), words)
+        ids = self._look_up(pa.concat_arrays([heads, pc.utf8_ltrim(plain, _LETTERS)]).view(pa.binary()))
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _look_up(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        # Common pieces come early, so it is the later half that makes room.
+        kept = len(self.pieces) // (2 if self.pieces.nbytes + self.ids.nbytes > _KNOWN_BYTES else 1)
+        encoded = pa.concat_arrays([self.pieces[:kept], pieces]).dictionary_encode()
+        self.pieces = encoded.dictionary
+        self.ids = pa.concat_arrays([self.ids[:kept], self._tokenized(self.pieces[kept:])])
+        return self.ids.take(encoded.indices[kept:])
+
+    def _tokenized(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """Normalizing and splitting cost three times as much as the merges, and a piece of letters needs neither."""
+        only_letters = pc.match_substring_regex(pieces.view(pa.string()), f"^[{_LETTERS}]+$")
+        ids, bounds = array("I"), array("q", [0])
+        for piece, is_letters in zip(pieces.to_numpy(False), only_letters.to_numpy(False), strict=True):
+            text = piece.decode(errors="replace")
+            if is_letters:
+                ids.extend([token.id for token in self.merge(text if text.isascii() else self.as_bytes(text)[0][0])])
+            else:
+                ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return cut_bytes(np.array(ids, self.dtype), np.array(bounds) * self.dtype.itemsize)
