@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,13 @@ def test_links_that_no_leader_has_are_found(spark, monkeypatch):
     assert tally(find_near_duplicates(documents(spark, rows))) == brute_force(rows)
 
 
+def test_a_crowd_just_below_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_confirmed", comparisons := Mock(wraps=near_dedup._confirmed))
+    rows = [(n, edited(prose(1, 150), n, 4)) for n in range(600)]
+    assert tally(find_near_duplicates(documents(spark, rows))) == brute_force(rows)
+    assert sum(call.args[0].count() for call in comparisons.call_args_list) < 20 * len(rows)
+
+
 def test_hot_buckets_without_broadcasts(spark, set_conf, monkeypatch):
     set_conf(MAX_GROUP_ROWS_SETTING, 50)
     monkeypatch.setattr(frames, "_BROADCAST_BYTES", 0)

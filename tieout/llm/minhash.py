@@ -20,6 +20,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tieout.llm.texts import split_words
 
 SKETCH = "struct<size: bigint, digest: binary, buckets: array<bigint>>"
+BITMAP_WORDS = 16
 
 _UNIVERSE = 1 << 22
 _SHINGLES_AT_ONCE = 1024
@@ -59,6 +60,12 @@ class Similarity:
         """``shingle_sets`` as a column."""
         return pa.array([shingles.view(np.int64) for shingles in self.shingle_sets(texts)], pa.list_(pa.int64()))
 
+    def bitmaps(self, texts: pa.Array) -> pa.Array:
+        """For each text, bits of which every shingle flips one. Two sets differ at least as much as their bits."""
+        bits = 64 * BITMAP_WORDS
+        flips = (np.bincount((members % bits).view(np.int64), minlength=bits) for members in self.shingle_sets(texts))
+        return pa.array([np.packbits(counts % 2).view(np.int64) for counts in flips], pa.list_(pa.int64()))
+
     def holds(self, texts: pa.Array, others: pa.Array) -> pa.Array:
         """Whether the two texts of each pair are near duplicates, judged on their full sets."""
         distinct = pa.concat_arrays([texts, others]).dictionary_encode()

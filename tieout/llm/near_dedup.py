@@ -8,7 +8,9 @@ That is what keeps a bucket of millions from turning into all its pairs:
 3. A bucket that still spans several components is *unsettled*, most often because its documents merely share a
    passage. Their remaining links are found exactly, by prefix filtering on their rarest shingles.
 
-No bucket is capped or sampled: the result is the same as if every pair in every bucket had been compared.
+No bucket is capped or sampled, and no link is lost that comparing every pair in every bucket would find. The
+work is linear but for one case: a crowd of documents that all fall just short of each other is screened pair by
+pair, on small bitmaps and in tiles.
 """
 
 from __future__ import annotations
@@ -17,9 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.documents import id_and_text, kept_documents
-from tieout.llm.minhash import SKETCH, CirculantMinHash, Similarity
+from tieout.llm.minhash import BITMAP_WORDS, SKETCH, CirculantMinHash, Similarity
 from tieout.llm.texts import map_texts
 from tieout.operators.components import connected_components
+from tieout.operators.frames import task_count
 from tieout.operators.groups import look_up, measure_groups
 from tieout.workspace import scratch_table
 
@@ -121,17 +124,19 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("size").alias("smallest"),
         F.expr("min(component) < max(component) AS spans"),
     )
+    bitmap = map_texts(lambda: similarity.bitmaps, "array<bigint>", "text")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     return (
         look_up(shingles, scratch_table(contested.where("spans").drop("spans")), ["shingle"])
         .withColumn("reach", F.row_number().over(commonest_first).cast("bigint"))
         .where(f"100 * reach >= {similarity.percent} * size AND {_suffices('reach', 'size + smallest', similarity)}")
         .select("shingle", "node", "component", "size", "reach")
+        .join(texts.select("node", bitmap.alias("bitmap")), "node")
     )
 
 
 def _pairs_across_components(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The documents of different components whose prefixes meet with enough reach.
+    """The documents of different components whose prefixes meet with enough reach, and whose bitmaps are close.
 
     A shingle's largest component is never paired with itself: only the other holders probe, tile by tile.
     """
@@ -143,13 +148,16 @@ def _pairs_across_components(prefixes: DataFrame, similarity: Similarity) -> Dat
     )
     holders = look_up(prefixes, scratch_table(crowds), ["shingle"])
     probes = holders.where("component <> largest").selectExpr(
-        "shingle", "struct(node, component, size, reach) AS probe", "explode(sequence(0, tiles - 1)) AS tile"
+        "shingle", "struct(node, component, size, reach, bitmap) AS probe", "explode(sequence(0, tiles - 1)) AS tile"
     )
+    differences = " + ".join(f"bit_count(bitmap[{word}] ^ probe.bitmap[{word}])" for word in range(BITMAP_WORDS))
+    overlap = f"least(reach, probe.reach, (size + probe.size - ({differences})) div 2)"
     return scratch_table(
         holders.selectExpr("*", "pmod(xxhash64(node), tiles) AS tile")
+        .repartition(task_count(prefixes), "shingle", "tile")
         .join(probes, ["shingle", "tile"])
         .where("component = largest OR component < probe.component")
-        .where(_suffices("least(reach, probe.reach)", "size + probe.size", similarity))
+        .where(_suffices(overlap, "size + probe.size", similarity))
         .selectExpr("node", "probe.node AS other")
         .distinct()
     )
