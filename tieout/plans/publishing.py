@@ -65,7 +65,7 @@ class ReportStore:
     def publish(self, result: Reconciliation) -> None:
         """Write all five datasets for the days of a run. Raises a ``FeedError`` rather than mix two layouts."""
         stored = ReportStore.existing(self.spark, self.root) or self
-        if (stored.scope, stored.file_format) != (self.scope, self.file_format):
+        if result.days and (stored.scope, stored.file_format) != (self.scope, self.file_format):
             raise FeedError(
                 f"The reports in {self.root} are {stored.file_format} by {' and '.join(stored.scope)}, "
                 f"so {self.file_format} by {' and '.join(self.scope)} needs another folder."
