@@ -28,7 +28,7 @@ from tieout.workspace import scratch_table
 
 STANDARD_SIMILARITY = Similarity()
 
-_TILE_ROWS = 512
+_TILE_ROWS = 256
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
@@ -138,24 +138,32 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _pairs_across_components(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents of different components whose prefixes meet with enough reach, and whose bitmaps are close.
 
-    A shingle's largest component is never paired with itself: only the other holders probe, tile by tile.
+    A shingle's largest component is never paired with itself: only the other holders probe. The grid of probes
+    and holders is cut into tiles, so that no task gets more than a few hundred of either for one shingle.
     """
     crowds = (
         prefixes.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(F.max_by("component", "count").alias("largest"), F.expr(f"sum(count) div {_TILE_ROWS} + 1 AS tiles"))
+        .agg(
+            F.max_by("component", "count").alias("largest"),
+            F.expr(f"ceil(sum(count) / {_TILE_ROWS}) AS columns"),
+            F.expr(f"ceil((sum(count) - max(count)) / {_TILE_ROWS}) AS lines"),
+        )
     )
-    holders = look_up(prefixes, scratch_table(crowds), ["shingle"])
+    holders, tile = look_up(prefixes, scratch_table(crowds.where("lines > 0")), ["shingle"]), ["shingle", "x", "y"]
     probes = holders.where("component <> largest").selectExpr(
-        "shingle", "struct(node, component, size, reach, bitmap) AS probe", "explode(sequence(0, tiles - 1)) AS tile"
+        "shingle",
+        "explode(sequence(0, columns - 1)) AS x",
+        "pmod(xxhash64(node), lines) AS y",
+        "struct(node, component, size, reach, bitmap) AS probe",
     )
     differences = " + ".join(f"bit_count(bitmap[{word}] ^ probe.bitmap[{word}])" for word in range(BITMAP_WORDS))
     overlap = f"least(reach, probe.reach, (size + probe.size - ({differences})) div 2)"
     return scratch_table(
-        holders.selectExpr("*", "pmod(xxhash64(node), tiles) AS tile")
-        .repartition(task_count(prefixes), "shingle", "tile")
-        .join(probes, ["shingle", "tile"])
+        holders.selectExpr("*", "pmod(xxhash64(node), columns) AS x", "explode(sequence(0, lines - 1)) AS y")
+        .repartition(task_count(prefixes), *tile)
+        .join(probes, tile)
         .where("component = largest OR component < probe.component")
         .where(_suffices(overlap, "size + probe.size", similarity))
         .selectExpr("node", "probe.node AS other")
