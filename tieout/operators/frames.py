@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -45,11 +46,16 @@ def spread_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {_SALTS}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod({_row_hash(rows)}, {_SALTS}) AS _salt")
     copies = join_on(salted.select(*keys, "_salt").distinct(), lookup, keys)
     return checkpoint(join_on(salted, copies, (*keys, "_salt"), how).drop("_salt"))
 
 
+def _row_hash(rows: DataFrame) -> str:
+    """Spark refuses to hash maps and variants, so a row that may hold one is hashed as text."""
+    return "xxhash64(string(struct(*)))" if re.search("map<|variant", rows.schema.simpleString()) else "xxhash64(*)"
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a checkpointed look-up, long texts included. This runs a Spark job."""
     overhead = _HASH_ENTRY_BYTES + 8 * len(lookup.columns)
