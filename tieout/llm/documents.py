@@ -36,8 +36,11 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
     exceptions = scratch_table(per_id.where("NOT kept OR copies > 1"))
-    ordinary = look_up(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti")
+    # Inside a struct, no column of the caller's can clash with one that a join adds.
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    ordinary = look_up(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti").select("row.*")
     repeated = exceptions.where("kept").select("doc_id")
     if repeated.isEmpty():
         return ordinary
-    return ordinary.union(look_up(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"]))
+    sharing = look_up(rows, repeated, ["doc_id"], "left_semi").withColumn("text", F.col("row.text"))
+    return ordinary.union(sharing.dropDuplicates(["doc_id", "text"]).select("row.*"))
