@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -33,16 +34,27 @@ def brute_force() -> Counter:
     return expected
 
 
+def write_files(folder: Path, dtype: str) -> None:
+    (folder / "deeper").mkdir()
+    for name, ids in FILES.items():
+        (folder / name).write_bytes(np.array(ids, dtype).tobytes() + b"\x00" * (name == "cut.bin"))
+
+
 @pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 64), ("<i4", 1 << 20)])
 def test_any_block_size_and_width(spark, tmp_path, dtype, block_tokens):
-    (tmp_path / "deeper").mkdir()
-    for name, ids in FILES.items():
-        (tmp_path / name).write_bytes(np.array(ids, dtype).tobytes() + b"\x00" * (name == "cut.bin"))
+    write_files(tmp_path, dtype)
     counts = count_tokens(spark, str(tmp_path), SEPARATOR, dtype, block_tokens)
     named = counts.selectExpr(f"substring_index(path, '{tmp_path}/', -1)", "* EXCEPT (path)")
     assert tally(named) == brute_force()
 
 
+def test_a_file_system_that_only_spark_can_open(spark, tmp_path, set_conf):
+    write_files(tmp_path, "<u2")
+    set_conf("fs.viewfs.mounttable.tokens.link./shards", tmp_path.as_uri())
+    counts = count_tokens(spark, "viewfs://tokens/shards", SEPARATOR, block_tokens=7)
+    assert tally(counts.selectExpr("substring_index(path, '/shards/', -1)", "* EXCEPT (path)")) == brute_force()
+
+
 def test_more_documents_in_a_block_than_in_a_batch(spark, tmp_path):
     (tmp_path / "short.bin").write_bytes(np.array([1, 2, SEPARATOR] * 70_000, "<u2").tobytes())
     counts = count_tokens(spark, str(tmp_path), SEPARATOR)

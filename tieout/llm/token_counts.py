@@ -18,6 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tieout.llm.texts import use_small_batches
 from tieout.operators.groups import look_up
 from tieout.workspace import scratch_table
 
@@ -33,7 +34,8 @@ def count_tokens(
     """One row per document of the files under ``path``: its file, ``doc_no``, ``start`` and ``n_tokens``.
 
     Numbers count from 0 in each file, and ``n_tokens`` leaves out the separator. ``dtype`` is the NumPy type of
-    an id. Tasks read their byte ranges through PyArrow, so it must know the file system too.
+    an id. Tasks read their own byte ranges through PyArrow, so a file may have any size. On a file system that only
+    Spark can open, its reader fetches each file in one piece instead, and refuses one of more than 2 GB.
 
     Two separators in a row enclose an empty document. Ids after a file's last separator are a document that
     isn't ``terminated``, and bytes too few for an id at its very end are ignored. Equal files and documents each
@@ -42,13 +44,12 @@ def count_tokens(
     id_type = np.dtype(dtype)
     blocks = (
         spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        .selectExpr("path", f"length div {id_type.itemsize} AS file_tokens")
+        .selectExpr("path", "content", f"length div {id_type.itemsize} AS file_tokens")
         .where("file_tokens > 0")
         .selectExpr("*", f"explode(sequence(0, file_tokens - 1, {block_tokens})) AS block_start")
     )
-    tasks = max(ceil(blocks.count() / _BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism)
     scan = partial(_scan_blocks, separator_id=separator_id, id_type=id_type, block_tokens=block_tokens)
-    ends = scratch_table(blocks.repartition(tasks, *_BLOCK).mapInArrow(scan, _ENDS))
+    ends = scratch_table(_dealt_out(blocks, id_type.itemsize, block_tokens).mapInArrow(scan, _ENDS))
 
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -66,6 +67,24 @@ def count_tokens(
     )
 
 
+def _dealt_out(blocks: DataFrame, id_bytes: int, block_tokens: int) -> DataFrame:
+    """Blocks spread over tasks that will fetch them, or else each with its own part of the file's ``content``."""
+    spark, sample = blocks.sparkSession, blocks.select("path").first()
+    if sample is None or _has_byte_ranges(sample.path):
+        tasks = max(ceil(blocks.count() / _BLOCKS_PER_TASK), spark.sparkContext.defaultParallelism)
+        return blocks.drop("content").repartition(tasks, *_BLOCK)
+    use_small_batches(spark)
+    own_part = f"substring(content, int(block_start * {id_bytes} + 1), {block_tokens * id_bytes})"
+    return blocks.withColumn("content", F.expr(own_part))
+
+
+def _has_byte_ranges(path: str) -> bool:
+    try:
+        return bool(_read(path, 0, 1))
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _scan_blocks(
     batches: Iterator[pa.RecordBatch], separator_id: int, id_type: np.dtype, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
@@ -73,7 +92,8 @@ def _scan_blocks(
     for block in (row for batch in batches for row in batch.to_pylist()):
         first, file_tokens = block["block_start"], block["file_tokens"]
         tokens = min(block_tokens, file_tokens - first)
-        ids = np.frombuffer(_read(block["path"], first * id_type.itemsize, tokens * id_type.itemsize), id_type, tokens)
+        content = block.get("content") or _read(block["path"], first * id_type.itemsize, tokens * id_type.itemsize)
+        ids = np.frombuffer(content, id_type, tokens)
         ends = first + np.flatnonzero(ids == separator_id)
         if first + tokens == file_tokens and ids[-1] != separator_id:
             ends = np.append(ends, file_tokens)
