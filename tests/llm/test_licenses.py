@@ -61,6 +61,21 @@ def test_an_edited_notice_in_a_comment_has_less_coverage(spark):
     assert coverage == pytest.approx(1 - 8 / len(words))
 
 
+def test_tags_and_everyday_wordings(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT\nint x;": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["LGPL-2.1"],
+        "This project is licensed under the terms of the MIT license.": ["MIT"],
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License.": ["CC-BY-SA-4.0"],
+        "Photo licensed under CC BY-NC-SA 2.0": ["CC-BY-NC-SA-2.0"],
+        "The code is released under the GPLv3.": ["GPL-3.0"],
+        "SPDX-License-Identifier: Other-1.0": [],
+        "Rooms are available under the terms of the lease, near MIT.": [],
+    }
+    assert [[name for name, _, _ in matches] for matches in found_in(spark, list(cases))] == list(cases.values())
+
+
 def test_odd_rows_and_look_alikes(spark):
     reserved = ("LicenseRef-All-Rights-Reserved", "All rights reserved", 1.0)
     cases = [

@@ -18,10 +18,21 @@ _NAMES = (
     ("MIT", "the MIT License", "MIT"),
     ("ISC", "the ISC License", "ISC"),
     ("Apache-2.0", "the Apache License, Version 2.0", "Apache 2"),
+    ("Apache-2.0", "the Apache 2.0 License", "Apache 2"),
     ("MPL-2.0", "the Mozilla Public License, version 2.0", "Mozilla 2"),
     ("BSD-2-Clause", "the BSD 2-Clause License", "BSD 2"),
     ("BSD-3-Clause", "the BSD 3-Clause License", "BSD 3"),
     ("CC0-1.0", "CC0 1.0", "CC0"),
+    ("Artistic-2.0", "the Artistic License 2.0", "Artistic 2"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0", "Boost"),
+    ("EPL-1.0", "the Eclipse Public License 1.0", "Eclipse 1"),
+    ("EPL-2.0", "the Eclipse Public License 2.0", "Eclipse 2"),
+    ("EUPL-1.2", "the EUPL, Version 1.2", "EUPL 2"),
+    ("GFDL-1.3", "the GNU Free Documentation License, Version 1.3", "Documentation 3"),
+    ("ODbL-1.0", "the Open Database License", "Open Database License"),
+    ("OFL-1.1", "the SIL Open Font License, Version 1.1", "Open Font"),
+    ("Unlicense", "the Unlicense", "Unlicense"),
+    ("Zlib", "the zlib License", "zlib"),
 )
 _GNU_LICENSES = (
     ("GPL-2.0", "", "2"),
@@ -32,7 +43,9 @@ _GNU_LICENSES = (
 )
 _CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_VERBS = ("Licensed", "Released", "Distributed", "Available", "This work is licensed")
+_LEAD_INS = tuple(f"{verb} {link}" for verb in _VERBS for link in ("under", "under the terms of"))
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
@@ -88,18 +101,26 @@ def _all_names() -> list[tuple[str, str, str]]:
     names = list(_NAMES)
     for spdx_id, variant, version in _GNU_LICENSES:
         name = f"the GNU {variant} General Public License, version {version}"
-        names.append((spdx_id, name, f"GNU {variant} {version}"))
+        short_name = spdx_id.removesuffix(".0").replace("-", "v")
+        names += [(spdx_id, name, f"GNU {variant} {version}"), (spdx_id, f"the {short_name}", short_name)]
     for terms in _CC_LICENSES:
         spelled_out = "-".join(_CC_TERMS[term] for term in terms.split("-"))
-        for version in ("3.0", "4.0"):
+        for version in _CC_VERSIONS:
             spdx_id = f"CC-{terms}-{version}"
             names.append((spdx_id, f"CC {terms} {version}", spdx_id))
             names.append((spdx_id, f"a Creative Commons {spelled_out} {version} License", f"{spelled_out} {version}"))
     return names
 
 
+def _tags() -> list[Template]:
+    """The one-line tags that source files carry in place of a notice."""
+    spdx_ids = dict.fromkeys(spdx_id for spdx_id, _, _ in _all_names())
+    return [Template(spdx_id, f"SPDX-License-Identifier: {spdx_id}", f"SPDX {spdx_id}") for spdx_id in spdx_ids]
+
+
 STANDARD_TEMPLATES = (
     *_GRANTS,
     *(_gnu_header(*gnu_license) for gnu_license in _GNU_LICENSES),
     *(Template(spdx_id, f"{lead} {name}", telling) for spdx_id, name, telling in _all_names() for lead in _LEAD_INS),
+    *_tags(),
 )

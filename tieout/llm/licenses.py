@@ -131,18 +131,27 @@ class _TemplateIndex:
         grams = self._grams(np.append(words, np.zeros(_GRAM, np.int64)))
         hits = pc.indices_nonzero(pc.is_in(grams, pa.array(list(self.postings)))).to_numpy().astype(np.int64)
         owners = np.searchsorted(bounds, hits, "right") - 1
-        placings = defaultdict(lambda: defaultdict(list))
+        hits_of = defaultdict(list)
         for text, place, gram in np.column_stack([owners, hits - bounds[owners], grams[hits]]).tolist():
-            for template, place_in_template in self.postings[gram]:
-                placings[text][template].append(place - place_in_template)
+            hits_of[text].append((place, gram))
 
         matches = [[] for _ in range(len(texts))]
-        for text, starts in placings.items():
+        for text, own_hits in hits_of.items():
             own_words = words[bounds[text] : bounds[text + 1]]
+            starts = self._placings(own_hits, own_words)
             aligned = [found for number in sorted(starts) for found in self._aligned(number, starts[number], own_words)]
             matches[text] = _without_overlaps(aligned, texts[text].as_py()) if aligned else []
         return pa.array(matches, _ARROW_MATCHES)
 
+    def _placings(self, hits: list[tuple[int, int]], words: np.ndarray) -> dict[int, list[int]]:
+        """Where a text's hits say that each template starts. One whose telling words the text lacks can't match."""
+        present, starts = set(np.flatnonzero(np.bincount(words)).tolist()), defaultdict(list)
+        for place, gram in hits:
+            for number, place_in_template in self.postings[gram]:
+                if self.templates[number].telling <= present:
+                    starts[number].append(place - place_in_template)
+        return starts
+
     def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         plain = np.array([ord(chr(byte).lower() if _WORD.match(chr(byte)) else " ") for byte in range(256)], np.uint8)
         data, bounds = flat_bytes(texts)
