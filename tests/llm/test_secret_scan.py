@@ -44,6 +44,12 @@ def findings(spark, seeds: range):
     return small_frame(spark, rows, FINDINGS)
 
 
+def assert_cut_from(text: str, finding: dict) -> None:
+    start, end, width = finding["start"], finding["end"], secret_scan.CONTEXT_LENGTH
+    expected = text[max(start - width, 0) : start], text[start:end], text[end : end + width]
+    assert (finding["before"], finding["candidate"], finding["after"]) == expected
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_secret_model(findings(spark, range(100)))
@@ -72,8 +78,33 @@ def test_candidates_have_exact_spans_and_surroundings(spark):
     assert tally(candidates, "doc_id") == {(0,): 3, (1,): 3000, (2,): 1}
     assert len(tally(candidates, "doc_id", "start")) == len(candidates)
     for row in candidates:
-        around = texts[row["doc_id"]][row["start"] - len(row["before"]) : row["end"] + len(row["after"])]
-        assert around == row["before"] + row["candidate"] + row["after"]
+        assert_cut_from(texts[row["doc_id"]], row)
+
+
+def test_surroundings_run_over_the_shortest_neighbours(spark):
+    text = "".join(f'="{made_up_key(seed)[:8]}"' for seed in range(30))
+    candidates = rows_of(propose_candidates(documents(spark, [(1, text)])))
+    assert len(candidates) == 30
+    for row in candidates:
+        assert_cut_from(text, row)
+
+
+def test_passwords_without_quotes_are_proposed(spark):
+    texts = [
+        "DB_PASSWORD=x9$kQ2!mz7\nPORT=54325432",
+        "pwd: x9$kQ2!mz7, then postgres://app:x9$kQ2!mz7@db/orders",
+        "redis://:x9$kQ2!mz7@cache",
+        "password: short and http://host:80808080/path at time:12345678",
+    ]
+    candidates = propose_candidates(documents(spark, enumerate(texts)))
+    assert tally(candidates, "doc_id", "candidate") == {(n, "x9$kQ2!mz7"): times for n, times in enumerate((1, 2, 1))}
+
+
+def test_a_long_name_speaks_for_the_value_after_it(spark, model):
+    digest = made_up_key(16, "0123456789abcdef")
+    lead = 'service_account_access_token = "'
+    found = tally(scan_secrets(documents(spark, [(1, f'{lead}{digest}"')]), model), "start", "end")
+    assert (len(lead), len(lead) + len(digest)) in found
 
 
 def test_odd_rows(spark, model):

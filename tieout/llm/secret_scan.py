@@ -20,8 +20,15 @@ from tieout.workspace import scratch_table
 FINDING = ("candidate", "path", "before", "after")
 CONTEXT_LENGTH = 40
 
-# A quoted value that is assigned to something, or any long run of the characters that keys are written in.
-_CANDIDATE = r"""(?<=["'])(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])|[A-Za-z0-9+/_-]{16,}+={0,2}"""
+_URL_USER = r"://[^\s:/@]{0,64}:"
+_QUOTED_VALUE = r"""(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""
+_URL_PASSWORD = rf"(?<={_URL_USER})[^\s/@]{{8,}}+(?=@)"
+_BARE_PASSWORD = r"""(?<=(?i:password|passwd|pwd|secret) ?[=:] ?)[^\s"']{7,}[^\s"'.,;)]"""
+_KEY = "[A-Za-z0-9+/_-]{16,}+={0,2}"
+# The short look-behinds spare most positions the long ones.
+_CANDIDATE = rf"""(?<=["'=: ])(?:{_QUOTED_VALUE}|(?<=[=:] ?)(?:{_URL_PASSWORD}|{_BARE_PASSWORD}))|{_KEY}"""
+# No candidate has under 8 characters, so this many of them fill a context.
+_NEIGHBOURS = CONTEXT_LENGTH // 8
 _FENCE = "\x00"
 
 _SECRET_WORDS = "auth|bearer|credential|key|passw|pwd|secret|token"
@@ -91,7 +98,12 @@ def fit_secret_model(
 
 
 def propose_candidates(docs: DataFrame, path_column: str = "source") -> DataFrame:
-    """Everything that could be a secret, as findings with ``doc_id``, ``start`` and ``end``, ready to be labelled."""
+    """Everything that could be a secret, as findings with ``doc_id``, ``start`` and ``end``, ready to be labelled.
+
+    Candidates are quoted values that are assigned to something, passwords in URLs and settings, and long runs of
+    the characters that keys are written in. ``before`` and ``after`` are the text around one, other candidates
+    included, since a key's long name is often a candidate itself.
+    """
     # One pass of the pattern fences the candidates in, so that splitting gives gaps and candidates in turn.
     fenced = F.regexp_replace(F.replace("text", F.lit(_FENCE), F.lit(" ")), _CANDIDATE, f"{_FENCE}$0{_FENCE}")
     found = (
@@ -113,8 +125,20 @@ def propose_candidates(docs: DataFrame, path_column: str = "source") -> DataFram
         )
         .distinct()
     )
-    end = F.sum("step").over(Window.partitionBy("doc_id", "path", "text_hash").orderBy("place"))
-    return found.select("doc_id", (end - F.length("candidate")).alias("start"), end.alias("end"), *FINDING)
+    in_text = Window.partitionBy("doc_id", "path", "text_hash").orderBy("place")
+    end, width, steps = F.sum("step").over(in_text), F.lit(CONTEXT_LENGTH), range(1, _NEIGHBOURS + 1)
+    tail, head = F.right(F.concat("before", "candidate"), width), F.left(F.concat("candidate", "after"), width)
+    earlier = (F.lag("tail", step, "").over(in_text) for step in reversed(steps))
+    later = (F.lead("head", step, "").over(in_text) for step in steps)
+    return found.withColumns({"tail": tail, "head": head}).select(
+        "doc_id",
+        (end - F.length("candidate")).alias("start"),
+        end.alias("end"),
+        "candidate",
+        "path",
+        F.right(F.concat(*earlier, "before"), width).alias("before"),
+        F.left(F.concat("after", *later), width).alias("after"),
+    )
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel, path_column: str = "source", min_score: float = 0.5) -> DataFrame:
@@ -154,7 +178,7 @@ def _features(dictionary: tuple[str, ...]) -> dict[str, Column]:
         "sample_path": mentions("path", f"test|fixture|docs?/|readme|{_SAMPLE_WORDS}"),
         "generated_path": mentions("path", r"lock|vendor|\.min\.|\.sum$|\.svg$"),
         "settings_path": mentions("path", r"\.env|config|credential|secret|settings"),
-        "secret_word_before": mentions("before", rf"({_SECRET_WORDS})\w*\W*(\w+\W+)?$"),
+        "secret_word_before": mentions("before", rf"({_SECRET_WORDS})\w*\W*(\w+\W+)?$|{_URL_USER}$"),
         "harmless_word_before": mentions(F.concat(F.lit(" "), "before"), rf"({_HARMLESS_WORDS})\w*\W*$"),
         "sample_word_near": mentions(F.concat_ws(" ", "before", "candidate", "after"), _SAMPLE_WORDS),
         "assigned": mentions("before", """[=:] *["']?$"""),
