@@ -103,6 +103,22 @@ def test_lines_are_loaded_exactly_once(spark, inbox, root, crash_and_restart):
     assert tally(job.quarantine.read(), "reason", "line_text") == {("bad_number", bad): 1}
 
 
+def test_a_file_that_lands_while_the_loader_runs_is_loaded(spark, inbox, root):
+    header, line = csv_lines("ledger", [posting(-2)])
+    listing = [{"file_id": 0, "file_path": "2019_03_04_pin_detail.csv", "header_line": None}]
+    job = LineLoader(spark, root, interval="100 milliseconds")
+    running = job.start(inbox.stream("lines"), lambda: frame(spark, "feed_files", listing))
+    try:
+        for file_id in (5, 6):
+            name = f"2019_03_0{file_id}_pin_detail.csv"
+            listing.append({"file_id": file_id, "file_path": name, "header_line": header})
+            inbox.arrive(lines=[{"file_id": of_file, "line_id": 1, "line_text": line} for of_file in (0, file_id)])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tally(job.progress(), "business_date", "accepted_lines") == {(day(0), 1): 1, (day(1), 1): 1}
+
+
 def test_stream_and_batch_agree_on_a_byte_order_mark_and_windows_line_ends(spark, inbox, root, tmp_path):
     name, columns = "2019_03_05_pin_detail.csv", sorted(LEDGER_SOURCE)
     header, *lines = (f"{line}\r" for line in csv_lines("ledger", [posting(-2), posting(-3), ""], columns))

@@ -44,7 +44,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 def runs_in_tasks(function: Callable) -> Callable:
     """Send a function to executors with its code, so that this package needn't be installed there.
 
-    It may use other functions of its own module, but none from the rest of the package.
+    Whatever it uses from the rest of the package travels with it.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return function

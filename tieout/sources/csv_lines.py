@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import matches_whole
-from tieout.schemas import SOURCE, SOURCE_MONEY
-from tieout.sources.layout import FeedFile
+from tieout.schemas import SOURCE, SOURCE_MONEY, ddl
+from tieout.session import runs_in_tasks
+from tieout.settings import Settings
+from tieout.sources.layout import FeedFile, recognize
 
 LAYOUT = {
     "file_path": "string",
@@ -36,6 +38,22 @@ def layout_of(file: FeedFile) -> tuple:
     return file.file_path, file.side, file.business_date, len(file.columns), file.positions, file.crlf
 
 
+def usable_layouts(files: DataFrame, settings: Settings) -> DataFrame:
+    """The ``file_id`` and ``LAYOUT`` of each feed file in a listing whose ``header_line`` is usable.
+
+    Tasks judge names and headers by the rules of the batch reader, once per file, so a listing may have any length.
+    """
+
+    @runs_in_tasks
+    def layout(file_path: str, header: str | None) -> tuple | None:
+        side_and_day = recognize(file_path, settings)
+        return side_and_day and layout_of(FeedFile.with_header(file_path, *side_and_day, header or "", settings))
+
+    # Unless it is marked so, the optimizer copies the call into the filter and computes it twice.
+    judged = F.udf(layout, ddl(LAYOUT), useArrow=False).asNondeterministic()("file_path", "header_line")
+    return files.select("file_id", judged.alias("layout")).select("file_id", "layout.*").where("positions IS NOT NULL")
+
+
 def without_carriage_return(condition: str = "true") -> str:
     """SQL for ``line_text``, less a final carriage return where the condition holds."""
     return rf"if({condition} AND endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.money import sum_money
-from tieout.operators.frames import broadcast_if_few, small_frame, stack
+from tieout.operators.frames import stack
+from tieout.operators.groups import look_up
 from tieout.operators.normalize import stack_sides
-from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE, SOURCE_MONEY_SUM, ddl
+from tieout.schemas import LEDGER, NETWORK, SIDES, SOURCE, SOURCE_MONEY_SUM
 from tieout.session import run_together
-from tieout.sources.csv_lines import ACCEPTED, LAYOUT, REJECTED, layout_of, parse_lines
-from tieout.sources.layout import FeedFile, recognize
+from tieout.sources.csv_lines import ACCEPTED, REJECTED, parse_lines, usable_layouts
 from tieout.streaming.job import StreamJob
 from tieout.streaming.tables import AppendedTable
 from tieout.workspace import checkpoint
@@ -33,15 +34,14 @@ class LineLoader(StreamJob):
     def quarantine(self) -> AppendedTable:
         return AppendedTable(self.spark, f"{self.root}/quarantine", _QUARANTINE)
 
-    def start(self, lines: DataFrame, files: DataFrame) -> StreamingQuery:
+    def start(self, lines: DataFrame, files: DataFrame | Callable[[], DataFrame]) -> StreamingQuery:
         """Load a stream of ``file_id``, ``line_id`` and ``line_text``.
 
         ``files`` is the landing folder's listing: each ``file_id`` with its ``file_path`` and ``header_line``.
-        Lines of anything but a feed file with a usable header are ignored.
+        If files go on landing while the stream runs, give a function that reads the listing; each batch calls it.
+        Lines of anything but a listed feed file with a usable header are ignored.
         """
-        known = lines.join(self._layouts(files), "file_id")
-        parsed = stack(*(parse_lines(known.where(f"side = '{side}'"), side) for side in SIDES))
-        return self._each_batch(parsed.drop("positions"), self._store)
+        return self._each_batch(lines, partial(self._store, files if callable(files) else lambda: files))
 
     def progress(self) -> DataFrame:
         """Per file, the lines accepted and rejected so far, and the sum of the accepted amounts."""
@@ -59,18 +59,13 @@ class LineLoader(StreamJob):
             )
         )
 
-    def _layouts(self, files: DataFrame) -> DataFrame:
-        listing = files.selectExpr("file_id", "file_path", "coalesce(header_line, '')").collect()
-        feed_files = {
-            file_id: FeedFile.with_header(file_path, *side_and_day, header, self.settings)
-            for file_id, file_path, header in listing
-            if (side_and_day := recognize(file_path, self.settings))
-        }
-        usable = [(file_id, *layout_of(file)) for file_id, file in feed_files.items() if file.header_ok]
-        return broadcast_if_few(small_frame(self.spark, usable, f"file_id bigint, {ddl(LAYOUT)}"), len(usable))
+    def _parsed(self, batch: DataFrame, files: DataFrame) -> DataFrame:
+        touched = files.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+        known = look_up(batch, checkpoint(usable_layouts(touched, self.settings)), ["file_id"])
+        return stack(*(parse_lines(known.where(f"side = '{side}'"), side) for side in SIDES)).drop("positions")
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = checkpoint(batch)
+    def _store(self, listing: Callable[[], DataFrame], batch: DataFrame, batch_id: int) -> None:
+        lines = checkpoint(self._parsed(batch, listing()))
         accepted = lines.where(ACCEPTED)
         run_together(
             self.spark,
