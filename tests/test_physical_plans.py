@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.cli import library_queries
 from tieout.sources.tables import read_table
+from tieout.streaming.tables import AppendedTable
 from tieout.workspace import checkpoint, scratch_table
 
 QUERIES = library_queries()
@@ -67,6 +68,16 @@ def test_follow_up_matching_stays_in_the_jvm(plans_of, name):
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plans_of(name))
 
 
+def test_a_stream_appends_rows_without_a_shuffle(plans_of, tmp_path):
+    def appended(spark, _):
+        rows = spark.range(9).selectExpr("id", "date_from_unix_date(int(id % 3)) AS business_date")
+        table = AppendedTable(spark, str(tmp_path), dict(rows.dtypes))
+        table.append(rows, 0)
+        return table.read()
+
+    assert count("Exchange", plans_of(appended)) == 0
+
+
 def test_a_report_needs_no_join_and_no_python(plans_of):
     plan = plans_of("report_overposts")
     assert not re.search("Join|Cartesian|Python|SinglePartition", plan)

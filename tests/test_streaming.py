@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tests.builders import BANK_BINS, DAY_ONE, TABLES, arrow_table, csv_lines, day, frame, land, posting, settlement
 from tests.expected import tally
 from tieout import Feeds, cli
-from tieout.operators.cascade import trace_cascade
+from tieout.operators.cascade import match_cascade, possible_survivors, trace_cascade
 from tieout.schemas import LEDGER_SOURCE, ddl
 from tieout.sources.csv_scan import scan_ledger_csv
 from tieout.sources.landing import LandingFolder
+from tieout.sources.tables import read_normalized
 from tieout.streaming.drawdown import LiveDrawdown
 from tieout.streaming.duplicates import DuplicateAlerts
 from tieout.streaming.job import StreamJob
@@ -203,6 +204,32 @@ def test_a_small_batch_leaves_a_large_history_alone(spark, inbox, root, monkeypa
     assert tally(alerts.table.read(), "last_four", "copies") == {("7", 2): 1}
 
 
+def test_a_large_batch_shuffles_no_payment_that_balances(spark, inbox, root, crash_and_restart, monkeypatch):
+    job, cards = LiveReports(spark, root), [str(n) for n in range(300)]
+    with monkeypatch.context() as patch:
+        patch.setattr("tieout.operators.frames._BROADCAST_BYTES", 0)
+        patch.setattr("tieout.streaming.reports.trace_cascade", netting := Mock(wraps=trace_cascade))
+        inbox.arrive(network=[*(settlement(5, card) for card in (*cards, None)), settlement(7, business_date=day(1))])
+        job.start(inbox.feeds()).awaitTermination()
+        inbox.arrive(ledger=[*(posting(-5, card) for card in (*cards, "7")), posting(-7, business_date=day(1))])
+        crash_and_restart(job, inbox.feeds())
+
+    counts = ("business_date", "network_only_rows", "overpost_rows")
+    assert tally(netting.call_args.args[0], "last_four") == {(None,): 1, ("7",): 3}
+    assert tally(job.reports.recount(), *counts) == {(day(0), 1, 1): 1, (day(1), 0, 0): 1}
+
+    inbox.arrive(ledger=[posting(-5, None)])
+    job.start(inbox.feeds()).awaitTermination()
+    assert tally(job.reports.recount(), *counts) == {(day(0), 0, 1): 1, (day(1), 0, 0): 1}
+
+
+@pytest.mark.parametrize("most_blocks", [2, 1000])
+def test_screening_changes_no_survivor_however_full_the_filter(spark, tangled_dir, monkeypatch, most_blocks):
+    monkeypatch.setattr("tieout.operators.bloom._BROADCAST_BLOCKS", most_blocks)
+    rows = read_normalized(spark, tangled_dir)
+    assert tally(match_cascade(possible_survivors(rows))) == tally(match_cascade(rows))
+
+
 def test_a_folded_table_compacts_its_runs_and_ignores_a_repeated_batch(spark, tmp_path):
     def fold(rows: DataFrame) -> DataFrame:
         return rows.groupBy("key").agg(F.sum("value").alias("value"))

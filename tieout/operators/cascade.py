@@ -7,8 +7,11 @@ sort. Passes clear whole groups: one settlement against two identical postings l
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tieout.functions.keys import DAY, STANDARD_KEYS, MatchKeys
+from tieout.operators.bloom import screen
+from tieout.operators.filters import filter_unbalanced_keys
 from tieout.operators.groups import Grouping, Groups, grouping_of
 from tieout.operators.normalize import NET_SHARE
 from tieout.schemas import MONEY
@@ -62,6 +65,17 @@ def _later_passes(rows: DataFrame, groups: Groups, keys: MatchKeys) -> DataFrame
     )
 
 
+def possible_survivors(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
+    """A part of ``rows`` on which the passes leave the same survivors as on all, found by shuffling only nets.
+
+    No row survives of a card and trace number that nets to 0 within its day. Each of the others is kept whole.
+    The rows are read twice and should come from a table.
+    """
+    matchable, payment = rows.where(keys.matchable), (*DAY, *keys.relaxed)
+    nets = matchable.groupBy(*payment).agg(F.expr(f"sum({NET_SHARE}) AS net"))
+    return screen(matchable, filter_unbalanced_keys(nets), payment)
+
+
 def survivors(trace: DataFrame) -> DataFrame:
     """The rows of a trace that no pass cleared, with ``is_duplicate``."""
     return trace.where("cleared_by IS NULL").drop(*_TRACE_COLUMNS)

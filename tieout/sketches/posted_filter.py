@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.keys import MATCHABLE, exact_key_hash
 from tieout.operators import frames
+from tieout.operators.bloom import ALL_BITS_SET, blocks_needed, filter_blocks, with_bits
 from tieout.operators.groups import join_by_group
 
-_WORDS = range(8)
-_BITS_PER_KEY = 24
-
 
 @dataclass(frozen=True)
 class PostedFilter:
@@ -31,9 +29,8 @@ class PostedFilter:
     def build(cls, postings: DataFrame) -> PostedFilter:
         """Summarize normalized ledger rows."""
         postings = postings.where(MATCHABLE)
-        block_count = postings.count() * _BITS_PER_KEY // (64 * len(_WORDS)) + 1
-        words = (F.bit_or(f"bit_{word}").alias(f"word_{word}") for word in _WORDS)
-        return cls(_with_bits(postings, block_count).groupBy("block").agg(*words), block_count)
+        block_count = blocks_needed(postings.count())
+        return cls(filter_blocks(postings, exact_key_hash(), block_count), block_count)
 
     def save(self, path: str) -> None:
         """Write the filter to a new folder."""
@@ -47,19 +44,9 @@ class PostedFilter:
 
     def never_posted(self, settlements: DataFrame) -> DataFrame:
         """The normalized network rows whose exact key is certainly not in the ledger, on any date."""
-        all_set = " AND ".join(f"(word_{word} & bit_{word}) <> 0" for word in _WORDS)
-        probes = _with_bits(settlements.where(MATCHABLE), self.block_count)
+        probes = with_bits(settlements.where(MATCHABLE), exact_key_hash(), self.block_count)
         if self.block_count <= frames.BROADCAST_ROWS:
             probed = probes.join(F.broadcast(self.blocks), "block", "left")
         else:
             probed = join_by_group(probes, self.blocks, ["block"], "left")
-        return probed.where(f"NOT coalesce({all_set}, false)").select(*settlements.columns)
-
-
-def _with_bits(rows: DataFrame, block_count: int) -> DataFrame:
-    """Add each row's ``block``, and its bit for each word, chosen by six bits of a second hash."""
-    return (
-        rows.withColumn("key", exact_key_hash())
-        .selectExpr("*", f"pmod(key, {block_count}) AS block", "xxhash64(key) AS choices")
-        .selectExpr("*", *(f"shiftleft(1L, int((choices >> {6 * word}) & 63)) AS bit_{word}" for word in _WORDS))
-    )
+        return probed.where(f"NOT coalesce({ALL_BITS_SET}, false)").select(*settlements.columns)

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feeds
 from tieout.functions.keys import DAY
-from tieout.operators.cascade import trace_cascade
+from tieout.operators.cascade import possible_survivors, trace_cascade
 from tieout.operators.drawdown import bank_feeds, drawdown_by_program, drawdown_variance
-from tieout.operators.frames import distinct_values, small_frame, stack
-from tieout.operators.groups import look_up
+from tieout.operators.frames import BROADCAST_ROWS, fits_broadcast, join_on, small_frame, stack
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import stack_sides
 from tieout.operators.reports import reportable_rows
@@ -33,6 +32,9 @@ class LiveReports(StreamJob):
     The netting passes never look beyond one card and trace number, so a batch nets only those that it has rows
     for, and replaces their survivors in a table. The later passes group by other keys and run on the day's
     survivors alone. The drawdown is the sum of each batch's own.
+
+    A batch with too many of them to broadcast nets its days afresh instead. The stored rows are wide, so those
+    of card and trace numbers that balance are screened out before any row is shuffled.
     """
 
     @property
@@ -46,11 +48,14 @@ class LiveReports(StreamJob):
 
     def _reopen_days(self, bin_table: DataFrame | None, batch: DataFrame, batch_id: int) -> None:
         rows = checkpoint(batch)
-        if not (days := distinct_values(rows, "business_date")):
+        rows_per_day = dict(rows.groupBy(*DAY).count().collect())
+        if not (days := sorted(rows_per_day)):
             return
         arrived = Feeds(*(rows.where(f"side = '{side}'").select(*FEED[side]) for side in SIDES), bin_table)
         program_totals, verdicts = run_together(
-            self.spark, *(partial(step, arrived, days, batch_id) for step in (self._drawdown, self._verdicts))
+            self.spark,
+            partial(self._drawdown, arrived, days, batch_id),
+            partial(self._verdicts, arrived, days, batch_id, sum(rows_per_day.values())),
         )
         units = small_frame(self.spark, zip(days), "business_date date")
         self.reports.publish(Reconciliation(self.settings, DAY, units, days, program_totals, verdicts))
@@ -61,18 +66,36 @@ class LiveReports(StreamJob):
         so_far = self._append("program_sums", sums, days, batch_id)
         return checkpoint(drawdown_variance(so_far.groupBy(*DAY, "program").agg(*totals)))
 
-    def _verdicts(self, arrived: Feeds, days: list[date], batch_id: int) -> DataFrame:
-        keys, payment = self.settings.keys, (*DAY, *self.settings.keys.relaxed)
+    def _verdicts(self, arrived: Feeds, days: list[date], batch_id: int, row_count: int) -> DataFrame:
+        keys = self.settings.keys
         new_rows = reportable_rows(arrived, self.settings).where(keys.matchable)
-        touched = checkpoint(new_rows.select(*payment).distinct())
-        their_rows = checkpoint(look_up(self._append("rows", new_rows, days, batch_id), touched, payment, "left_semi"))
-        netted = trace_cascade(their_rows, keys).where("cleared_by IS NULL")
-
-        survivors = MergedTable(self.spark, f"{self.root}/survivors", dict(netted.dtypes))
-        survivors.merge(touched, batch_id, lambda old, new: stack(look_up(old, new, payment, "left_anti"), netted))
+        so_far = self._append("rows", new_rows, days, batch_id)
+        payments = new_rows.select(*DAY, *keys.relaxed).distinct()
+        if row_count <= BROADCAST_ROWS and fits_broadcast(touched := checkpoint(payments)):
+            survivors = self._net_payments(so_far, touched, batch_id)
+        else:
+            survivors = self._net_days(so_far, days, batch_id)
         trace = survivors.read(days)
         return Matcher(trace, keys).reported(trace)
 
+    def _net_payments(self, so_far: DataFrame, touched: DataFrame, batch_id: int) -> MergedTable:
+        payment = touched.columns
+        netted, survivors = self._net(checkpoint(join_on(so_far, F.broadcast(touched), payment, "left_semi")))
+        survivors.merge(
+            touched, batch_id, lambda old, new: stack(join_on(old, F.broadcast(new), payment, "left_anti"), netted)
+        )
+        return survivors
+
+    def _net_days(self, so_far: DataFrame, days: list[date], batch_id: int) -> MergedTable:
+        netted, survivors = self._net(possible_survivors(so_far, self.settings.keys))
+        survivors.replace(netted, batch_id, days)
+        return survivors
+
+    def _net(self, rows: DataFrame) -> tuple[DataFrame, MergedTable]:
+        """The rows that survive the netting passes, and the table that they belong in."""
+        netted = trace_cascade(rows, self.settings.keys).where("cleared_by IS NULL")
+        return netted, MergedTable(self.spark, f"{self.root}/survivors", dict(netted.dtypes))
+
     def _append(self, name: str, rows: DataFrame, days: list[date], batch_id: int) -> DataFrame:
         """Add a batch's rows to a table, and return all that it then holds for these days."""
         table = AppendedTable(self.spark, f"{self.root}/{name}", dict(rows.dtypes))

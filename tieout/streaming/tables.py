@@ -23,7 +23,8 @@ class AppendedTable:
         self._table = PartitionedTable(spark, path, {**schema, "batch_id": "bigint"}, (*DAY, "batch_id"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.write(rows.selectExpr("*", f"{batch_id}L AS batch_id"))
+        """Store rows from the tasks that hold them. They arrive day by day, so a shuffle would gain little."""
+        self._table.write(rows.selectExpr("*", f"{batch_id}L AS batch_id"), grouped=True)
 
     def days(self) -> list[date]:
         return [date.fromisoformat(name) for name in self._table.partitions()]
@@ -53,19 +54,24 @@ class MergedTable:
     def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the touched days by ``combine(their rows, changes)``."""
         changes = checkpoint(changes)
-        touched = distinct_values(changes, "business_date")
-        if not touched:
-            return
-        is_staged = f"{self._staging}/_batch_{batch_id}"
-        if not self._files.exists(is_staged):
-            combine(self._table.read(touched), changes).write.mode("overwrite").parquet(self._staging)
-            self._files.touch(is_staged)
-        self._table.replace(self._spark.read.schema(ddl(self._table.schema)).parquet(self._staging), touched)
+        if touched := distinct_values(changes, "business_date"):
+            self._table.replace(self._staged(lambda: combine(self._table.read(touched), changes), batch_id), touched)
+
+    def replace(self, rows: DataFrame, batch_id: int, days: Iterable[date]) -> None:
+        """Make ``rows`` the whole content of these days. Meant for many rows: each task writes those that it holds."""
+        self._table.replace(self._staged(lambda: rows, batch_id), days, grouped=True)
 
     def upsert(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """Insert rows, each replacing any row with its keys."""
         self.merge(rows, batch_id, lambda old, new: stack(join_on(old, new.select(*keys), keys, "left_anti"), new))
 
+    def _staged(self, content: Callable[[], DataFrame], batch_id: int) -> DataFrame:
+        is_staged = f"{self._staging}/_batch_{batch_id}"
+        if not self._files.exists(is_staged):
+            content().write.mode("overwrite").parquet(self._staging)
+            self._files.touch(is_staged)
+        return self._spark.read.schema(ddl(self._table.schema)).parquet(self._staging)
+
 
 class _Run(NamedTuple):
     last_batch: int
