@@ -90,3 +90,9 @@ def test_control_totals_read_no_carried_column(plans_of):
 
 def test_the_drawdown_filters_reach_the_scan(plans_of):
     assert "EqualTo(bank,BankA), Or(IsNull(batchnumber),EqualTo(batchnumber,0))" in plans_of("report_drawdown")
+
+
+def test_comparing_match_keys_multiplies_no_rows_and_reads_each_feed_once(plans_of, tangled_dir):
+    plan = plans_of(lambda spark, _: QUERIES["compare_match_keys"](spark, tangled_dir))
+    assert not re.search("Generate|Expand", plan)
+    assert count("Scan parquet", plan) == 2

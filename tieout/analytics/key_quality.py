@@ -9,6 +9,7 @@ from tieout.functions.keys import DAY, EXACT_KEY, MATCHABLE
 from tieout.operators.frames import small_frame, stack
 from tieout.operators.netting import count_by_match_key
 from tieout.schemas import SIDES
+from tieout.workspace import checkpoint
 
 _ONE_OF_EACH = "network_rows = 1 AND ledger_rows = 1"
 
@@ -45,16 +46,11 @@ def suggest_program_aliases(rows: DataFrame, min_links: int = 2) -> DataFrame:
 def compare_match_keys(rows: DataFrame) -> DataFrame:
     """What leaving each field out of the exact key would gain in matches and cost in ambiguous pairs."""
     variants = ("none", *EXACT_KEY)
-    # Most exact keys hold a row of each side, so grouping first halves what the six variants multiply.
-    exact_keys = count_by_match_key(rows.where(MATCHABLE), (*DAY, *EXACT_KEY))
-    groups = (
-        exact_keys.withColumn("left_out", F.explode(F.lit(list(variants))))
-        .groupBy("left_out", *DAY, *(F.expr(f"if(left_out = '{f}', NULL, {f}) AS {f}") for f in EXACT_KEY))
-        .agg(*(F.sum(f"{side}_rows").alias(f"{side}_rows") for side in SIDES))
-        .selectExpr("left_out", "network_rows + ledger_rows AS row_count", "network_rows * ledger_rows AS pairs")
-    )
+    # Most exact keys hold a row of each side, so grouping first halves what each variant has to group.
+    exact_keys = checkpoint(count_by_match_key(rows.where(MATCHABLE), (*DAY, *EXACT_KEY)))
+    groups = (_groups_without(field, exact_keys) for field in variants)
     return (
-        stack(groups, small_frame(rows.sparkSession, zip(variants), "left_out string"))
+        stack(*groups, small_frame(rows.sparkSession, zip(variants), "left_out string"))
         .groupBy("left_out")
         .agg(
             F.expr("count_if(pairs = 1) AS unique_matches"),
@@ -64,3 +60,14 @@ def compare_match_keys(rows: DataFrame) -> DataFrame:
             F.expr("coalesce(max(pairs), 0) AS largest_pairing"),
         )
     )
+
+
+def _groups_without(left_out: str, exact_keys: DataFrame) -> DataFrame:
+    """Each variant is an aggregate of its own, so that no task holds a key once for every variant."""
+    groups = exact_keys
+    if left_out in EXACT_KEY:
+        sums = (F.sum(f"{side}_rows").alias(f"{side}_rows") for side in SIDES)
+        groups = exact_keys.groupBy(*DAY, *(field for field in EXACT_KEY if field != left_out)).agg(*sums)
+    return groups.selectExpr(
+        f"'{left_out}' AS left_out", "network_rows + ledger_rows AS row_count", "network_rows * ledger_rows AS pairs"
+    )
