@@ -13,11 +13,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import BANK_BINS, DAY_ONE, TABLES, arrow_table, csv_lines, day, frame, land, posting, settlement
+from tests.builders import (
+    BANK_BINS,
+    DAY_ONE,
+    TABLES,
+    arrow_table,
+    csv_lines,
+    day,
+    frame,
+    land,
+    make_feeds,
+    posting,
+    settlement,
+    tangled_tables,
+)
 from tests.expected import tally
-from tieout import Feeds, cli
+from tieout import Feeds, cli, reconcile
 from tieout.operators.cascade import match_cascade, possible_survivors, trace_cascade
-from tieout.schemas import LEDGER_SOURCE, ddl
+from tieout.schemas import LEDGER_SOURCE, REPORTS, ddl
 from tieout.sources.csv_scan import scan_ledger_csv
 from tieout.sources.landing import LandingFolder
 from tieout.sources.tables import read_normalized
@@ -223,6 +236,53 @@ def test_a_large_batch_shuffles_no_payment_that_balances(spark, inbox, root, cra
     assert tally(job.reports.recount(), *counts) == {(day(0), 0, 1): 1, (day(1), 0, 0): 1}
 
 
+@pytest.fixture
+def large_batches(monkeypatch) -> None:
+    """Treat every batch as too large to broadcast."""
+    monkeypatch.setattr("tieout.streaming.reports.BROADCAST_ROWS", 0)
+
+
+def test_a_large_batch_reads_its_days_rows_twice_and_no_survivor_back(spark, inbox, root, large_batches, monkeypatch):
+    frame_type, tables_read = type(spark.range(0)), []
+
+    def noting_tables(action: Callable) -> Callable:
+        def run(rows: DataFrame):
+            tables_read.extend({file.partition(f"{root}/")[2].partition("/")[0] for file in rows.inputFiles()})
+            return action(rows)
+
+        return run
+
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(frame_type, name, noting_tables(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(noting_tables(frame_type.write.fget)))
+    inbox.arrive(network=[settlement(5), settlement(7, "0002")], ledger=[posting(-5)])
+    LiveReports(spark, root).start(inbox.feeds()).awaitTermination()
+    assert sorted(filter(None, tables_read)) == ["program_sums", "rows", "rows"]
+
+
+def test_a_large_batch_spreads_out_a_hot_payment_even_if_it_balances(
+    spark, inbox, root, large_batches, hot_groups, monkeypatch
+):
+    monkeypatch.setattr("tieout.operators.cascade.screen", lambda rows, *_: rows)
+    monkeypatch.setattr("tieout.streaming.reports.trace_cascade", netting := Mock(wraps=trace_cascade))
+    inbox.arrive(network=[*[settlement(5)] * 3, settlement(7, "0002")], ledger=[posting(-5)] * 3)
+    LiveReports(spark, root).start(inbox.feeds()).awaitTermination()
+    rows, _, by_payment = netting.call_args.args
+    assert tally(by_payment.split(rows)[1], "last_four") == {("0001",): 6}
+
+
+def test_large_batches_of_odd_and_repeated_rows_give_the_reports_of_one_run(spark, inbox, root, large_batches):
+    job, tables = LiveReports(spark, root), tangled_tables(seed=3, payments=200)
+    network, ledger = tables["network_feed"], tables["ledger_feed"]
+    for arrival in ({"network": network, "ledger": ledger}, {"ledger": ledger[1::7]}):
+        inbox.arrive(**arrival)
+        job.start(inbox.feeds()).awaitTermination()
+
+    whole = reconcile(make_feeds(spark, network, ledger + ledger[1::7]))
+    for name, columns in REPORTS.items():
+        assert tally(job.reports.read(name), *columns) == tally(getattr(whole, name), *columns)
+
+
 @pytest.mark.parametrize("most_blocks", [2, 1000])
 def test_screening_changes_no_survivor_however_full_the_filter(spark, tangled_dir, monkeypatch, most_blocks):
     monkeypatch.setattr("tieout.operators.bloom._BROADCAST_BLOCKS", most_blocks)

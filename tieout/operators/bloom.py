@@ -45,9 +45,9 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame
     """All rows of the ``wanted`` keys, and all rows of a few others, without moving any. Null equals null.
 
     The broadcast filter stops growing at 16 MB of bits. Beyond that it lets more of the other keys through.
+    ``wanted`` is read twice, so checkpoint it.
     """
-    hashes = checkpoint(wanted.select(F.xxhash64(*keys).alias("key")))
-    block_count = min(blocks_needed(hashes.count()), _BROADCAST_BLOCKS)
-    blocks = checkpoint(filter_blocks(hashes, F.col("key"), block_count))
+    block_count = min(blocks_needed(wanted.count()), _BROADCAST_BLOCKS)
+    blocks = checkpoint(filter_blocks(wanted, F.xxhash64(*keys), block_count))
     probes = with_bits(rows, F.xxhash64(*keys), block_count)
     return probes.join(F.broadcast(blocks), "block").where(ALL_BITS_SET).select(*rows.columns)

@@ -15,6 +15,7 @@ from tieout.operators.filters import filter_unbalanced_keys
 from tieout.operators.groups import Grouping, Groups, grouping_of
 from tieout.operators.normalize import NET_SHARE
 from tieout.schemas import MONEY
+from tieout.workspace import checkpoint
 
 _TRACE_COLUMNS = ("first_row_id", "group_rows", "group_total", "cleared_by")
 
@@ -65,15 +66,24 @@ def _later_passes(rows: DataFrame, groups: Groups, keys: MatchKeys) -> DataFrame
     )
 
 
-def possible_survivors(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
+def payment_nets(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
+    """The ``net`` and ``row_count`` of each card and trace number within its day, checkpointed.
+
+    A pair of rows that balances is left out, since it can neither survive nor make a hot group.
+    """
+    payments = rows.where(keys.matchable).groupBy(*DAY, *keys.relaxed)
+    nets = payments.agg(F.expr(f"sum({NET_SHARE}) AS net"), F.expr("count(*) AS row_count"))
+    return checkpoint(nets.where("net <> 0 OR row_count > 2"))
+
+
+def possible_survivors(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, nets: DataFrame | None = None) -> DataFrame:
     """A part of ``rows`` on which the passes leave the same survivors as on all, found by shuffling only nets.
 
     No row survives of a card and trace number that nets to 0 within its day. Each of the others is kept whole.
-    The rows are read twice and should come from a table.
+    The rows are read twice and should come from a table. Pass ``nets`` to reuse their ``payment_nets``.
     """
-    matchable, payment = rows.where(keys.matchable), (*DAY, *keys.relaxed)
-    nets = matchable.groupBy(*payment).agg(F.expr(f"sum({NET_SHARE}) AS net"))
-    return screen(matchable, filter_unbalanced_keys(nets), payment)
+    nets = payment_nets(rows, keys) if nets is None else nets
+    return screen(rows.where(keys.matchable), filter_unbalanced_keys(nets), (*DAY, *keys.relaxed))
 
 
 def survivors(trace: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.feeds import Feeds
 from tieout.functions.keys import DAY
-from tieout.operators.cascade import possible_survivors, trace_cascade
+from tieout.operators.cascade import payment_nets, possible_survivors, trace_cascade
 from tieout.operators.drawdown import bank_feeds, drawdown_by_program, drawdown_variance
 from tieout.operators.frames import BROADCAST_ROWS, fits_broadcast, join_on, small_frame, stack
+from tieout.operators.groups import Grouping, grouping_of
 from tieout.operators.matcher import Matcher
 from tieout.operators.normalize import stack_sides
 from tieout.operators.reports import reportable_rows
@@ -72,10 +73,9 @@ class LiveReports(StreamJob):
         so_far = self._append("rows", new_rows, days, batch_id)
         payments = new_rows.select(*DAY, *keys.relaxed).distinct()
         if row_count <= BROADCAST_ROWS and fits_broadcast(touched := checkpoint(payments)):
-            survivors = self._net_payments(so_far, touched, batch_id)
+            trace = self._net_payments(so_far, touched, batch_id).read(days)
         else:
-            survivors = self._net_days(so_far, days, batch_id)
-        trace = survivors.read(days)
+            trace = self._net_days(so_far, days)
         return Matcher(trace, keys).reported(trace)
 
     def _net_payments(self, so_far: DataFrame, touched: DataFrame, batch_id: int) -> MergedTable:
@@ -86,14 +86,19 @@ class LiveReports(StreamJob):
         )
         return survivors
 
-    def _net_days(self, so_far: DataFrame, days: list[date], batch_id: int) -> MergedTable:
-        netted, survivors = self._net(possible_survivors(so_far, self.settings.keys))
-        survivors.replace(netted, batch_id, days)
-        return survivors
-
-    def _net(self, rows: DataFrame) -> tuple[DataFrame, MergedTable]:
+    def _net_days(self, so_far: DataFrame, days: list[date]) -> DataFrame:
+        """Replace these days' survivors and return them. The nets tell both what is open and which groups are hot."""
+        keys = self.settings.keys
+        nets = payment_nets(so_far, keys)
+        by_payment = grouping_of(nets, (*DAY, *keys.relaxed), weight="row_count")
+        netted, survivors = self._net(possible_survivors(so_far, keys, nets=nets), by_payment)
+        trace = checkpoint(netted)
+        survivors.replace(trace, days)
+        return trace
+
+    def _net(self, rows: DataFrame, by_payment: Grouping | None = None) -> tuple[DataFrame, MergedTable]:
         """The rows that survive the netting passes, and the table that they belong in."""
-        netted = trace_cascade(rows, self.settings.keys).where("cleared_by IS NULL")
+        netted = trace_cascade(rows, self.settings.keys, by_payment).where("cleared_by IS NULL")
         return netted, MergedTable(self.spark, f"{self.root}/survivors", dict(netted.dtypes))
 
     def _append(self, name: str, rows: DataFrame, days: list[date], batch_id: int) -> DataFrame:

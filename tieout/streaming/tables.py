@@ -37,7 +37,7 @@ class AppendedTable:
 class MergedTable:
     """A table in which each batch rewrites the business dates that it has changes for.
 
-    The new content is staged in full before it replaces the old. A batch that is repeated after a crash
+    A merge stages the new content in full before it replaces the old. A batch that is repeated after a crash
     finds its staged rows and only publishes them again, so changes are never applied twice.
     """
 
@@ -57,9 +57,12 @@ class MergedTable:
         if touched := distinct_values(changes, "business_date"):
             self._table.replace(self._staged(lambda: combine(self._table.read(touched), changes), batch_id), touched)
 
-    def replace(self, rows: DataFrame, batch_id: int, days: Iterable[date]) -> None:
-        """Make ``rows`` the whole content of these days. Meant for many rows: each task writes those that it holds."""
-        self._table.replace(self._staged(lambda: rows, batch_id), days, grouped=True)
+    def replace(self, rows: DataFrame, days: Iterable[date]) -> None:
+        """Make ``rows`` the whole content of these days. Meant for many rows: each task writes those that it holds.
+
+        They must not derive from this table. A repeated batch then writes the same rows again, so none are staged.
+        """
+        self._table.replace(rows, days, grouped=True)
 
     def upsert(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """Insert rows, each replacing any row with its keys."""
