@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from tests.builders import csv_lines, day, land, make_feeds, posting, settlement, tangled_tables, write_tables
 from tests.expected import defined, tally
 from tieout import FeedError, ReportStore, Settings, cli, reconcile, reconcile_each_bank, reconcile_landed_files
+from tieout.operators.cascade import trace_cascade
 from tieout.operators.drawdown import bank_drawdown
+from tieout.operators.matcher import Matcher
+from tieout.operators.reports import reportable_rows
 from tieout.plans import queries
 from tieout.plans.backfill import Backfill
 from tieout.plans.journal import Journal
@@ -135,6 +139,28 @@ def test_rerun_equals_a_run_on_the_corrected_ledger(spark, tangled_dir):
     assert tally(result) == tally(with_issues, *result.columns)
 
 
+def test_neither_a_run_nor_its_rerun_shuffles_a_payment_that_balances(spark, tmp_path, monkeypatch):
+    cards = [None, *map(str, range(50))]
+    data_dir = write_tables(
+        tmp_path,
+        network_feed=[settlement(5, card) for card in cards],
+        ledger_feed=[posting(-5, card) for card in cards[1:]],
+        ledger_reissues=[posting(-5, card, issue_no=1) for card in (*cards, "7")],
+    )
+    monkeypatch.setattr("tieout.operators.matcher.trace_cascade", netting := Mock(wraps=trace_cascade))
+    result = queries.rerun_reissued_days(spark, data_dir)
+    assert [tally(call.args[0], "last_four") for call in netting.call_args_list] == [{(None,): 1}, {("7",): 3}]
+    assert tally(result.where("row_count > 0"), "report", "total") == {("drawdown", -5): 1, ("overposts", -5): 1}
+
+
+@pytest.mark.parametrize("payments", [0, 300])
+def test_screening_changes_no_verdict_on_odd_repeated_or_no_rows(spark, payments):
+    tables = tangled_tables(seed=5, payments=payments)
+    feeds = make_feeds(spark, *(tables[name] + tables[name][::5] for name in ("network_feed", "ledger_feed")))
+    unscreened = Matcher(reportable_rows(feeds)).reported()
+    assert Counter(reconcile(feeds).verdicts.collect()) == Counter(unscreened.collect())
+
+
 def test_register_keeps_every_entry_of_either_run(spark, tangled_dir):
     before, after = (
         {row[:-1]: row[-1] for row in tally(defined("exception_entries", tangled_dir, **stand_ins))}

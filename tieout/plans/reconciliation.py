rerun_reissued_days: shuffle whole rows only for open payments

Symptom: The first run and the re-run sent every feed row, with all its source columns, through the netting shuffle, although nine rows in ten clear there.
Evidence: On 0.07 GB of input the job wrote and read 400 MB of shuffle; 264 MB of it was the first run's netting, which kept 137,349 of 1,360,408 rows.
Fix: reconcile() nets each card and trace number on its key and amount first, and drops the balanced ones before the shuffle with the existing Bloom filter, which stops growing at 16 MB and never changes a result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 976 -> 860 s, shuffle 4.03 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.24 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 176 -> 134 MB; at 6 GB of input CPU 3083 -> 2285 s, shuffle 24.03 -> 11.48 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 7.44 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 1008 -> 907 s, shuffle 4.94 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.24 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tieout.feeds import Feeds
 from tieout.functions.keys import DAY
+from tieout.operators.cascade import possible_survivors
 from tieout.operators.controls import control_totals, report_tally, verdict_tally
 from tieout.operators.drawdown import DAY_AND_ISSUER, bank_drawdown, drawdown_all_banks, with_issuers
 from tieout.operators.frames import distinct_values, small_frame
@@ -117,13 +118,20 @@ def daily_controls(feeds: Feeds, settings: Settings = DEFAULTS) -> DataFrame:
 def _run(
     feeds: Feeds, settings: Settings, scope: Sequence[str], units: DataFrame, program_totals: DataFrame
 ) -> Reconciliation:
+    def match() -> DataFrame:
+        rows = reportable_rows(feeds, settings, scope)
+        if scope == DAY:
+            # The rows are wide and most payments balance, so those are screened out before any row is shuffled.
+            rows = checkpoint(possible_survivors(rows, settings.keys))
+        return Matcher(rows, settings.keys, scope).reported()
+
     def list_units() -> tuple[DataFrame, list[date]]:
         stored = checkpoint(units)
         return stored, distinct_values(stored, "business_date")
 
     verdicts, stored_totals, (stored_units, days) = run_together(
         feeds.spark,
-        lambda: Matcher(reportable_rows(feeds, settings, scope), settings.keys, scope).reported(),
+        match,
         lambda: checkpoint(program_totals),
         list_units,
     )
