@@ -13,7 +13,7 @@ from tests.builders import csv_lines, day, land, make_feeds, posting, settlement
 from tests.expected import defined, tally
 from tieout import FeedError, ReportStore, Settings, cli, reconcile, reconcile_each_bank, reconcile_landed_files
 from tieout.operators.cascade import trace_cascade
-from tieout.operators.drawdown import bank_drawdown
+from tieout.operators.drawdown import DAY_AND_ISSUER, bank_drawdown, with_issuers
 from tieout.operators.matcher import Matcher
 from tieout.operators.reports import reportable_rows
 from tieout.plans import queries
@@ -131,6 +131,24 @@ def test_each_bank_equals_a_run_on_its_rows_alone(spark, tangled_dir):
     assert tally(queries.reconcile_each_bank(spark, tangled_dir)) == expected
 
 
+def test_each_bank_shuffles_only_payments_that_are_open_within_the_bank(spark, monkeypatch):
+    banks = {None: "BankA", "1": "BankA", "2": "BankB", "3": None}
+    network = [*(settlement(5, card) for card in banks), settlement(5, "4", bin=None)]
+    ledger = [*(posting(-5, card, bank=bank) for card, bank in banks.items()), posting(-5, "4", bank=None)]
+    monkeypatch.setattr("tieout.operators.matcher.trace_cascade", netting := Mock(wraps=trace_cascade))
+    reconcile_each_bank(make_feeds(spark, network, ledger))
+    still_open = [("2", "BankA"), ("2", "BankB"), ("3", "BankA"), ("3", "(unknown)")]
+    assert tally(netting.call_args.args[0], "last_four", "issuer") == Counter(still_open)
+
+
+@pytest.mark.parametrize("payments", [0, 300])
+def test_screening_changes_no_banks_verdict_on_odd_repeated_or_no_rows(spark, payments):
+    tables = tangled_tables(seed=5, payments=payments)
+    feeds = make_feeds(spark, *(tables[name] + tables[name][::5] for name in ("network_feed", "ledger_feed")))
+    unscreened = Matcher(reportable_rows(with_issuers(feeds), scope=DAY_AND_ISSUER), scope=DAY_AND_ISSUER).reported()
+    assert Counter(reconcile_each_bank(feeds).verdicts.collect()) == Counter(unscreened.collect())
+
+
 def test_rerun_equals_a_run_on_the_corrected_ledger(spark, tangled_dir):
     issues = {day(-6): 2, day(-5): 1, day(20): 1}
     expected = defined("reconcile", tangled_dir, ledger_feed=LEDGER_AFTER_REISSUES)

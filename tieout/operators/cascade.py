reconcile_each_bank: shuffle whole rows only for open payments

Symptom: A run by bank sent every feed row, with all its source columns, through the netting shuffle, although nine rows in ten clear there.
Evidence: On 0.06 GB of input the job wrote and read 380 MB of shuffle; 276 MB of it was the netting, which kept 143,001 of 1,360,408 rows.
Fix: The screen for balanced payments now takes the run's scope, so it nets within day and bank and drops what balances there before the shuffle; its Bloom filter stops growing at 16 MB and never changes a result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 857 -> 896 s, shuffle 3.81 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.93 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 176 -> 168 MB; at 6 GB of input CPU 2643 -> 2682 s, shuffle 22.76 -> 10.79 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 5.59 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 252 -> 336 MB; with hot keys, at 1 GB of input CPU 1040 -> 1052 s, shuffle 4.66 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -6,6 +6,8 @@ sort. Passes clear whole groups: one settlement against two identical postings l
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,24 +68,26 @@ def _later_passes(rows: DataFrame, groups: Groups, keys: MatchKeys) -> DataFrame
     )
 
 
-def payment_nets(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS) -> DataFrame:
-    """The ``net`` and ``row_count`` of each card and trace number within its day, checkpointed.
+def payment_nets(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, scope: Sequence[str] = DAY) -> DataFrame:
+    """The ``net`` and ``row_count`` of each card and trace number within its ``scope``, checkpointed.
 
     A pair of rows that balances is left out, since it can neither survive nor make a hot group.
     """
-    payments = rows.where(keys.matchable).groupBy(*DAY, *keys.relaxed)
+    payments = rows.where(keys.matchable).groupBy(*scope, *keys.relaxed)
     nets = payments.agg(F.expr(f"sum({NET_SHARE}) AS net"), F.expr("count(*) AS row_count"))
     return checkpoint(nets.where("net <> 0 OR row_count > 2"))
 
 
-def possible_survivors(rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, nets: DataFrame | None = None) -> DataFrame:
+def possible_survivors(
+    rows: DataFrame, keys: MatchKeys = STANDARD_KEYS, scope: Sequence[str] = DAY, nets: DataFrame | None = None
+) -> DataFrame:
     """A part of ``rows`` on which the passes leave the same survivors as on all, found by shuffling only nets.
 
-    No row survives of a card and trace number that nets to 0 within its day. Each of the others is kept whole.
+    No row survives of a card and trace number that nets to 0 within its ``scope``. Each of the others is kept whole.
     The rows are read twice and should come from a table. Pass ``nets`` to reuse their ``payment_nets``.
     """
-    nets = payment_nets(rows, keys) if nets is None else nets
-    return screen(rows.where(keys.matchable), filter_unbalanced_keys(nets), (*DAY, *keys.relaxed))
+    nets = payment_nets(rows, keys, scope) if nets is None else nets
+    return screen(rows.where(keys.matchable), filter_unbalanced_keys(nets), (*scope, *keys.relaxed))
 
 
 def survivors(trace: DataFrame) -> DataFrame:

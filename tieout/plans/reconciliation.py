@@ -119,10 +119,8 @@ def _run(
     feeds: Feeds, settings: Settings, scope: Sequence[str], units: DataFrame, program_totals: DataFrame
 ) -> Reconciliation:
     def match() -> DataFrame:
-        rows = reportable_rows(feeds, settings, scope)
-        if scope == DAY:
-            # The rows are wide and most payments balance, so those are screened out before any row is shuffled.
-            rows = checkpoint(possible_survivors(rows, settings.keys))
+        # The rows are wide and most payments balance, so those are screened out before any row is shuffled.
+        rows = checkpoint(possible_survivors(reportable_rows(feeds, settings, scope), settings.keys, scope))
         return Matcher(rows, settings.keys, scope).reported()
 
     def list_units() -> tuple[DataFrame, list[date]]:
